@@ -28,9 +28,8 @@ def run_trace(run_audit: DataFrame, job_audit: DataFrame, quality_audit: DataFra
     steps = attempts.withColumnsRenamed({"start_time": "event_time", "run_status": "outcome"})
     steps = union_all([steps.select(rule_checks.columns), rule_checks])
     failed_runs = attempts.where(F.col("run_status") == FAILED).select("run_id").distinct()
-    steps = flag_keys(steps, failed_runs, "run_has_failure")
     numbered = with_position(steps, "step_no", ["run_id"], ["event_time", "log_order", "audit_id"])
-    return numbered.select(
+    return flag_keys(numbered, failed_runs, "run_has_failure").select(
         "audit_log",
         "audit_id",
         "run_id",

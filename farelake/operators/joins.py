@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.sizing import fits_broadcast
+from farelake.operators.sizing import is_small
 from farelake.session import materialize
 
 # Keys with more than this share of the rows are salted; there are at most 1 / share of them.
@@ -28,9 +28,9 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or an inner join, not {how!r}")
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(rows):
+    if is_small(rows):
         return rows.join(lookup, list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -56,7 +56,7 @@ def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     Such key sets are usually a tiny remainder of a large table, which the optimizer cannot know.
     Measuring them first lets the wide rows stay where they are whenever a broadcast will do.
     """
-    if not fits_broadcast(keys):
+    if not is_small(keys):
         keys = materialize(keys)
     joined = lookup_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
     return joined.withColumn(flag, F.isnotnull(flag))
@@ -69,7 +69,7 @@ def flag_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str
     broadcast, only distinct keys meet it, and the few that miss are sent back to the rows.
     """
     parents = parent_keys.toDF(column)
-    if fits_broadcast(parents):
+    if is_small(parents):
         known = flag_keys(rows, parents.distinct(), flag)
         return known.withColumn(flag, F.isnotnull(column) & ~F.col(flag))
     missing = rows.select(column).distinct().join(parents.distinct(), column, "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.dedup import latest_per_key
 from farelake.operators.diff import compare_rows
-from farelake.operators.sizing import fits_broadcast
+from farelake.operators.sizing import is_small
 from farelake.session import cached
 from farelake.sources.snapshot import partition_label
 from farelake.sources.table import Table
@@ -137,7 +137,7 @@ def _with_stored(
     partition = partition_label(table.snapshot().partition_by)
     stored = table.read().select(*keys, sequence.alias("_stored"), partition)
     incoming_keys = incoming.select(*keys)
-    if not fits_broadcast(stored) and fits_broadcast(incoming_keys):
+    if not is_small(stored) and is_small(incoming_keys):
         # A small batch picks its keys out during the scan, so the table's keys are not shuffled.
         stored = stored.join(F.broadcast(incoming_keys), list(keys), "left_semi")
     return winners.join(stored, list(keys), "left")

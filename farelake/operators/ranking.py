@@ -1,7 +1,8 @@
 """Exact positions, ranks and quantiles over groups too large for one task.
 
-A plain window sorts each group in one task. Here the rows are cut into ordered ranges, each range
-is counted on its own, and the totals of the ranges before it are added.
+A plain window sorts each group in one task, and is used only on rows that pass the size check.
+Larger inputs are cut into ordered ranges, each range is counted on its own, and the totals of the
+ranges before it are added.
 """
 
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import lookup_join
+from farelake.operators.sizing import is_small
 from farelake.session import materialize
 
 
@@ -19,8 +21,36 @@ def with_position(
     rows: DataFrame, name: str, group: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Number the rows of each group from 1. ``order_by`` must leave no ties."""
-    ranged = _in_ranges(rows, [*group, *order_by])
-    return _with_running_total(ranged, name, F.lit(1), group, order_by).drop("_range")
+    return with_running_total(rows, name, F.lit(1), group, order_by)
+
+
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    weight: Column,
+    group: Sequence[str],
+    order_by: Sequence[Column | str],
+) -> DataFrame:
+    """Sum ``weight`` over each group up to and including a row. ``order_by`` must leave no ties."""
+    up_to_row = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    if is_small(rows):
+        return rows.withColumn(name, F.sum(weight).over(up_to_row.partitionBy(*group)))
+
+    # Spark samples the range boundaries, so the labels are stored before they are used twice.
+    ranged = rows.repartitionByRange(*group, *order_by).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged).withColumn("_piece", F.struct("_range", *group))
+    earlier_ranges = (
+        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # Only a group that crosses into a range has an offset there: at most one row per range.
+    offsets = (
+        ranged.groupBy("_piece", "_range", *group)
+        .agg(F.sum(weight).alias("_weight"))
+        .select("_piece", F.sum("_weight").over(earlier_ranges).alias("_offset"))
+        .where("_offset IS NOT NULL")
+    )
+    total = F.zeroifnull("_offset") + F.sum(weight).over(up_to_row.partitionBy("_piece"))
+    return ranged.join(F.broadcast(offsets), "_piece", "left").select(*rows.columns, total.alias(name))
 
 
 def with_ranks(rows: DataFrame, measure: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -29,17 +59,20 @@ def with_ranks(rows: DataFrame, measure: str, scopes: Mapping[str, Sequence[str]
     ``scopes`` maps each new column to the columns it ranks within, none for an overall rank.
     Ties are counted before ranking, so a value shared by most rows costs one row.
     """
-    columns = [measure, *dict.fromkeys(name for group in scopes.values() for name in group)]
     order_by = [F.desc(measure)]
-    tallies = _in_ranges(rows.groupBy(*columns).agg(F.count("*").alias("_rows")), order_by)
-    ranked = tallies
+    if is_small(rows):
+        windows = {name: Window.partitionBy(*scopes[name]).orderBy(*order_by) for name in scopes}
+        return rows.withColumns({n: F.rank().over(w).cast("bigint") for n, w in windows.items()})
+
+    ranked = rows
     for name, group in scopes.items():
-        ties = Window.partitionBy("_range", _group_key(group)).orderBy(*order_by).rangeBetween(0, 0)
-        through = _with_running_total(ranked, name, F.col("_rows"), group, order_by, tallies)
-        ranked = through.withColumn(name, F.col(name) - F.sum("_rows").over(ties) + 1)
-    tally_key = F.struct(*columns).alias("_tally")
-    ranks = ranked.select(tally_key, *scopes)
-    return lookup_join(rows.select("*", tally_key), ranks, ["_tally"]).drop("_tally")
+        # Structs are equal even where their fields are null, which plain join keys are not.
+        tie = F.struct(measure, *group).alias("_tie")
+        ties = rows.groupBy(measure, *group).agg(F.count("*").alias("_rows"))
+        through = with_running_total(ties, "_through", F.col("_rows"), group, order_by)
+        ranks = through.select(tie, F.expr("_through - _rows + 1").alias(name))
+        ranked = lookup_join(ranked.select("*", tie), ranks, ["_tie"]).drop("_tie")
+    return ranked
 
 
 def exact_quantiles(rows: DataFrame, shares: Mapping[str, float]) -> dict[str, float | None]:
@@ -48,50 +81,11 @@ def exact_quantiles(rows: DataFrame, shares: Mapping[str, float]) -> dict[str, f
     Nulls are not counted; a column without values gives ``None``.
     """
     values = rows.select(*(F.col(name).cast("double") for name in shares))
-    counts = values.unpivot([], list(shares), "name", "value").dropna().groupBy("name", "value")
-    tallies = _in_ranges(counts.agg(F.count("*").alias("_rows")), ["name", "value"])
     reached = F.lit(False)
-    for name, size in tallies.groupBy("name").sum("_rows").collect():
+    for name, size in zip(shares, values.agg(*map(F.count, shares)).first()):
         position = math.ceil(Fraction(str(shares[name])) * size)
         reached |= (F.col("name") == name) & (F.col("through") >= position)
-    running = _with_running_total(tallies, "through", F.col("_rows"), ["name"], ["value"])
+    ties = values.unpivot([], list(shares), "name", "value").dropna().groupBy("name", "value").count()
+    running = with_running_total(ties, "through", F.col("count"), ["name"], ["value"])
     found = dict(running.where(reached).groupBy("name").min("value").collect())
     return {name: found.get(name) for name in shares}
-
-
-def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Label rows with their range. Spark samples the boundaries, so the labels are stored."""
-    return materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
-
-
-def _group_key(group: Sequence[str]) -> Column:
-    """One value per group that compares equal even where its columns are null."""
-    return F.struct(*group) if group else F.lit(0)
-
-
-def _with_running_total(
-    ranged: DataFrame,
-    name: str,
-    weight: Column,
-    group: Sequence[str],
-    order_by: Sequence[Column | str],
-    stored: DataFrame | None = None,
-) -> DataFrame:
-    """Sum ``weight`` over each group up to and including a row and its ties."""
-    earlier_ranges = (
-        Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        (ranged if stored is None else stored)
-        .groupBy("_range", _group_key(group).alias("_group"))
-        .agg(F.sum(weight).alias("_weight"))
-        .select("_range", "_group", F.sum("_weight").over(earlier_ranges).alias("_offset"))
-        .where("_offset > 0")
-    )
-    within_range = Window.partitionBy("_range", "_group").orderBy(*order_by)
-    return (
-        ranged.withColumn("_group", _group_key(group))
-        .join(offsets, ["_range", "_group"], "left")
-        .withColumn(name, F.zeroifnull("_offset") + F.sum(weight).over(within_range))
-        .drop("_group", "_offset")
-    )

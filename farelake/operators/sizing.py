@@ -1,22 +1,15 @@
-"""Size checks that decide between a plan for small tables and one for large tables."""
+"""The size check that decides between a plan for small tables and one for large tables."""
 
 from pyspark.sql import DataFrame
 
-# Rows of this size are no burden to a single task.
-ONE_TASK_BYTES = 64 * 1024 * 1024
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows may be broadcast or handled by one task.
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It takes no credit for filters or grouping, so errs high."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    This is the test Spark applies to joins: the optimizer's size estimate, which takes no credit
+    for filters or grouping, against ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1
+    therefore forces the plans for large tables everywhere.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether rows are so few that skew among them cannot matter."""
-    return estimated_bytes(rows) <= ONE_TASK_BYTES
+    return int(estimate) <= limit

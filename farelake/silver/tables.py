@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,12 @@ SilverReader = Callable[[str], DataFrame]
 
 def cleansed(spark: SparkSession, source_dir: str) -> SilverReader:
     """Silver rows computed on the fly from raw extracts; a query reads only the columns it uses."""
-    return lambda name: ENTITIES[name].cleanse(read_table(spark, source_dir, name))
+    return cache(lambda name: ENTITIES[name].cleanse(read_table(spark, source_dir, name)))
 
 
 def stored(lake: Lake) -> SilverReader:
-    """Silver rows as the lake holds them."""
-    return lambda name: lake.table(SILVER, ENTITIES[name].table_name).read()
+    """Silver rows as the lake holds them; each table stays at the version first asked for."""
+    return cache(lambda name: lake.table(SILVER, ENTITIES[name].table_name).read())
 
 
 class SilverTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators.joins import union_all
-from farelake.operators.sizing import fits_one_task
+from farelake.operators.sizing import is_small
 from farelake.sources.readers import records_frame
 
 # Text that is empty, long or unusual does not survive as a folder name. Such rows go to Spark's
@@ -122,7 +122,7 @@ def write_folders(
 
 
 def _grouped_by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
-    if fits_one_task(rows):
+    if is_small(rows):
         # Rebalancing would leave one task to create every folder while the other cores idle.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
     return rows.hint("rebalance", partition_by)
