@@ -11,15 +11,16 @@ from farelake.sources.lake import BRONZE, Lake
 from farelake.sources.readers import Source
 from farelake.sources.table import Table
 
-BACKFILL = "backfill"
+# Labels of the batches that are landed outside the daily run.
+HISTORY, BACKFILL = "history", "backfill"
 
 
 def land_history(lake: Lake, name: str, rows: DataFrame, run_date: date) -> int:
     """Land rows from before the first incremental run; doing so again replaces them."""
     table = bronze_table(lake, name)
-    staged = table.stage(rows.withColumn("run_date", F.lit(run_date)), "history", keep_layout=True)
+    staged = table.stage(rows.withColumn("run_date", F.lit(run_date)), HISTORY, keep_layout=True)
     validate_row_count(name, rows.count(), staged.row_count)
-    table.commit(staged, "APPEND", keep=lambda folder: folder.batch != "history")
+    table.commit(staged, "APPEND", keep=lambda folder: folder.batch != HISTORY)
     return staged.row_count
 
 
@@ -94,5 +95,6 @@ def load_archive(lake: Lake, name: str) -> Table:
 def reland_load(lake: Lake, source: Source, name: str, load_date: date) -> DataFrame:
     """Replace one load in the archive with the source's rows, and read just that load back."""
     archive = load_archive(lake, name)
-    archive.replace_partitions(source.read(name).where(F.col("load_date") == load_date), [load_date])
+    load = source.read(name).where(F.col("load_date") == load_date)
+    archive.replace_partitions(load, [load_date])
     return archive.read(partitions=[load_date])

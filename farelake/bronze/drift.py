@@ -55,5 +55,5 @@ def read_file_sets(
         else:
             labelled = rows.withColumn("file_set", F.lit(name))
             accepted = accepted.unionByName(labelled, allowMissingColumns=True)
-    refused_file_sets(lake).record(refusals)
+    refused_file_sets(lake).record_once(refusals)
     return accepted

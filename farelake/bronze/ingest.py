@@ -6,13 +6,13 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.bronze.watermarks import WATERMARK_COLUMN, WatermarkControl
 from farelake.functions.times import timestamp, utc_now
 from farelake.monitoring.audit import FAILED, SUCCEEDED, audit_id, audit_log, error_text
-from farelake.session import in_parallel
+from farelake.session import in_parallel, together
 from farelake.sources.lake import BRONZE, Lake
 from farelake.sources.readers import Source
 from farelake.sources.schemas import SOURCE_TABLES
@@ -92,14 +92,15 @@ def ingest(
         landing.ended = utc_now()
 
     in_parallel(lake.spark, attempt, landings)
-    control.advance(
-        run_id,
-        reached={done.table: done.watermark_after for done in landings if not done.error},
-        failed=[landing.table for landing in landings if landing.error],
-    )
-    audit_log(lake, "run_audit").record([_run_entry(done, run_id, trigger) for done in landings])
-    audit_log(lake, "quality_audit").record(
-        [entry for done in landings for entry in _null_entries(done, run_id)]
+    reached = {landing.table: landing.watermark_after for landing in landings if not landing.error}
+    failed = [landing.table for landing in landings if landing.error]
+    run_entries = [_run_entry(landing, run_id, trigger) for landing in landings]
+    null_entries = [entry for landing in landings for entry in _null_entries(landing, run_id)]
+    together(
+        lake.spark,
+        lambda: control.advance(run_id, reached, failed),
+        lambda: audit_log(lake, "run_audit").record(run_entries),
+        lambda: audit_log(lake, "quality_audit").record(null_entries),
     )
     for landing in landings:
         if landing.error:
@@ -121,23 +122,20 @@ def _land(
     # starting point, so a retry from the same watermark replaces it instead of adding to it.
     bounded = changed_between(rows, landing.watermark_before, newest)
     batch = f"after {landing.watermark_before.isoformat()}"
+    required = SOURCE_TABLES[landing.table].required_columns
+    nulls = Observation()
+    counted = bounded.observe(nulls, *(F.count_if(F.isnull(name)).alias(name) for name in required))
+
     table = bronze_table(lake, landing.table)
-    staged = table.stage(bounded.withColumn("run_date", F.lit(run_date)), batch, keep_layout=True)
+    staged = table.stage(counted.withColumn("run_date", F.lit(run_date)), batch, keep_layout=True)
     validate_row_count(landing.table, landing.rows_read, staged.row_count)
-    landing.nulls_in_required = _nulls_in_required(staged.read(lake.spark), landing.table)
+    landing.nulls_in_required = {name: count for name, count in nulls.get.items() if count}
+    if landing.nulls_in_required:
+        log.warning("Required columns of %s hold nulls: %s", table.name, landing.nulls_in_required)
     table.commit(staged, "APPEND", keep=lambda folder: folder.batch != batch)
     landing.rows_written, landing.watermark_after = staged.row_count, newest
 
 
-def _nulls_in_required(landed: DataFrame, table: str) -> dict[str, int]:
-    required = SOURCE_TABLES[table].required_columns
-    counts = landed.selectExpr(*(f"count_if({name} IS NULL)" for name in required)).first()
-    nulls = {name: count for name, count in zip(required, counts) if count}
-    if nulls:
-        log.warning("Landed %s with nulls in required columns: %s", table, nulls)
-    return nulls
-
-
 def _run_entry(landing: Landing, run_id: str, trigger: str) -> dict[str, Any]:
     return {
         "audit_id": audit_id("table_ingest", run_id, landing.table, landing.started),

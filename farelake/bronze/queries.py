@@ -11,7 +11,7 @@ from farelake.bronze.ingest import bronze_table, ingest
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.defaults import RUN_DATE, RUN_ID
 from farelake.functions.numbers import money_sum
-from farelake.silver.entities import TRIP_SUMMARY, TRIPS
+from farelake.silver.entities import TRIPS, TRIP_SUMMARY
 from farelake.sources.lake import Lake
 from farelake.sources.readers import FolderSource, read_table, records_frame
 
@@ -45,7 +45,8 @@ def bronze_load_active_tables(
     summary = records_frame(
         spark,
         [{"source_table": landing.table, **vars(landing)} for landing in landings],
-        "source_table string, watermark_before timestamp_ntz, rows_read bigint, rows_written bigint",
+        """source_table string, watermark_before timestamp_ntz, rows_read bigint,
+        rows_written bigint""",
     )
     control = WatermarkControl(lake).table.read().where("is_active").groupBy("source_table")
     recorded = control.agg(
@@ -120,7 +121,8 @@ def change_feed_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_counts_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each daily load of payments does to an upserted table."""
-    return diagnostics.merge_counts_by_load(read_table(spark, source_dir, "payments"), "payment_code")
+    payments = read_table(spark, source_dir, "payments")
+    return diagnostics.merge_counts_by_load(payments, "payment_code")
 
 
 def watermark_blind_spots(spark: SparkSession, source_dir: str) -> DataFrame:

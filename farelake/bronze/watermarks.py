@@ -49,11 +49,14 @@ class WatermarkControl:
 
     def active(self) -> dict[str, datetime]:
         """The watermark of each declared table with an active row; of several, the earliest."""
-        rows = self.table.read().where(F.col("is_active") & F.col("source_table").isin(*SOURCE_TABLES))
+        is_declared = F.col("source_table").isin(*SOURCE_TABLES)
+        rows = self.table.read().where(F.col("is_active") & is_declared)
         found = dict(rows.groupBy("source_table").agg(F.min("last_watermark_value")).collect())
         return {name: found[name] for name in SOURCE_TABLES if name in found}
 
-    def advance(self, run_id: str, reached: Mapping[str, datetime], failed: Collection[str]) -> None:
+    def advance(
+        self, run_id: str, reached: Mapping[str, datetime], failed: Collection[str]
+    ) -> None:
         """Record a run in the active rows of its tables. No watermark ever moves back."""
         name = F.col("source_table")
         watermark = F.col("last_watermark_value")
@@ -65,8 +68,5 @@ class WatermarkControl:
             "last_updated_date": timestamp(utc_now()),
         }
         in_run = F.col("is_active") & name.isin(*reached, *failed)
-        self.table.overwrite(
-            self.table.read().withColumns(
-                {column: F.when(in_run, new).otherwise(F.col(column)) for column, new in updates.items()}
-            )
-        )
+        columns = {key: F.when(in_run, new).otherwise(F.col(key)) for key, new in updates.items()}
+        self.table.overwrite(self.table.read().withColumns(columns))

@@ -1,6 +1,7 @@
 """Writing Gold tables."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,16 +27,6 @@ MARTS: dict[str, Recipe] = {
     "gold_peak_zones": lambda s: marts.peak_zones(s("trips"), s("locations")),
 }
 
-STAR_SCHEMA: dict[str, Recipe] = {
-    "fact_trips": lambda s: star.with_trip_key(
-        star.fact_trips(s("trips"), s("drivers"), s("customers"), s("locations"))
-    ),
-    "dim_driver": lambda s: star.dim_driver(s("drivers"), s("locations")),
-    "dim_customer": lambda s: star.dim_customer(s("customers"), s("locations")),
-    "dim_location": lambda s: star.dim_location(s("locations")),
-    "dim_date": lambda s: star.dim_date(s("trips")),
-}
-
 # Daily marts that follow the Silver trips incrementally instead of being rebuilt.
 DRIVER_DAILY = MaintainedAggregate(
     "gold_driver_daily",
@@ -53,6 +44,19 @@ LOCATION_DAILY = MaintainedAggregate(
 STAMP_COLUMNS = ("_ingestion_run_id", "_gold_processed_ts")
 
 
+def star_schema(as_of: date) -> dict[str, Recipe]:
+    """The fact table and its dimensions; pickups after ``as_of`` get no calendar date."""
+    return {
+        "fact_trips": lambda s: star.fact_trips(
+            s("trips"), s("drivers"), s("customers"), s("locations"), as_of
+        ),
+        "dim_driver": lambda s: star.dim_driver(s("drivers"), s("locations")),
+        "dim_customer": lambda s: star.dim_customer(s("customers"), s("locations")),
+        "dim_location": lambda s: star.dim_location(s("locations")),
+        "dim_date": lambda s: star.dim_date(s("trips"), as_of),
+    }
+
+
 def publish(lake: Lake, name: str, rows: DataFrame, run_id: str) -> Table:
     """Replace a Gold table, stamped with run id and time, and register it for SQL."""
     table = lake.table(GOLD, name)

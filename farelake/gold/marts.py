@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import band, mean, money_sum, rounded_ratio
 from farelake.operators.joins import lookup_join
 from farelake.operators.ranking import with_ranks
-from farelake.session import materialize
+from farelake.operators.sizing import measured, reusable
 from farelake.silver.entities import completed
 
 # The lifetime value from which a customer belongs to each segment.
@@ -39,9 +39,11 @@ def driver_totals(trips: DataFrame, drivers: DataFrame) -> DataFrame:
             F.max("trip_date").alias("last_trip_date"),
         )
     )
-    attributes = ["driver_code", "driver_id", "first_name", "last_name", "driver_status", "home_location_id"]
-    return lookup_join(drivers.select(attributes), totals, ["driver_id"], "inner").select(
-        *attributes,
+    attributes = drivers.select(
+        "driver_code", "driver_id", "first_name", "last_name", "driver_status", "home_location_id"
+    )
+    return lookup_join(attributes, totals, ["driver_id"], "inner").select(
+        *attributes.columns,
         *totals.columns[1:],
         rounded_ratio("total_revenue", "active_days").alias("revenue_per_day"),
     )
@@ -50,7 +52,7 @@ def driver_totals(trips: DataFrame, drivers: DataFrame) -> DataFrame:
 def driver_performance(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """The driver mart: each driver's totals, ranked by revenue overall and within their status."""
     scopes = {"revenue_rank_overall": [], "revenue_rank_within_status": ["driver_status"]}
-    return with_ranks(materialize(driver_totals(trips, drivers)), "total_revenue", scopes)
+    return with_ranks(measured(driver_totals(trips, drivers)), "total_revenue", scopes)
 
 
 def customer_totals(trips: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,10 +71,11 @@ def customer_totals(trips: DataFrame, customers: DataFrame) -> DataFrame:
     )
     attributes = ["customer_code", "customer_id", "first_name", "last_name", "loyalty_tier"]
     days_as_customer = F.greatest(F.datediff("last_ride_date", "first_ride_date"), F.lit(1))
+    rides_per_month = rounded_ratio(F.col("total_rides") * 30, days_as_customer)
     return lookup_join(customers.select(attributes), totals, ["customer_id"], "inner").select(
         *attributes,
         *totals.columns[1:],
-        rounded_ratio(F.col("total_rides") * 30, days_as_customer).alias("ride_frequency_per_month"),
+        rides_per_month.alias("ride_frequency_per_month"),
         band("lifetime_value", SEGMENT_FLOORS, LOWEST_SEGMENT).alias("clv_segment"),
     )
 
@@ -90,8 +93,9 @@ def payment_usage(
     per_trip = payments.groupBy("trip_id", "payment_method").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
+    rides = completed(trips).select("trip_id", "customer_id")
     return (
-        lookup_join(completed(trips).select("trip_id", "customer_id"), per_trip, ["trip_id"], "inner")
+        lookup_join(rides, per_trip, ["trip_id"], "inner")
         .groupBy("customer_id", "payment_method")
         .agg(F.sum("payments").alias("usage_count"), money_sum("amount").alias("amount"))
     )
@@ -99,6 +103,8 @@ def payment_usage(
 
 def customer_behavior(trips: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """The customer mart: each customer's totals and the payment method they really use most."""
+    measures = ["trip_status", "trip_date", "total_amount", "trip_distance_miles"]
+    trips = reusable(completed(trips).select("trip_id", "customer_id", *measures))
     most_used = F.min_by("payment_method", F.struct(-F.col("usage_count"), "payment_method"))
     methods = payment_usage(trips, payments).groupBy("customer_id")
     preferred = methods.agg(most_used.alias("actual_preferred_payment_method"))

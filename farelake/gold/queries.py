@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.defaults import BASELINE_DATE, RUN_ID
+from farelake.defaults import BASELINE_DATE, RUN_DATE, RUN_ID
 from farelake.functions.numbers import money_sum
 from farelake.gold import star
-from farelake.gold.build import DRIVER_DAILY, MARTS, STAMP_COLUMNS, STAR_SCHEMA, build_gold, publish
+from farelake.gold.build import DRIVER_DAILY, MARTS, STAMP_COLUMNS, build_gold, publish, star_schema
 from farelake.operators.joins import union_all
-from farelake.silver.entities import ENTITIES, TRIPS_BY_MONTH
+from farelake.silver.entities import ENTITIES, ENTITIES_BY_MONTH, TRIPS_BY_MONTH
 from farelake.silver.tables import SilverTable, cleansed, load_silver, stored
 from farelake.sources.lake import GOLD, Lake
 from farelake.sources.readers import read_table, split_loads
@@ -29,7 +29,9 @@ def _published_mart(spark: SparkSession, source_dir: str, name: str, run_id: str
     return publish(Lake.scratch(spark), name, mart, run_id).read().drop(*STAMP_COLUMNS)
 
 
-def gold_driver_performance(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
+def gold_driver_performance(
+    spark: SparkSession, source_dir: str, run_id: str = RUN_ID
+) -> DataFrame:
     """Store the driver mart: trips, revenue, rating and revenue ranks per driver."""
     return _published_mart(spark, source_dir, "gold_driver_performance", run_id)
 
@@ -53,7 +55,7 @@ def silver_to_gold_run(spark: SparkSession, source_dir: str, run_id: str = RUN_I
     """Store Silver, build all four marts from it, and return their control totals."""
     lake = Lake.scratch(spark)
     bronze = {name: read_table(spark, source_dir, name) for name in ENTITIES}
-    load_silver(lake, bronze, run_id, entities={**ENTITIES, "trips": TRIPS_BY_MONTH})
+    load_silver(lake, bronze, run_id, entities=ENTITIES_BY_MONTH)
     build_gold(lake, stored(lake), run_id)
     return union_all(
         spark.table(mart).agg(
@@ -66,6 +68,11 @@ def silver_to_gold_run(spark: SparkSession, source_dir: str, run_id: str = RUN_I
     )
 
 
+def gold_driver_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each driver's completed trips and revenue per day, computed afresh."""
+    return DRIVER_DAILY.compute(cleansed(spark, source_dir)("trips"))
+
+
 def gold_driver_daily_refresh(
     spark: SparkSession, source_dir: str, baseline: date = BASELINE_DATE
 ) -> DataFrame:
@@ -76,7 +83,8 @@ def gold_driver_daily_refresh(
         trips.upsert(batch, RUN_ID)
         DRIVER_DAILY.refresh(lake, trips.table)
     figures = F.struct(*DRIVER_DAILY.measures)
-    at_baseline = DRIVER_DAILY.read(lake, version=0).select(*DRIVER_DAILY.keys, figures.alias("before"))
+    first_mart = DRIVER_DAILY.read(lake, version=0)
+    at_baseline = first_mart.select(*DRIVER_DAILY.keys, figures.alias("before"))
     action = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before") != figures, "updated")
@@ -89,7 +97,7 @@ def gold_driver_daily_refresh(
 def fact_trips(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Store and register the star schema, and return its fact table."""
     lake = Lake.scratch(spark)
-    recipes = {**STAR_SCHEMA, "dim_date": lambda silver: dim_date(spark, source_dir)}
+    recipes = {**star_schema(RUN_DATE), "dim_date": lambda silver: dim_date(spark, source_dir)}
     build_gold(lake, cleansed(spark, source_dir), run_id, recipes)
     return lake.table(GOLD, "fact_trips").read().drop(*STAMP_COLUMNS)
 
@@ -106,6 +114,11 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.dim_customer(silver("customers"), silver("locations"))
 
 
+def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension, which serves pickups and dropoffs alike."""
+    return star.dim_location(cleansed(spark, source_dir)("locations"))
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension, covering every year in which any extract shows a trip."""
-    return star.dim_date(read_table(spark, source_dir, "trips"))
+    return star.dim_date(read_table(spark, source_dir, "trips"), RUN_DATE)

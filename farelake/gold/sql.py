@@ -94,6 +94,15 @@ SILVER_TO_GOLD_RUN = WITH_GOLD + " UNION ALL ".join(
     )
 )
 
+DIM_LOCATION = f"""{WITH_SILVER}
+    SELECT location_id AS location_key, location_code, zone_name, borough, city, state_code,
+           latitude, longitude
+    FROM silver_locations"""
+
+GOLD_DRIVER_DAILY = f"""{WITH_SILVER}
+    SELECT driver_id, trip_date, count(*) AS daily_trips, sum(total_amount) AS daily_revenue
+    FROM completed GROUP BY ALL"""
+
 GOLD_DRIVER_DAILY_REFRESH = f"""{WITH_SILVER},
     old AS (
         SELECT driver_id, trip_date, count(*) AS trips, sum(total_amount) AS revenue

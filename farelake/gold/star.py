@@ -39,7 +39,8 @@ def one_per_customer_id(customers: DataFrame) -> DataFrame:
 
 def dim_driver(drivers: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per driver id, with or without trips."""
-    return _with_known(one_per_driver_id(drivers), "home_location_id", locations, "location_id").select(
+    unique = one_per_driver_id(drivers)
+    return blank_unknown(unique, "home_location_id", locations, "location_id").select(
         F.col("driver_id").alias("driver_key"),
         "driver_code",
         full_name().alias("full_name"),
@@ -54,7 +55,7 @@ def dim_driver(drivers: DataFrame, locations: DataFrame) -> DataFrame:
 def dim_customer(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per customer id, with or without trips."""
     unique = one_per_customer_id(customers)
-    return _with_known(unique, "home_location_id", locations, "location_id").select(
+    return blank_unknown(unique, "home_location_id", locations, "location_id").select(
         F.col("customer_id").alias("customer_key"),
         "customer_code",
         full_name().alias("full_name"),
@@ -79,9 +80,7 @@ def dim_location(locations: DataFrame) -> DataFrame:
 
 
 def dim_date(
-    trips: DataFrame,
-    as_of: date = defaults.RUN_DATE,
-    holidays: Collection[tuple[int, int]] = HOLIDAYS,
+    trips: DataFrame, as_of: date, holidays: Collection[tuple[int, int]] = HOLIDAYS
 ) -> DataFrame:
     """Every day of the years from the first to the last plausible pickup."""
     pickup = plausible_date(F.to_date("pickup_datetime"), as_of)
@@ -104,34 +103,29 @@ def dim_date(
 
 
 def fact_trips(
-    trips: DataFrame,
-    drivers: DataFrame,
-    customers: DataFrame,
-    locations: DataFrame,
-    as_of: date = defaults.RUN_DATE,
+    trips: DataFrame, drivers: DataFrame, customers: DataFrame, locations: DataFrame, as_of: date
 ) -> DataFrame:
-    """One row per completed trip. A key is null where its dimension has no row for it."""
+    """One row per completed trip. A key is null where its dimension has no row for it.
+
+    ``trip_key`` is assigned without a shuffle and is unique within one build of the table.
+    """
     dimensions = {
         "driver": (drivers, "driver_id"),
         "customer": (customers, "customer_id"),
         "pickup_location": (locations, "location_id"),
         "dropoff_location": (locations, "location_id"),
     }
-    facts = completed(trips)
-    for role, (dimension, id_column) in dimensions.items():
-        facts = _with_known(facts, f"{role}_id", dimension, id_column)
-    return facts.select(
+    facts = completed(trips).select(
         "trip_code",
         *(F.col(f"{role}_id").alias(f"{role}_key") for role in dimensions),
         date_key(plausible_date(F.col("trip_date"), as_of)).alias("date_key"),
         *FACT_MEASURES,
     )
-
-
-def with_trip_key(facts: DataFrame) -> DataFrame:
-    """Add a surrogate key without a shuffle. It is unique within one build of the table."""
+    keyed = facts
+    for role, (dimension, id_column) in dimensions.items():
+        keyed = blank_unknown(keyed, f"{role}_key", dimension, id_column)
     surrogate = F.monotonically_increasing_id().alias("trip_key")
-    return facts.select("trip_code", surrogate, *facts.columns[1:])
+    return keyed.select("trip_code", surrogate, *facts.columns[1:])
 
 
 def plausible_date(day: Column, as_of: date) -> Column:
@@ -139,7 +133,7 @@ def plausible_date(day: Column, as_of: date) -> Column:
     return F.when(day.between(defaults.FIRST_BUSINESS_DAY, as_of), day)
 
 
-def _with_known(rows: DataFrame, column: str, dimension: DataFrame, id_column: str) -> DataFrame:
+def blank_unknown(rows: DataFrame, column: str, dimension: DataFrame, id_column: str) -> DataFrame:
     """Blank the ids that the dimension lacks."""
     flagged = flag_orphans(rows, column, dimension.select(id_column), "_orphan")
     return flagged.withColumn(column, F.expr(f"IF(_orphan, NULL, {column})")).drop("_orphan")

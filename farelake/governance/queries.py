@@ -11,6 +11,7 @@ from farelake.silver.tables import cleansed
 from farelake.sources import schemas
 from farelake.sources.lake import CONTROL, GOLD, SILVER, Lake
 from farelake.sources.readers import records_frame
+from farelake.sources.scratch import materialize
 
 # The states whose trips each business unit may see.
 STATE_GRANTS = (
@@ -25,7 +26,8 @@ def masked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers as engineers see them, and as analysts do, without contact details."""
     table = Lake.scratch(spark).table(SILVER, "silver_customers")
     table.overwrite(cleansed(spark, source_dir)("customers"))
-    views.register_masked_view(table.read(), "masked_customers", views.declared_tags(schemas.CUSTOMERS))
+    tags = views.declared_tags(schemas.CUSTOMERS)
+    views.register_masked_view(table.read(), "masked_customers", tags)
     return views.read_as(spark, "masked_customers", ["data_engineers", "analysts"]).select(
         "reader_role",
         "customer_code",
@@ -69,5 +71,5 @@ def row_filter_view(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     policy = Lake.scratch(spark).table(CONTROL, "state_grants")
     policy.overwrite(records_frame(spark, STATE_GRANTS, views.POLICY_SCHEMA))
-    views.register_filtered_view(trips, "trips_by_unit", "state_code", policy.read())
+    views.register_filtered_view(materialize(trips), "trips_by_unit", "state_code", policy.read())
     return views.read_as(spark, "trips_by_unit", ["unit_north", "unit_south", "auditors", "guests"])

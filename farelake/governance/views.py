@@ -74,8 +74,9 @@ def register_filtered_view(
     policy_view = _quoted(f"{view}_policy")
     policy.createOrReplaceTempView(policy_view)
     grants = f"FROM {policy_view} WHERE grantee = {role}"
-    granted = f"(SELECT any(all_rows) {grants}) OR {_quoted(column)} IN (SELECT granted_value {grants})"
-    _register_over(rows, view, "*", granted)
+    all_granted = f"(SELECT any(all_rows) {grants})"
+    value_granted = f"{_quoted(column)} IN (SELECT granted_value {grants})"
+    _register_over(rows, view, "*", f"{all_granted} OR {value_granted}")
 
 
 def read_as(spark: SparkSession, view: str, roles: Iterable[str]) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake import defaults
-from farelake.session import materialize
 from farelake.silver.entities import completed
+from farelake.sources.scratch import materialize
 
 # Rides are also counted over these many days before the cutoff.
 RECENT_WINDOWS = (30, 90, 180)
 
 
-def churn_scores(trips: DataFrame, history_end: date, outcome_end: date, held_out: Column) -> DataFrame:
+def churn_scores(
+    trips: DataFrame, history_end: date, outcome_end: date, held_out: Column
+) -> DataFrame:
     """Score every customer who completed a trip up to ``history_end``.
 
     A customer has ``churned`` who completed none from then until ``outcome_end``. The model sees
@@ -39,10 +41,11 @@ def _histories(trips: DataFrame, history_end: date, outcome_end: date) -> DataFr
     missed_rides = recency * rides / (tenure - recency + 30)
     recent_rides = [F.count_if(age < days) for days in RECENT_WINDOWS]
     features = F.array(*map(F.log1p, [rides, recency, tenure, missed_rides, *recent_rides]))
+    churned = ~F.bool_or(in_outcome)
     return (
         completed(trips)
         .groupBy("customer_id")
-        .agg(rides.alias("rides"), features.alias("features"), (~F.bool_or(in_outcome)).alias("churned"))
+        .agg(rides.alias("rides"), features.alias("features"), churned.alias("churned"))
         .where("rides > 0")
     )
 
@@ -53,9 +56,11 @@ def _fit(training: DataFrame) -> Column:
     if churned in (0, customers):
         return F.lit((churned + 1) / (customers + 2))
     examples = training.select(
-        array_to_vector(F.col("features")).alias("features"), F.col("churned").cast("double").alias("label")
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("churned").cast("double").alias("label"),
     )
     # A penalty worth one customer keeps small samples from overfitting and fades on large ones.
-    model = LogisticRegression(regParam=1 / customers, tol=1e-4).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / customers, tol=1e-3)
+    model = regression.fit(examples)
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import hour_start
 from farelake.reporting.places import with_pickup_city
-from farelake.session import materialize
+from farelake.sources.scratch import materialize
 
 _HOUR_OF_WEEK = "weekday(day) * 24 + hour AS hour_of_week"
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from farelake.gold.star import one_per_driver_id
 from farelake.operators.joins import lookup_join
-from farelake.session import materialize
 from farelake.silver.entities import completed
 from farelake.sources.readers import records_frame
+from farelake.sources.scratch import materialize
 
 # Up to this many labels the normal equations take at most 8 MB and are solved in one step.
 DIRECT_SOLVE_LABELS = 1000
@@ -58,6 +58,7 @@ def _pair_totals(trips: DataFrame, drivers: DataFrame, locations: DataFrame) ->
     )
     places = locations.selectExpr("location_id AS pickup_location_id", "location_code")
     rated = completed(trips).where("driver_rating BETWEEN 1 AND 5")
+    rated = rated.select("driver_id", "pickup_location_id", "driver_rating")
     rated = lookup_join(rated, places, ["pickup_location_id"], "inner")
     return (
         lookup_join(rated, vehicles, ["driver_id"], "inner")
@@ -79,7 +80,8 @@ def _solve_directly(equations: DataFrame, pairs: DataFrame) -> DataFrame:
     index = {(row.factor, row.label): position for position, row in enumerate(rows)}
     matrix = np.diag([float(row.diagonal) for row in rows])
     for pair in pairs.collect():
-        matrix[index[pair.factor, pair.label], index[pair.other_factor, pair.other_label]] = pair.trips
+        own, other = index[pair.factor, pair.label], index[pair.other_factor, pair.other_label]
+        matrix[own, other] = pair.trips
     effects = np.linalg.solve(matrix, np.array([row.residual for row in rows]))
     return records_frame(
         equations.sparkSession,

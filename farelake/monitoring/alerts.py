@@ -13,10 +13,11 @@ from farelake.functions.numbers import MONEY, quality_score
 from farelake.functions.times import iso_weekday, utc_now
 from farelake.monitoring.audit import FAILED, AuditLog, audit_log
 from farelake.operators.dedup import latest_per_key
-from farelake.session import cached
+from farelake.session import together
 from farelake.sources.lake import Lake
 from farelake.sources.readers import records_frame
 from farelake.sources.schemas import SCHEMAS
+from farelake.sources.scratch import materialized
 
 # Alert types; the first two are critical.
 PIPELINE_FAILURE = "PipelineFailure"
@@ -155,9 +156,10 @@ def route(requests: DataFrame) -> DataFrame:
     pipeline = F.coalesce("pipelineName", F.lit(""))
     on_business_day = iso_weekday("received_at").isin(*BUSINESS_DAYS)
     in_business_hours = on_business_day & F.hour("received_at").isin(*BUSINESS_HOURS)
+    is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in REQUIRED_MEMBERS))
     return members.select(
         *requests.columns,
-        F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in REQUIRED_MEMBERS)).alias("is_valid"),
+        is_complete.alias("is_valid"),
         F.col("alertType").alias("alert_type"),
         F.col("runId").alias("run_id"),
         F.when(critical, "CRITICAL").otherwise("WARNING").alias("severity"),
@@ -174,9 +176,26 @@ def route(requests: DataFrame) -> DataFrame:
 
 def route_to_outbox(lake: Lake, requests: DataFrame) -> None:
     """Put valid requests in the outbox and keep the others; each request is taken once."""
-    with cached(route(requests)) as routed:
-        outbox(lake).append(routed.where("is_valid"))
-        invalid_requests(lake).append(routed.where("NOT is_valid"))
+    with materialized(route(requests)) as routed:
+        together(
+            lake.spark,
+            lambda: outbox(lake).append(routed.where("is_valid")),
+            lambda: invalid_requests(lake).append(routed.where("NOT is_valid")),
+        )
+
+
+def daily_digest(routed: DataFrame) -> DataFrame:
+    """One line per day and subject for the warnings among routed alerts, which page nobody."""
+    return (
+        routed.where("severity = 'WARNING'")
+        .groupBy(F.to_date("received_at").alias("digest_date"), "subject")
+        .agg(
+            F.count("*").alias("alert_count"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.min(F.col("quality_score").try_cast(MONEY)).alias("lowest_score"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
 
 
 def _parse_strictly(column: str) -> Column:

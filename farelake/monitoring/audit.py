@@ -22,8 +22,7 @@ SUCCEEDED, FAILED, RUNNING = "Succeeded", "Failed", "Running"
 class AuditLog:
     """A log with a fixed schema, kept in a lake table or a relational one.
 
-    Entries are only ever added, and an entry whose key is already stored is skipped, so a sender
-    may retry freely.
+    Entries are only ever added, never rewritten.
     """
 
     def __init__(
@@ -34,7 +33,10 @@ class AuditLog:
         self.keys = list(keys)
 
     def append(self, entries: DataFrame) -> None:
-        """Add entries, cast to the declared types; an all-null or absent column keeps its type."""
+        """Add the entries whose keys are not stored yet, so that a sender may retry freely.
+
+        Values are cast to the declared types; an all-null or absent column keeps its type.
+        """
         given = entries.columns
         typed = entries.selectExpr(
             *(
@@ -48,7 +50,12 @@ class AuditLog:
         self.store.append(typed)
 
     def record(self, entries: Sequence[Mapping[str, Any]]) -> None:
-        """Add a few entries that this process composed."""
+        """Add a few entries about events that have just happened, without reading the log."""
+        if entries:
+            self.store.append(records_frame(self.store.spark, entries, self.schema))
+
+    def record_once(self, entries: Sequence[Mapping[str, Any]]) -> None:
+        """Add a few findings, unless an earlier attempt has already logged them."""
         if entries:
             self.append(records_frame(self.store.spark, entries, self.schema))
 
@@ -72,7 +79,8 @@ def audit_log(
     """A log of the lake, such as ``run_audit``, in its control database or its control folder."""
     schema = schema or SCHEMAS[name]
     database = lake.control_database
-    return AuditLog(database.table(name, schema) if database else lake.table(CONTROL, name), schema, keys)
+    store = database.table(name, schema) if database else lake.table(CONTROL, name)
+    return AuditLog(store, schema, keys)
 
 
 def audit_id(*identity: Any) -> int:

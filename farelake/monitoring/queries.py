@@ -53,6 +53,12 @@ def alert_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     return invalid.unionByName(routed.withColumn("is_valid", F.lit(True)), allowMissingColumns=True)
 
 
+def alert_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day's warnings gathered by subject, so that they are read once instead of one by one."""
+    routed = alerts.route(read_table(spark, source_dir, "alert_requests"))
+    return alerts.daily_digest(routed.where("is_valid"))
+
+
 def audit_store_append(
     spark: SparkSession, source_dir: str, split_at: datetime = datetime(2026, 7, 1)
 ) -> DataFrame:

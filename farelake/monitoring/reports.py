@@ -84,19 +84,19 @@ def row_count_reconciliation(run_audit: DataFrame, job_audit: DataFrame) -> Data
              WHEN records_read <> records_written THEN 'BRONZE_ROWCOUNT_MISMATCH'
              WHEN records_processed IS NULL THEN 'SILVER_MISSING'
              WHEN records_processed <> records_written THEN 'SILVER_MISMATCH'
-             ELSE 'OK' END AS verdict"""
+             ELSE 'OK' END"""
     return (
         latest_per_key(ingests, keys, attempt_order)
         .join(cleansings.select(*keys, "records_processed"), keys, "left")
-        .selectExpr(
-            "run_id", "source_table", "records_read", "records_written", "records_processed", verdict
-        )
+        .select("run_id", "source_table", "records_read", "records_written", "records_processed")
+        .withColumn("verdict", F.expr(verdict))
     )
 
 
 def quality_score_trend(quality_audit: DataFrame) -> DataFrame:
     """Each rule's score per day, its worst single execution, and its score on the day before."""
     rule = ["layer_name", "checked_table", "rule_name"]
+    by_day = Window.partitionBy(*rule).orderBy("check_date")
     return (
         quality_audit.groupBy(*rule, F.to_date("execution_datetime").alias("check_date"))
         .agg(
@@ -108,7 +108,7 @@ def quality_score_trend(quality_audit: DataFrame) -> DataFrame:
                 "worst_score"
             ),
         )
-        .withColumn("previous_score", F.lag("score").over(Window.partitionBy(*rule).orderBy("check_date")))
+        .withColumn("previous_score", F.lag("score").over(by_day))
     )
 
 

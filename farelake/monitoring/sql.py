@@ -98,11 +98,12 @@ def _string_member(name: str) -> str:
     return f"IF(json_type(body, '$.{name}') = 'VARCHAR', body ->> '$.{name}', NULL)"
 
 
-ALERT_ROUTING = f"""
+_WITH_ROUTED = f"""
     WITH members AS (
         SELECT request_id, received_at, {_string_member("alertType")} AS alert_type,
                {_string_member("runId")} AS run_id, {_string_member("timestamp")} AS sent_at,
                coalesce({_string_member("pipelineName")}, '') AS source_name,
+               {_string_member("qualityScore")} AS score,
                alert_type IN ('PipelineFailure', 'JobFailure') AS critical
         FROM (SELECT *, IF(json_valid(payload), payload, NULL) AS body FROM alert_requests)),
     routed AS (
@@ -112,6 +113,15 @@ ALERT_ROUTING = f"""
                IF(critical, 'High', 'Normal') AS importance, critical AS post_to_chat,
                critical AND (isodow(received_at) > 5 OR hour(received_at) NOT BETWEEN 9 AND 16)
                    AS page_on_call
-        FROM members WHERE alert_type || run_id || sent_at IS NOT NULL)
+        FROM members WHERE alert_type || run_id || sent_at IS NOT NULL)"""
+
+ALERT_ROUTING = f"""{_WITH_ROUTED}
     SELECT request_id, severity IS NOT NULL AS is_valid, routed.* EXCLUDE (request_id)
     FROM alert_requests LEFT JOIN routed USING (request_id)"""
+
+ALERT_DIGEST = f"""{_WITH_ROUTED}
+    SELECT received_at::DATE AS digest_date, subject, count(*) AS alert_count,
+           count(DISTINCT routed.run_id) AS run_count,
+           min(TRY_CAST(score AS DECIMAL(22, 2))) AS lowest_score,
+           max(received_at) AS last_received_at
+    FROM routed JOIN members USING (request_id) WHERE NOT critical GROUP BY 1, 2"""

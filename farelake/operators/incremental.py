@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.merge import RowCounts, synchronize
 from farelake.sources.lake import GOLD, Lake
 from farelake.sources.table import Table
 
@@ -31,28 +30,25 @@ class MaintainedAggregate:
         measures = (F.expr(sql).alias(name) for name, sql in self.measures.items())
         return rows.where(self.where).groupBy(*self.keys, *extra).agg(*measures)
 
-    def refresh(self, lake: Lake, source: Table) -> RowCounts:
+    def refresh(self, lake: Lake, source: Table) -> None:
         """Catch up with the source's current version.
 
-        Only partitions whose files changed since the last refresh are read and recomputed.
-        Groups are then upserted or, once empty, deleted. The version reached is committed with
-        the result, so a refresh that stops or repeats can neither skip nor double a change.
+        Only partitions whose files changed since the last refresh are read. Their groups are
+        recomputed and take the place of the stored ones, which upserts changed groups and deletes
+        emptied ones. The version reached is committed with the result, so a refresh that stops or
+        repeats can neither skip nor double a change.
         """
         current = source.version()
         partition_by = current.snapshot.partition_by
         target = lake.table(GOLD, self.name, partition_by)
         reflected = target.mark(_SOURCE_VERSION)
         marks = {_SOURCE_VERSION: current.number}
-        if reflected == current.number:
-            return RowCounts()
         if reflected is None:
-            built = target.overwrite(self.compute(source.read(), partition_by), marks=marks)
-            return RowCounts(inserted=built.snapshot.row_count)
-
-        changed = set(source.version(reflected).snapshot.folders) ^ set(current.snapshot.folders)
-        partitions = {folder.partition for folder in changed}
-        wanted = self.compute(source.read(current.number, partitions), partition_by)
-        return synchronize(target, target.read(partitions=partitions), wanted, self.keys, marks=marks)
+            target.overwrite(self.compute(source.read(current.number), partition_by), marks=marks)
+        elif reflected != current.number:
+            partitions = current.snapshot.partitions_changed(source.version(reflected).snapshot)
+            groups = self.compute(source.read(current.number, partitions), partition_by)
+            target.replace_partitions(groups, partitions, marks=marks)
 
     def read(self, lake: Lake, version: int | None = None) -> DataFrame:
         """The stored keys and measures."""

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.sizing import is_small
-from farelake.session import materialize
+from farelake.operators.sizing import is_small, measured, reusable
 
 # Keys with more than this share of the rows are salted; there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.01
@@ -41,6 +40,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Hot keys come from a fixed-size sketch. The input partition makes a better salt than a hash
     of the row, which exact copies share, or a random number, which a retried task would change.
     """
+    rows = reusable(rows)
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,9 +56,7 @@ def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     Such key sets are usually a tiny remainder of a large table, which the optimizer cannot know.
     Measuring them first lets the wide rows stay where they are whenever a broadcast will do.
     """
-    if not is_small(keys):
-        keys = materialize(keys)
-    joined = lookup_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
+    joined = lookup_join(rows, measured(keys).withColumn(flag, F.lit(True)), keys.columns)
     return joined.withColumn(flag, F.isnotnull(flag))
 
 
@@ -72,5 +70,6 @@ def flag_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str
     if is_small(parents):
         known = flag_keys(rows, parents.distinct(), flag)
         return known.withColumn(flag, F.isnotnull(column) & ~F.col(flag))
+    rows = reusable(rows)
     missing = rows.select(column).distinct().join(parents.distinct(), column, "left_anti")
     return flag_keys(rows, missing, flag)

@@ -5,23 +5,24 @@ change a row are rewritten, new rows are added beside the rest, and one commit p
 Keys must be unique in the table and never null.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.operators.dedup import latest_per_key
 from farelake.operators.diff import compare_rows
 from farelake.operators.sizing import is_small
-from farelake.session import cached
-from farelake.sources.snapshot import partition_label
+from farelake.session import together
+from farelake.sources.scratch import materialized
+from farelake.sources.snapshot import Snapshot, partition_label
 from farelake.sources.table import Table
 
 # What a change does to the table. An absent key that is deleted does nothing.
-_INSERT, _UPDATE, _DELETE, _ABSENT = "insert", "update", "delete", "absent"
+_ACTIONS = _INSERT, _UPDATE, _DELETE, _ABSENT = "insert", "update", "delete", "absent"
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,20 @@ def upsert(
     )
     # A row equal to its tombstone still counts: a run may have stopped between the two commits.
     is_stale = (sequence <= F.col("_stored")) | (sequence < F.col("_tombstone"))
-    with cached(winners.where(~is_stale.eqNullSafe(True)).withColumn("_action", action)) as plan:
-        tally = _Tally.of(plan)
-        rejected = tally.actions[_DELETE] + tally.actions[_ABSENT]
-        if tombstones is not None and rejected:
-            unseen = plan.where(deletes & ~sequence.eqNullSafe(F.col("_tombstone")))
-            tombstones.append(unseen.select(incoming.columns).hint("rebalance"), evolve=True)
-        changes = to_table_rows(plan.select(*incoming.columns, "_action"))
-        return replace(_apply(table, changes, keys, tally, commit), rejected=rejected)
+    with _planned(winners.where(~is_stale.eqNullSafe(True)).withColumn("_action", action)) as plan:
+        rejected = plan.actions[_DELETE] + plan.actions[_ABSENT]
+
+        def keep_tombstones() -> None:
+            if tombstones is not None and rejected:
+                unseen = plan.rows.where(deletes & ~sequence.eqNullSafe(F.col("_tombstone")))
+                tombstones.append(unseen.select(incoming.columns).hint("rebalance"), evolve=True)
+
+        def stage() -> Snapshot:
+            changes = to_table_rows(plan.rows.select(*incoming.columns, "_action"))
+            return plan.stage(table, changes, keys)
+
+        _, staged = together(table.spark, keep_tombstones, stage)
+    return replace(plan.commit(table, staged, commit), rejected=rejected)
 
 
 def synchronize(
@@ -97,8 +104,9 @@ def synchronize(
         action.alias("_action"),
         partition_label(partition_by and f"old.{partition_by}"),
     )
-    with cached(differences) as plan:
-        return _apply(table, plan.drop("_partition"), keys, _Tally.of(plan), commit)
+    with _planned(differences) as plan:
+        staged = plan.stage(table, plan.rows.drop("_partition"), keys)
+    return plan.commit(table, staged, commit)
 
 
 def delete_where(table: Table, condition: Column, **commit: Any) -> RowCounts:
@@ -112,20 +120,53 @@ def delete_where(table: Table, condition: Column, **commit: Any) -> RowCounts:
 
 
 @dataclass(frozen=True)
-class _Tally:
-    """A plan's rows per action, and the stored partitions that lose or change a row."""
+class _Plan:
+    """Changed rows, their number per ``_action``, and the partitions that lose or change a row."""
 
-    actions: Counter
+    rows: DataFrame
+    actions: Mapping[str, int]
     rewritten: set[str | None]
 
-    @classmethod
-    def of(cls, plan: DataFrame) -> "_Tally":
-        tally = cls(Counter(), set())
-        for action, partition, rows in plan.groupBy("_action", "_partition").count().collect():
-            tally.actions[action] += rows
-            if action in (_UPDATE, _DELETE):
-                tally.rewritten.add(partition)
-        return tally
+    def stage(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> Snapshot:
+        """Write the new rows, and the remaining ones of the partitions to be rewritten."""
+        if table.exists() and not (self.actions[_INSERT] or self.rewritten):
+            return replace(table.snapshot(), folders=())
+        action = F.col("_action")
+        rows = changes.where(action.isin(_INSERT, _UPDATE)).drop("_action")
+        if self.rewritten:
+            outdated = self.rows.where(action.isin(_UPDATE, _DELETE)).select(*keys)
+            stored = table.read(partitions=self.rewritten)
+            remaining = stored.join(outdated, list(keys), "left_anti")
+            rows = remaining.unionByName(rows, allowMissingColumns=True)
+        return table.stage(rows)
+
+    def commit(self, table: Table, staged: Snapshot, commit: Mapping[str, Any]) -> RowCounts:
+        """Publish the staged folders in place of the rewritten partitions, as one version."""
+        inserted, updated, deleted = (self.actions[name] for name in (_INSERT, _UPDATE, _DELETE))
+        details = {"rows_added": inserted, "rows_updated": updated, "rows_removed": deleted}
+        table.commit(
+            staged,
+            "MERGE",
+            keep=lambda folder: folder.partition not in self.rewritten,
+            details=details,
+            **commit,
+        )
+        return RowCounts(inserted=inserted, updated=updated, deleted=deleted)
+
+
+@contextmanager
+def _planned(changes: DataFrame) -> Iterator[_Plan]:
+    """Fix the changes in scratch space and tally them as they are written."""
+    action = F.col("_action")
+    tally = Observation()
+    # The struct keeps the null partition in the set.
+    touched = F.when(action.isin(_UPDATE, _DELETE), F.struct("_partition"))
+    counts = (F.count_if(action == name).alias(name) for name in _ACTIONS)
+    observed = changes.observe(tally, F.collect_set(touched).alias("touched"), *counts)
+    with materialized(observed) as rows:
+        actions = tally.get
+        rewritten = {partition for (partition,) in actions.pop("touched")}
+        yield _Plan(rows, actions, rewritten)
 
 
 def _with_stored(
@@ -136,13 +177,24 @@ def _with_stored(
         return winners.select("*", _null_like(sequence).alias("_stored"), partition_label(None))
     partition = partition_label(table.snapshot().partition_by)
     stored = table.read().select(*keys, sequence.alias("_stored"), partition)
-    incoming_keys = incoming.select(*keys)
-    if not is_small(stored) and is_small(incoming_keys):
-        # A small batch picks its keys out during the scan, so the table's keys are not shuffled.
-        stored = stored.join(F.broadcast(incoming_keys), list(keys), "left_semi")
+    if not is_small(stored):
+        stored = _narrowed_to(stored, incoming.select(*keys))
     return winners.join(stored, list(keys), "left")
 
 
+def _narrowed_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Leave out, during the scan, stored keys that cannot match the batch.
+
+    Keys are issued in ascending order, so the batch's range of keys skips most of the older files.
+    """
+    key = batch_keys.columns[0]
+    low, high = batch_keys.agg(F.min(key), F.max(key)).first()
+    stored = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    if is_small(batch_keys):
+        return stored.join(F.broadcast(batch_keys.distinct()), batch_keys.columns, "left_semi")
+    return stored
+
+
 def _with_tombstone(
     winners: DataFrame, tombstones: Table | None, keys: Sequence[str], sequence: Column
 ) -> DataFrame:
@@ -155,23 +207,3 @@ def _with_tombstone(
 
 def _null_like(column: Column) -> Column:
     return F.when(F.lit(False), column)
-
-
-def _apply(
-    table: Table, changes: DataFrame, keys: Sequence[str], tally: _Tally, commit: dict[str, Any]
-) -> RowCounts:
-    """Commit one version with the changes; without any, it keeps the same files."""
-    inserted, updated, deleted = (tally.actions[action] for action in (_INSERT, _UPDATE, _DELETE))
-    if table.exists() and not (inserted or updated or deleted):
-        staged = replace(table.snapshot(), folders=())
-    else:
-        action = F.col("_action")
-        rows = changes.where(action.isin(_INSERT, _UPDATE)).drop("_action")
-        if tally.rewritten:
-            outdated = changes.where(action.isin(_UPDATE, _DELETE)).select(*keys)
-            untouched = table.read(partitions=tally.rewritten).join(outdated, list(keys), "left_anti")
-            rows = untouched.unionByName(rows, allowMissingColumns=True)
-        staged = table.stage(rows)
-    details = {"rows_added": inserted, "rows_updated": updated, "rows_removed": deleted}
-    table.commit(staged, "MERGE", lambda f: f.partition not in tally.rewritten, details, **commit)
-    return RowCounts(inserted=inserted, updated=updated, deleted=deleted)

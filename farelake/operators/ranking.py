@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import lookup_join
 from farelake.operators.sizing import is_small
-from farelake.session import materialize
+from farelake.sources.scratch import materialize
 
 
 def with_position(
@@ -50,7 +50,8 @@ def with_running_total(
         .where("_offset IS NOT NULL")
     )
     total = F.zeroifnull("_offset") + F.sum(weight).over(up_to_row.partitionBy("_piece"))
-    return ranged.join(F.broadcast(offsets), "_piece", "left").select(*rows.columns, total.alias(name))
+    with_offsets = ranged.join(F.broadcast(offsets), "_piece", "left")
+    return with_offsets.select(*rows.columns, total.alias(name))
 
 
 def with_ranks(rows: DataFrame, measure: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -85,7 +86,8 @@ def exact_quantiles(rows: DataFrame, shares: Mapping[str, float]) -> dict[str, f
     for name, size in zip(shares, values.agg(*map(F.count, shares)).first()):
         position = math.ceil(Fraction(str(shares[name])) * size)
         reached |= (F.col("name") == name) & (F.col("through") >= position)
-    ties = values.unpivot([], list(shares), "name", "value").dropna().groupBy("name", "value").count()
+    stacked = values.unpivot([], list(shares), "name", "value").dropna()
+    ties = stacked.groupBy("name", "value").count()
     running = with_running_total(ties, "through", F.col("count"), ["name"], ["value"])
     found = dict(running.where(reached).groupBy("name").min("value").collect())
     return {name: found.get(name) for name in shares}

@@ -1,7 +1,9 @@
-"""The size check that decides between a plan for small tables and one for large tables."""
+"""The checks that decide between a plan for small tables and one for large tables."""
 
 from pyspark.sql import DataFrame
 
+from farelake.sources.scratch import materialize
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether rows may be broadcast or handled by one task.
@@ -13,3 +15,24 @@ def is_small(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(estimate) <= limit
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that are probably far fewer than estimated, written once so that their size is known."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read several times; select the needed columns first.
+
+    A scan is simply repeated. Large rows that were deduplicated or grouped are written once
+    instead, so that their shuffle is not.
+    """
+    if is_small(rows):
+        return rows
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while not step.children().isEmpty():
+        if step.nodeName() in ("Window", "Aggregate"):
+            return materialize(rows)
+        step = step.children().head()
+    return rows

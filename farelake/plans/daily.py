@@ -4,7 +4,8 @@ Each stage's outcome is stored. Starting a run id again skips the stages that ha
 every stage can be repeated without doubling its output.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -22,7 +23,7 @@ from farelake.monitoring.audit import FAILED, SUCCEEDED, AuditLog, audit_id, aud
 from farelake.quality.gate import GateMode, run_gate
 from farelake.quality.suites import trip_rules
 from farelake.session import in_parallel
-from farelake.silver.entities import ENTITIES
+from farelake.silver.entities import ENTITIES, Entity
 from farelake.silver.tables import load_silver, stored
 from farelake.sources.lake import SILVER, Lake
 from farelake.sources.readers import Source, records_frame
@@ -45,7 +46,13 @@ def stage_log(lake: Lake) -> AuditLog:
     return audit_log(lake, "stage_audit", STAGE_SCHEMA)
 
 
-def start_from_watermarks(lake: Lake, source: Source, run_id: str, run_date: date) -> None:
+def start_from_watermarks(
+    lake: Lake,
+    source: Source,
+    run_id: str,
+    run_date: date,
+    entities: Mapping[str, Entity] = ENTITIES,
+) -> None:
     """Prepare a new lake to take over from another loader's control table.
 
     Bronze and Silver get each table's rows up to its watermark, or all of them if it has none.
@@ -58,14 +65,14 @@ def start_from_watermarks(lake: Lake, source: Source, run_id: str, run_date: dat
         rows = changed_between(source.read(name), None, watermarks.get(name))
         land_history(lake, name, rows, run_date - timedelta(days=1))
 
-    in_parallel(lake.spark, land, ENTITIES)
-    catch_up_silver(lake, run_id)
+    in_parallel(lake.spark, land, entities)
+    catch_up_silver(lake, run_id, entities)
 
 
-def catch_up_silver(lake: Lake, run_id: str) -> None:
+def catch_up_silver(lake: Lake, run_id: str, entities: Mapping[str, Entity] = ENTITIES) -> None:
     """Upsert the Bronze files that Silver has not seen, whichever run or backfill landed them."""
     batches, marks = {}, {}
-    for name, entity in ENTITIES.items():
+    for name, entity in entities.items():
         bronze = bronze_table(lake, name)
         if not bronze.exists():
             batches[name] = records_frame(lake.spark, [], entity.source.ddl)
@@ -75,7 +82,7 @@ def catch_up_silver(lake: Lake, run_id: str) -> None:
         current = bronze.version()
         batches[name] = current.snapshot.without(seen).read(lake.spark)
         marks[name] = {_BRONZE_VERSION: current.number}
-    load_silver(lake, batches, run_id, marks=marks)
+    load_silver(lake, batches, run_id, entities=entities, marks=marks)
 
 
 @dataclass(frozen=True)
@@ -89,6 +96,7 @@ class DailyRun:
     trigger: str = "Manual"
     threshold: int = defaults.QUALITY_THRESHOLD
     gate_mode: GateMode = GateMode.ALERT
+    entities: Mapping[str, Entity] = field(default_factory=ENTITIES.copy)
 
     def execute(self) -> DataFrame:
         """Run the outstanding stages in order and return the run's rows in the stage log.
@@ -97,7 +105,12 @@ class DailyRun:
         """
         finished = F.collect_set(F.when(F.col("run_status") == SUCCEEDED, F.col("stage")))
         attempts, done = self.progress().agg(F.zeroifnull(F.max("attempt")), finished).first()
-        stages = {"bronze": self._land, "silver": self._cleanse, "gate": self._check, "gold": self._publish}
+        stages = {
+            "bronze": self._land,
+            "silver": self._cleanse,
+            "gate": self._check,
+            "gold": self._publish,
+        }
         attempt, started = attempts + 1, utc_now()
         for stage, work in stages.items():
             if stage in done:
@@ -121,11 +134,11 @@ class DailyRun:
     def _land(self) -> Outputs:
         landings = ingest(self.lake, self.source, self.run_id, self.run_date, trigger=self.trigger)
         landed = {landing.table: landing.rows_written for landing in landings}
-        return [{"target": name, "row_count": landed.get(name, 0)} for name in ENTITIES]
+        return [{"target": name, "row_count": landed.get(name, 0)} for name in self.entities]
 
     def _cleanse(self) -> Outputs:
-        catch_up_silver(self.lake, self.run_id)
-        tables = [self.lake.table(SILVER, entity.table_name) for entity in ENTITIES.values()]
+        catch_up_silver(self.lake, self.run_id, self.entities)
+        tables = [self.lake.table(SILVER, entity.table_name) for entity in self.entities.values()]
         return [{"target": table.name, "row_count": table.snapshot().row_count} for table in tables]
 
     def _check(self) -> Outputs:

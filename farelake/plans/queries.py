@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.defaults import RUN_DATE, RUN_ID
 from farelake.plans.daily import DailyRun, start_from_watermarks
+from farelake.silver.entities import ENTITIES_BY_MONTH
 from farelake.sources.lake import Lake
 from farelake.sources.readers import FolderSource
 
@@ -15,6 +16,6 @@ def daily_master_run(
 ) -> DataFrame:
     """Take a scratch lake from its watermarks to Gold, and list what each stage wrote."""
     source, lake = FolderSource(spark, source_dir), Lake.scratch(spark)
-    start_from_watermarks(lake, source, "initial-load", run_date)
-    stages = DailyRun(lake, source, run_id, run_date).execute()
+    start_from_watermarks(lake, source, "initial-load", run_date, ENTITIES_BY_MONTH)
+    stages = DailyRun(lake, source, run_id, run_date, entities=ENTITIES_BY_MONTH).execute()
     return stages.select("stage", "target", "row_count", "overall_score", "alert")

@@ -2,7 +2,6 @@
 
 import json
 import operator
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
@@ -50,7 +49,7 @@ class QualityReport:
 
     @property
     def overall_score(self) -> Decimal:
-        """Failures are summed over the rules, so a row can count twice and the score be negative."""
+        """Sums failures over the rules, so a row can count twice and the score be negative."""
         return _score(self.checked, sum(result.failed for result in self.results))
 
     def to_json(self) -> str:
@@ -76,7 +75,8 @@ def profile(rows: DataFrame, rules: Sequence[Rule], layer: str, table: str) -> Q
     """
     failures = _prepared(rows, rules).select(F.posexplode_outer(_failures(rules)))
     per_rule = (
-        failures.groupBy(F.col(f"col.{RULE_NAME}").alias("rule"), F.col(f"col.{OBSERVED}").alias("value"))
+        failures.selectExpr("pos", f"col.{RULE_NAME} AS rule", f"col.{OBSERVED} AS value")
+        .groupBy("rule", "value")
         .agg(F.count("*").alias("failed"), F.expr("count_if(pos IS NULL OR pos = 0) AS rows"))
         .groupBy("rule")
         .agg(
@@ -117,9 +117,9 @@ def scores_by(rows: DataFrame, rules: Sequence[Rule], group: str, *measures: Col
 
 
 def _prepared(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    names = Counter(rule.name for rule in rules)
-    if not names or max(names.values()) > 1:
-        raise ValueError(f"Expected one or more rules with distinct names: {list(names.elements())}")
+    names = [rule.name for rule in rules]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"Expected one or more rules with distinct names, not {names}")
     for rule in rules:
         if rule.prepare:
             rows = rule.prepare(rows)

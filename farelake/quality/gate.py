@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake import defaults
@@ -14,8 +15,9 @@ from farelake.monitoring.alerts import LOW_QUALITY, raise_alert, record_alerts
 from farelake.monitoring.audit import audit_id, audit_log
 from farelake.quality.checks import RULE_NAME, QualityReport, RuleResult, failing_rows, scores_by
 from farelake.quality.rules import Rule
-from farelake.session import materialize
+from farelake.session import together
 from farelake.sources.lake import QUARANTINE, Lake
+from farelake.sources.scratch import materialize
 
 RUN_ID = "_dq_run_id"
 
@@ -42,14 +44,21 @@ def quarantine(
         {RUN_ID: F.lit(run_id), "_dq_flagged_ts": timestamp(utc_now())}
     )
     batch = f"{run_id} {audit_id(*sorted(rule.name for rule in rules))}"
-    version = lake.table(QUARANTINE, table).append(flagged.hint("rebalance"), batch, evolve=True)
-    written = version.snapshot.only(lambda folder: folder.batch == batch).read(lake.spark)
-    failed = dict(written.groupBy(RULE_NAME).count().collect())
-    checked = rows.count()
-    results = [RuleResult(rule, checked, failed.get(rule.name, 0)) for rule in rules]
+    tally = Observation()
+    counts = (F.count_if(F.col(RULE_NAME) == rule.name).alias(rule.name) for rule in rules)
+    counted = flagged.hint("rebalance").observe(tally, *counts)
+    store = partial(lake.table(QUARANTINE, table).append, counted, batch, evolve=True)
+    _, checked = together(lake.spark, store, rows.count)
+    failed = tally.get
+    results = [RuleResult(rule, checked, failed[rule.name]) for rule in rules]
     return QualityReport(layer, table, checked, results)
 
 
+def quarantined_rows(lake: Lake, table: str, run_id: str) -> DataFrame:
+    """The rows that one run put in a table's quarantine, each once per rule that it broke."""
+    return lake.table(QUARANTINE, table).read().where(F.col(RUN_ID) == run_id)
+
+
 def log_reports(lake: Lake, run_id: str, reports: Iterable[QualityReport]) -> None:
     """Add one ``quality_audit`` row per rule; a rerun that finds the same adds none."""
     now = utc_now()
@@ -67,9 +76,9 @@ def log_reports(lake: Lake, run_id: str, reports: Iterable[QualityReport]) -> No
         for report in reports
         for result in report.results
     ]
-    audit_log(lake, "quality_audit").record(
-        [{**entry, "audit_id": audit_id(*entry.values()), "execution_datetime": now} for entry in entries]
-    )
+    for entry in entries:
+        entry.update(audit_id=audit_id(*entry.values()), execution_datetime=now)
+    audit_log(lake, "quality_audit").record_once(entries)
 
 
 def run_gate(
@@ -82,7 +91,7 @@ def run_gate(
     threshold: int = defaults.QUALITY_THRESHOLD,
     mode: GateMode = GateMode.ALERT,
 ) -> QualityReport:
-    """Check a table, which stays unchanged, and alert if its overall score is under the threshold."""
+    """Check a table, which stays unchanged, and alert if its score is under the threshold."""
     report = quarantine(lake, rows, rules, run_id, layer, table)
     log_reports(lake, run_id, [report])
     score = report.overall_score
@@ -125,7 +134,7 @@ def publish_gated_revenue(
             F.shiftrightunsigned(F.xxhash64(F.lit(run_id), "trip_date"), 1).alias("audit_id"),
             F.lit(run_id).alias("run_id"),
             F.lit("gold_daily_revenue").alias("source_name"),
-            F.concat(F.lit("Low score on "), F.col("trip_date").cast("string")).alias("failure_reason"),
+            F.concat(F.lit("Low score on "), "trip_date").alias("failure_reason"),
             F.col("row_score").alias("quality_score"),
             timestamp(utc_now()).alias("alert_time"),
         ),

@@ -1,30 +1,32 @@
 """Ready-made quality jobs over a folder of raw extracts."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.defaults import QUALITY_THRESHOLD, RUN_ID
+from farelake.defaults import AS_OF, QUALITY_THRESHOLD, RUN_ID
 from farelake.functions.numbers import MONEY, PERCENT
 from farelake.operators.joins import union_all
+from farelake.operators.sizing import reusable
 from farelake.quality import gate, suites
 from farelake.quality.checks import OBSERVED, RULE_NAME, SEVERITY, QualityReport, profile, scores_by
+from farelake.quality.keys import check_foreign_keys, quarantine_duplicates
 from farelake.quality.replay import CORRECTABLE, replay_quarantine
-from farelake.quality.rules import Rule, null_check
+from farelake.quality.rules import Rule
 from farelake.quality.volume import volume_anomalies
-from farelake.session import cached, in_parallel
+from farelake.session import in_parallel
 from farelake.silver.entities import TRIPS_BY_MONTH
 from farelake.silver.tables import SilverTable, cleansed
-from farelake.sources.lake import QUARANTINE, Lake
-from farelake.sources.readers import read_table, records_frame
+from farelake.sources.lake import Lake
+from farelake.sources.readers import FolderSource, read_table, records_frame
 from farelake.sources.schemas import SOURCE_TABLES, SourceTable
 
 
-def _gate_trips(lake: Lake, trips: DataFrame, rules: list[Rule], run_id: str) -> QualityReport:
-    with cached(trips):
-        return gate.run_gate(lake, trips, rules, run_id, "Silver", "silver_trips")
+def _gate_trips(lake: Lake, source_dir: str, run_id: str) -> QualityReport:
+    silver = cleansed(lake.spark, source_dir)
+    rules = suites.trip_rules(silver, AS_OF)
+    return gate.run_gate(lake, reusable(silver("trips")), rules, run_id, "Silver", "silver_trips")
 
 
 def _profile_bronze(
@@ -43,8 +45,7 @@ def _profile_bronze(
 
 def quality_gate_run(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Run the gate on the Silver trips and return each rule's result and the overall score."""
-    silver = cleansed(spark, source_dir)
-    report = _gate_trips(Lake.scratch(spark), silver("trips"), suites.trip_rules(silver), run_id)
+    report = _gate_trips(Lake.scratch(spark), source_dir, run_id)
     results = [
         {
             "rule_name": result.rule.name,
@@ -65,10 +66,9 @@ def quality_gate_run(spark: SparkSession, source_dir: str, run_id: str = RUN_ID)
 
 def dq_quarantine_trips(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Run the gate on the Silver trips and return the quarantine, for a steward to work through."""
-    silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
-    _gate_trips(lake, silver("trips"), suites.trip_rules(silver), run_id)
-    quarantined = lake.table(QUARANTINE, "silver_trips").read()
-    return quarantined.selectExpr(
+    lake = Lake.scratch(spark)
+    _gate_trips(lake, source_dir, run_id)
+    return gate.quarantined_rows(lake, "silver_trips", run_id).selectExpr(
         "trip_code",
         f"{RULE_NAME} AS rule_name",
         f"{SEVERITY} AS severity",
@@ -82,11 +82,11 @@ def dq_custom_amount_rules(spark: SparkSession, source_dir: str, run_id: str = R
     """Quarantine trips whose total differs from its parts or its payments, and show by how much."""
     silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
     rules = suites.amount_rules(silver("payments"))
-    report = gate.quarantine(lake, silver("trips"), rules, run_id, "Silver", "silver_trips")
+    trips = reusable(silver("trips"))
+    report = gate.quarantine(lake, trips, rules, run_id, "Silver", "silver_trips")
     gate.log_reports(lake, run_id, [report])
     compared = F.col(OBSERVED).cast(MONEY)
-    quarantined = lake.table(QUARANTINE, "silver_trips").read()
-    return quarantined.select(
+    return gate.quarantined_rows(lake, "silver_trips", run_id).select(
         "trip_code",
         F.col(RULE_NAME).alias("rule_name"),
         "trip_id",
@@ -134,74 +134,22 @@ def dq_check_constraints(spark: SparkSession, source_dir: str, run_id: str = RUN
 
 def dq_duplicate_keys(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Quarantine values that should be unique but recur within a load, and summarise each."""
-    lake = Lake.scratch(spark)
-
-    def copies(table: SourceTable) -> DataFrame:
-        raw = read_table(spark, source_dir, table.name)
-        gate.quarantine(lake, raw, suites.uniqueness_rules(table), run_id, "Bronze", table.name)
-        quarantined = lake.table(QUARANTINE, table.name).read()
-        return quarantined.selectExpr(
-            f"'{table.name}' AS source_table",
-            f"replace({RULE_NAME}, 'DuplicateCheck_') AS column_name",
-            "load_date",
-            f"{OBSERVED} AS key_value",
-            f"{table.id_column} AS id",
-            "modified_date",
-        )
-
-    # Within a load, rows that agree in id and modified_date are exact copies.
-    key = ["source_table", "column_name", "load_date", "key_value"]
-    return (
-        union_all(in_parallel(spark, copies, SOURCE_TABLES.values()))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("records_failed"),
-            F.count_distinct("id", "modified_date").alias("distinct_rows"),
-            F.count_distinct("id").alias("distinct_ids"),
-        )
-    )
+    return quarantine_duplicates(Lake.scratch(spark), FolderSource(spark, source_dir), run_id)
 
 
 def dq_foreign_keys(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Count null keys and orphans for every declared foreign key between the Silver tables."""
-    silver = cleansed(spark, source_dir)
-    children = [t for t in SOURCE_TABLES.values() if any(field.parent for field in t.fields)]
-    orphans = []
-
-    def check(child: SourceTable) -> QualityReport:
-        rules = suites.foreign_key_rules(child, silver)
-        with_nulls = [*rules, *(null_check(rule.column) for rule in rules)]
-        report = profile(silver(child.name), with_nulls, "Silver", f"silver_{child.name}")
-        keys, nulls = report.results[: len(rules)], report.results[len(rules) :]
-        parents = {field.name: field.parent for field in child.fields}
-        orphans.extend(
-            {
-                "child_table": report.table,
-                "column_name": key.rule.column,
-                "parent_table": f"silver_{parents[key.rule.column]}",
-                "records_checked": key.checked,
-                "null_keys": null.failed,
-                "records_failed": key.failed,
-                "missing_parents": key.distinct_values,
-            }
-            for key, null in zip(keys, nulls)
-        )
-        return replace(report, results=keys)
-
-    gate.log_reports(Lake.scratch(spark), run_id, in_parallel(spark, check, children))
-    schema = """child_table string, column_name string, parent_table string,
-        records_checked bigint, null_keys bigint, records_failed bigint, missing_parents bigint"""
-    return records_frame(spark, orphans, schema)
+    return check_foreign_keys(Lake.scratch(spark), cleansed(spark, source_dir), run_id)
 
 
 def dq_scores_by_load(
     spark: SparkSession, source_dir: str, threshold: int = QUALITY_THRESHOLD
 ) -> DataFrame:
     """Score every raw load of trips and say whether the gate would have raised an alert."""
-    rules = suites.trip_rules(cleansed(spark, source_dir), unique_within=["load_date"])
+    rules = suites.trip_rules(cleansed(spark, source_dir), AS_OF, unique_within=["load_date"])
     scores = scores_by(read_table(spark, source_dir, "trips"), rules, "load_date")
-    sum_score = F.col("sum_score")
-    return scores.withColumns({"sum_score": sum_score.cast(PERCENT), "alert": sum_score < threshold})
+    score = F.col("sum_score")
+    return scores.withColumns({"sum_score": score.cast(PERCENT), "alert": score < threshold})
 
 
 def dq_gated_publish(
@@ -213,8 +161,10 @@ def dq_gated_publish(
     """Publish daily revenue for the days whose trips are clean enough, and report on all days."""
     silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
     # Cleansing has just left one row per trip code, so the duplicate rule could not fail.
-    rules = suites.single_trip_rules(silver)
-    return gate.publish_gated_revenue(lake, silver("trips"), rules, RUN_ID, threshold, mode)
+    rules = suites.single_trip_rules(silver, AS_OF)
+    checked = sorted({rule.column for rule in rules})
+    trips = silver("trips").select("trip_date", "trip_status", "total_amount", *checked)
+    return gate.publish_gated_revenue(lake, trips, rules, RUN_ID, threshold, mode)
 
 
 def quarantine_replay(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
@@ -222,7 +172,7 @@ def quarantine_replay(spark: SparkSession, source_dir: str, run_id: str = RUN_ID
     lake = Lake.scratch(spark)
     trips = SilverTable(lake, TRIPS_BY_MONTH)
     trips.refresh(read_table(spark, source_dir, "trips"), run_id)
-    rules = suites.single_trip_rules(cleansed(spark, source_dir))
+    rules = suites.single_trip_rules(cleansed(spark, source_dir), AS_OF)
     gate.quarantine(lake, trips.table.read(), rules, run_id, "Silver", trips.table.name)
     corrections = read_table(spark, source_dir, "trip_corrections")
     outcomes = replay_quarantine(trips, corrections, rules, run_id)
@@ -231,9 +181,8 @@ def quarantine_replay(spark: SparkSession, source_dir: str, run_id: str = RUN_ID
 
 def volume_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate the size of every daily load of trips and payments against the week before."""
-    return volume_anomalies(
-        union_all(
-            read_table(spark, source_dir, name).select(F.lit(name).alias("source_table"), "load_date")
-            for name in ("trips", "payments")
-        )
+    loads = (
+        read_table(spark, source_dir, name).select(F.lit(name).alias("source_table"), "load_date")
+        for name in ("trips", "payments")
     )
+    return volume_anomalies(union_all(loads))

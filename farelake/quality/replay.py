@@ -9,7 +9,7 @@ from farelake.functions.fares import total_of_parts
 from farelake.operators.dedup import latest_per_key
 from farelake.operators.merge import synchronize
 from farelake.quality.checks import RULE_NAME, with_failure_count
-from farelake.quality.gate import RUN_ID
+from farelake.quality.gate import RUN_ID, quarantined_rows
 from farelake.quality.rules import Rule
 from farelake.silver.tables import SilverTable
 from farelake.sources.lake import QUARANTINE
@@ -57,7 +57,7 @@ def replay_quarantine(
     is deleted, and none is touched that the source has changed since it was quarantined.
     """
     lake, entity, name = silver.lake, silver.entity, silver.table.name
-    flagged = lake.table(QUARANTINE, name).read().where(F.col(RUN_ID) == run_id)
+    flagged = quarantined_rows(lake, name, run_id)
     trips = latest_per_key(flagged, entity.keys, [RULE_NAME]).select(*entity.source.columns, RUN_ID)
     resolved = resolve(trips, corrections, rules)
     version = lake.table(QUARANTINE, f"{name}_outcomes").append(resolved, batch=run_id)

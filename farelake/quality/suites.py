@@ -29,7 +29,7 @@ MAX_FARE = 1000
 MAX_DISTANCE_MILES = 500
 
 
-def single_trip_rules(silver: SilverReader, as_of: datetime = defaults.AS_OF) -> list[Rule]:
+def single_trip_rules(silver: SilverReader, as_of: datetime) -> list[Rule]:
     """The standard rules that judge a trip without looking at other trips."""
     business_start = datetime.combine(defaults.FIRST_BUSINESS_DAY, time.min)
     return [
@@ -43,7 +43,7 @@ def single_trip_rules(silver: SilverReader, as_of: datetime = defaults.AS_OF) ->
 
 
 def trip_rules(
-    silver: SilverReader, as_of: datetime = defaults.AS_OF, unique_within: Sequence[str] = ()
+    silver: SilverReader, as_of: datetime, unique_within: Sequence[str] = ()
 ) -> list[Rule]:
     """The nine standard rules for trips."""
     return [duplicate_check("trip_code", within=unique_within), *single_trip_rules(silver, as_of)]
@@ -90,8 +90,10 @@ def uniqueness_rules(table: SourceTable) -> list[Rule]:
 
 def foreign_key_rules(table: SourceTable, silver: SilverReader) -> list[Rule]:
     """Rules for the declared foreign keys; a null key refers to nothing and passes."""
-    keys = [field for field in table.fields if field.parent]
-    return [referential_check(key.name, _ids(silver, key.parent), allow_null=True) for key in keys]
+    return [
+        referential_check(column, _ids(silver, parent), allow_null=True)
+        for column, parent in table.foreign_keys.items()
+    ]
 
 
 def _ids(silver: SilverReader, name: str) -> DataFrame:

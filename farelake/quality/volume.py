@@ -27,7 +27,8 @@ def volume_anomalies(
         .count()
         .withColumn("days", F.sequence("load_date", until_next_load))
         .withColumn("day", F.explode("days"))
-        .selectExpr("source_table", "day AS load_date", "IF(day = load_date, count, 0) AS row_count")
+        .withColumn("row_count", F.expr("IF(day = load_date, count, 0)"))
+        .selectExpr("source_table", "day AS load_date", "row_count")
     )
     before = by_day.rowsBetween(-days, -1)
     history = F.when(F.count("*").over(before) == days, F.sum("row_count").over(before))

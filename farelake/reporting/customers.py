@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake import defaults
 from farelake.functions.numbers import MONEY, money_sum, ratio
 from farelake.functions.times import period_start
 from farelake.gold import marts
@@ -18,11 +17,12 @@ def customer_lifetime_value(trips: DataFrame) -> DataFrame:
 
     The window runs over the monthly sums, so the busiest customer is no larger than any other.
     """
+    all_months = Window.partitionBy("customer_id")
     return (
         completed(trips)
         .groupBy("customer_id", period_start("trip_date", "month").alias("month_start"))
         .agg(F.count("*").alias("rides"), money_sum("total_amount").alias("revenue"))
-        .withColumn("lifetime_value", F.sum("revenue").over(Window.partitionBy("customer_id")).cast(MONEY))
+        .withColumn("lifetime_value", F.sum("revenue").over(all_months).cast(MONEY))
         .withColumn("lifetime_share", ratio("revenue", "lifetime_value"))
     )
 
@@ -67,7 +67,7 @@ def ride_frequency_histogram(trips: DataFrame, customers: DataFrame, width: int
 
 
 def churn_risk(
-    trips: DataFrame, customers: DataFrame, as_of: date = defaults.RUN_DATE, quiet_days: int = 30
+    trips: DataFrame, customers: DataFrame, as_of: date, quiet_days: int = 30
 ) -> DataFrame:
     """High-value customers, flagged if their last ride is more than ``quiet_days`` ago.
 

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import ratio
@@ -11,10 +11,11 @@ from farelake.functions.times import periods
 from farelake.gold.marts import driver_totals
 from farelake.gold.star import one_per_driver_id
 from farelake.operators.joins import lookup_join
-from farelake.operators.ranking import exact_quantiles
-from farelake.reporting.places import with_pickup_city
-from farelake.session import materialize
+from farelake.operators.ranking import exact_quantiles, with_ranks
+from farelake.operators.sizing import measured
+from farelake.reporting.places import with_city, with_pickup_city
 from farelake.silver.entities import completed
+from farelake.sources.scratch import materialize
 
 GRAINS = ("day", "month", "year")
 
@@ -37,6 +38,17 @@ def top_drivers(trips: DataFrame, drivers: DataFrame, count: int = 10) -> DataFr
     )
 
 
+def driver_rank_by_home_city(
+    trips: DataFrame, drivers: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """Drivers ranked by revenue among those based in the same city, who share a market."""
+    totals = driver_totals(trips, drivers)
+    located = with_city(totals, locations, "home_location_id").selectExpr(
+        "city AS home_city", "driver_code", "total_trips", "total_revenue"
+    )
+    return with_ranks(measured(located), "total_revenue", {"revenue_rank": ["home_city"]})
+
+
 def driver_outliers(
     trips: DataFrame, drivers: DataFrame, busy_from: float = 0.75, poor_up_to: float = 0.25
 ) -> DataFrame:
@@ -44,13 +56,14 @@ def driver_outliers(
     totals = driver_totals(trips, drivers).select("driver_code", "total_trips", "average_rating")
     rated = materialize(totals.where("average_rating IS NOT NULL"))
     limits = exact_quantiles(rated, {"total_trips": busy_from, "average_rating": poor_up_to})
+    busy = F.lit(limits["total_trips"]).cast("bigint")
+    poor = F.lit(limits["average_rating"]).cast("double")
     return rated.withColumns(
         {
-            "trips_threshold": F.lit(limits["total_trips"]).cast("bigint"),
-            "rating_threshold": F.lit(limits["average_rating"]).cast("double"),
+            "trips_threshold": busy,
+            "rating_threshold": poor,
+            "is_outlier": (F.col("total_trips") >= busy) & (F.col("average_rating") <= poor),
         }
-    ).withColumn(
-        "is_outlier", F.expr("total_trips >= trips_threshold AND average_rating <= rating_threshold")
     )
 
 
@@ -132,16 +145,12 @@ def rating_by_vehicle_and_zone(
             F.count_if(F.col("driver_rating") <= LOW_RATING).alias("low"),
         )
     )
-    vehicles = one_per_driver_id(drivers).selectExpr(
-        "driver_id",
-        "struct('vehicle' AS factor, vehicle_make AS group_name, vehicle_model AS member_name) AS vehicle",
-    )
-    zones = locations.selectExpr(
-        "location_id AS pickup_location_id",
-        "struct('zone' AS factor, city AS group_name, zone_name AS member_name) AS zone",
-    )
+    vehicle = _rating_group("vehicle", "vehicle_make", "vehicle_model")
+    vehicles = one_per_driver_id(drivers).select("driver_id", vehicle)
+    zone = _rating_group("zone", "city", "zone_name")
+    zones = locations.select(F.col("location_id").alias("pickup_location_id"), zone)
     return (
-        lookup_join(lookup_join(sums, vehicles, ["driver_id"]), zones, ["pickup_location_id"])
+        lookup_join(sums.join(vehicles, "driver_id", "left"), zones, ["pickup_location_id"])
         .withColumn("label", F.coalesce("vehicle", "zone"))
         .where("label IS NOT NULL")
         .groupBy("label.factor", "label.group_name", "label.member_name")
@@ -151,3 +160,11 @@ def rating_by_vehicle_and_zone(
             ratio(F.sum("low"), F.sum("trips")).alias("low_share"),
         )
     )
+
+
+def _rating_group(factor: str, group: str, member: str) -> Column:
+    return F.struct(
+        F.lit(factor).alias("factor"),
+        F.col(group).alias("group_name"),
+        F.col(member).alias("member_name"),
+    ).alias(factor)

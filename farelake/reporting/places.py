@@ -17,18 +17,21 @@ UNKNOWN = "UNKNOWN"
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def with_pickup_city(
-    trips: DataFrame, locations: DataFrame, key: str = "pickup_location_id"
-) -> DataFrame:
-    """Add the ``city`` of each trip's pickup location, ``UNKNOWN`` if Silver lacks it."""
-    return _with_place(trips, locations, key, {"city": "city"})
+def with_city(rows: DataFrame, locations: DataFrame, key: str) -> DataFrame:
+    """Add the ``city`` of the location in ``key``, ``UNKNOWN`` if Silver lacks it."""
+    return _with_place(rows, locations, key, {"city": "city"})
+
+
+def with_pickup_city(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the ``city`` in which each trip began."""
+    return with_city(trips, locations, "pickup_location_id")
 
 
 def _with_place(
-    trips: DataFrame, locations: DataFrame, key: str, names: Mapping[str, str]
+    rows: DataFrame, locations: DataFrame, key: str, names: Mapping[str, str]
 ) -> DataFrame:
     places = locations.select("location_id", *names).toDF(key, *names.values())
-    return lookup_join(trips, places, [key]).fillna(UNKNOWN, list(names.values()))
+    return lookup_join(rows, places, [key]).fillna(UNKNOWN, list(names.values()))
 
 
 def revenue_by_zone_map(trips: DataFrame, locations: DataFrame) -> DataFrame:
@@ -92,10 +95,11 @@ def supply_demand(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """Requests against the driver days that served them, per zone and hour of the request."""
     zones = locations.selectExpr("location_id AS pickup_location_id", "city", "zone_name")
     served = F.col("trip_status") == "COMPLETED"
-    driver_days = F.count_distinct(F.when(served, F.col("driver_id")), F.to_date("request_datetime"))
+    requested = F.col("request_datetime")
+    driver_days = F.count_distinct(F.when(served, F.col("driver_id")), F.to_date(requested))
     return (
         lookup_join(trips, zones, ["pickup_location_id"], "inner")
-        .groupBy("city", "zone_name", F.hour("request_datetime").cast("bigint").alias("request_hour"))
+        .groupBy("city", "zone_name", F.hour(requested).cast("bigint").alias("request_hour"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if(served).alias("completed_trips"),

@@ -1,7 +1,10 @@
 """Ready-made reports over a folder of raw extracts. They cleanse on the fly and store no table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.defaults import RUN_DATE
 from farelake.reporting import customers, fleet, places, revenue
 from farelake.silver.tables import cleansed
 
@@ -30,10 +33,12 @@ def hour_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.hour_weekday_heatmap(*_silver(spark, source_dir, "trips"))
 
 
-def star_measures_by_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_measures_by_slice(
+    spark: SparkSession, source_dir: str, as_of: date = RUN_DATE
+) -> DataFrame:
     """The report measures, precomputed for every quarter, city and loyalty tier filter."""
     tables = _silver(spark, source_dir, "trips", "drivers", "customers", "locations")
-    return revenue.measures_by_slice(*tables)
+    return revenue.measures_by_slice(*tables, as_of)
 
 
 def revenue_by_zone_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +76,12 @@ def top_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.top_drivers(*_silver(spark, source_dir, "trips", "drivers"))
 
 
+def driver_rank_by_home_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each driver's revenue rank among the drivers based in the same city."""
+    tables = _silver(spark, source_dir, "trips", "drivers", "locations")
+    return fleet.driver_rank_by_home_city(*tables)
+
+
 def driver_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips against rating per driver, flagging high volume with a low rating."""
     return fleet.driver_outliers(*_silver(spark, source_dir, "trips", "drivers"))
@@ -117,6 +128,6 @@ def ride_frequency_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.ride_frequency_histogram(*_silver(spark, source_dir, "trips", "customers"))
 
 
-def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_risk(spark: SparkSession, source_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """High-value customers for retention campaigns, flagged if they have stopped riding."""
-    return customers.churn_risk(*_silver(spark, source_dir, "trips", "customers"))
+    return customers.churn_risk(*_silver(spark, source_dir, "trips", "customers"), as_of)

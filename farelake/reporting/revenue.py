@@ -1,5 +1,6 @@
 """Revenue measures over time. Unpartitioned windows here see one row per calendar day."""
 
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -83,7 +84,7 @@ def hour_weekday_heatmap(trips: DataFrame) -> DataFrame:
 
 
 def measures_by_slice(
-    trips: DataFrame, drivers: DataFrame, customers: DataFrame, locations: DataFrame
+    trips: DataFrame, drivers: DataFrame, customers: DataFrame, locations: DataFrame, as_of: date
 ) -> DataFrame:
     """The report measures for every combination of quarter, city and loyalty tier filters.
 
@@ -91,14 +92,7 @@ def measures_by_slice(
     24 times. Here trips are first reduced to one row per day and one per driver in each cell, and
     only those are rolled up.
     """
-    facts = star.fact_trips(trips, drivers, customers, locations)
-    tiers = star.one_per_customer_id(customers).selectExpr("customer_id AS customer_key", "loyalty_tier")
-    labelled = (
-        lookup_join(with_pickup_city(facts, locations, "pickup_location_key"), tiers, ["customer_key"])
-        .withColumn("quarter_label", F.expr("date_key DIV 10000 || '-Q' || (date_key DIV 100 % 100 + 2) DIV 3"))
-        .fillna(UNKNOWN, list(SLICERS))
-    )
-    members = labelled.selectExpr(
+    members = _labelled_facts(trips, drivers, customers, locations, as_of).selectExpr(
         *SLICERS,
         """stack(2,
             date_key, NULL, 1L, total_amount, customer_rating,
@@ -125,6 +119,26 @@ def measures_by_slice(
     )
 
 
+def _labelled_facts(
+    trips: DataFrame, drivers: DataFrame, customers: DataFrame, locations: DataFrame, as_of: date
+) -> DataFrame:
+    """The part of the fact table that the measures need, with a label for each slicer."""
+    day = star.plausible_date(F.col("trip_date"), as_of)
+    facts = completed(trips).select(
+        F.col("driver_id").alias("driver_key"),
+        date_key(day).alias("date_key"),
+        F.concat(F.year(day), F.lit("-Q"), F.quarter(day)).alias("quarter_label"),
+        "customer_id",
+        "pickup_location_id",
+        "total_amount",
+        "customer_rating",
+    )
+    facts = star.blank_unknown(facts, "driver_key", drivers, "driver_id")
+    tiers = star.one_per_customer_id(customers).select("customer_id", "loyalty_tier")
+    facts = lookup_join(facts, tiers, ["customer_id"])
+    return with_pickup_city(facts, locations).fillna(UNKNOWN, list(SLICERS))
+
+
 def _daily_revenue(trips: DataFrame) -> DataFrame:
     return (
         completed(trips)

@@ -107,6 +107,11 @@ TOP_DRIVERS = f"""{WITH_LABELS}
            revenue_per_day
     FROM gold_driver_performance QUALIFY place <= 10"""
 
+DRIVER_RANK_BY_HOME_CITY = f"""{WITH_GOLD}
+    SELECT coalesce(city, 'UNKNOWN') AS home_city, driver_code, total_trips, total_revenue,
+           rank() OVER (PARTITION BY home_city ORDER BY total_revenue DESC) AS revenue_rank
+    FROM gold_driver_performance LEFT JOIN silver_locations ON home_location_id = location_id"""
+
 DRIVER_OUTLIERS = f"""{WITH_LABELS},
     rated AS (SELECT * FROM gold_driver_performance WHERE average_rating IS NOT NULL)
     SELECT *, total_trips >= trips_threshold AND average_rating <= rating_threshold AS is_outlier

@@ -1,27 +1,25 @@
-"""Spark session set-up, shared scratch space and reuse of intermediate results."""
+"""Starting a Spark session and submitting independent jobs to it side by side."""
 
-import atexit
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-PARALLEL_TABLES = 5
+PARALLEL_JOBS = 5
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples planning time.
+    # A daily run compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,49 +42,18 @@ def list_folders_with_one_task_per_core(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    A single-machine session without that setting gets a temporary folder that lasts until the
-    process ends. A cluster without it is refused, because executors share no local disk.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        own_folder = tempfile.TemporaryDirectory(prefix="farelake-", ignore_cleanup_errors=True)
-        atexit.register(own_folder.cleanup)
-        context.setCheckpointDir(own_folder.name)
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
-
-    The result survives the loss of executors, is the same however often it is read, and has a
-    measured size where the original had only an estimate.
-    """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a block. Lineage is kept, so blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit the Spark jobs of several tables side by side; results keep the items' order."""
-    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+    """Do the work for all items side by side; results keep the items' order.
+
+    An error is raised only once all the work has ended, so nothing is left writing.
+    """
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -14,6 +14,7 @@ from farelake.functions.numbers import at_least, null_below
 from farelake.functions.text import lower_case, title_case, upper_case
 from farelake.functions.times import period_start, seconds_between
 from farelake.operators.dedup import latest_per_key
+from farelake.operators.joins import flag_keys
 from farelake.sources import schemas
 
 LICENSE_PATTERN = r"\ALIC-[0-9]{6}\z"
@@ -61,23 +62,25 @@ class Entity:
         """Each source id's latest raw row."""
         return latest_per_key(raw, [self.source.id_column], self.order_by)
 
-    def latest(self, raw: DataFrame) -> DataFrame:
-        """Each code's latest raw row."""
-        candidates = self.latest_per_id(raw) if self.recoded_ids else raw
-        return latest_per_key(candidates, self.keys, self.order_by)
-
     def reject_reason(self) -> Column:
         """Why a raw row cannot enter Silver, or null."""
         reasons = (F.when(F.expr(test), reason) for reason, test in self.rejections.items())
         return F.coalesce(*reasons, F.lit(None).cast("string"))
 
-    def accepted(self, latest: DataFrame) -> DataFrame:
-        """The repaired rows among each code's latest."""
-        return self.repair(latest.where(self.reject_reason().isNull()))
-
     def cleanse(self, raw: DataFrame) -> DataFrame:
         """The Silver rows of a raw table."""
-        return self.accepted(self.latest(raw))
+        latest = latest_per_key(self._candidates(raw), self.keys, self.order_by)
+        return self.repair(latest.where(self.reject_reason().isNull()))
+
+    def rejected(self, raw: DataFrame) -> DataFrame:
+        """The latest raw rows that ``cleanse`` drops.
+
+        Only a code with a faulty row can end up here, so the other codes are never deduplicated.
+        """
+        candidates, faulty = self._candidates(raw), self.reject_reason().isNotNull()
+        suspects = candidates.where(faulty).select(self.keys).distinct()
+        rivals = flag_keys(candidates, suspects, "_suspect").where("_suspect").select(raw.columns)
+        return latest_per_key(rivals, self.keys, self.order_by).where(faulty)
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the partition column, unless it is one of the business columns."""
@@ -85,6 +88,9 @@ class Entity:
             return rows
         return rows.withColumn(self.partition_by, period_start(self.month_of, "month"))
 
+    def _candidates(self, raw: DataFrame) -> DataFrame:
+        return self.latest_per_id(raw) if self.recoded_ids else raw
+
 
 def repair_trips(rows: DataFrame) -> DataFrame:
     """Blank impossible dropoffs and fares, floor distances at 0 and derive the time columns.
@@ -106,7 +112,8 @@ def repair_trips(rows: DataFrame) -> DataFrame:
 
 def repair_payments(rows: DataFrame) -> DataFrame:
     """Standardise method and status."""
-    return rows.withColumns({name: upper_case(name) for name in ("payment_method", "payment_status")})
+    names = ("payment_method", "payment_status")
+    return rows.withColumns({name: upper_case(name) for name in names})
 
 
 def repair_drivers(rows: DataFrame) -> DataFrame:
@@ -175,6 +182,7 @@ ENTITIES = {entity.name: entity for entity in (TRIPS, PAYMENTS, DRIVERS, CUSTOME
 
 # For loads that each span months: daily folders would save them no rewriting, only add files.
 TRIPS_BY_MONTH = replace(TRIPS, partition_by="trip_month", month_of="pickup_datetime")
+ENTITIES_BY_MONTH = {**ENTITIES, TRIPS.name: TRIPS_BY_MONTH}
 
 # The columns that identify a trip and show what loads most often change.
 TRIP_SUMMARY = (

@@ -9,7 +9,7 @@ from farelake.defaults import BASELINE_DATE, RUN_ID
 from farelake.operators.joins import union_all
 from farelake.session import in_parallel
 from farelake.silver import entities
-from farelake.silver.entities import ENTITIES, TRIP_SUMMARY, TRIPS, TRIPS_BY_MONTH, Entity
+from farelake.silver.entities import ENTITIES, ENTITIES_BY_MONTH, TRIPS, TRIP_SUMMARY, Entity
 from farelake.silver.replica import TripReplica
 from farelake.silver.tables import REJECT_REASON, SilverTable, load_silver
 from farelake.sources.lake import SILVER, Lake
@@ -58,7 +58,7 @@ def silver_rejected_rows(spark: SparkSession, source_dir: str, run_id: str = RUN
 
     def rejected(entity: Entity) -> DataFrame:
         target = SilverTable(lake, entity)
-        target.keep_rejected(entity.latest(read_table(spark, source_dir, entity.name)), run_id)
+        target.keep_rejected(read_table(spark, source_dir, entity.name), run_id)
         return target.rejected.read().select(
             F.lit(entity.name).alias("source_table"),
             F.col(entity.source.code_column).alias("record_code"),
@@ -99,7 +99,7 @@ def silver_trips_upsert(
     lake = Lake.scratch(spark)
     earlier, later = split_loads(read_table(spark, source_dir, "trips"), baseline)
     for run_id, batch in (("baseline", earlier), ("upsert", later), ("retry", later)):
-        load_silver(lake, {"trips": batch}, run_id, entities={"trips": TRIPS_BY_MONTH})
+        load_silver(lake, {"trips": batch}, run_id, entities=ENTITIES_BY_MONTH)
     table = lake.table(SILVER, TRIPS.table_name)
     at_baseline = table.read(version=0).selectExpr("trip_code", "true AS was_stored")
     action = (

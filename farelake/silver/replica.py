@@ -1,12 +1,14 @@
 """An uncleansed copy of the source's trips, kept current from its change feed."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.monitoring.audit import run_job
 from farelake.operators.merge import RowCounts, upsert
+from farelake.session import together
 from farelake.silver.entities import TRIPS
 from farelake.sources.lake import CONTROL, SILVER, Lake
 
@@ -33,25 +35,29 @@ class TripReplica:
     def seed(self, raw_trips: DataFrame) -> None:
         """Start from extracts. Their rows have no version, so that any change beats them."""
         rows = TRIPS.latest_per_id(raw_trips).select(*REPLICATED_COLUMNS)
-        self.table.overwrite(_stored_form(rows.withColumn("change_version", F.lit(None).cast("bigint"))))
+        unversioned = rows.withColumn("change_version", F.lit(None).cast("bigint"))
+        self.table.overwrite(_stored_form(unversioned))
 
     def apply(self, changes: DataFrame, run_id: str) -> RowCounts:
         """Apply inserts, updates and deletes in any order and any number of times, and audit it."""
+        merge = partial(
+            upsert,
+            self.table,
+            changes.select(*REPLICATED_COLUMNS, "change_version", "change_operation"),
+            keys=["trip_id"],
+            order_by=["change_version"],
+            delete_when=F.col("change_operation") == "D",
+            tombstones=self.deletions,
+            to_table_rows=_stored_form,
+        )
 
-        def merge() -> RowCounts:
-            counts = upsert(
-                self.table,
-                changes.select(*REPLICATED_COLUMNS, "change_version", "change_operation"),
-                keys=["trip_id"],
-                order_by=["change_version"],
-                delete_when=F.col("change_operation") == "D",
-                tombstones=self.deletions,
-                to_table_rows=_stored_form,
-            )
-            return replace(counts, processed=changes.count())
+        def work() -> RowCounts:
+            counts, processed = together(self.lake.spark, merge, changes.count)
+            return replace(counts, processed=processed)
 
         name = self.table.name
-        return run_job(self.lake, run_id, "apply_changes", ("Bronze", "Silver"), {name: merge})[name]
+        done = run_job(self.lake, run_id, "apply_changes", ("Bronze", "Silver"), {name: work})
+        return done[name]
 
     def read(self) -> DataFrame:
         return self.table.read().select(*REPLICATED_COLUMNS, "change_version")

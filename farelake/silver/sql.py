@@ -6,7 +6,8 @@ def latest(table: str, key: str, id_column: str, where: str = "true") -> str:
     return f"""(
         SELECT * FROM {table} WHERE {where}
         QUALIFY row_number() OVER (
-            PARTITION BY {key} ORDER BY modified_date DESC, load_date DESC, {id_column} DESC) = 1)"""
+            PARTITION BY {key}
+            ORDER BY modified_date DESC, load_date DESC, {id_column} DESC) = 1)"""
 
 
 def title_case(column: str) -> str:

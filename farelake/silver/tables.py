@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import cache, partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from farelake.functions.times import timestamp, utc_now
 from farelake.monitoring.audit import run_job
 from farelake.operators.merge import RowCounts, upsert
-from farelake.session import cached
+from farelake.session import together
 from farelake.silver.entities import ENTITIES, Entity
 from farelake.sources.lake import CONTROL, REJECTED, SILVER, Lake
 from farelake.sources.readers import read_table
 from farelake.sources.schemas import SOURCE_SYSTEM
+from farelake.sources.table import Table
 
 REJECT_REASON = "_reject_reason"
 
@@ -26,12 +28,23 @@ SilverReader = Callable[[str], DataFrame]
 
 def cleansed(spark: SparkSession, source_dir: str) -> SilverReader:
     """Silver rows computed on the fly from raw extracts; a query reads only the columns it uses."""
-    return cache(lambda name: ENTITIES[name].cleanse(read_table(spark, source_dir, name)))
+    return _once_each(lambda name: ENTITIES[name].cleanse(read_table(spark, source_dir, name)))
 
 
 def stored(lake: Lake) -> SilverReader:
     """Silver rows as the lake holds them; each table stays at the version first asked for."""
-    return cache(lambda name: lake.table(SILVER, ENTITIES[name].table_name).read())
+    return _once_each(lambda name: lake.table(SILVER, ENTITIES[name].table_name).read())
+
+
+def _once_each(read: SilverReader) -> SilverReader:
+    """Open each table once, also when several threads ask for it at the same time."""
+    remembered, lock = cache(read), Lock()
+
+    def read_once(name: str) -> DataFrame:
+        with lock:
+            return remembered(name)
+
+    return read_once
 
 
 class SilverTable:
@@ -48,11 +61,14 @@ class SilverTable:
         entity = self.entity
         if entity.recoded_ids:
             self._latest_by_id().overwrite(entity.latest_per_id(raw))
-        with cached(entity.latest(raw)) as latest:
-            written = self.table.stage(self.stamp(entity.accepted(latest), run_id), evolve=True)
-            rejected = self.keep_rejected(latest, run_id)
+        written, rejected, processed = together(
+            self.lake.spark,
+            lambda: self.table.stage(self.stamp(entity.cleanse(raw), run_id), evolve=True),
+            lambda: self.keep_rejected(raw, run_id),
+            raw.count,
+        )
         self.table.commit(written, "WRITE", details={"rows_added": written.row_count}, **commit)
-        return RowCounts(raw.count(), inserted=written.row_count, rejected=rejected)
+        return RowCounts(processed, inserted=written.row_count, rejected=rejected)
 
     def upsert(self, raw: DataFrame, run_id: str, **commit: Any) -> RowCounts:
         """Merge a batch, leaving the table as a refresh from all batches so far would.
@@ -66,7 +82,8 @@ class SilverTable:
             # An id that changes its code can hand the old one back to a row that had lost it.
             known = self._latest_by_id().read().unionByName(raw)
             return replace(self.refresh(known, run_id, **commit), processed=raw.count())
-        counts = upsert(
+        merge = partial(
+            upsert,
             self.table,
             self._tag(raw, run_id),
             entity.keys,
@@ -76,16 +93,19 @@ class SilverTable:
             to_table_rows=lambda rows: self.stamp(entity.repair(rows.drop(REJECT_REASON)), run_id),
             **commit,
         )
-        return replace(counts, processed=raw.count())
+        counts, processed = together(self.lake.spark, merge, raw.count)
+        return replace(counts, processed=processed)
 
     def replace_dates(self, rows: DataFrame, first: date, last: date, run_id: str) -> None:
         """Make cleansed rows the whole content of the date partitions from first to last."""
         days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
         self.table.replace_partitions(self.stamp(rows, run_id), days)
 
-    def keep_rejected(self, latest: DataFrame, run_id: str) -> int:
+    def keep_rejected(self, raw: DataFrame, run_id: str) -> int:
         """Store the raw rows that cleansing drops, once per run, and return their number."""
-        dropped = self._tag(latest, run_id).where(F.isnotnull(REJECT_REASON)).hint("rebalance")
+        if not self.entity.rejections:
+            return 0
+        dropped = self._tag(self.entity.rejected(raw), run_id).hint("rebalance")
         version = self.rejected.append(dropped, batch=run_id, evolve=True)
         return version.snapshot.only(lambda folder: folder.batch == run_id).row_count
 
@@ -106,7 +126,7 @@ class SilverTable:
         tags = {REJECT_REASON: self.entity.reject_reason(), "_ingestion_run_id": F.lit(run_id)}
         return raw.withColumns(tags)
 
-    def _latest_by_id(self):
+    def _latest_by_id(self) -> Table:
         return self.lake.table(CONTROL, f"latest_{self.entity.name}_by_id")
 
 

@@ -1,10 +1,16 @@
-"""Small JSON records on whichever file system the cluster uses."""
+"""Parquet folders and small JSON records on whichever file system the cluster uses."""
 
 import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a new folder. Readers learn of it from the caller, so it needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(*partition_by).parquet(folder)
 
 
 class Files:

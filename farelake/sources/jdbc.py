@@ -43,7 +43,8 @@ class Database:
 
     def select(self, table: str, schema: str, predicates: list[str] | None = None) -> DataFrame:
         """The schema's columns of a table, cast to the schema's types."""
-        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
+        reader = self.spark.read
+        rows = reader.jdbc(self.url, table, predicates=predicates, properties=self.properties)
         fields = StructType.fromDDL(schema)
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
 

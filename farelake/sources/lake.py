@@ -4,9 +4,10 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from farelake.session import list_folders_with_one_task_per_core, scratch_folder
+from farelake.session import list_folders_with_one_task_per_core
 from farelake.sources.files import Files
 from farelake.sources.jdbc import Database
+from farelake.sources.scratch import scratch_folder
 from farelake.sources.table import Table
 
 BRONZE = "bronze"
@@ -47,3 +48,11 @@ class Lake:
         """The tables of a layer that have a committed version."""
         names = Files(self.spark, self.root).names(f"{self.root}/{layer}/*")
         return [table for name in names if (table := self.table(layer, name)).exists()]
+
+    def tables_by_sql_name(self) -> dict[str, Table]:
+        """All tables. Those named after another table get their layer in front: bronze_trips."""
+        return {
+            table.name if layer in (SILVER, GOLD, CONTROL) else f"{layer}_{table.name}": table
+            for layer in LAYERS
+            for table in self.tables(layer)
+        }

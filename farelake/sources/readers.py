@@ -61,6 +61,6 @@ def records_frame(
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not records:
-        return spark.read.schema(struct).parquet()
+        return spark.createDataFrame([], struct).limit(0)
     columns = {name: [record.get(name) for record in records] for name in struct.names}
     return spark.createDataFrame(pa.table(columns), struct).coalesce(1)

@@ -69,6 +69,11 @@ class SourceTable:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.presence is not OPTIONAL]
 
+    @property
+    def foreign_keys(self) -> dict[str, str]:
+        """The table that each referring column points to."""
+        return {field.name: field.parent for field in self.fields if field.parent}
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -5,13 +5,13 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators.joins import union_all
 from farelake.operators.sizing import is_small
-from farelake.sources.readers import records_frame
+from farelake.sources.files import write_parquet
 
 # Text that is empty, long or unusual does not survive as a folder name. Such rows go to Spark's
 # folder for null values and carry their text in a column of its own.
@@ -55,6 +55,10 @@ class Snapshot:
         excluded = set(folders)
         return self.only(lambda folder: folder not in excluded)
 
+    def partitions_changed(self, other: "Snapshot") -> set[str | None]:
+        """The partitions whose folders are not the same in another snapshot."""
+        return {folder.partition for folder in set(self.folders) ^ set(other.folders)}
+
     def read(self, spark: SparkSession, with_files: bool = False) -> DataFrame:
         """Scan the folders. Filters on the partition column skip whole folders.
 
@@ -95,34 +99,40 @@ def partition_labels(values: Collection[Any]) -> set[str | None]:
 
 
 def write_folders(
-    rows: DataFrame, path: str, partition_by: str | None, keep_layout: bool
+    rows: DataFrame, path: str, partition_by: str | None, batch_by: str | None, keep_layout: bool
 ) -> list[Folder]:
-    """Write rows to a new folder, then count what can be read back from each partition of it.
+    """Write rows to a new folder and count them; its subfolders are counted by reading them back.
 
     Unless ``keep_layout`` is set, each partition's rows are first brought together, so that it
     gets few files. Adaptive execution splits a partition that is too large for one task.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
-    if partition_by is None:
-        rows.write.parquet(path)
-        count = reader.parquet(path).count()
+    levels = [name for name in (batch_by, partition_by) if name]
+    if not levels:
+        written = Observation()
+        write_parquet(rows.observe(written, F.count("*").alias("rows")), path)
+        count = written.get["rows"]
         return [Folder(path, None, count)] if count else []
 
-    if isinstance(rows.schema[partition_by].dataType, StringType):
+    if partition_by and isinstance(rows.schema[partition_by].dataType, StringType):
         text, label = F.col(partition_by), partition_label(partition_by)
         rows = rows.withColumns({_PARTITION_TEXT: text, partition_by: label})
-    if not keep_layout:
-        rows = _grouped_by_partition(rows, partition_by)
-    rows.write.partitionBy(partition_by).parquet(path)
-    counts = reader.parquet(path).groupBy(partition_by).count()
-    return [
-        Folder(f"{path}/{partition_by}={label or _NULL_PARTITION}", label, count)
-        for label, count in counts.select(F.col(partition_by).cast("string"), "count").collect()
-    ]
-
-
-def _grouped_by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
+    if partition_by and not keep_layout:
+        rows = _grouped_by(rows, levels)
+    write_parquet(rows, path, *levels)
+
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(path).groupBy(*levels).count()
+    folders = []
+    for row in landed.withColumns({name: F.col(name).cast("string") for name in levels}).collect():
+        *values, count = row
+        labels = dict(zip(levels, values))
+        names = "/".join(f"{name}={label or _NULL_PARTITION}" for name, label in labels.items())
+        partition, batch = labels.get(partition_by), labels.get(batch_by)
+        folders.append(Folder(f"{path}/{names}", partition, count, batch))
+    return folders
+
+
+def _grouped_by(rows: DataFrame, columns: list[str]) -> DataFrame:
     if is_small(rows):
         # Rebalancing would leave one task to create every folder while the other cores idle.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
-    return rows.hint("rebalance", partition_by)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)

@@ -119,9 +119,8 @@ def check_quality(
 
 def quality_totals(lake: Lake, table: str, rules: Sequence[Rule]) -> DataFrame:
     """Each rule's logged counts summed over all batches, beside its rows in the quarantine."""
-    entries = records_frame(
-        lake.spark, [{"rule_name": rule.name} for rule in rules], "rule_name string, quarantined int"
-    )
+    names = [{"rule_name": rule.name} for rule in rules]
+    entries = records_frame(lake.spark, names, "rule_name string, quarantined int")
     logged = audit_log(lake, "quality_audit").read().where(F.col("checked_table") == table)
     entries = entries.unionByName(logged, allowMissingColumns=True)
     if (quarantine := lake.table(QUARANTINE, table)).exists():

@@ -28,7 +28,9 @@ def resumable(stream: DataFrame, lake: Lake, name: str, interval: str | None) ->
     through what has arrived and ends.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/streams/{name}")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def for_each_batch(

@@ -56,7 +56,8 @@ def cluster(table: Table, columns: Sequence[str], files: int, **commit: Any) ->
     """
     snapshot = table.snapshot()
     within = [snapshot.partition_by] if snapshot.partition_by else []
-    return _rewrite(table, snapshot, z_order(table.read(), columns, files, within), "CLUSTER", commit)
+    rows = z_order(table.read(), columns, files, within)
+    return _rewrite(table, snapshot, rows, "CLUSTER", commit)
 
 
 def expire_versions(

@@ -2,22 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.defaults import AS_OF, BASELINE_DATE, LOAD_TIME, RUN_DATE
+from farelake.defaults import AS_OF, BASELINE_DATE, LOAD_TIME, RUN_DATE, RUN_ID
 from farelake.functions.fares import surge_multiplier
 from farelake.functions.numbers import MONEY, money_sum
 from farelake.operators.diff import compare_rows
 from farelake.operators.joins import union_all
 from farelake.operators.merge import delete_where
-from farelake.silver.entities import PAYMENTS, TRIP_SUMMARY, TRIPS, TRIPS_BY_MONTH
+from farelake.session import in_parallel
+from farelake.silver.entities import PAYMENTS, TRIPS, TRIPS_BY_MONTH, TRIP_SUMMARY
 from farelake.silver.tables import SilverTable, cleansed
 from farelake.sources.lake import SILVER, Lake
 from farelake.sources.readers import read_table, records_frame, split_loads
 from farelake.sources.table import Table
 from farelake.versioning import history, maintenance
+from farelake.versioning.rebuild import rebuild_history
 
 # The load dates after which a version is committed, besides the newest load.
 QUARTERLY_LOADS = (date(2025, 10, 1), date(2026, 1, 1), date(2026, 4, 1), date(2026, 7, 1))
@@ -42,12 +45,13 @@ TRACKED_COLUMNS = (
 )
 
 
-def replay_loads(spark: SparkSession, source_dir: str, cutoffs: Sequence[date] = QUARTERLY_LOADS) -> Table:
+def _trip_history(
+    spark: SparkSession, source_dir: str, cutoffs: Sequence[date] = QUARTERLY_LOADS
+) -> Table:
     """Rebuild the history of the Silver trips, with one version per cutoff and one for today."""
     trips = SilverTable(Lake.scratch(spark), TRIPS_BY_MONTH)
-    batches = split_loads(read_table(spark, source_dir, "trips"), *cutoffs)
-    for day, batch in zip([*cutoffs, RUN_DATE], batches):
-        trips.upsert(batch, f"load-{day}", committed_at=datetime.combine(day, LOAD_TIME))
+    load_times = [datetime.combine(day, LOAD_TIME) for day in (*cutoffs, RUN_DATE)]
+    rebuild_history(trips, read_table(spark, source_dir, "trips"), load_times, RUN_ID)
     return trips.table
 
 
@@ -59,15 +63,14 @@ def _totals_by_status(rows: DataFrame, *keys: str) -> DataFrame:
 
 def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each version of the Silver trips was committed, and the rows it added and removed."""
-    versions = history.history(replay_loads(spark, source_dir)).fillna(0, ["rows_removed"])
-    return versions.select(
+    return history.history(_trip_history(spark, source_dir)).select(
         "version", "committed_at", "operation", "row_count", "rows_added", "rows_removed"
     )
 
 
 def read_version(spark: SparkSession, source_dir: str, version: int = 3) -> DataFrame:
     """The Silver trips of an earlier version, which SQL can read as ``silver_trips_v<number>``."""
-    table = replay_loads(spark, source_dir)
+    table = _trip_history(spark, source_dir)
     return table.register(f"{table.name}_v{version}", version).select(*TRIP_SUMMARY)
 
 
@@ -75,25 +78,27 @@ def read_as_of(
     spark: SparkSession, source_dir: str, moments: Sequence[datetime] = REPORT_TIMES
 ) -> DataFrame:
     """The revenue report as it would have read at each moment; nulls before the first load."""
-    table = replay_loads(spark, source_dir)
+    table = _trip_history(spark, source_dir)
     is_completed = F.col("trip_status") == "COMPLETED"
     figures = [
         F.count("*").alias("row_count"),
         F.count_if(is_completed).alias("completed_trips"),
         money_sum(F.when(is_completed, F.col("total_amount"))).alias("revenue"),
     ]
-    reports = []
-    for moment in moments:
+
+    def report(moment: datetime) -> dict[str, Any]:
         version = history.version_at(table, moment)
         found = {} if version is None else table.read(version).agg(*figures).first().asDict()
-        reports.append({"as_of": moment, "version": version, **found})
-    schema = f"as_of timestamp_ntz, version bigint, row_count bigint, completed_trips bigint, revenue {MONEY}"
-    return records_frame(spark, reports, schema)
+        return {"as_of": moment, "version": version, **found}
+
+    schema = f"""as_of timestamp_ntz, version bigint, row_count bigint, completed_trips bigint,
+        revenue {MONEY}"""
+    return records_frame(spark, in_parallel(spark, report, moments), schema)
 
 
 def restore_version(spark: SparkSession, source_dir: str, good_version: int = 3) -> DataFrame:
     """Roll the Silver trips back, undo that, and total every version involved by status."""
-    table = replay_loads(spark, source_dir)
+    table = _trip_history(spark, source_dir)
     rolled_back = history.restore(table, good_version)
     history.restore(table, rolled_back.number - 1)
     rows = union_all(
@@ -111,7 +116,7 @@ def restore_version(spark: SparkSession, source_dir: str, good_version: int = 3)
 
 def version_diff(spark: SparkSession, source_dir: str, baseline: date = BASELINE_DATE) -> DataFrame:
     """The trips that the loads after ``baseline`` added, removed or changed, and in what."""
-    table = replay_loads(spark, source_dir, [baseline])
+    table = _trip_history(spark, source_dir, [baseline])
     old, new = (table.read(version).select("trip_code", *TRACKED_COLUMNS) for version in (0, 1))
     return compare_rows(old, new, ["trip_code"]).selectExpr(
         "trip_code",
@@ -138,7 +143,7 @@ def shallow_clone(
 
 
 def deep_clone(spark: SparkSession, source_dir: str, baseline: date = BASELINE_DATE) -> DataFrame:
-    """Archive the Silver payments at ``baseline``, and read them after their source files are gone."""
+    """Archive the Silver payments at ``baseline``; read them once their source files are gone."""
     lake = Lake.scratch(spark)
     raw = read_table(spark, source_dir, "payments")
     source = lake.table(SILVER, PAYMENTS.table_name)
@@ -187,15 +192,18 @@ def table_maintenance_run(
     spark: SparkSession, source_dir: str, now: datetime = AS_OF + timedelta(hours=1)
 ) -> DataFrame:
     """Compact the Silver trips and expire old versions, then measure the versions that remain."""
-    table = replay_loads(spark, source_dir)
+    table = _trip_history(spark, source_dir)
     maintenance.maintain(table, now=now)
     figures = [F.count("*").alias("row_count"), money_sum("total_amount").alias("total_amount")]
-    reports = []
-    for number in range(table.version().number + 1):
-        report = {"version": number, "retained": not table.is_expired(number)}
-        if report["retained"]:
-            rows = table.read(number)
-            report.update(rows.agg(*figures).first().asDict(), file_count=len(rows.inputFiles()))
-        reports.append(report)
-    schema = f"version bigint, retained boolean, row_count bigint, total_amount {MONEY}, file_count bigint"
+
+    def report(number: int) -> dict[str, Any]:
+        if table.is_expired(number):
+            return {"version": number, "retained": False}
+        rows = table.read(number)
+        totals = rows.agg(*figures).first().asDict()
+        return {"version": number, "retained": True, "file_count": len(rows.inputFiles()), **totals}
+
+    reports = in_parallel(spark, report, range(table.version().number + 1))
+    schema = f"""version bigint, retained boolean, row_count bigint, total_amount {MONEY},
+        file_count bigint"""
     return records_frame(spark, reports, schema)

@@ -1,0 +1,82 @@
+"""Rebuilding the whole history of a Silver table from its raw loads in one pass.
+
+Upserting the loads one by one would rewrite a partition for every load that touches it. Here each
+row is written once, to a folder for the span of versions in which it was current, and a version
+is the set of folders whose span includes it.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from farelake.operators.dedup import latest_per_key
+from farelake.session import together
+from farelake.silver.entities import Entity
+from farelake.silver.tables import SilverTable
+
+
+def rebuild_history(
+    silver: SilverTable, raw: DataFrame, load_times: Sequence[datetime], run_id: str
+) -> None:
+    """Give a new table the versions that one upsert at each of the ascending times would.
+
+    A version takes the rows whose ``load_date`` is up to its day; the last one takes all the rest.
+    """
+    entity, table = silver.entity, silver.table
+    if table.exists():
+        raise FileExistsError(f"Table {table.name} already has a history")
+    if entity.recoded_ids:
+        raise ValueError(f"Ids of {entity.name} can change their code; upsert its loads in turn")
+
+    spans = _with_spans(entity, raw, [moment.date() for moment in load_times[:-1]])
+    staged, _ = together(
+        table.spark,
+        lambda: table.stage(silver.stamp(entity.repair(spans), run_id), batch_by="_span"),
+        lambda: silver.keep_rejected(raw, run_id),
+    )
+    for number, moment in enumerate(load_times):
+        folders, changes = [], Counter()
+        for folder in staged.folders:
+            origin, first, end = folder.batch.split("-")
+            if int(first) <= number < int(end):
+                folders.append(replace(folder, batch=None))
+            if number == int(first):
+                changes[origin] += folder.rows
+            elif number == int(end):
+                changes["ended"] += folder.rows
+        table.commit(
+            replace(staged, folders=tuple(folders)),
+            "MERGE" if number else "WRITE",
+            details={
+                "rows_added": changes["added"],
+                "rows_updated": changes["updated"],
+                "rows_removed": changes["ended"] - changes["updated"],
+            },
+            committed_at=moment,
+        )
+
+
+def _with_spans(entity: Entity, raw: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """The raw rows that some version holds, with a ``_span`` such as ``updated-1-3``.
+
+    That row replaced another in version 1 and was no longer there in version 3. A code is first
+    reduced to one row per version, which bounds the window over it.
+    """
+    arrival = sum(((F.col("load_date") > cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
+    arrivals = raw.withColumn("_first", arrival)
+    newest_first = Window.partitionBy(*entity.keys).orderBy(*map(F.desc, entity.order_by))
+    superseded = F.min("_first").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    accepted = entity.reject_reason().isNull()
+    origin = F.when(F.lead(accepted).over(newest_first), "updated").otherwise("added")
+    return (
+        latest_per_key(arrivals, [*entity.keys, "_first"], entity.order_by)
+        .withColumn("_end", F.coalesce(superseded, F.lit(len(cutoffs) + 1)))
+        .where("_first < _end")
+        .withColumn("_span", F.concat_ws("-", origin, "_first", "_end"))
+        .where(accepted)
+        .drop("_first", "_end")
+    )
