@@ -114,9 +114,7 @@ def _land(
     rows = source.read(landing.table)
     new_rows = changed_between(rows, landing.watermark_before, until)
     landing.rows_read, newest = new_rows.agg(F.count("*"), F.max(WATERMARK_COLUMN)).first()
-    if not landing.rows_read:
-        landing.rows_written = 0
-        return
+    newest = newest or landing.watermark_before
 
     # The copy ends where the count did, even if the source keeps changing. It is labelled with its
     # starting point, so a retry from the same watermark replaces it instead of adding to it.

@@ -23,6 +23,7 @@ from farelake.sources.jdbc import Database
 from farelake.sources.lake import Lake
 from farelake.sources.readers import FolderSource, Source
 from farelake.sources.sample import sample_tables
+from farelake.sources.scratch import scratch_scope
 from farelake.sources.table import Table
 from farelake.streaming.jobs import upsert_silver
 from farelake.streaming.sources import file_stream
@@ -125,9 +126,11 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its result."""
     args = _parser().parse_args(arguments)
-    result = args.command(build_session(args.master), args)
-    if result is not None:
-        result.show(args.show, truncate=False)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        result = args.command(spark, args)
+        if result is not None:
+            result.show(args.show, truncate=False)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:

@@ -17,7 +17,7 @@ from farelake.session import together
 from farelake.sources.lake import Lake
 from farelake.sources.readers import records_frame
 from farelake.sources.schemas import SCHEMAS
-from farelake.sources.scratch import materialized
+from farelake.sources.scratch import materialize, scratch_scope
 
 # Alert types; the first two are critical.
 PIPELINE_FAILURE = "PipelineFailure"
@@ -176,7 +176,8 @@ def route(requests: DataFrame) -> DataFrame:
 
 def route_to_outbox(lake: Lake, requests: DataFrame) -> None:
     """Put valid requests in the outbox and keep the others; each request is taken once."""
-    with materialized(route(requests)) as routed:
+    with scratch_scope(lake.spark):
+        routed = materialize(route(requests))
         together(
             lake.spark,
             lambda: outbox(lake).append(routed.where("is_valid")),

@@ -55,8 +55,9 @@ def alert_routing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day's warnings gathered by subject, so that they are read once instead of one by one."""
-    routed = alerts.route(read_table(spark, source_dir, "alert_requests"))
-    return alerts.daily_digest(routed.where("is_valid"))
+    lake = Lake.scratch(spark)
+    alerts.route_to_outbox(lake, read_table(spark, source_dir, "alert_requests"))
+    return alerts.daily_digest(alerts.outbox(lake).read())
 
 
 def audit_store_append(

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-# Each column is cut into buckets of equally many rows.
-BITS = 10
-BUCKETS = 2**BITS
-MAX_COLUMNS = 63 // BITS
+# Each column is cut this many bits finer than the partitions need, so that their edges are sharp.
+SPARE_BITS = 4
+MAX_COLUMNS = 6
 
 
 def z_order(
@@ -24,32 +23,34 @@ def z_order(
     """
     if not 1 <= len(columns) <= MAX_COLUMNS:
         raise ValueError(f"Cluster by 1 to {MAX_COLUMNS} columns, not {len(columns)}")
+    bits = math.ceil(math.log2(partitions) / len(columns)) + SPARE_BITS
     order = [*within, "_z"]
     return (
-        _with_curve_position(rows, columns)
+        _with_curve_position(rows, columns, bits)
         .repartitionByRange(partitions, *order, F.xxhash64(*rows.columns))
         .sortWithinPartitions(*order)
         .drop("_z")
     )
 
 
-def _with_curve_position(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
     """Add ``_z``, which interleaves the bits of each column's bucket number."""
     values = {f"_value{axis}": _as_number(rows, name) for axis, name in enumerate(columns)}
     numbers = rows.withColumns(values).fillna(-math.inf, list(values))
-    shares = [step / BUCKETS for step in range(1, BUCKETS)]
-    quantiles = numbers.approxQuantile(list(values), shares, relativeError=0.25 / BUCKETS)
+    count = 2**bits
+    shares = [step / count for step in range(1, count)]
+    quantiles = numbers.approxQuantile(list(values), shares, relativeError=0.25 / count)
     splits = [sorted({-math.inf, 0.0, *bounds, math.inf}) for bounds in quantiles]
     buckets = [f"_bucket{axis}" for axis in range(len(columns))]
     bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=buckets)
     # A column with few distinct values is stretched, so that it weighs as much as the others.
     stretched = {
-        bucket: (F.col(bucket) * BUCKETS / (len(bounds) - 1)).cast("bigint")
+        bucket: (F.col(bucket) * count / (len(bounds) - 1)).cast("bigint")
         for bucket, bounds in zip(buckets, splits)
     }
     interleaved = " | ".join(
         f"shiftleft(shiftright({bucket}, {bit}) & 1, {bit * len(buckets) + axis})"
-        for bit in range(BITS)
+        for bit in range(bits)
         for axis, bucket in enumerate(buckets)
     )
     located = bucketizer.transform(numbers).withColumns(stretched)

@@ -17,7 +17,7 @@ from farelake.operators.dedup import latest_per_key
 from farelake.operators.diff import compare_rows
 from farelake.operators.sizing import is_small
 from farelake.session import together
-from farelake.sources.scratch import materialized
+from farelake.sources.scratch import materialize, scratch_scope
 from farelake.sources.snapshot import Snapshot, partition_label
 from farelake.sources.table import Table
 
@@ -56,8 +56,11 @@ def upsert(
     """
     deletes = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
     sequence = F.struct(*order_by)
+    processed, low, high = incoming.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    # Sources issue keys in ascending order, so this filter skips most of the older files.
+    in_range = F.col(keys[0]).between(F.lit(low), F.lit(high))
     winners = latest_per_key(incoming, keys, order_by)
-    winners = _with_stored(winners, incoming, table, keys, sequence)
+    winners = _with_stored(winners, table, in_range, incoming.select(*keys), sequence)
     winners = _with_tombstone(winners, tombstones, keys, sequence)
     is_stored = F.isnotnull("_stored")
     action = (
@@ -81,7 +84,7 @@ def upsert(
             return plan.stage(table, changes, keys)
 
         _, staged = together(table.spark, keep_tombstones, stage)
-    return replace(plan.commit(table, staged, commit), rejected=rejected)
+    return replace(plan.commit(table, staged, commit), processed=processed, rejected=rejected)
 
 
 def synchronize(
@@ -163,36 +166,25 @@ def _planned(changes: DataFrame) -> Iterator[_Plan]:
     touched = F.when(action.isin(_UPDATE, _DELETE), F.struct("_partition"))
     counts = (F.count_if(action == name).alias(name) for name in _ACTIONS)
     observed = changes.observe(tally, F.collect_set(touched).alias("touched"), *counts)
-    with materialized(observed) as rows:
+    with scratch_scope(changes.sparkSession):
+        rows = materialize(observed)
         actions = tally.get
         rewritten = {partition for (partition,) in actions.pop("touched")}
         yield _Plan(rows, actions, rewritten)
 
 
 def _with_stored(
-    winners: DataFrame, incoming: DataFrame, table: Table, keys: Sequence[str], sequence: Column
+    winners: DataFrame, table: Table, in_range: Column, batch_keys: DataFrame, sequence: Column
 ) -> DataFrame:
     """Add the sequence and the partition of each key's stored row."""
     if not table.exists():
         return winners.select("*", _null_like(sequence).alias("_stored"), partition_label(None))
-    partition = partition_label(table.snapshot().partition_by)
-    stored = table.read().select(*keys, sequence.alias("_stored"), partition)
-    if not is_small(stored):
-        stored = _narrowed_to(stored, incoming.select(*keys))
-    return winners.join(stored, list(keys), "left")
-
-
-def _narrowed_to(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
-    """Leave out, during the scan, stored keys that cannot match the batch.
-
-    Keys are issued in ascending order, so the batch's range of keys skips most of the older files.
-    """
-    key = batch_keys.columns[0]
-    low, high = batch_keys.agg(F.min(key), F.max(key)).first()
-    stored = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-    if is_small(batch_keys):
-        return stored.join(F.broadcast(batch_keys.distinct()), batch_keys.columns, "left_semi")
-    return stored
+    keys, partition = batch_keys.columns, partition_label(table.snapshot().partition_by)
+    stored = table.read().where(in_range).select(*keys, sequence.alias("_stored"), partition)
+    if is_small(batch_keys) and not is_small(stored):
+        # A small batch picks its keys out during the scan, so the table's keys are not shuffled.
+        stored = stored.join(F.broadcast(batch_keys.distinct()), keys, "left_semi")
+    return winners.join(stored, keys, "left")
 
 
 def _with_tombstone(

@@ -27,6 +27,7 @@ from farelake.silver.entities import ENTITIES, Entity
 from farelake.silver.tables import load_silver, stored
 from farelake.sources.lake import SILVER, Lake
 from farelake.sources.readers import Source, records_frame
+from farelake.sources.scratch import scratch_scope
 
 FLOW_NAME = "daily_master"
 
@@ -117,7 +118,8 @@ class DailyRun:
                 continue
             stage_started = utc_now()
             try:
-                outputs = work()
+                with scratch_scope(self.lake.spark):
+                    outputs = work()
             except Exception as error:
                 self._log_failure(attempt, stage, stage_started, error)
                 self._log_run(attempt, started, f"{stage}: {error_text(error)}")

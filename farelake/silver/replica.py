@@ -1,6 +1,5 @@
 """An uncleansed copy of the source's trips, kept current from its change feed."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelake.monitoring.audit import run_job
 from farelake.operators.merge import RowCounts, upsert
-from farelake.session import together
 from farelake.silver.entities import TRIPS
 from farelake.sources.lake import CONTROL, SILVER, Lake
 
@@ -29,7 +27,9 @@ class TripReplica:
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.table = lake.table(SILVER, "trips_replica", "pickup_month", ["trip_id"])
+        self.table = lake.table(
+            SILVER, "trips_replica", "pickup_month", required=["trip_id"], few_partitions=True
+        )
         self.deletions = lake.table(CONTROL, "trips_replica_deletions")
 
     def seed(self, raw_trips: DataFrame) -> None:
@@ -50,13 +50,8 @@ class TripReplica:
             tombstones=self.deletions,
             to_table_rows=_stored_form,
         )
-
-        def work() -> RowCounts:
-            counts, processed = together(self.lake.spark, merge, changes.count)
-            return replace(counts, processed=processed)
-
         name = self.table.name
-        done = run_job(self.lake, run_id, "apply_changes", ("Bronze", "Silver"), {name: work})
+        done = run_job(self.lake, run_id, "apply_changes", ("Bronze", "Silver"), {name: merge})
         return done[name]
 
     def read(self) -> DataFrame:

@@ -53,7 +53,13 @@ class SilverTable:
     def __init__(self, lake: Lake, entity: Entity):
         self.lake = lake
         self.entity = entity
-        self.table = lake.table(SILVER, entity.table_name, entity.partition_by, entity.keys)
+        self.table = lake.table(
+            SILVER,
+            entity.table_name,
+            entity.partition_by,
+            required=entity.keys,
+            few_partitions=entity.month_of is not None,
+        )
         self.rejected = lake.table(REJECTED, entity.name)
 
     def refresh(self, raw: DataFrame, run_id: str, **commit: Any) -> RowCounts:
@@ -82,8 +88,7 @@ class SilverTable:
             # An id that changes its code can hand the old one back to a row that had lost it.
             known = self._latest_by_id().read().unionByName(raw)
             return replace(self.refresh(known, run_id, **commit), processed=raw.count())
-        merge = partial(
-            upsert,
+        return upsert(
             self.table,
             self._tag(raw, run_id),
             entity.keys,
@@ -93,8 +98,6 @@ class SilverTable:
             to_table_rows=lambda rows: self.stamp(entity.repair(rows.drop(REJECT_REASON)), run_id),
             **commit,
         )
-        counts, processed = together(self.lake.spark, merge, raw.count)
-        return replace(counts, processed=processed)
 
     def replace_dates(self, rows: DataFrame, first: date, last: date, run_id: str) -> None:
         """Make cleansed rows the whole content of the date partitions from first to last."""

@@ -40,9 +40,11 @@ class Lake:
         name: str,
         partition_by: str | None = None,
         required: Collection[str] = (),
+        few_partitions: bool = False,
     ) -> Table:
         """A handle on one table, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", partition_by, required)
+        path = f"{self.root}/{layer}/{name}"
+        return Table(self.spark, path, partition_by, required, few_partitions)
 
     def tables(self, layer: str) -> list[Table]:
         """The tables of a layer that have a committed version."""

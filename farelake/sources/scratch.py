@@ -9,11 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.files import Files, write_parquet
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach.
@@ -34,21 +37,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows and read them back. The files stay, since the result may be read at any time."""
-    return _round_trip(rows, scratch_folder(rows.sparkSession, "rows"))
+    """Write rows and read them back. The files stay unless a ``scratch_scope`` is open."""
+    own_folder = scratch_folder(rows.sparkSession, "rows")
+    write_parquet(rows, own_folder)
+    _folders_in_scope.get([]).append(own_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for one block, after which the folder made for it is removed."""
-    own_folder = scratch_folder(rows.sparkSession, "rows")
-    written = _round_trip(rows, own_folder)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the folders that ``materialize`` made within it."""
+    own_folders: list[str] = []
+    outer_scope = _folders_in_scope.set(own_folders)
     try:
-        yield written
+        yield
     finally:
-        Files(rows.sparkSession, own_folder).remove(own_folder)
-
-
-def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
-    write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        _folders_in_scope.reset(outer_scope)
+        for own_folder in own_folders:
+            Files(spark, own_folder).remove(own_folder)

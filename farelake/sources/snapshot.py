@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators.joins import union_all
-from farelake.operators.sizing import is_small
 from farelake.sources.files import write_parquet
 
 # Text that is empty, long or unusual does not survive as a folder name. Such rows go to Spark's
@@ -99,13 +98,9 @@ def partition_labels(values: Collection[Any]) -> set[str | None]:
 
 
 def write_folders(
-    rows: DataFrame, path: str, partition_by: str | None, batch_by: str | None, keep_layout: bool
+    rows: DataFrame, path: str, partition_by: str | None, batch_by: str | None = None
 ) -> list[Folder]:
-    """Write rows to a new folder and count them; its subfolders are counted by reading them back.
-
-    Unless ``keep_layout`` is set, each partition's rows are first brought together, so that it
-    gets few files. Adaptive execution splits a partition that is too large for one task.
-    """
+    """Write rows to a new folder and count them; subfolders are counted by reading them back."""
     levels = [name for name in (batch_by, partition_by) if name]
     if not levels:
         written = Observation()
@@ -116,8 +111,6 @@ def write_folders(
     if partition_by and isinstance(rows.schema[partition_by].dataType, StringType):
         text, label = F.col(partition_by), partition_label(partition_by)
         rows = rows.withColumns({_PARTITION_TEXT: text, partition_by: label})
-    if partition_by and not keep_layout:
-        rows = _grouped_by(rows, levels)
     write_parquet(rows, path, *levels)
 
     landed = rows.sparkSession.read.schema(rows.schema).parquet(path).groupBy(*levels).count()
@@ -129,10 +122,3 @@ def write_folders(
         partition, batch = labels.get(partition_by), labels.get(batch_by)
         folders.append(Folder(f"{path}/{names}", partition, count, batch))
     return folders
-
-
-def _grouped_by(rows: DataFrame, columns: list[str]) -> DataFrame:
-    if is_small(rows):
-        # Rebalancing would leave one task to create every folder while the other cores idle.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.sources.lake import Lake
 from farelake.sources.schemas import SCHEMAS
+from farelake.sources.scratch import scratch_scope
 
 
 def file_stream(
@@ -43,6 +44,7 @@ def for_each_batch(
     """Call ``handle`` with each batch and a run id that is the same when the batch is replayed."""
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"{name}-{batch_id}")
+        with scratch_scope(lake.spark):
+            handle(batch, f"{name}-{batch_id}")
 
     return resumable(stream, lake, name, interval).foreachBatch(handle_batch).start()

@@ -31,7 +31,8 @@ def history(table: Table) -> DataFrame:
 
 def version_at(table: Table, moment: datetime) -> int | None:
     """The latest version committed at or before a moment; ``None`` before the first commit."""
-    return max((v.number for v in table.versions() if v.committed_at <= moment), default=None)
+    newest_first = range(table.version().number, -1, -1)
+    return next((n for n in newest_first if table.version(n).committed_at <= moment), None)
 
 
 def read_as_of(table: Table, moment: datetime) -> DataFrame:

@@ -108,7 +108,7 @@ def restore_version(spark: SparkSession, source_dir: str, good_version: int = 3)
                 "restored_from": F.lit(version.details.get("restored_from")).cast("bigint"),
             }
         )
-        for version in table.versions()[good_version:]
+        for version in table.versions(start=good_version)
     )
     totals = _totals_by_status(rows, "version", "restored_from")
     return totals.select("version", "trip_status", "restored_from", "row_count", "total_amount")
@@ -132,7 +132,7 @@ def shallow_clone(
 ) -> DataFrame:
     """Narrow a sandbox clone to completed trips while its source drops old ones; total each."""
     lake = Lake.scratch(spark)
-    source = lake.table(SILVER, TRIPS.table_name, TRIPS_BY_MONTH.partition_by)
+    source = SilverTable(lake, TRIPS_BY_MONTH).table
     source.overwrite(TRIPS_BY_MONTH.with_partition(cleansed(spark, source_dir)("trips")))
     clone = history.shallow_clone(source, f"{lake.root}/sandbox/{source.name}")
     delete_where(clone, F.col("trip_status") != "COMPLETED")

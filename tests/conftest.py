@@ -7,7 +7,7 @@ import pytest
 
 from farelake.session import build_session
 from farelake.sources.lake import Lake
-from tests.extracts import write_odd_extracts
+from tests.extracts import write_empty_extracts, write_odd_extracts
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -50,6 +50,13 @@ def odd_source_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_source_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_extracts(data_dir / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

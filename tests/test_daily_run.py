@@ -8,6 +8,7 @@ from farelake import cli
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.monitoring.alerts import alert_log
 from farelake.plans.daily import DailyRun
+from farelake.plans.queries import daily_master_run
 from farelake.quality.gate import GateMode, QualityBelowThreshold
 from farelake.silver.tables import stored
 from farelake.sources.lake import GOLD, QUARANTINE, Lake
@@ -48,6 +49,11 @@ def test_a_halted_run_resumes_and_the_next_day_builds_on_it(spark, lake):
     assert column(lake.table(QUARANTINE, "silver_trips").read(), "_dq_run_id") == ["monday"]
 
 
+def test_a_source_without_rows_gives_empty_tables_and_a_full_score(spark, empty_source_dir):
+    outputs = values(daily_master_run(spark, empty_source_dir), "row_count", "overall_score")
+    assert outputs == [(0, 100), *[(0, None)] * 14]
+
+
 def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     def run(command, *more):
         cli.main([*command.split(), *more])

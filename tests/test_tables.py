@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.merge import delete_where
+from farelake.session import in_parallel
 from farelake.sources.evolution import SchemaMismatch
 from farelake.sources.files import Files
 from farelake.sources.lake import SILVER
-from farelake.sources.scratch import materialized, scratch_folder
+from farelake.sources.scratch import materialize, scratch_folder, scratch_scope
 from farelake.sources.table import VersionUnavailable
 from farelake.versioning import history, maintenance
 from farelake.versioning.queries import cluster_by_driver_and_date
@@ -175,7 +176,10 @@ def test_clustering_lets_either_column_skip_most_files(spark, source_dir):
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark, numbers):
     assert scratch_folder(spark, "rows").startswith(spark.conf.get("spark.checkpoint.dir"))
-    with materialized(numbers(0, 5)) as rows:
+    lasting = materialize(numbers(0, 3))
+    with scratch_scope(spark):
+        (rows,) = in_parallel(spark, materialize, [numbers(0, 5)])
         files = files_of(rows)
         assert rows.count() == 5
     assert files and not any(file.exists() for file in files)
+    assert lasting.count() == 3
