@@ -12,6 +12,7 @@ from farelake.bronze.watermarks import WatermarkControl
 from farelake.functions.times import utc_now
 from farelake.gold.build import DRIVER_DAILY, LOCATION_DAILY, build_gold, star_schema
 from farelake.governance.catalog import catalog
+from farelake.monitoring.alerts import outbox, route_raised_alerts
 from farelake.plans.daily import DailyRun
 from farelake.quality.gate import GateMode
 from farelake.quality.replay import replay_quarantine
@@ -92,6 +93,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Route the alerts that runs have raised to the outbox, and list it newest first."""
+    lake = _lake(spark, args)
+    route_raised_alerts(lake)
+    routed = outbox(lake).read().orderBy("received_at", ascending=False)
+    return routed.select("received_at", "run_id", "subject", "page_on_call", "quality_score")
+
+
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact every table, expire old versions, and print the folders that are no longer used."""
     retention = timedelta(hours=args.retention_hours)
@@ -135,7 +144,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     database = Database(spark, args.control_database) if args.control_database else None
-    return Lake(spark, args.lake, database)
+    return Lake(spark, args.lake, database, args.catalog_schema)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
@@ -158,6 +167,7 @@ def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="folder that holds all tables")
     lake.add_argument("--control-database", help="JDBC URL for the audit logs; default: the lake")
+    lake.add_argument("--catalog-schema", help="existing schema that gets a view per Gold table")
     source = ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="folder of Parquet extracts, or JDBC URL")
     day = ArgumentParser(add_help=False)
@@ -205,6 +215,7 @@ def _parser() -> ArgumentParser:
     megabytes = maintenance.TARGET_FILE_BYTES // MEGABYTE
     options.add_argument("--file-megabytes", type=int, default=megabytes)
 
+    add(alerts, lake)
     add(tables, lake)
     add(history, lake).add_argument("table")
 

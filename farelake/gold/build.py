@@ -63,6 +63,8 @@ def publish(lake: Lake, name: str, rows: DataFrame, run_id: str) -> Table:
     stamps = dict(zip(STAMP_COLUMNS, (F.lit(run_id), timestamp(utc_now()))))
     table.overwrite(rows.withColumns(stamps), evolve=True)
     table.register()
+    if lake.catalog_schema:
+        _point_view_at(table, f"{lake.catalog_schema}.{name}")
     return table
 
 
@@ -77,3 +79,15 @@ def build_gold(
 
     work = {name: partial(build, name) for name in recipes}
     return run_job(lake, run_id, "build_marts", ("Silver", "Gold"), work)
+
+
+def _point_view_at(table: Table, view: str) -> None:
+    """Let other sessions and tools read a table that was just replaced, without this library."""
+    snapshot = table.snapshot()
+    if snapshot.folders:
+        (folder,) = snapshot.folders
+        query = f"SELECT * FROM parquet.`{folder.path}`"
+    else:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in snapshot.schema)
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

@@ -57,27 +57,7 @@ def driver_performance(trips: DataFrame, drivers: DataFrame) -> DataFrame:
 
 def customer_totals(trips: DataFrame, customers: DataFrame) -> DataFrame:
     """Rides, lifetime value, rides per 30 days and value segment of every customer who rode."""
-    totals = (
-        completed(trips)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_rides"),
-            money_sum("total_amount").alias("lifetime_value"),
-            mean("trip_distance_miles").alias("avg_trip_distance"),
-            F.min("trip_date").alias("first_ride_date"),
-            F.max("trip_date").alias("last_ride_date"),
-            F.count_distinct("trip_date").alias("active_days"),
-        )
-    )
-    attributes = ["customer_code", "customer_id", "first_name", "last_name", "loyalty_tier"]
-    days_as_customer = F.greatest(F.datediff("last_ride_date", "first_ride_date"), F.lit(1))
-    rides_per_month = rounded_ratio(F.col("total_rides") * 30, days_as_customer)
-    return lookup_join(customers.select(attributes), totals, ["customer_id"], "inner").select(
-        *attributes,
-        *totals.columns[1:],
-        rides_per_month.alias("ride_frequency_per_month"),
-        band("lifetime_value", SEGMENT_FLOORS, LOWEST_SEGMENT).alias("clv_segment"),
-    )
+    return _describe_customers(_rides_per_customer(trips), customers)
 
 
 def payment_usage(
@@ -108,10 +88,8 @@ def customer_behavior(trips: DataFrame, customers: DataFrame, payments: DataFram
     most_used = F.min_by("payment_method", F.struct(-F.col("usage_count"), "payment_method"))
     methods = payment_usage(trips, payments).groupBy("customer_id")
     preferred = methods.agg(most_used.alias("actual_preferred_payment_method"))
-    totals = customer_totals(trips, customers)
-    return totals.join(preferred, "customer_id", "left").select(
-        *totals.columns[:-1], "actual_preferred_payment_method", "clv_segment"
-    )
+    totals = _rides_per_customer(trips).join(preferred, "customer_id", "left")
+    return _describe_customers(totals, customers)
 
 
 def peak_hours(trips: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -151,3 +129,30 @@ def peak_zones(trips: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.sum("trip_count").alias("pickup_count"), money_sum("revenue").alias("zone_revenue"))
         .withColumns({"zone_rank": rank, "is_peak_zone": rank <= PEAK_ZONES})
     )
+
+
+def _rides_per_customer(trips: DataFrame) -> DataFrame:
+    days_as_customer = F.greatest(F.datediff("last_ride_date", "first_ride_date"), F.lit(1))
+    rides_per_month = rounded_ratio(F.col("total_rides") * 30, days_as_customer)
+    return (
+        completed(trips)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("total_rides"),
+            money_sum("total_amount").alias("lifetime_value"),
+            mean("trip_distance_miles").alias("avg_trip_distance"),
+            F.min("trip_date").alias("first_ride_date"),
+            F.max("trip_date").alias("last_ride_date"),
+            F.count_distinct("trip_date").alias("active_days"),
+        )
+        .withColumn("ride_frequency_per_month", rides_per_month)
+    )
+
+
+def _describe_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    attributes = ["customer_code", "customer_id", "first_name", "last_name", "loyalty_tier"]
+    return lookup_join(customers.select(attributes), totals, ["customer_id"], "inner").select(
+        *attributes,
+        *totals.columns[1:],
+        band("lifetime_value", SEGMENT_FLOORS, LOWEST_SEGMENT).alias("clv_segment"),
+    )

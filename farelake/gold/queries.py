@@ -10,8 +10,9 @@ from farelake.functions.numbers import money_sum
 from farelake.gold import star
 from farelake.gold.build import DRIVER_DAILY, MARTS, STAMP_COLUMNS, build_gold, publish, star_schema
 from farelake.operators.joins import union_all
-from farelake.silver.entities import ENTITIES, ENTITIES_BY_MONTH, TRIPS_BY_MONTH
-from farelake.silver.tables import SilverTable, cleansed, load_silver, stored
+from farelake.session import in_parallel
+from farelake.silver.entities import ENTITIES_BY_MONTH, TRIPS_BY_MONTH, Entity
+from farelake.silver.tables import SilverTable, cleansed, stored
 from farelake.sources.lake import GOLD, Lake
 from farelake.sources.readers import read_table, split_loads
 
@@ -53,9 +54,12 @@ def gold_peak_zones(spark: SparkSession, source_dir: str, run_id: str = RUN_ID)
 
 def silver_to_gold_run(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Store Silver, build all four marts from it, and return their control totals."""
-    lake = Lake.scratch(spark)
-    bronze = {name: read_table(spark, source_dir, name) for name in ENTITIES}
-    load_silver(lake, bronze, run_id, entities=ENTITIES_BY_MONTH)
+    silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
+
+    def store(entity: Entity) -> None:
+        SilverTable(lake, entity).replace_all(silver(entity.name), run_id)
+
+    in_parallel(spark, store, ENTITIES_BY_MONTH.values())
     build_gold(lake, stored(lake), run_id)
     return union_all(
         spark.table(mart).agg(

@@ -185,6 +185,14 @@ def route_to_outbox(lake: Lake, requests: DataFrame) -> None:
         )
 
 
+def route_raised_alerts(lake: Lake) -> None:
+    """Put the alerts that the lake's own jobs have raised in the outbox, each once."""
+    raised = alert_log(lake).read()
+    request_id = F.xxhash64("alert_type", "audit_id").alias("request_id")
+    received_at = F.col("alert_time").alias("received_at")
+    route_to_outbox(lake, raised.select(request_id, received_at, "payload"))
+
+
 def daily_digest(routed: DataFrame) -> DataFrame:
     """One line per day and subject for the warnings among routed alerts, which page nobody."""
     return (

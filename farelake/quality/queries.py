@@ -169,10 +169,10 @@ def dq_gated_publish(
 
 def quarantine_replay(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Store and check the Silver trips, then resolve the quarantine by the stewards' decisions."""
-    lake = Lake.scratch(spark)
+    silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
     trips = SilverTable(lake, TRIPS_BY_MONTH)
-    trips.refresh(read_table(spark, source_dir, "trips"), run_id)
-    rules = suites.single_trip_rules(cleansed(spark, source_dir), AS_OF)
+    trips.replace_all(silver("trips"), run_id)
+    rules = suites.single_trip_rules(silver, AS_OF)
     gate.quarantine(lake, trips.table.read(), rules, run_id, "Silver", trips.table.name)
     corrections = read_table(spark, source_dir, "trip_corrections")
     outcomes = replay_quarantine(trips, corrections, rules, run_id)

@@ -16,40 +16,40 @@ from farelake.sources.lake import SILVER, Lake
 from farelake.sources.readers import read_table, records_frame, split_loads
 
 
-def _refreshed(spark: SparkSession, source_dir: str, entity: Entity, run_id: str) -> DataFrame:
+def _stored(spark: SparkSession, source_dir: str, entity: Entity, run_id: str) -> DataFrame:
     target = SilverTable(Lake.scratch(spark), entity)
-    target.refresh(read_table(spark, source_dir, entity.name), run_id)
+    target.replace_all(entity.cleanse(read_table(spark, source_dir, entity.name)), run_id)
     return target.table.read()
 
 
 def silver_trips(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """One repaired row per trip code, stored by trip date."""
     derived = ["trip_date", "pickup_hour", "trip_duration_min_calc"]
-    return _refreshed(spark, source_dir, TRIPS, run_id).select(*TRIPS.source.columns, *derived)
+    return _stored(spark, source_dir, TRIPS, run_id).select(*TRIPS.source.columns, *derived)
 
 
 def silver_payments(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """One standardised row per payment code, with the columns that trace it to its load."""
-    payments = _refreshed(spark, source_dir, entities.PAYMENTS, run_id)
+    payments = _stored(spark, source_dir, entities.PAYMENTS, run_id)
     return payments.drop("load_date", "processed_month", "_silver_processed_ts")
 
 
 def silver_drivers(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """One standardised row per driver code with a well-formed licence, stored by status."""
     entity = entities.DRIVERS
-    return _refreshed(spark, source_dir, entity, run_id).select(entity.source.columns)
+    return _stored(spark, source_dir, entity, run_id).select(entity.source.columns)
 
 
 def silver_customers(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """One standardised row per customer code, with defaults filled in."""
     entity = entities.CUSTOMERS
-    return _refreshed(spark, source_dir, entity, run_id).select(entity.source.columns)
+    return _stored(spark, source_dir, entity, run_id).select(entity.source.columns)
 
 
 def silver_locations(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """One standardised row per location that has coordinates."""
     entity = entities.LOCATIONS
-    return _refreshed(spark, source_dir, entity, run_id).select(entity.source.columns)
+    return _stored(spark, source_dir, entity, run_id).select(entity.source.columns)
 
 
 def silver_rejected_rows(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
@@ -121,7 +121,7 @@ def replace_trip_date_range(
     """Bring one range of trip dates up to date in a table that stands at ``baseline``."""
     raw = read_table(spark, source_dir, "trips")
     target = SilverTable(Lake.scratch(spark), TRIPS)
-    target.refresh(split_loads(raw, baseline)[0], "baseline")
+    target.replace_all(TRIPS.cleanse(split_loads(raw, baseline)[0]), "baseline")
     in_range = F.col("trip_date").between(first, last)
     target.replace_dates(TRIPS.cleanse(raw).where(in_range), first, last, RUN_ID)
     return target.table.read().select(*TRIP_SUMMARY, in_range.alias("replaced"))

@@ -63,7 +63,7 @@ class SilverTable:
         self.rejected = lake.table(REJECTED, entity.name)
 
     def refresh(self, raw: DataFrame, run_id: str, **commit: Any) -> RowCounts:
-        """Replace the table with the Silver rows of ``raw``."""
+        """Replace the table with the Silver rows of ``raw``, and keep those it rejects."""
         entity = self.entity
         if entity.recoded_ids:
             self._latest_by_id().overwrite(entity.latest_per_id(raw))
@@ -99,6 +99,10 @@ class SilverTable:
             **commit,
         )
 
+    def replace_all(self, rows: DataFrame, run_id: str) -> None:
+        """Make cleansed rows the whole table. One that is upserted later needs ``refresh``."""
+        self.table.overwrite(self.stamp(rows, run_id), evolve=True)
+
     def replace_dates(self, rows: DataFrame, first: date, last: date, run_id: str) -> None:
         """Make cleansed rows the whole content of the date partitions from first to last."""
         days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

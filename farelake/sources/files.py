@@ -18,6 +18,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._system.makeQualified(self._path(root)).toString()
 
@@ -33,7 +34,7 @@ class Files:
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(self._streams.toString(stream, "UTF-8"))
         finally:
             stream.close()
 

@@ -21,12 +21,23 @@ LAYERS = (BRONZE, SILVER, GOLD, REJECTED, QUARANTINE, CONTROL)
 
 
 class Lake:
-    """Tables live at ``<root>/<layer>/<name>``; audit logs go to ``control_database`` if given."""
+    """Tables live at ``<root>/<layer>/<name>``.
 
-    def __init__(self, spark: SparkSession, root: str, control_database: Database | None = None):
+    If given, ``control_database`` takes the audit logs, and ``catalog_schema`` of the cluster's
+    catalog gets a lasting view of each Gold table that is published.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        control_database: Database | None = None,
+        catalog_schema: str | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.control_database = control_database
+        self.catalog_schema = catalog_schema
         list_folders_with_one_task_per_core(spark)
 
     @classmethod

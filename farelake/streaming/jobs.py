@@ -80,17 +80,20 @@ def apply_changes(stream: DataFrame, lake: Lake, interval: str | None = None) ->
     return for_each_batch(stream, lake, replica.table.name, replica.apply, interval)
 
 
-def summarize_hourly(stream: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def summarize_hourly(
+    stream: DataFrame, lake: Lake, grain: str = "day", interval: str | None = None
+) -> StreamingQuery:
     """Keep ``HOURLY_SLICES`` current: rows and distinct versions per hour of ``modified_date``.
 
     A narrow ledger of delivered versions lets a slice be recounted when rows for it arrive late.
+    It is partitioned by ``grain``, and only the periods that a batch adds to are recounted.
     """
-    ledger = lake.table(BRONZE, "trip_deliveries", partition_by="modified_week")
+    ledger = lake.table(BRONZE, "trip_deliveries", partition_by="modified_period")
     start = hour_start(F.to_date("modified_date"), F.hour("modified_date"))
     slicing = {
         "slice_start": start,
         "slice_end": start + F.expr("INTERVAL 1 HOUR"),
-        "modified_week": period_start("modified_date", "week"),
+        "modified_period": period_start("modified_date", grain),
     }
 
     def handle(batch: DataFrame, run_id: str) -> None:

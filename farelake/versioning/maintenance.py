@@ -1,11 +1,12 @@
 """Housekeeping: compacting small files, clustering for data skipping, and expiring versions."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.times import utc_now
@@ -31,18 +32,16 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES, **commit:
     labelled batch are left alone, so that the batch can still be replaced.
     """
     candidates = table.snapshot().only(lambda folder: folder.batch is None)
-    label = F.coalesce(partition_label(candidates.partition_by), F.lit(""))
-    files = candidates.read(table.spark, with_files=True).select(label.alias("label"), "_file.*")
-    sizes = files.distinct().groupBy("label").agg(F.count("*"), F.sum("file_size")).collect()
     wanted = {
         partition: needed
-        for partition, present, size in sizes
+        for partition, (present, size) in _files_and_bytes(table.spark, candidates).items()
         if 2 * (needed := math.ceil(size / target_file_bytes)) <= present
     }
     fragmented = candidates.only(lambda folder: (folder.partition or "") in wanted)
     rows = fragmented.read(table.spark, with_files=True)
     if wanted:
         # Whole input files are dealt out to output files, which no skew in the rows can upset.
+        label = F.coalesce(partition_label(candidates.partition_by), F.lit(""))
         outputs = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[label]
         output = F.pmod(F.xxhash64("_file.file_path"), outputs)
         rows = rows.repartition(sum(wanted.values()), label, output)
@@ -82,6 +81,18 @@ def maintain(
     return expire_versions(table, retention, now)
 
 
+def _files_and_bytes(spark: SparkSession, snapshot: Snapshot) -> dict[str, tuple[int, int]]:
+    """Each partition's number of files and their size, from a listing that opens no file."""
+    partition_of = {folder.path: folder.partition or "" for folder in snapshot.folders}
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    by_folder = reader.load(list(partition_of)).groupBy(F.regexp_replace("path", "/[^/]*$", ""))
+    files, sizes = Counter(), Counter()
+    for path, count, size in by_folder.agg(F.count("*"), F.sum("length")).collect():
+        files[partition_of[path]] += count
+        sizes[partition_of[path]] += size
+    return {partition: (files[partition], sizes[partition]) for partition in files}
+
+
 def _rewrite(
     table: Table, old: Snapshot, rows: DataFrame, operation: str, commit: dict[str, Any]
 ) -> Version:

@@ -132,8 +132,9 @@ def shallow_clone(
 ) -> DataFrame:
     """Narrow a sandbox clone to completed trips while its source drops old ones; total each."""
     lake = Lake.scratch(spark)
-    source = SilverTable(lake, TRIPS_BY_MONTH).table
-    source.overwrite(TRIPS_BY_MONTH.with_partition(cleansed(spark, source_dir)("trips")))
+    trips = SilverTable(lake, TRIPS_BY_MONTH)
+    trips.replace_all(cleansed(spark, source_dir)("trips"), RUN_ID)
+    source = trips.table
     clone = history.shallow_clone(source, f"{lake.root}/sandbox/{source.name}")
     delete_where(clone, F.col("trip_status") != "COMPLETED")
     delete_where(source, F.col("trip_date") < keep_from)

@@ -55,7 +55,7 @@ RESTORE_VERSION = f"""{WITH_VERSIONS}
     JOIN versions ON versions.version = coalesce(restored_from, number)
     GROUP BY 1, 2, 3"""
 
-MAINTAINED_VERSIONS_WITHOUT_FILES = f"""{WITH_VERSIONS}
+VERSIONS_WITHOUT_FILES = f"""{WITH_VERSIONS}
     SELECT number AS version, number >= 3 AS retained,
            IF(retained, count(trip_code), NULL) AS row_count,
            IF(retained, coalesce(sum(total_amount), 0), NULL) AS total_amount
@@ -95,5 +95,5 @@ SCHEMA_EVOLUTION = f"""{WITH_SILVER}
                 ELSE 1.0 END::DOUBLE AS surge_multiplier
     FROM silver_trips"""
 
-CLUSTERED_TRIPS_WITHOUT_FILES = f"""{WITH_SILVER}
+TRIPS_WITHOUT_FILES = f"""{WITH_SILVER}
     SELECT trip_code, driver_id, trip_date, total_amount FROM silver_trips"""

@@ -63,7 +63,10 @@ def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     lake, source = f"--lake {tmp_path}/lake", f"--source {folder}"
     run(f"sample {folder} --trips 300 {day}")
     assert "100.00" in run(f"daily {lake} {source} {day}")
-    assert "dim_location" in run(f"star {lake} {day}")
+    spark.sql("CREATE SCHEMA reporting")
+    assert "dim_location" in run(f"star {lake} {day} --catalog-schema reporting")
+    assert spark.newSession().table("reporting.dim_date").count() == 365
+    assert "subject" in run(f"alerts {lake}")
     assert "|300 " in run(f"sql {lake}", "SELECT count(*) FROM silver_payments")
     assert "gold_peak_zones" in run(f"tables {lake}")
     assert "Landed" in run(f"backfill {lake} {source} trips 2026-03-10 2026-03-12")

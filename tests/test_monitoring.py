@@ -63,11 +63,18 @@ def test_each_request_reaches_the_outbox_or_the_invalid_table_once(spark, lake):
     assert column(alerts.invalid_requests(lake).read(), "payload") == ["{"]
 
 
-def test_a_raised_alert_can_be_routed_and_digested(spark, lake):
+def test_a_raised_alert_can_be_routed_and_digested(lake, monkeypatch):
+    monkeypatch.setattr(alerts, "utc_now", lambda: MONDAY_NOON)
     alerts.raise_alert(lake, alerts.LOW_QUALITY, 1, "r1", "nightly", score=Decimal("91.50"))
     (payload,) = column(alerts.alert_log(lake).read(), "payload")
     assert "failureReason" not in json.loads(payload)
-    digest = alerts.daily_digest(alerts.route(requests(spark, [payload, payload])))
+    alerts.raise_alert(lake, alerts.LOW_QUALITY, 2, "r1", "nightly", score=Decimal("93.00"))
+    alerts.raise_alert(lake, alerts.JOB_FAILURE, 2, "r1", "nightly", "disk full")
+    for _ in range(2):
+        alerts.route_raised_alerts(lake)
+    routed = alerts.outbox(lake).read()
+    assert column(routed, "severity") == ["CRITICAL", "WARNING", "WARNING"]
+    digest = alerts.daily_digest(routed)
     assert values(digest, "subject", "alert_count", "run_count", "lowest_score") == [
         ("[WARNING] Data Quality Below Threshold - nightly", 2, 1, Decimal("91.50"))
     ]

@@ -4,9 +4,11 @@ import bisect
 from datetime import date, datetime
 
 from farelake.gold import marts, star
+from farelake.gold.build import publish
 from farelake.reporting import customers, places, queries, revenue
 from farelake.reporting.sql import EXACT_ACTIVE_COUNTS, SORTED_AMOUNTS_BY_CITY
 from farelake.silver.entities import ENTITIES
+from farelake.sources.lake import Lake
 from tests.compare import column, run_sql, values
 from tests.rows import at, customer, driver, frame, location, on, payment, trip
 
@@ -53,6 +55,14 @@ def test_facts_keep_every_trip_and_blank_keys_that_no_dimension_has(spark):
     assert len(set(column(facts, "trip_key"))) == 2
 
 
+def test_a_catalog_view_follows_each_publication(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), catalog_schema="default")
+    for size in (3, 0):
+        publish(lake, "gold_numbers", spark.range(size), "run")
+        seen_elsewhere = spark.newSession().table("default.gold_numbers")
+        assert column(seen_elsewhere, "id") == list(range(size))
+
+
 def test_a_leap_day_is_compared_with_the_last_day_of_february(spark):
     days = [datetime(2023, 2, 28), datetime(2024, 2, 29)]
     rides = (trip(n, pickup_datetime=day, total_amount=10.0 + n) for n, day in enumerate(days))
