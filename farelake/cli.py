@@ -13,6 +13,8 @@ from farelake.functions.times import utc_now
 from farelake.gold.build import DRIVER_DAILY, LOCATION_DAILY, build_gold, star_schema
 from farelake.governance.catalog import catalog
 from farelake.monitoring.alerts import outbox, route_raised_alerts
+from farelake.monitoring.audit import audit_log
+from farelake.monitoring.reports import run_trace
 from farelake.plans.daily import DailyRun
 from farelake.quality.gate import GateMode
 from farelake.quality.replay import replay_quarantine
@@ -101,6 +103,14 @@ def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     return routed.select("received_at", "run_id", "subject", "page_on_call", "quality_score")
 
 
+def trace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every landing, job and quality rule of a run in the order in which they happened."""
+    lake = _lake(spark, args)
+    logs = (audit_log(lake, f"{kind}_audit").read() for kind in ("run", "job", "quality"))
+    steps = run_trace(*(log.where(log.run_id == _run_id(args)) for log in logs)).orderBy("step_no")
+    return steps.select("event_time", "step_name", "target", "outcome", "records")
+
+
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact every table, expire old versions, and print the folders that are no longer used."""
     retention = timedelta(hours=args.retention_hours)
@@ -216,6 +226,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--file-megabytes", type=int, default=megabytes)
 
     add(alerts, lake)
+    add(trace, lake, run)
     add(tables, lake)
     add(history, lake).add_argument("table")
 

@@ -53,7 +53,9 @@ def upsert(
     same however rows are split into batches, ordered or repeated.
 
     ``to_table_rows`` turns winning rows into the table's columns and must pass other columns on.
+    ``incoming`` is read more than once, so land a live source first.
     """
+    commit.setdefault("number", table.next_number())
     deletes = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
     sequence = F.struct(*order_by)
     processed, low, high = incoming.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
@@ -96,6 +98,7 @@ def synchronize(
     **commit: Any,
 ) -> RowCounts:
     """Turn ``stored``, a part of the table, into ``wanted``; rows equal in ``columns`` stay."""
+    commit.setdefault("number", table.next_number())
     partition_by = table.snapshot().partition_by
     action = F.expr(
         f"CASE change_type WHEN 'added' THEN '{_INSERT}' WHEN 'removed' THEN '{_DELETE}'"
@@ -114,6 +117,7 @@ def synchronize(
 
 def delete_where(table: Table, condition: Column, **commit: Any) -> RowCounts:
     """Remove the rows that meet a condition; partitions without such rows keep their files."""
+    commit.setdefault("number", table.next_number())
     doomed = table.read().where(condition)
     hits = dict(doomed.groupBy(partition_label(table.snapshot().partition_by)).count().collect())
     survivors = table.stage(table.read(partitions=hits).where(~condition.eqNullSafe(True)))

@@ -122,11 +122,11 @@ class DailyRun:
                     outputs = work()
             except Exception as error:
                 self._log_failure(attempt, stage, stage_started, error)
-                self._log_run(attempt, started, f"{stage}: {error_text(error)}")
+                self._log_run(started, f"{stage}: {error_text(error)}")
                 raise
             entries = [self._entry(attempt, stage, stage_started, SUCCEEDED, o) for o in outputs]
             stage_log(self.lake).record(entries)
-        self._log_run(attempt, started)
+        self._log_run(started)
         return self.progress()
 
     def progress(self) -> DataFrame:
@@ -189,10 +189,10 @@ class DailyRun:
         stage_log(self.lake).record([entry])
         raise_alert(self.lake, PIPELINE_FAILURE, entry["audit_id"], self.run_id, FLOW_NAME, reason)
 
-    def _log_run(self, attempt: int, started: datetime, error: str | None = None) -> None:
+    def _log_run(self, started: datetime, error: str | None = None) -> None:
         ended = utc_now()
         entry = {
-            "audit_id": audit_id(FLOW_NAME, self.run_id, attempt),
+            "audit_id": audit_id(FLOW_NAME, self.run_id, started),
             "flow_name": FLOW_NAME,
             "run_id": self.run_id,
             "trigger_type": self.trigger,

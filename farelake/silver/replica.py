@@ -55,6 +55,7 @@ class TripReplica:
         return done[name]
 
     def read(self) -> DataFrame:
+        """The current copy."""
         return self.table.read().select(*REPLICATED_COLUMNS, "change_version")
 
 

@@ -105,6 +105,8 @@ class SilverTable:
 
     def replace_dates(self, rows: DataFrame, first: date, last: date, run_id: str) -> None:
         """Make cleansed rows the whole content of the date partitions from first to last."""
+        if self.entity.month_of:
+            raise ValueError(f"{self.table.name} is stored by month, so days cannot be replaced")
         days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
         self.table.replace_partitions(self.stamp(rows, run_id), days)
 

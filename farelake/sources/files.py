@@ -32,6 +32,7 @@ class Files:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_json(self, path: str) -> Any:
+        """The record that a file holds."""
         stream = self._system.open(self._path(path))
         try:
             return json.loads(self._streams.toString(stream, "UTF-8"))
@@ -51,6 +52,7 @@ class Files:
             raise FileExistsError(f"Another writer has already published {path}")
 
     def remove(self, path: str) -> None:
+        """Delete a folder. Only for folders that the caller itself wrote in this process."""
         self._system.delete(self._path(path), True)
 
     def _matches(self, pattern: str):

@@ -61,11 +61,11 @@ class Snapshot:
     def read(self, spark: SparkSession, with_files: bool = False) -> DataFrame:
         """Scan the folders. Filters on the partition column skip whole folders.
 
-        ``with_files`` adds the struct ``_file``, with the path and size of each row's file.
+        ``with_files`` adds ``_file``, the path of each row's file.
         """
         columns = [f"`{name}`" for name in self.schema.names]
         if with_files:
-            columns.append("struct(_metadata.file_path, _metadata.file_size) AS _file")
+            columns.append("_metadata.file_path AS _file")
         paths_by_root = defaultdict(list)
         for folder in self.folders:
             root = None if folder.partition is None else folder.path.rsplit("/", 2)[0]

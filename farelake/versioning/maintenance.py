@@ -31,21 +31,24 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES, **commit:
     A partition is rewritten if at most half as many files would do. Folders that belong to a
     labelled batch are left alone, so that the batch can still be replaced.
     """
+    commit.setdefault("number", table.next_number())
     candidates = table.snapshot().only(lambda folder: folder.batch is None)
     wanted = {
         partition: needed
         for partition, (present, size) in _files_and_bytes(table.spark, candidates).items()
         if 2 * (needed := math.ceil(size / target_file_bytes)) <= present
     }
+    if not wanted:
+        return table.commit(table.snapshot(), "COMPACT", **commit)
+
+    # Whole input files are dealt out to output files, which no skew in the rows can upset.
+    label = F.coalesce(partition_label(candidates.partition_by), F.lit(""))
+    outputs = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[label]
     fragmented = candidates.only(lambda folder: (folder.partition or "") in wanted)
     rows = fragmented.read(table.spark, with_files=True)
-    if wanted:
-        # Whole input files are dealt out to output files, which no skew in the rows can upset.
-        label = F.coalesce(partition_label(candidates.partition_by), F.lit(""))
-        outputs = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[label]
-        output = F.pmod(F.xxhash64("_file.file_path"), outputs)
-        rows = rows.repartition(sum(wanted.values()), label, output)
-    return _rewrite(table, fragmented, rows.drop("_file"), "COMPACT", commit)
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64("_file"), outputs))
+    merged = dealt.repartition(sum(wanted.values()), label, "_file").drop("_file")
+    return _rewrite(table, fragmented, merged, "COMPACT", commit)
 
 
 def cluster(table: Table, columns: Sequence[str], files: int, **commit: Any) -> Version:
@@ -53,6 +56,7 @@ def cluster(table: Table, columns: Sequence[str], files: int, **commit: Any) ->
 
     There are at most ``files`` files, plus one per partition if the table is partitioned.
     """
+    commit.setdefault("number", table.next_number())
     snapshot = table.snapshot()
     within = [snapshot.partition_by] if snapshot.partition_by else []
     rows = z_order(table.read(), columns, files, within)

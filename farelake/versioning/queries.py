@@ -183,7 +183,7 @@ def cluster_by_driver_and_date(spark: SparkSession, source_dir: str, files: int
     table = Lake.scratch(spark).table(SILVER, TRIPS.table_name)
     table.overwrite(cleansed(spark, source_dir)("trips"))
     clustered = maintenance.cluster(table, ["driver_id", "trip_date"], files).snapshot
-    file_no = F.regexp_extract("_file.file_path", r"/part-(\d+)[^/]*$", 1).cast("bigint")
+    file_no = F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).cast("bigint")
     return clustered.read(spark, with_files=True).select(
         "trip_code", "driver_id", "trip_date", "total_amount", file_no.alias("file_no")
     )

@@ -7,6 +7,7 @@ import pytest
 from farelake import cli
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.monitoring.alerts import alert_log
+from farelake.monitoring.audit import audit_log
 from farelake.plans.daily import DailyRun
 from farelake.plans.queries import daily_master_run
 from farelake.quality.gate import GateMode, QualityBelowThreshold
@@ -40,6 +41,10 @@ def test_a_halted_run_resumes_and_the_next_day_builds_on_it(spark, lake):
     ]
     raised = column(alert_log(lake).read(), "alert_type")
     assert raised == ["DataQualityBelowThreshold", "PipelineFailure"]
+    for _ in range(2):
+        monday.execute()
+    audit_ids = column(audit_log(lake, "run_audit").read(), "audit_id")
+    assert len(audit_ids) == len(set(audit_ids))
 
     source.tables["drivers"].append(driver(2, 2))
     source.tables["trips"] += [trip(1, 2, total_amount=15.0), trip(3, 2)]
@@ -66,6 +71,7 @@ def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     spark.sql("CREATE SCHEMA reporting")
     assert "dim_location" in run(f"star {lake} {day} --catalog-schema reporting")
     assert spark.newSession().table("reporting.dim_date").count() == 365
+    assert "NullCheck_trip_id" in run(f"trace {lake} {day}")
     assert "subject" in run(f"alerts {lake}")
     assert "|300 " in run(f"sql {lake}", "SELECT count(*) FROM silver_payments")
     assert "gold_peak_zones" in run(f"tables {lake}")

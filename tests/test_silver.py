@@ -8,7 +8,7 @@ import pytest
 from farelake.gold.build import DRIVER_DAILY
 from farelake.monitoring.audit import audit_log
 from farelake.operators.merge import RowCounts
-from farelake.silver.entities import DRIVERS, LOCATIONS, PAYMENTS, TRIPS
+from farelake.silver.entities import DRIVERS, LOCATIONS, PAYMENTS, TRIPS, TRIPS_BY_MONTH
 from farelake.silver.replica import TripReplica
 from farelake.silver.tables import REJECT_REASON, SilverTable, load_silver
 from farelake.sources.lake import Lake
@@ -128,6 +128,12 @@ def test_an_upsert_that_stops_before_its_commit_can_be_repeated(spark, lake, mon
     assert column(silver.rejected.read(), "trip_id") == [1]
 
 
+def test_single_days_of_a_monthly_table_cannot_be_replaced(spark, lake):
+    rows = TRIPS.cleanse(frame(spark, "trips", trip(1)))
+    with pytest.raises(ValueError, match="stored by month"):
+        SilverTable(lake, TRIPS_BY_MONTH).replace_dates(rows, on(1), on(2), "run")
+
+
 def test_a_recoded_location_hands_its_old_code_back(spark, lake):
     silver = SilverTable(lake, LOCATIONS)
     silver.upsert(frame(spark, "locations", location(1), location(2, 2, location_code="L1")), "a")

@@ -155,6 +155,27 @@ def test_maintenance_compacts_and_keeps_what_the_retention_needs(table, numbers)
     assert values(table.read()) == rows
 
 
+def test_a_compaction_that_a_delete_overtakes_commits_nothing(lake, table, numbers, monkeypatch):
+    table.append(numbers(0, 5))
+    stage = table.stage
+
+    def stage_while_another_writer_deletes(*args, **kwargs):
+        delete_where(lake.table(SILVER, "numbers"), F.col("id") < 5)
+        return stage(*args, **kwargs)
+
+    monkeypatch.setattr(table, "stage", stage_while_another_writer_deletes)
+    with pytest.raises(FileExistsError, match="Another writer"):
+        maintenance.compact(table)
+    assert column(table.read(), "id") == list(range(5, 30))
+
+
+def test_a_rewrite_that_changes_rows_commits_nothing(table, monkeypatch):
+    monkeypatch.setattr(maintenance, "z_order", lambda rows, *args: rows.where("id > 0"))
+    with pytest.raises(maintenance.RewriteChangedRows):
+        maintenance.cluster(table, ["id"], files=2)
+    assert table.version().number == 1
+
+
 def test_folders_from_other_runs_are_listed_instead_of_deleted(lake, table, numbers):
     old_files = files_of(table.read())
     reopened = lake.table(SILVER, "numbers")
