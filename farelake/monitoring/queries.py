@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.defaults import AS_OF
 from farelake.functions.times import timestamp
 from farelake.monitoring import alerts, reports
 from farelake.monitoring.audit import audit_log
@@ -26,6 +27,11 @@ def failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.failure_summary(*_logs(spark, source_dir, "run", "job"))
 
 
+def unresolved_steps(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The loads and jobs that hang past their timeout, await a retry or have run out of them."""
+    return reports.unresolved_steps(*_logs(spark, source_dir, "run", "job"), as_of)
+
+
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the logged row counts from source to Bronze to Silver."""
     return reports.row_count_reconciliation(*_logs(spark, source_dir, "run", "job"))

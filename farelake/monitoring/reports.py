@@ -1,15 +1,23 @@
 """Operational reports over the three audit logs."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import ratio
-from farelake.functions.times import period_start, seconds_between
+from farelake.functions.times import period_start, seconds_between, timestamp
 from farelake.monitoring.audit import FAILED, RUNNING, SUCCEEDED
 from farelake.operators.dedup import latest_per_key
 from farelake.operators.joins import flag_keys, union_all
 from farelake.operators.ranking import with_position
 
+# How often each step may be retried and how long an attempt may take. Others get no retry.
+RETRIES = {"table_ingest": 3, "cleanse": 2, "build_marts": 2}
+TIMEOUT_MINUTES = {"table_ingest": 120, "cleanse": 90}
+DEFAULT_TIMEOUT_MINUTES = 720
+
 
 def run_trace(run_audit: DataFrame, job_audit: DataFrame, quality_audit: DataFrame) -> DataFrame:
     """Every log row as a numbered step of its run, flagged if anything in the run failed."""
@@ -71,6 +79,32 @@ def failure_summary(run_audit: DataFrame, job_audit: DataFrame) -> DataFrame:
     )
 
 
+def unresolved_steps(run_audit: DataFrame, job_audit: DataFrame, as_of: datetime) -> DataFrame:
+    """The steps whose latest attempt needs attention, with the reason in ``state``.
+
+    A step has ``timed_out`` if it is still running past its limit at ``as_of``; no alert reports
+    that. After a failure it is ``retry_due`` or ``out_of_retries``. An attempt that was logged
+    twice counts once.
+    """
+    latest = F.max(F.struct("start_time", "end_time", "audit_id", "run_status", "error_message"))
+    status, started = F.col("latest.run_status"), F.col("latest.start_time")
+    timeout = _per_step(TIMEOUT_MINUTES, DEFAULT_TIMEOUT_MINUTES)
+    is_overdue = seconds_between(started, timestamp(as_of)) > timeout * 60
+    state = (
+        F.when((status == RUNNING) & is_overdue, "timed_out")
+        .when((status == FAILED) & (F.col("attempts") > _per_step(RETRIES, 0)), "out_of_retries")
+        .when(status == FAILED, "retry_due")
+    )
+    step = ["run_id", "step_name", "target"]
+    return (
+        _attempts(run_audit, job_audit)
+        .groupBy(*step)
+        .agg(F.count_distinct("start_time").alias("attempts"), latest.alias("latest"))
+        .select(*step, "attempts", started, "latest.error_message", state.alias("state"))
+        .where("state IS NOT NULL")
+    )
+
+
 def row_count_reconciliation(run_audit: DataFrame, job_audit: DataFrame) -> DataFrame:
     """Whether the rows read, landed and cleansed agree, per run and source table."""
     succeeded = F.col("run_status") == SUCCEEDED
@@ -112,6 +146,11 @@ def quality_score_trend(quality_audit: DataFrame) -> DataFrame:
     )
 
 
+def _per_step(settings: Mapping[str, int], default: int) -> Column:
+    known = (F.when(F.col("step_name") == name, value) for name, value in settings.items())
+    return F.coalesce(*known, F.lit(default))
+
+
 def _unrounded_score(checked: Column, failed: Column) -> Column:
     return F.coalesce(ratio((checked - failed) * 100.0, checked), F.lit(100.0))
 

@@ -48,6 +48,25 @@ FAILURE_SUMMARY = " UNION ALL ".join(
     )
 )
 
+UNRESOLVED_STEPS = f"""
+    WITH entries AS (
+        SELECT flow_name AS step_name, source_table AS target, * FROM run_audit
+        UNION ALL BY NAME
+        SELECT job_name AS step_name, target_table AS target, * FROM job_audit),
+    steps AS (
+        SELECT *, count(DISTINCT start_time) OVER step AS attempts,
+               {seconds_between("start_time", "TIMESTAMP '2026-10-01 01:00:00'")} AS age,
+               CASE step_name WHEN 'table_ingest' THEN 7200 WHEN 'cleanse' THEN 5400
+                              ELSE 43200 END AS timeout,
+               CASE step_name WHEN 'table_ingest' THEN 3 WHEN 'cleanse' THEN 2
+                              WHEN 'build_marts' THEN 2 ELSE 0 END AS retries
+        FROM entries WINDOW step AS (PARTITION BY run_id, step_name, target)
+        QUALIFY row_number() OVER (step ORDER BY start_time DESC, end_time DESC, audit_id DESC) = 1)
+    SELECT run_id, step_name, target, attempts, start_time, error_message,
+           CASE WHEN run_status = 'Running' THEN 'timed_out'
+                WHEN attempts <= retries THEN 'retry_due' ELSE 'out_of_retries' END AS state
+    FROM steps WHERE run_status = 'Failed' OR (run_status = 'Running' AND age > timeout)"""
+
 ROW_COUNT_RECONCILIATION = """
     SELECT r.run_id, source_table, records_read, records_written, records_processed,
            CASE WHEN records_read + records_written IS NULL THEN 'COUNT_MISSING'

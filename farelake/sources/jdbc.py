@@ -14,26 +14,38 @@ from farelake.sources.schemas import SCHEMAS
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``quote`` is the character that the database puts around column names."""
+    """A database that is reached through JDBC, over ``connections`` at once per table.
+
+    ``quote`` is the character that the database puts around column names.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
+    connections: int = 4
 
     @property
     def properties(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a declared table. Filters on the result run inside the database."""
-        return self.select(table, SCHEMAS[table])
+        """All rows of a declared table. Filters on the result run inside the database.
+
+        Ids are dealt out to the connections in turn, which also splits a slice of recent rows
+        evenly. The braces are JDBC's portable way to call a function.
+        """
+        key = self._quoted(StructType.fromDDL(SCHEMAS[table]).names[0])
+        turn = f"{{fn ABS({{fn MOD({key}, {self.connections:d})}})}}"
+        predicates = [f"{turn} = {number}" for number in range(self.connections)]
+        predicates[0] += f" OR {key} IS NULL"
+        return self.select(table, SCHEMAS[table], predicates)
 
     def read_ranges(self, table: str, key: str, boundaries: Sequence[int]) -> DataFrame:
         """All rows over one connection per range. The outer ranges are open, so none is lost."""
         if not boundaries:
             return self.read(table)
-        column = f"{self.quote}{key}{self.quote}"
+        column = self._quoted(key)
         predicates = [
             f"{column} < {boundaries[0]:d} OR {column} IS NULL",
             *(f"{column} >= {low:d} AND {column} < {high:d}" for low, high in pairwise(boundaries)),
@@ -54,6 +66,9 @@ class Database:
         empty.write.jdbc(self.url, name, mode="ignore", properties=self.properties)
         return DatabaseTable(self, name, schema)
 
+    def _quoted(self, column: str) -> str:
+        return f"{self.quote}{column}{self.quote}"
+
 
 @dataclass(frozen=True)
 class DatabaseTable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.bronze import bulk
 from farelake.bronze.change_feed import extract_changes
 from farelake.bronze.drift import read_file_sets, refused_file_sets
-from farelake.bronze.ingest import RowCountMismatch, bronze_table, ingest
+from farelake.bronze.ingest import RowCountMismatch, bronze_table, changed_between, ingest
 from farelake.bronze.watermarks import NEVER_LOADED, WatermarkControl
 from farelake.monitoring.audit import audit_log
 from farelake.sources.jdbc import Database
@@ -104,6 +104,13 @@ def test_narrow_bounds_split_a_database_table_without_filtering_it(lake, databas
     assert_same_rows(copy.drop("range_no"), database.read("trips"))
 
 
+def test_a_slice_of_recent_rows_is_filtered_in_the_database_and_split_evenly(database, capsys):
+    recent = changed_between(database.read("trips"), at(6), None)
+    assert values(recent.groupBy(F.spark_partition_id()).count()) == [(n, 1) for n in range(4)]
+    recent.explain("formatted")
+    assert "GreaterThan(modified_date" in capsys.readouterr().out
+
+
 def test_a_database_serves_as_source_and_as_control_store(spark, tmp_path, database):
     lake = Lake(spark, str(tmp_path), control_database=database)
     WatermarkControl(lake).start(["trips"], at=at(7))

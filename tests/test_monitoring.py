@@ -8,9 +8,10 @@ import pytest
 
 from farelake.monitoring import alerts
 from farelake.monitoring.audit import audit_log, run_job
+from farelake.monitoring.reports import unresolved_steps
 from farelake.operators.merge import RowCounts
 from tests.compare import column, values
-from tests.rows import frame
+from tests.rows import at, frame
 
 MONDAY_NOON = datetime(2026, 3, 2, 12)
 FAILURE = {"alertType": "JobFailure", "runId": "r1", "timestamp": "now"}
@@ -92,3 +93,24 @@ def test_a_job_logs_every_table_before_it_raises(lake):
         ("first", "Failed", None, "OSError: disk full"),
         ("second", "Succeeded", 3, None),
     ]
+
+
+def test_a_step_is_unresolved_until_its_latest_attempt_succeeds(spark):
+    attempts = {
+        "recovered": [(1, "Failed"), (2, "Succeeded")],
+        "logged twice": [(1, "Failed"), (2, "Failed"), (2, "Failed")],
+        "exhausted": [(1, "Failed"), (2, "Failed"), (3, "Failed")],
+        "hanging": [(2, "Running")],
+        "at the limit": [(3, "Running")],
+    }
+    entries = [
+        {"job_name": "cleanse", "run_id": run_id, "start_time": at(1, hour), "run_status": status}
+        for run_id, outcomes in attempts.items()
+        for hour, status in outcomes
+    ]
+    logs = frame(spark, "run_audit"), frame(spark, "job_audit", *entries)
+    assert values(unresolved_steps(*logs, as_of=at(1, 4, 30)), "run_id", "attempts", "state") == [
+        ("exhausted", 3, "out_of_retries"),
+        ("hanging", 1, "timed_out"),
+        ("logged twice", 2, "retry_due"),
+    ]
