@@ -130,7 +130,8 @@ def _land(
     landing.nulls_in_required = {name: count for name, count in nulls.get.items() if count}
     if landing.nulls_in_required:
         log.warning("Required columns of %s hold nulls: %s", table.name, landing.nulls_in_required)
-    table.commit(staged, "APPEND", keep=lambda folder: folder.batch != batch)
+    if staged.row_count:
+        table.commit(staged, "APPEND", keep=lambda folder: folder.batch != batch)
     landing.rows_written, landing.watermark_after = staged.row_count, newest
 
 

@@ -1,8 +1,10 @@
 """Load, check, publish and look after a lake of ride data. A failed job exits with an error."""
 
-from argparse import ArgumentParser, Namespace
+import inspect
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,20 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 MEGABYTE = 1024 * 1024
 
+# The packages that have a module of ready-made queries.
+QUERY_PACKAGES = (
+    "plans",
+    "bronze",
+    "silver",
+    "quality",
+    "gold",
+    "reporting",
+    "models",
+    "monitoring",
+    "governance",
+    "versioning",
+)
+
 
 def sample(spark: SparkSession, args: Namespace) -> None:
     """Write made-up extracts of the five source tables to a new folder."""
@@ -142,6 +158,15 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query over a folder of extracts; its --help lists them all."""
+    result = _ready_made_queries()[args.name](spark, args.folder)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its result."""
     args = _parser().parse_args(arguments)
@@ -173,6 +198,16 @@ def _table(spark: SparkSession, args: Namespace) -> Table:
     return known[args.table]
 
 
+def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    modules = (import_module(f"farelake.{package}.queries") for package in QUERY_PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="folder that holds all tables")
@@ -235,4 +270,11 @@ def _parser() -> ArgumentParser:
     options.add_argument("version", type=int)
 
     add(sql, lake).add_argument("statement")
+
+    options, known = add(query), _ready_made_queries()
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in known.items())
+    options.add_argument("name", choices=known, metavar="name")
+    options.add_argument("folder", help="folder of Parquet extracts")
+    options.add_argument("--output", help="new folder for the result; default: print it")
     return parser

@@ -107,13 +107,13 @@ def fact_trips(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> Da
 
 
 def dim_driver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The driver dimension."""
+    """One row per driver id for reporting tools, without contact details."""
     silver = cleansed(spark, source_dir)
     return star.dim_driver(silver("drivers"), silver("locations"))
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension."""
+    """One row per customer id for reporting tools, without contact details."""
     silver = cleansed(spark, source_dir)
     return star.dim_customer(silver("customers"), silver("locations"))
 

@@ -44,17 +44,11 @@ def forecast_requests(
     overall_share = F.sum("requests") / F.sum(F.sum("requests")).over(Window.partitionBy())
     overall_curve = history.groupBy("hour_of_week").agg(overall_share.alias("overall_share"))
 
-    hours = 24 * ((last - first).days + 1)
-    horizon = (
-        cities.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
-        .withColumn("day", F.date_add(F.lit(first), F.expr("CAST(step DIV 24 AS int)")))
-        .selectExpr("*", "step % 24 AS hour")
-        .selectExpr("*", _HOUR_OF_WEEK)
-    )
     blended = F.zeroifnull("own_requests") + F.zeroifnull("overall_share") * prior_requests
     share = blended / (F.col("city_requests") + prior_requests)
     return (
-        horizon.join(overall_curve, "hour_of_week", "left")
+        _with_every_hour(cities, first, last)
+        .join(overall_curve, "hour_of_week", "left")
         .join(own_curve, ["city", "hour_of_week"], "left")
         .join(counts, ["city", "day", "hour"], "left")
         .select(
@@ -64,3 +58,13 @@ def forecast_requests(
             (F.col("weekly_requests") * share).alias("forecast_requests"),
         )
     )
+
+
+def _with_every_hour(cities: DataFrame, first: date, last: date) -> DataFrame:
+    hours = 24 * ((last - first).days + 1)
+    return (
+        cities.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+        .withColumn("day", F.date_add(F.lit(first), F.expr("CAST(step DIV 24 AS int)")))
+        .selectExpr("*", "step % 24 AS hour")
+        .selectExpr("*", _HOUR_OF_WEEK)
+    )

@@ -23,7 +23,7 @@ def run_trace(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly health of each load and job."""
+    """The monthly health of each load and job: outcomes, durations and the latest error."""
     return reports.failure_summary(*_logs(spark, source_dir, "run", "job"))
 
 
@@ -33,12 +33,12 @@ def unresolved_steps(spark: SparkSession, source_dir: str, as_of: datetime = AS_
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the logged row counts from source to Bronze to Silver."""
+    """Check the logged row counts from source to Bronze to Silver, to find where rows got lost."""
     return reports.row_count_reconciliation(*_logs(spark, source_dir, "run", "job"))
 
 
 def quality_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each quality rule's score from day to day."""
+    """Each quality rule's score from day to day, to catch a decline before the gate does."""
     return reports.quality_score_trend(*_logs(spark, source_dir, "quality"))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from farelake.operators.sizing import is_small, measured, reusable
 
-# Keys with more than this share of the rows are salted; there are at most 1 / share of them.
-HOT_KEY_SHARE = 0.01
+# The commonest keys that a sketch looks for. Any other key has under a thousandth of the rows.
+SKETCHED_KEYS = 1000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,20 +31,26 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if is_small(rows):
         return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+    return _salted_join(reusable(rows), lookup, keys, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Split each hot key by input partition and copy its lookup rows to every piece.
 
-    Hot keys come from a fixed-size sketch. The input partition makes a better salt than a hash
-    of the row, which exact copies share, or a random number, which a retried task would change.
+    A key is hot if a fixed-size sketch finds that it would fill over half a task. The input
+    partition makes a better salt than a hash of the row, which exact copies share, or a random
+    number, which a retried task would change.
     """
-    rows = reusable(rows)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both sides must hash alike, even if one has int keys and the other bigint.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    hashes = rows.select(key_hash.alias("key"))
+    total, commonest = hashes.selectExpr("count(*)", f"approx_top_k(key, {SKETCHED_KEYS})").first()
+    hot_hashes = [key for key, count in commonest if 2 * count * tasks > total]
+    if not hot_hashes:
+        return rows.join(lookup, list(keys), how)
+    pieces = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

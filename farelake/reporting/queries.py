@@ -29,7 +29,7 @@ def revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hour_weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue by day of the week and pickup hour."""
+    """Revenue by day of the week and pickup hour, as a full grid for the heatmap."""
     return revenue.hour_weekday_heatmap(*_silver(spark, source_dir, "trips"))
 
 
@@ -47,12 +47,12 @@ def revenue_by_zone_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zone_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Traffic between pickup and dropoff zones."""
+    """Trips, revenue and travel time between zones, to show the routes that matter most."""
     return places.zone_flows(*_silver(spark, source_dir, "trips", "locations"))
 
 
 def peak_hour_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each city's peak and off-peak hours."""
+    """Each city's hours ranked by revenue, since cities do not peak at the same time."""
     return places.peak_hour_flag(*_silver(spark, source_dir, "trips", "locations"))
 
 
@@ -62,7 +62,7 @@ def cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def supply_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Requests per serving driver, by zone and hour of the day."""
+    """Requests per serving driver by zone and hour of the day, to show where drivers are short."""
     return places.supply_demand(*_silver(spark, source_dir, "trips", "locations"))
 
 
@@ -93,12 +93,12 @@ def driver_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_active_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated active drivers and customers per day, month and year."""
+    """Estimated active drivers and customers per period, where exact counts would cost too much."""
     return fleet.approx_active_counts(*_silver(spark, source_dir, "trips"))
 
 
 def underutilized_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hours in which each city's working drivers are least used."""
+    """The hours in which each city's working drivers are least used, to guide incentives."""
     return fleet.underutilized_hours(*_silver(spark, source_dir, "trips", "locations"))
 
 
@@ -114,7 +114,7 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How each customer really pays."""
+    """How each customer really pays, which may differ from the preference they stated."""
     return customers.payment_usage(*_silver(spark, source_dir, "trips", "payments"))
 
 
@@ -124,7 +124,7 @@ def clv_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ride_frequency_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers by rides per month."""
+    """Customers by rides per month, to tell occasional riders from regulars."""
     return customers.ride_frequency_histogram(*_silver(spark, source_dir, "trips", "customers"))
 
 

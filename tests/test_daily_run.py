@@ -86,3 +86,11 @@ def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     assert stored(Lake(spark, f"{tmp_path}/lake"))("trips").count() == 300
     with pytest.raises(SystemExit, match="no table missing"):
         run(f"history {lake} missing")
+
+
+def test_ready_made_queries_can_be_listed_and_run(spark, source_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "The ten drivers with the highest revenue." in capsys.readouterr().out
+    cli.main(["query", "top_drivers", source_dir, "--output", f"{tmp_path}/top"])
+    assert column(spark.read.parquet(f"{tmp_path}/top"), "place") == list(range(1, 11))

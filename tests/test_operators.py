@@ -56,6 +56,19 @@ def test_a_lookup_equals_a_plain_join(spark, skewed, how):
     assert values(lookup_join(skewed, lookup, ["key"], how), *expected.columns) == values(expected)
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_hot_key_finds_its_match_in_a_narrower_type(spark, skewed):
+    lookup = spark.range(1).selectExpr("int(id) AS key")
+    matched = column(lookup_join(skewed, lookup, ["key"], "inner"), "id")
+    assert matched == [number for number in range(ROWS) if key_of(number) == 0]
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_evenly_spread_keys_are_not_salted(spark, skewed, capsys):
+    lookup_join(skewed, spark.range(ROWS), ["id"]).explain()
+    assert "_salt" not in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("large_table_plans", "uncoalesced")
 def test_a_large_lookup_spreads_the_hot_key(spark, skewed):
     lookup = spark.range(200).selectExpr("id AS key", "id AS label")
