@@ -12,9 +12,12 @@ from farelake.bronze.drift import read_file_sets, refused_file_sets
 from farelake.bronze.ingest import RowCountMismatch, bronze_table, changed_between, ingest
 from farelake.bronze.watermarks import NEVER_LOADED, WatermarkControl
 from farelake.monitoring.audit import audit_log
+from farelake.quality import suites
+from farelake.quality.checks import RULE_NAME, failing_rows
 from farelake.sources.jdbc import Database
 from farelake.sources.lake import Lake
-from farelake.sources.schemas import PAYMENTS, SCHEMAS
+from farelake.sources.sample import sample_tables
+from farelake.sources.schemas import PAYMENTS, SCHEMAS, SOURCE_TABLES
 from farelake.sources.table import Table
 from tests.compare import assert_same_rows, column, values
 from tests.rows import MemorySource, at, change, frame, on, payment, trip
@@ -153,3 +156,15 @@ def test_drifted_files_are_absorbed_or_refused_with_a_reason(spark, lake, tmp_pa
         ("lacking", "amount", "missing_required"),
         ("retyped", "trip_id", "type_mismatch"),
     ]
+
+
+def test_sample_extracts_meet_every_declared_constraint(spark):
+    tables = sample_tables(spark, trips=500, last_load=on(31))
+    for name, declared in SOURCE_TABLES.items():
+        rules = [
+            *suites.required_and_length_rules(declared),
+            *suites.constraint_rules(declared),
+            *suites.uniqueness_rules(declared),
+            *suites.foreign_key_rules(declared, tables.get),
+        ]
+        assert values(failing_rows(tables[name], rules), RULE_NAME) == []

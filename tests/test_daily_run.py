@@ -5,12 +5,14 @@ from dataclasses import replace
 import pytest
 
 from farelake import cli
+from farelake.bronze.bulk import backfill
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.monitoring.alerts import alert_log
 from farelake.monitoring.audit import audit_log
-from farelake.plans.daily import DailyRun
+from farelake.plans.daily import DailyRun, catch_up_silver
 from farelake.plans.queries import daily_master_run
 from farelake.quality.gate import GateMode, QualityBelowThreshold
+from farelake.silver.entities import TRIPS
 from farelake.silver.tables import stored
 from farelake.sources.lake import GOLD, QUARANTINE, Lake
 from tests.compare import column, values
@@ -54,6 +56,16 @@ def test_a_halted_run_resumes_and_the_next_day_builds_on_it(spark, lake):
     assert column(lake.table(QUARANTINE, "silver_trips").read(), "_dq_run_id") == ["monday"]
 
 
+def test_silver_takes_up_each_backfill_once(spark, lake):
+    source = MemorySource(spark, trips=[trip(1, 1), trip(2, 2), trip(1, 3, total_amount=30.0)])
+    for first, last in ((3, 3), (1, 2)):
+        backfill(lake, source, "trips", on(first), on(last))
+        catch_up_silver(lake, f"from day {first}", {"trips": TRIPS})
+    assert values(stored(lake)("trips"), "trip_id", "total_amount") == [(1, 30), (2, 10)]
+    processed = values(audit_log(lake, "job_audit").read(), "run_id", "records_processed")
+    assert processed == [("from day 1", 2), ("from day 3", 1)]
+
+
 def test_a_source_without_rows_gives_empty_tables_and_a_full_score(spark, empty_source_dir):
     outputs = values(daily_master_run(spark, empty_source_dir), "row_count", "overall_score")
     assert outputs == [(0, 100), *[(0, None)] * 14]

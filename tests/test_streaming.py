@@ -98,3 +98,17 @@ def test_a_replayed_batch_is_quarantined_logged_and_alerted_once(
     deliver(job, "trips", trip(3))
     assert values(jobs.quality_totals(lake, "trips", rules)) == [(rules[0].name, 4, 2, 2, 50)]
     assert alert_log(lake).read().count() == 1
+
+
+def test_a_running_stream_picks_up_new_files(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrivals = file_stream(spark, str(inbox), "trips")
+    query = jobs.upsert_silver(arrivals, lake, TRIPS, interval="1 second")
+    try:
+        for number in (1, 2):
+            frame(spark, "trips", trip(number)).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert stored(lake)("trips").count() == number
+    finally:
+        query.stop()

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -204,3 +205,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark, number
         assert rows.count() == 5
     assert files and not any(file.exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
