@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.files import Files, write_parquet
 
 _folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,7 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     own_folder = scratch_folder(rows.sparkSession, "rows")
     write_parquet(rows, own_folder)
     _folders_in_scope.get([]).append(own_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+    _written_to[written] = own_folder
+    return written
+
+
+def release(written: DataFrame) -> None:
+    """Remove the files behind a frame that ``materialize`` returned, once nothing reads it."""
+    own_folder = _written_to.pop(written)
+    Files(written.sparkSession, own_folder).remove(own_folder)
 
 
 @contextmanager
