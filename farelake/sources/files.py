@@ -51,6 +51,11 @@ class Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"Another writer has already published {path}")
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file that the caller has just written its final name."""
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}")
+
     def remove(self, path: str) -> None:
         """Delete a folder. Only for folders that the caller itself wrote in this process."""
         self._system.delete(self._path(path), True)
