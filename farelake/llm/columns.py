@@ -1,7 +1,9 @@
 """Column expressions that the operators share, and adding results to a caller's rows."""
 
+import json
 import string
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def literal(value: Any, data_type: str) -> Column:
+    """Nested lists and dictionaries as a single constant of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def numbers(first: Column | int, last: Column) -> Column:
     """The integers from ``first`` to ``last``; none if ``last`` is the smaller."""
     first = F.lit(first)
