@@ -4,13 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import find_contamination
+from farelake.llm.licenses import scan_licenses
 from farelake.llm.piece_sampling import sample_segmentations
 from farelake.llm.pieces import PieceVocabulary
 from farelake.llm.repetition import judge_repetition
 from farelake.llm.secret_scan import GENERIC_RULES, find_secrets
 from farelake.llm.simhash import near_duplicate_groups
+from farelake.llm.style_tree import extract_main_text
 from farelake.llm.tables import read_benchmark, read_corpus
 from farelake.llm.token_counts import count_tokens
+from farelake.llm.url_filter import ALLOW, BLOCK, UrlRule, count_words, judge_urls
+from farelake.llm.warc import page_of, read_archives, write_archives
+from farelake.sources.scratch import scratch_folder
+
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +48,28 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by a rule or else by the words it is made of."""
+    pages = read_corpus(spark, folder, "pages")
+    judged = judge_urls(pages.select("page_id", "url"), count_words(pages), URL_RULES)
+    host_words = F.array_join("host_words", " ").alias("host_words")
+    return judged.select("page_id", "host", "path", "rule", "verdict", host_words, "block_log_odds")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then list what the archives hold. A damaged stretch has a ``problem``."""
+    archives = scratch_folder(spark, "archives")
+    write_archives(read_corpus(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        page_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_of(F.col("refers_to")).alias("refers_to"),
+        "problem",
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_corpus(spark, folder, "documents"))
@@ -71,6 +106,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document matches best, if any, and all that it carries."""
+    scanned = scan_licenses(read_corpus(spark, folder, "documents"))
+    carried = F.array_join("licenses.license", ",").alias("licenses")
+    return scanned.select("doc_id", "license", "dice", carried)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, without what its site puts around it."""
+    extracted = extract_main_text(read_corpus(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def _secrets_of(*kinds: str) -> Column:
     return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
