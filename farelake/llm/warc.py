@@ -191,7 +191,7 @@ def _inflate(data: memoryview, start: int, max_bytes: int) -> tuple[bytearray, i
 def _read_record(data: memoryview, start: int) -> tuple[list[dict], int]:
     """The uncompressed record at ``start``, and where it ends."""
     head = _HEAD.match(data, start)
-    if not head:
+    if not head or _runs_into_another(head[1]):
         raise _FailedCheck("no record header")
     fields = _fields(head[1])
     length = _whole_number(fields.get("content-length"))
@@ -224,6 +224,12 @@ def _read_record(data: memoryview, start: int) -> tuple[list[dict], int]:
     return [record], end + len(_BLANK_LINE)
 
 
+def _runs_into_another(head: bytes) -> bool:
+    """Whether a header was cut off, so that its last lines are the whole next record's header."""
+    *before, last = _VERSION_LINE.split(head)
+    return bool(before) and _REQUIRED_FIELDS <= _fields(last).keys()
+
+
 def _fields(head: bytes) -> dict[str, str]:
     unfolded = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split("\r\n"))
