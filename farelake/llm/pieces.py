@@ -2,14 +2,14 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 
+from farelake.llm.aho_corasick import AhoCorasick
 from farelake.llm.batches import cut_buffer, offsets_of, text_buffer
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -18,7 +18,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-# Never part of UTF-8, so no piece matches across it.
+# Lies between two chunks, so that the end of one is not the start of the next.
 _SEPARATOR = 0xFF
 
 
@@ -51,16 +51,13 @@ class PieceVocabulary:
 
         self.sizes = np.array([len(name.encode()) for name in names], np.int32)
         self.is_character = np.array([len(name) == 1 for name in names])
-        self.matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        spellings = {names[piece].encode(): piece for piece in ordinary.tolist()}
+        self.matcher = AhoCorasick(spellings)
         # Whether two bytes can be neighbours within one piece or one character.
         self.may_join = np.zeros((256, 256), bool)
         self.may_join[:, 0x80:0xC0] = True
-        for piece in ordinary.tolist():
-            spelling = names[piece].encode()
-            self.matcher.add_word(spelling.decode("latin-1"), piece)
-            for pair in zip(spelling, spelling[1:]):
-                self.may_join[pair] = True
-        self.matcher.make_automaton()
+        for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+            self.may_join[pair] = True
 
         inner = [name.replace(_SPACE, " ").encode() for name in names]
         inner[self.unknown_id] = model.decode([self.unknown_id]).encode()
@@ -126,14 +123,13 @@ class Lattice:
             nodes, remaining = nodes[remaining > 0], remaining[remaining > 0]
 
     def _find_edges(self, layout: np.ndarray, vocabulary: PieceVocabulary) -> None:
-        """Aho-Corasick reports matches by their end, and follows suffix links to shorter ones."""
-        matches = vocabulary.matcher.iter(layout.tobytes().decode("latin-1"))
-        lasts, pieces = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
+        lasts, pieces = vocabulary.matcher.find_all(layout, self.origins, self._sizes)
         sizes = vocabulary.sizes.take(pieces)
 
         # A character without a piece of its own gets a chain of edges, one per byte.
         opens_character = layout >> 6 != 2
-        is_known = layout == _SEPARATOR
+        is_known = np.zeros(self.n_nodes, bool)
+        is_known[self.origins + self._sizes] = True
         is_known[(lasts + 1 - sizes)[vocabulary.is_character.take(pieces)]] = True
         unknown = np.flatnonzero(~is_known[opens_character][np.cumsum(opens_character) - 1])
         slots = np.searchsorted(lasts, unknown, side="right")
