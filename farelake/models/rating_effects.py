@@ -4,31 +4,24 @@ A rating is modelled as the overall mean plus a vehicle effect plus a location e
 ridge regression. The trips enter it only through a count and a sum per pair of labels.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.gold.star import one_per_driver_id
 from farelake.operators.joins import lookup_join
 from farelake.silver.entities import completed
-from farelake.sources.readers import records_frame
-from farelake.sources.scratch import materialize
-
-# Up to this many labels the normal equations take at most 8 MB and are solved in one step.
-DIRECT_SOLVE_LABELS = 1000
+from farelake.sources.scratch import materialize, release
 
-# The iterative solver stops once every effect is within this distance of the exact one.
+# The solver stops once every effect is within this distance of the exact one.
 TOLERANCE = 1e-9
 
 _LABEL = ["factor", "label"]
 
 
 def rating_effects(
-    trips: DataFrame,
-    drivers: DataFrame,
-    locations: DataFrame,
-    penalty: float = 10.0,
-    direct_solve_labels: int = DIRECT_SOLVE_LABELS,
+    trips: DataFrame, drivers: DataFrame, locations: DataFrame, penalty: float = 10.0
 ) -> DataFrame:
     """Each vehicle's and each location's rating once the other's influence is taken out.
 
@@ -44,10 +37,8 @@ def rating_effects(
         (F.sum("trips") + F.lit(penalty)).alias("diagonal"),
         (F.sum("ratings") - F.sum("trips") * mean).alias("residual"),
     )
-    if label_count <= direct_solve_labels:
-        effects = _solve_directly(equations, pairs)
-    else:
-        effects = _solve_iteratively(equations, pairs, penalty, label_count)
+    effects = _solve(equations, pairs, penalty, label_count)
+    release(pairs)
     return effects.select(*_LABEL, "rated_trips", (F.col("effect") + mean).alias("adjusted_rating"))
 
 
@@ -75,54 +66,45 @@ def _pair_totals(trips: DataFrame, drivers: DataFrame, locations: DataFrame) ->
     )
 
 
-def _solve_directly(equations: DataFrame, pairs: DataFrame) -> DataFrame:
-    rows = equations.collect()
-    index = {(row.factor, row.label): position for position, row in enumerate(rows)}
-    matrix = np.diag([float(row.diagonal) for row in rows])
-    for pair in pairs.collect():
-        own, other = index[pair.factor, pair.label], index[pair.other_factor, pair.other_label]
-        matrix[own, other] = pair.trips
-    effects = np.linalg.solve(matrix, np.array([row.residual for row in rows]))
-    return records_frame(
-        equations.sparkSession,
-        [{**row.asDict(), "effect": float(effect)} for row, effect in zip(rows, effects)],
-        "factor string, label string, rated_trips bigint, effect double",
-    )
-
-
-def _solve_iteratively(
-    equations: DataFrame, pairs: DataFrame, penalty: float, label_count: int
-) -> DataFrame:
+def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, label_count: int) -> DataFrame:
     """Preconditioned conjugate gradients with every vector kept as a table.
 
-    No eigenvalue is below the penalty, so the error is at most the residual's norm over it.
+    In the form of Chronopoulos and Gear, all sums of an iteration are taken while its state is
+    written, so it is a single Spark action. Each state is removed once the next one exists. No
+    eigenvalue is below the penalty, so the error is at most the residual's norm over it.
     """
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    preconditioned = residual / F.col("diagonal")
-    progress = [F.sum(residual * preconditioned), F.sqrt(F.sum(residual * residual))]
-    state = equations.withColumns({"effect": F.lit(0.0), "direction": preconditioned})
-    alignment, norm = state.agg(*progress).first()
-    for _ in range(10 * label_count):
-        if norm <= TOLERANCE * penalty:
-            return state
-        state = materialize(_with_product(state, pairs))
-        step = alignment / state.agg(F.sum(direction * product)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + direction * step, "residual": residual - product * step}
-        )
-        previous = alignment
-        alignment, norm = state.agg(*progress).first()
-        state = state.withColumn("direction", preconditioned + direction * (alignment / previous))
-    raise ArithmeticError(f"The effects did not converge; the residual is still {norm}")
+    residual, scaled = F.col("residual"), F.expr("residual / diagonal")
+    sums = {"alignment": residual * scaled, "curvature": F.col("product") * scaled}
+    sums["squares"] = residual * residual
+    zeros = dict.fromkeys(["effect", "direction", "image"], F.lit(0.0))
+    state = written = materialize(equations.withColumns(zeros))
+    last_alignment, step = math.inf, 1.0
+    for _ in range(10 * label_count + 1):
+        seen = Observation()
+        totals = (F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items())
+        earlier, written = written, materialize(_with_product(state, pairs).observe(seen, *totals))
+        release(earlier)
+        alignment, curvature, squares = map(seen.get.get, sums)
+        if math.sqrt(squares) <= TOLERANCE * penalty:
+            return written
+        carried = alignment / last_alignment
+        last_alignment, step = alignment, alignment / (curvature - carried * alignment / step)
+        direction = scaled + F.col("direction") * carried
+        image = F.col("product") + F.col("image") * carried
+        moved = {"effect": F.col("effect") + direction * step, "residual": residual - image * step}
+        state = written.withColumns({"direction": direction, "image": image, **moved})
+    raise ArithmeticError(f"The effects did not converge; the squared residual is still {squares}")
 
 
 def _with_product(state: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the ``product`` of the normal matrix and the search direction."""
-    others = state.selectExpr("factor AS other_factor", "label AS other_label", "direction")
+    """Add the ``product`` of the normal matrix and the residual scaled by its diagonal."""
+    others = state.selectExpr(
+        "factor AS other_factor", "label AS other_label", "residual / diagonal AS scaled"
+    )
     coupling = (
         lookup_join(pairs, others, ["other_factor", "other_label"], "inner")
         .groupBy(*_LABEL)
-        .agg(F.expr("sum(trips * direction) AS coupling"))
+        .agg(F.expr("sum(trips * scaled) AS coupling"))
     )
-    product = F.expr("diagonal * direction + coupling")
+    product = F.expr("residual + coupling")
     return state.join(coupling, _LABEL).withColumn("product", product).drop("coupling")

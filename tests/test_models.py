@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -78,7 +79,7 @@ def test_rating_effects_solve_the_ridge_regression_over_single_trips(spark, sour
     assert {f"{factor}_{label}": count for factor, label, count, _ in rows} == dict(design.sum())
 
 
-def test_the_distributed_solver_agrees_with_the_direct_one(spark):
+def test_the_solver_agrees_with_a_direct_solution_and_keeps_only_its_last_state(spark):
     ratings = [(1, 1, 5.0), (1, 2, 4.0), (2, 2, 1.5), (2, 2, 2.0), (2, 1, 9.9), (1, 1, None)]
     rides = [
         trip(number, driver_id=by, pickup_location_id=place, driver_rating=rating)
@@ -89,4 +90,13 @@ def test_the_distributed_solver_agrees_with_the_direct_one(spark):
         DRIVERS.cleanse(frame(spark, "drivers", driver(1), driver(2, vehicle_make="Corvo"))),
         LOCATIONS.cleanse(frame(spark, "locations", location(1), location(2))),
     )
-    assert_same_rows(rating_effects(*tables, direct_solve_labels=0), rating_effects(*tables))
+    # The columns stand for both locations and then both vehicles, in the order of their labels.
+    design = np.array([[1, 0, 0, 1], [0, 1, 0, 1], [0, 1, 1, 0], [0, 1, 1, 0]])
+    valid = np.array([5.0, 4.0, 1.5, 2.0])
+    effects = np.linalg.solve(design.T @ design + 10 * np.eye(4), design.T @ (valid - valid.mean()))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders_before = set(shared.glob("*"))
+    found = [rating for *_, rating in values(rating_effects(*tables))]
+    assert found == pytest.approx(valid.mean() + effects, abs=1e-9)
+    assert len(set(shared.glob("*")) - folders_before) == 1
+    assert values(rating_effects(tables[0].where("driver_id = 9"), *tables[1:])) == []
