@@ -1,5 +1,6 @@
 """Landings outside the daily watermark: full copies, backfills and single loads."""
 
+import logging
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,18 +10,23 @@ from farelake.bronze.ingest import bronze_table, changed_between, validate_row_c
 from farelake.bronze.watermarks import WATERMARK_COLUMN
 from farelake.sources.lake import BRONZE, Lake
 from farelake.sources.readers import Source
+from farelake.sources.snapshot import Folder
 from farelake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # Labels of the batches that are landed outside the daily run.
 HISTORY, BACKFILL = "history", "backfill"
 
 
-def land_history(lake: Lake, name: str, rows: DataFrame, run_date: date) -> int:
-    """Land rows from before the first incremental run; doing so again replaces them."""
+def land_history(
+    lake: Lake, name: str, rows: DataFrame, run_date: date, batch: str = HISTORY
+) -> int:
+    """Land rows from before the first incremental run; the same batch again replaces them."""
     table = bronze_table(lake, name)
-    staged = table.stage(rows.withColumn("run_date", F.lit(run_date)), HISTORY, keep_layout=True)
+    staged = table.stage(rows.withColumn("run_date", F.lit(run_date)), batch, keep_layout=True)
     validate_row_count(name, rows.count(), staged.row_count)
-    table.commit(staged, "APPEND", keep=lambda folder: folder.batch != HISTORY)
+    table.commit(staged, "APPEND", keep=lambda folder: folder.batch != batch)
     return staged.row_count
 
 
@@ -43,7 +49,7 @@ def copy_in_ranges(
     ``bounds`` default to the least and greatest key. They only split: keys outside them go to the
     first or last range.
     """
-    in_source, low, high = source.read(name).agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_source, low, high = source.key_range(name, key)
     boundaries = range_boundaries(*(bounds or (low or 0, high or 0)), ranges)
     range_no = F.when(F.isnull(key), 0)
     for number, boundary in enumerate(boundaries):
@@ -67,23 +73,29 @@ def backfill(lake: Lake, source: Source, name: str, first: date, last: date) ->
     """Land the changes of the days from first to last, one folder per day, and return their count.
 
     One scan of the source serves all days. Each day is validated by itself, and repeating it
-    replaces only what an earlier backfill landed for it. The watermark is left alone.
+    replaces only what an earlier backfill landed for it. Rows that other landings already hold are
+    left out, with a warning, so only what is missing arrives. The watermark is left alone.
     """
     start = datetime.combine(first, time.min)
     end = datetime.combine(last + timedelta(days=1), time.min)
-    rows = changed_between(source.read(name), start, end).withColumn("run_date", window_date())
+    table, rows = bronze_table(lake, name), changed_between(source.read(name), start, end)
+
+    def stays(folder: Folder) -> bool:
+        return folder.batch != BACKFILL or not first <= date.fromisoformat(folder.partition) <= last
+
+    if table.exists():
+        held = changed_between(table.snapshot().only(stays).read(lake.spark), start, end)
+        if overlap := held.count():
+            log.warning("Bronze already holds %d rows of %s in these days", overlap, name)
+            rows = rows.exceptAll(held.select(rows.columns))
+    rows = rows.withColumn("run_date", window_date())
     in_source = {str(day): count for day, count in rows.groupBy("run_date").count().collect()}
 
-    table = bronze_table(lake, name)
     staged = table.stage(rows, BACKFILL)
     landed = {folder.partition: folder.rows for folder in staged.folders}
     for day in sorted(in_source.keys() | landed.keys()):
         validate_row_count(f"{name} on {day}", in_source.get(day, 0), landed.get(day, 0))
-    table.commit(
-        staged,
-        "BACKFILL",
-        keep=lambda f: f.batch != BACKFILL or not first <= date.fromisoformat(f.partition) <= last,
-    )
+    table.commit(staged, "BACKFILL", keep=stays)
     return staged.row_count
 
 

@@ -14,7 +14,7 @@ from farelake.functions.times import timestamp, utc_now
 from farelake.monitoring.audit import FAILED, SUCCEEDED, audit_id, audit_log, error_text
 from farelake.session import in_parallel, together
 from farelake.sources.lake import BRONZE, Lake
-from farelake.sources.readers import Source
+from farelake.sources.readers import Source, records_frame
 from farelake.sources.schemas import SOURCE_TABLES
 from farelake.sources.table import Table
 
@@ -40,6 +40,7 @@ class Landing:
     table: str
     watermark_before: datetime
     watermark_after: datetime
+    column: str = WATERMARK_COLUMN
     started: datetime = field(default_factory=utc_now)
     ended: datetime | None = None
     rows_read: int | None = None
@@ -53,12 +54,22 @@ def bronze_table(lake: Lake, name: str) -> Table:
     return lake.table(BRONZE, name, partition_by="run_date")
 
 
-def changed_between(rows: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
+def landed_rows(lake: Lake, name: str) -> DataFrame:
+    """All rows of a declared table that Bronze holds, with the source's columns."""
+    table, declared = bronze_table(lake, name), SOURCE_TABLES[name]
+    if not table.exists():
+        return records_frame(lake.spark, [], declared.ddl)
+    return table.read().select(declared.columns)
+
+
+def changed_between(
+    rows: DataFrame, after: datetime | None, until: datetime | None, column: str = WATERMARK_COLUMN
+) -> DataFrame:
     """Rows last changed after one time and up to and including another; ``None`` sets no bound."""
     if after is not None:
-        rows = rows.where(F.col(WATERMARK_COLUMN) > timestamp(after))
+        rows = rows.where(F.col(column) > timestamp(after))
     if until is not None:
-        rows = rows.where(F.col(WATERMARK_COLUMN) <= timestamp(until))
+        rows = rows.where(F.col(column) <= timestamp(until))
     return rows
 
 
@@ -77,13 +88,50 @@ def ingest(
     its error is raised once they are done. A watermark moves to the latest change that was
     landed, not to the clock, so that rows written during the extract are picked up next time.
     """
-    control = WatermarkControl(lake)
     landings = [
         Landing(name, watermark, watermark)
-        for name, watermark in control.active().items()
+        for name, watermark in WatermarkControl(lake).active().items()
         if tables is None or name in tables
     ]
+    _land_all(lake, source, landings, run_id, run_date, until, trigger)
+    for landing in landings:
+        if landing.error:
+            raise landing.error
+    return landings
+
+
+def ingest_as_directed(
+    lake: Lake,
+    source: Source,
+    run_id: str,
+    run_date: date,
+    skipped: Collection[str] = (),
+    until: datetime | None = None,
+    trigger: str = "Manual",
+) -> list[Landing]:
+    """Like ``ingest``, but the control rows alone say which tables to load and by which column.
+
+    So a new source needs no code: its schema is the one it reports. A table that is missing or
+    lacks that time column is audited and returned with its ``error``, which is not raised.
+    """
+    rows = {n: row for n, row in WatermarkControl(lake).governing().items() if n not in skipped}
+    landings = [Landing(name, row.value, row.value, row.column) for name, row in rows.items()]
+    if landings:
+        row_ids = [row.row_id for row in rows.values()]
+        _land_all(lake, source, landings, run_id, run_date, until, trigger, row_ids)
+    return landings
 
+
+def _land_all(
+    lake: Lake,
+    source: Source,
+    landings: list[Landing],
+    run_id: str,
+    run_date: date,
+    until: datetime | None,
+    trigger: str,
+    row_ids: Collection[int] = (),
+) -> None:
     def attempt(landing: Landing) -> None:
         try:
             _land(lake, source, landing, run_date, until)
@@ -98,29 +146,29 @@ def ingest(
     null_entries = [entry for landing in landings for entry in _null_entries(landing, run_id)]
     together(
         lake.spark,
-        lambda: control.advance(run_id, reached, failed),
+        lambda: WatermarkControl(lake).advance(run_id, reached, failed, row_ids),
         lambda: audit_log(lake, "run_audit").record(run_entries),
         lambda: audit_log(lake, "quality_audit").record(null_entries),
     )
-    for landing in landings:
-        if landing.error:
-            raise landing.error
-    return landings
 
 
 def _land(
     lake: Lake, source: Source, landing: Landing, run_date: date, until: datetime | None
 ) -> None:
-    rows = source.read(landing.table)
-    new_rows = changed_between(rows, landing.watermark_before, until)
-    landing.rows_read, newest = new_rows.agg(F.count("*"), F.max(WATERMARK_COLUMN)).first()
+    declared, column = SOURCE_TABLES.get(landing.table), landing.column
+    rows = source.read(landing.table) if declared else source.discover(landing.table)
+    if not dict(rows.dtypes).get(column, "").startswith("timestamp"):
+        raise LookupError(f"{landing.table} has no time column {column!r}")
+    new_rows = changed_between(rows, landing.watermark_before, until, column)
+    latest = F.max(column).cast("timestamp_ntz")
+    landing.rows_read, newest = new_rows.agg(F.count("*"), latest).first()
     newest = newest or landing.watermark_before
 
     # The copy ends where the count did, even if the source keeps changing. It is labelled with its
     # starting point, so a retry from the same watermark replaces it instead of adding to it.
-    bounded = changed_between(rows, landing.watermark_before, newest)
+    bounded = changed_between(rows, landing.watermark_before, newest, column)
     batch = f"after {landing.watermark_before.isoformat()}"
-    required = SOURCE_TABLES[landing.table].required_columns
+    required = declared.required_columns if declared else [column]
     nulls = Observation()
     counted = bounded.observe(nulls, *(F.count_if(F.isnull(name)).alias(name) for name in required))
 

@@ -1,19 +1,20 @@
 """Ready-made Bronze jobs. Each lands rows in a scratch lake and reports from what it stored."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.bronze import bulk, diagnostics
 from farelake.bronze.change_feed import extract_changes
-from farelake.bronze.ingest import bronze_table, ingest
+from farelake.bronze.ingest import bronze_table, ingest, ingest_as_directed
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.defaults import RUN_DATE, RUN_ID
 from farelake.functions.numbers import money_sum
 from farelake.silver.entities import TRIPS, TRIP_SUMMARY
 from farelake.sources.lake import Lake
 from farelake.sources.readers import FolderSource, read_table, records_frame
+from farelake.sources.schemas import SOURCE_TABLES
 
 
 def _lake_with_control_table(source: FolderSource) -> Lake:
@@ -56,6 +57,37 @@ def bronze_load_active_tables(
     return summary.join(recorded, "source_table")
 
 
+def bronze_onboard_source(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "trip_corrections",
+    column: str = "decided_at",
+    first_run_until: datetime = datetime(2026, 7, 1),
+) -> DataFrame:
+    """Load as the control table directs, add a source by one control row, and load again."""
+    source = FolderSource(spark, source_dir, offered=[*SOURCE_TABLES, table])
+    lake = _lake_with_control_table(source)
+    first = ingest_as_directed(lake, source, "run-1", first_run_until.date(), until=first_run_until)
+    WatermarkControl(lake).add_source(table, column)
+    second = ingest_as_directed(lake, source, "run-2", RUN_DATE)
+    landings = [
+        {
+            **vars(landing),
+            "run_no": run_no,
+            "source_table": landing.table,
+            "watermark_column": landing.column,
+            "rows_written": landing.rows_written or 0,
+            "load_status": "Failed" if landing.error else "Success",
+        }
+        for run_no, run in enumerate((first, second), start=1)
+        for landing in run
+    ]
+    schema = """run_no bigint, source_table string, watermark_column string,
+        watermark_before timestamp_ntz, rows_written bigint, watermark_after timestamp_ntz,
+        load_status string"""
+    return records_frame(spark, landings, schema)
+
+
 def source_range_extract(spark: SparkSession, source_dir: str, ranges: int = 4) -> DataFrame:
     """Copy all trips in ranges of ``trip_id`` and return each range's control totals."""
     source = FolderSource(spark, source_dir)

@@ -84,3 +84,42 @@ WATERMARK_BLIND_SPOTS = f"""
     UNION ALL
     SELECT trip_id, 'never_extracted', changed_at FROM {LAST_CHANGES}
     WHERE trip_id NOT IN (SELECT trip_id FROM trips)"""
+
+_TIME_COLUMNS = [
+    ("trip_corrections", "decided_at"),
+    ("trip_corrections", "pickup_datetime"),
+    *(
+        (name, field.name)
+        for name, table in SOURCE_TABLES.items()
+        for field in table.fields
+        if field.type == "timestamp_ntz"
+    ),
+]
+_TIME_VALUES = " UNION ALL ".join(f"SELECT '{t}', '{c}', {c} FROM {t}" for t, c in _TIME_COLUMNS)
+
+
+def _landings(control: str, bound: str) -> str:
+    return f"""
+        SELECT source_table, watermark_column, watermark_before, count(moment) AS rows_written,
+               coalesce(max(moment), watermark_before) AS watermark_after,
+               IF((source_table, watermark_column) IN {tuple(_TIME_COLUMNS)}, 'Success', 'Failed')
+                   AS load_status
+        FROM {control} LEFT JOIN times
+          ON (table_name, column_name) = (source_table, watermark_column)
+         AND moment > watermark_before AND moment <= TIMESTAMP '{bound}'
+        GROUP BY 1, 2, 3"""
+
+
+BRONZE_ONBOARD_SOURCE = f"""
+    WITH times (table_name, column_name, moment) AS ({_TIME_VALUES}),
+    given AS (
+        SELECT DISTINCT ON (source_table)
+               source_table, watermark_column, last_watermark_value AS watermark_before
+        FROM watermark_control WHERE is_active ORDER BY last_watermark_value, watermark_id),
+    first_run AS ({_landings("given", "2026-07-01")}),
+    extended AS (
+        SELECT source_table, watermark_column, watermark_after AS watermark_before
+        FROM first_run WHERE source_table <> 'trip_corrections'
+        UNION ALL SELECT 'trip_corrections', 'decided_at', TIMESTAMP '1900-01-01')
+    SELECT 1::BIGINT AS run_no, * FROM first_run
+    UNION ALL SELECT 2, * FROM ({_landings("extended", "infinity")})"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ WATERMARK_COLUMN = "modified_date"
 # The watermark of a table that was never loaded.
 NEVER_LOADED = datetime(1900, 1, 1)
 
+_GOVERNING = "governing_rows"
+
+
+class Watermark(NamedTuple):
+    """What the control row with ``row_id`` says about its table."""
+
+    row_id: int
+    column: str
+    value: datetime
+
 
 class WatermarkControl:
     """The lake's ``watermark_control`` table."""
@@ -32,21 +43,31 @@ class WatermarkControl:
     ) -> None:
         """Create one active control row per table."""
         rows = [
-            {
-                "watermark_id": number,
-                "source_system": SOURCE_SYSTEM,
-                "source_schema": "ops",
-                "source_table": name,
-                "watermark_column": WATERMARK_COLUMN,
-                "last_watermark_value": at,
-                "last_load_status": "Success",
-                "last_updated_date": utc_now(),
-                "is_active": True,
-            }
+            _control_row(name, Watermark(number, WATERMARK_COLUMN, at))
             for number, name in enumerate(tables, start=1)
         ]
         self.adopt(records_frame(self.table.spark, rows, SCHEMAS["watermark_control"]))
 
+    def add_source(self, table: str, column: str, at: datetime = NEVER_LOADED) -> None:
+        """Have a table loaded by a time column of its own, in place of any rows that name it."""
+        stored = self.table.read()
+        (last_id,) = stored.agg(F.zeroifnull(F.max("watermark_id"))).first()
+        row = _control_row(table, Watermark(last_id + 1, column, at))
+        added = records_frame(self.table.spark, [row], SCHEMAS["watermark_control"])
+        self.adopt(stored.where(F.col("source_table") != table).unionByName(added))
+
+    def governing(self) -> dict[str, Watermark]:
+        """The row that governs each table with an active row, whether declared or not.
+
+        Of several, the one that has governed before stays; at first, it is the earliest watermark.
+        """
+        is_rival = ~F.col("watermark_id").isin(*self.table.mark(_GOVERNING) or ())
+        precedence = F.struct(is_rival, "last_watermark_value", "watermark_id")
+        row = F.struct("watermark_id", "watermark_column", "last_watermark_value")
+        tables = self.table.read().where("is_active").groupBy("source_table")
+        chosen = tables.agg(F.min_by(row, precedence)).collect()
+        return {table: Watermark(*values) for table, values in sorted(chosen)}
+
     def active(self) -> dict[str, datetime]:
         """The watermark of each declared table with an active row; of several, the earliest."""
         is_declared = F.col("source_table").isin(*SOURCE_TABLES)
@@ -55,9 +76,16 @@ class WatermarkControl:
         return {name: found[name] for name in SOURCE_TABLES if name in found}
 
     def advance(
-        self, run_id: str, reached: Mapping[str, datetime], failed: Collection[str]
+        self,
+        run_id: str,
+        reached: Mapping[str, datetime],
+        failed: Collection[str],
+        row_ids: Collection[int] = (),
     ) -> None:
-        """Record a run in the active rows of its tables. No watermark ever moves back."""
+        """Record a run in the active rows of its tables. No watermark ever moves back.
+
+        Given ``row_ids``, only those rows change, and they govern their tables from then on.
+        """
         name = F.col("source_table")
         watermark = F.col("last_watermark_value")
         new_values = [F.when(name == table, timestamp(value)) for table, value in reached.items()]
@@ -68,5 +96,22 @@ class WatermarkControl:
             "last_updated_date": timestamp(utc_now()),
         }
         in_run = F.col("is_active") & name.isin(*reached, *failed)
+        if row_ids:
+            in_run &= F.col("watermark_id").isin(*row_ids)
+        marks = {_GOVERNING: sorted({*(self.table.mark(_GOVERNING) or ()), *row_ids})}
         columns = {key: F.when(in_run, new).otherwise(F.col(key)) for key, new in updates.items()}
-        self.table.overwrite(self.table.read().withColumns(columns))
+        self.table.overwrite(self.table.read().withColumns(columns), marks=marks)
+
+
+def _control_row(table: str, watermark: Watermark) -> dict[str, Any]:
+    return {
+        "watermark_id": watermark.row_id,
+        "source_system": SOURCE_SYSTEM,
+        "source_schema": "ops",
+        "source_table": table,
+        "watermark_column": watermark.column,
+        "last_watermark_value": watermark.value,
+        "last_load_status": "Success",
+        "last_updated_date": utc_now(),
+        "is_active": True,
+    }

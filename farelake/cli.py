@@ -12,17 +12,22 @@ from farelake import defaults
 from farelake.bronze import bulk
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.functions.times import utc_now
-from farelake.gold.build import DRIVER_DAILY, LOCATION_DAILY, build_gold, star_schema
+from farelake.gold.build import DRIVER_DAILY, FACT_TABLE, LOCATION_DAILY, gold_table
+from farelake.gold.maintained import refresh_facts, refresh_marts, refresh_star
 from farelake.governance.catalog import catalog
 from farelake.monitoring.alerts import outbox, route_raised_alerts
 from farelake.monitoring.audit import audit_log
 from farelake.monitoring.reports import run_trace
 from farelake.plans.daily import DailyRun
+from farelake.plans.replay import replay_bronze
+from farelake.quality.checks import score_json
 from farelake.quality.gate import GateMode
+from farelake.quality.lake_gate import gate_tables
 from farelake.quality.replay import replay_quarantine
-from farelake.quality.suites import single_trip_rules
+from farelake.quality.suites import silver_rules, single_trip_rules
 from farelake.session import build_session
-from farelake.silver.entities import ENTITIES, TRIPS
+from farelake.silver.deletes import apply_deletes
+from farelake.silver.entities import ENTITIES, REVISED_ENTITIES, TRIPS
 from farelake.silver.tables import SilverTable, stored
 from farelake.sources.jdbc import Database
 from farelake.sources.lake import Lake
@@ -30,15 +35,18 @@ from farelake.sources.readers import FolderSource, Source
 from farelake.sources.sample import sample_tables
 from farelake.sources.scratch import scratch_scope
 from farelake.sources.table import Table
-from farelake.streaming.jobs import upsert_silver
+from farelake.streaming.jobs import bronze_to_gold, upsert_silver
 from farelake.streaming.sources import file_stream
 from farelake.versioning import maintenance
 from farelake.versioning import history as versions
+from farelake.versioning.rollback import roll_back
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 MEGABYTE = 1024 * 1024
 
+CLEANSING_RULES = {"standard": ENTITIES, "revised": REVISED_ENTITIES}
+
 # The packages that have a module of ready-made queries.
 QUERY_PACKAGES = (
     "plans",
@@ -74,8 +82,11 @@ def daily(spark: SparkSession, args: Namespace) -> DataFrame:
         trigger=args.trigger,
         threshold=args.threshold,
         gate_mode=args.gate,
+        entities=CLEANSING_RULES[args.rules],
+        with_star=args.star,
     )
     stages = run.execute().orderBy("start_time", "target")
+    print(score_json(stages.where("overall_score IS NOT NULL").first().overall_score))
     return stages.select("attempt", "stage", "target", "run_status", "row_count", "overall_score")
 
 
@@ -87,13 +98,55 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def star(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the fact table and its dimensions from Silver, for reporting tools."""
-    lake = _lake(spark, args)
-    built = build_gold(lake, stored(lake), _run_id(args), star_schema(args.run_date))
-    for name, counts in built.items():
+    """Bring the fact table and its dimensions up to date with Silver, for reporting tools."""
+    for name, counts in refresh_star(_lake(spark, args), _run_id(args), args.run_date).items():
         print(f"Wrote {counts.inserted} rows to {name}")
 
 
+def gate(spark: SparkSession, args: Namespace) -> None:
+    """Check all Silver tables and the daily volumes, and print each table's score as JSON."""
+    lake = _lake(spark, args)
+    rules = silver_rules(stored(lake), datetime.combine(args.run_date, defaults.LOAD_TIME))
+    for report in gate_tables(lake, rules, _run_id(args), args.threshold):
+        print(score_json(report.overall_score, checked_table=report.table))
+
+
+def deletes(spark: SparkSession, args: Namespace) -> None:
+    """Take the trips that the source's trip_changes delete out of Silver and Gold."""
+    lake, run_id = _lake(spark, args), _run_id(args)
+    counts = apply_deletes(lake, _source(spark, args).read("trip_changes"), run_id)
+    refresh_marts(lake, run_id)
+    if gold_table(lake, FACT_TABLE).exists():
+        refresh_facts(lake, run_id, args.run_date)
+    print(f"Deleted {counts.deleted} trips and brought back {counts.inserted}")
+
+
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Have every later daily run also land a further table, by one of its time columns."""
+    WatermarkControl(_lake(spark, args)).add_source(args.table, args.column)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild Silver and the marts from Bronze alone, after a change of the cleansing rules."""
+    run_id = args.run_id or f"rebuild-{args.run_date}"
+    replay_bronze(_lake(spark, args), run_id, CLEANSING_RULES[args.rules])
+
+
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Undo a run in every table that it changed. Load its rows again under a new run id."""
+    for name in roll_back(_lake(spark, args), args.run_id):
+        print(f"Restored {name}")
+
+
+def chain(spark: SparkSession, args: Namespace) -> None:
+    """Stream arriving trips and payments through Bronze, the gate and Silver into the marts."""
+    trips, payments = (
+        file_stream(spark, getattr(args, name), name, args.files_per_batch)
+        for name in ("trips", "payments")
+    )
+    bronze_to_gold(trips, payments, _lake(spark, args), interval=args.interval).awaitTermination()
+
+
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Resolve the trips that a run quarantined by the source's trip_corrections."""
     lake = _lake(spark, args)
@@ -128,11 +181,17 @@ def trace(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
-    """Compact every table, expire old versions, and print the folders that are no longer used."""
-    retention = timedelta(hours=args.retention_hours)
-    for table in _lake(spark, args).tables_by_sql_name().values():
-        for folder in maintenance.maintain(table, args.file_megabytes * MEGABYTE, retention):
-            print(folder)
+    """Compact every table, cluster the trips, expire old versions and print the unused folders."""
+    lake, retention = _lake(spark, args), timedelta(hours=args.retention_hours)
+    size, clustering = args.file_megabytes * MEGABYTE, {TRIPS.table_name: args.cluster_trips_by}
+    for folder in maintenance.maintain_lake(lake, size, retention, clustering):
+        print(folder)
+
+
+def clone(spark: SparkSession, args: Namespace) -> None:
+    """Make a sandbox of a table that shares its files, or with --deep an independent copy."""
+    make = versions.deep_clone if args.deep else versions.shallow_clone
+    print(f"Cloned {make(_table(spark, args), args.folder).snapshot().row_count} rows")
 
 
 def tables(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -183,8 +242,9 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
-    kind = Database if args.source.startswith("jdbc:") else FolderSource
-    return kind(spark, args.source)
+    if args.source.startswith("jdbc:"):
+        return Database(spark, args.source, connections=args.connections)
+    return FolderSource(spark, args.source)
 
 
 def _run_id(args: Namespace) -> str:
@@ -212,9 +272,15 @@ def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="folder that holds all tables")
     lake.add_argument("--control-database", help="JDBC URL for the audit logs; default: the lake")
-    lake.add_argument("--catalog-schema", help="existing schema that gets a view per Gold table")
+    lake.add_argument("--catalog-schema", help="schema for lasting views, such as rides_{layer}")
     source = ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="folder of Parquet extracts, or JDBC URL")
+    source.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--rules", choices=CLEANSING_RULES, default="standard")
+    streaming = ArgumentParser(add_help=False)
+    streaming.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
+    streaming.add_argument("--files-per-batch", type=int)
     day = ArgumentParser(add_help=False)
     day.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date())
     run = ArgumentParser(add_help=False, parents=[day])
@@ -235,7 +301,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("folder")
     options.add_argument("--trips", type=int, default=10_000)
 
-    options = add(daily, lake, source, run)
+    options = add(daily, lake, source, run, rules)
+    options.add_argument("--star", action="store_true", help="also refresh the star schema")
     options.add_argument("--trigger", default="Manual", help="how the run was started, for the log")
     options.add_argument("--threshold", type=int, default=defaults.QUALITY_THRESHOLD)
     options.add_argument("--gate", type=GateMode, choices=list(GateMode), default=GateMode.ALERT)
@@ -246,19 +313,36 @@ def _parser() -> ArgumentParser:
     options.add_argument("last", type=date.fromisoformat)
 
     add(star, lake, run)
+    add(gate, lake, run).add_argument("--threshold", type=int, default=defaults.QUALITY_THRESHOLD)
     add(replay, lake, source, run)
+    add(deletes, lake, source, run)
+    add(rebuild, lake, run, rules)
+    add(rollback, lake).add_argument("run_id")
 
-    options = add(stream, lake)
+    options = add(onboard, lake)
+    options.add_argument("table")
+    options.add_argument("column", help="time column that tells when a row last changed")
+
+    options = add(chain, lake, streaming)
+    options.add_argument("trips", help="folder in which files of trips arrive")
+    options.add_argument("payments", help="folder in which files of payments arrive")
+
+    options = add(stream, lake, streaming)
     options.add_argument("table", choices=ENTITIES)
     options.add_argument("inbox", help="folder in which Parquet files arrive")
-    options.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
-    options.add_argument("--files-per-batch", type=int)
 
     options = add(maintain, lake)
     hours = maintenance.RETENTION // timedelta(hours=1)
     options.add_argument("--retention-hours", type=int, default=hours)
     megabytes = maintenance.TARGET_FILE_BYTES // MEGABYTE
     options.add_argument("--file-megabytes", type=int, default=megabytes)
+    columns = maintenance.NIGHTLY_CLUSTERING[TRIPS.table_name]
+    options.add_argument("--cluster-trips-by", nargs="*", default=columns, metavar="COLUMN")
+
+    options = add(clone, lake)
+    options.add_argument("table")
+    options.add_argument("folder", help="new folder for the clone")
+    options.add_argument("--deep", action="store_true")
 
     add(alerts, lake)
     add(trace, lake, run)

@@ -63,3 +63,14 @@ def band(column: Column | str, floors: Mapping[str, int], lowest: str) -> Column
     for name in sorted(floors, key=floors.get):
         label = F.when(as_column(column) >= floors[name], name).otherwise(label)
     return label
+
+
+def id_range(column: Column | str) -> Column:
+    """The first id of the range that holds an id, for partitioning by ids that count upwards.
+
+    Ranges hold 4,096 ids at first and then widen, to under a hundredth of the ids below them. So a
+    trillion ids need fewer than 3,000 ranges, and the newest ids always share a small one.
+    """
+    value = as_column(column)
+    low_bits = F.greatest(F.length(F.bin(value)) - 8, F.lit(12))
+    return F.call_function("shiftleft", F.call_function("shiftright", value, low_bits), low_bits)

@@ -27,6 +27,16 @@ MARTS: dict[str, Recipe] = {
     "gold_peak_zones": lambda s: marts.peak_zones(s("trips"), s("locations")),
 }
 
+# Each mart's columns for trips and revenue.
+CONTROL_TOTALS = {
+    "gold_driver_performance": ("total_trips", "total_revenue"),
+    "gold_customer_behavior": ("total_rides", "lifetime_value"),
+    "gold_peak_hours": ("trip_count", "revenue"),
+    "gold_peak_zones": ("pickup_count", "zone_revenue"),
+}
+
+FACT_TABLE = "fact_trips"
+
 # Daily marts that follow the Silver trips incrementally instead of being rebuilt.
 DRIVER_DAILY = MaintainedAggregate(
     "gold_driver_daily",
@@ -47,9 +57,7 @@ STAMP_COLUMNS = ("_ingestion_run_id", "_gold_processed_ts")
 def star_schema(as_of: date) -> dict[str, Recipe]:
     """The fact table and its dimensions; pickups after ``as_of`` get no calendar date."""
     return {
-        "fact_trips": lambda s: star.fact_trips(
-            s("trips"), s("drivers"), s("customers"), s("locations"), as_of
-        ),
+        FACT_TABLE: lambda s: star.fact_trips(s("trips"), *map(s, star.DIMENSIONS), as_of),
         "dim_driver": lambda s: star.dim_driver(s("drivers"), s("locations")),
         "dim_customer": lambda s: star.dim_customer(s("customers"), s("locations")),
         "dim_location": lambda s: star.dim_location(s("locations")),
@@ -57,14 +65,22 @@ def star_schema(as_of: date) -> dict[str, Recipe]:
     }
 
 
+def gold_table(lake: Lake, name: str) -> Table:
+    """A Gold table. The facts are stored by trip date, so that date filters skip folders."""
+    return lake.table(GOLD, name, "trip_date" if name == FACT_TABLE else None)
+
+
+def stamped(rows: DataFrame, run_id: str) -> DataFrame:
+    """Add the run and the time that wrote a Gold row."""
+    return rows.withColumns(dict(zip(STAMP_COLUMNS, (F.lit(run_id), timestamp(utc_now())))))
+
+
 def publish(lake: Lake, name: str, rows: DataFrame, run_id: str) -> Table:
-    """Replace a Gold table, stamped with run id and time, and register it for SQL."""
-    table = lake.table(GOLD, name)
-    stamps = dict(zip(STAMP_COLUMNS, (F.lit(run_id), timestamp(utc_now()))))
-    table.overwrite(rows.withColumns(stamps), evolve=True)
-    table.register()
-    if lake.catalog_schema:
-        _point_view_at(table, f"{lake.catalog_schema}.{name}")
+    """Replace a Gold table and register it for SQL. A later refresh of it starts afresh."""
+    table = gold_table(lake, name)
+    cleared = dict.fromkeys(table.version().marks) if table.exists() else None
+    table.overwrite(stamped(rows, run_id), evolve=True, marks=cleared)
+    lake.register(GOLD, table)
     return table
 
 
@@ -79,15 +95,3 @@ def build_gold(
 
     work = {name: partial(build, name) for name in recipes}
     return run_job(lake, run_id, "build_marts", ("Silver", "Gold"), work)
-
-
-def _point_view_at(table: Table, view: str) -> None:
-    """Let other sessions and tools read a table that was just replaced, without this library."""
-    snapshot = table.snapshot()
-    if snapshot.folders:
-        (folder,) = snapshot.folders
-        query = f"SELECT * FROM parquet.`{folder.path}`"
-    else:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in snapshot.schema)
-        query = f"SELECT {', '.join(nulls)} WHERE false"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

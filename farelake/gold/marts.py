@@ -26,33 +26,18 @@ PEAK_ZONES = 5
 
 def driver_totals(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """Trips, revenue, rating and working days of every driver who completed a trip."""
-    totals = (
-        completed(trips)
-        .groupBy("driver_id")
-        .agg(
-            F.count("*").alias("total_trips"),
-            money_sum("total_amount").alias("total_revenue"),
-            mean("driver_rating").alias("average_rating"),
-            mean("trip_distance_miles").alias("avg_trip_distance"),
-            F.count_distinct("trip_date").alias("active_days"),
-            F.min("trip_date").alias("first_trip_date"),
-            F.max("trip_date").alias("last_trip_date"),
-        )
-    )
-    attributes = drivers.select(
-        "driver_code", "driver_id", "first_name", "last_name", "driver_status", "home_location_id"
-    )
-    return lookup_join(attributes, totals, ["driver_id"], "inner").select(
-        *attributes.columns,
-        *totals.columns[1:],
-        rounded_ratio("total_revenue", "active_days").alias("revenue_per_day"),
-    )
+    return _describe_drivers(_trips_per_driver(trips), drivers)
 
 
 def driver_performance(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """The driver mart: each driver's totals, ranked by revenue overall and within their status."""
+    return driver_mart(_trips_per_driver(trips), drivers)
+
+
+def driver_mart(totals: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The driver mart from totals per driver id."""
     scopes = {"revenue_rank_overall": [], "revenue_rank_within_status": ["driver_status"]}
-    return with_ranks(measured(driver_totals(trips, drivers)), "total_revenue", scopes)
+    return with_ranks(measured(_describe_drivers(totals, drivers)), "total_revenue", scopes)
 
 
 def customer_totals(trips: DataFrame, customers: DataFrame) -> DataFrame:
@@ -85,23 +70,33 @@ def customer_behavior(trips: DataFrame, customers: DataFrame, payments: DataFram
     """The customer mart: each customer's totals and the payment method they really use most."""
     measures = ["trip_status", "trip_date", "total_amount", "trip_distance_miles"]
     trips = reusable(completed(trips).select("trip_id", "customer_id", *measures))
+    return customer_mart(_rides_per_customer(trips), payment_usage(trips, payments), customers)
+
+
+def customer_mart(totals: DataFrame, usage: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer mart from totals per customer id, and from their use of each payment method."""
     most_used = F.min_by("payment_method", F.struct(-F.col("usage_count"), "payment_method"))
-    methods = payment_usage(trips, payments).groupBy("customer_id")
-    preferred = methods.agg(most_used.alias("actual_preferred_payment_method"))
-    totals = _rides_per_customer(trips).join(preferred, "customer_id", "left")
-    return _describe_customers(totals, customers)
+    name = "actual_preferred_payment_method"
+    preferred = usage.groupBy("customer_id").agg(most_used.alias(name))
+    return _describe_customers(totals.join(preferred, "customer_id", "left"), customers, name)
 
 
 def peak_hours(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """The hour mart: demand and fleet utilisation in each of the 24 hours, ranked by revenue."""
-    fleet = drivers.where("driver_status = 'ACTIVE'").agg(F.count("*")).scalar()
-    rank = F.rank().over(Window.orderBy(F.desc("revenue"))).cast("bigint")
     hours = completed(trips).groupBy("pickup_hour")
-    return hours.agg(
+    totals = hours.agg(
         F.count("*").alias("trip_count"),
         money_sum("total_amount").alias("revenue"),
         F.count_distinct("driver_id").alias("distinct_drivers_active"),
-    ).withColumns(
+    )
+    return hour_mart(totals, drivers)
+
+
+def hour_mart(totals: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The hour mart from totals per hour."""
+    fleet = drivers.where("driver_status = 'ACTIVE'").agg(F.count("*")).scalar()
+    rank = F.rank().over(Window.orderBy(F.desc("revenue"))).cast("bigint")
+    return totals.withColumns(
         {
             "driver_utilization_pct": rounded_ratio(F.col("distinct_drivers_active") * 100, fleet),
             "revenue_rank": rank,
@@ -121,19 +116,49 @@ def pickup_totals(trips: DataFrame) -> DataFrame:
 
 def peak_zones(trips: DataFrame, locations: DataFrame) -> DataFrame:
     """The zone mart: pickups and revenue in each zone of the map, ranked by pickups."""
-    rank = F.rank().over(Window.orderBy(F.desc("pickup_count"))).cast("bigint")
+    return zone_mart(pickup_totals(trips), locations)
+
+
+def zone_mart(totals: DataFrame, locations: DataFrame) -> DataFrame:
+    """The zone mart from totals per pickup location."""
     names = locations.select("location_id", "zone_name", "city")
-    return (
-        lookup_join(pickup_totals(trips), names, ["location_id"], "inner")
+    zones = (
+        lookup_join(totals, names, ["location_id"], "inner")
         .groupBy("zone_name", "city")
         .agg(F.sum("trip_count").alias("pickup_count"), money_sum("revenue").alias("zone_revenue"))
-        .withColumns({"zone_rank": rank, "is_peak_zone": rank <= PEAK_ZONES})
+    )
+    ranked = with_ranks(measured(zones), "pickup_count", {"zone_rank": []})
+    return ranked.withColumn("is_peak_zone", F.col("zone_rank") <= PEAK_ZONES)
+
+
+def _trips_per_driver(trips: DataFrame) -> DataFrame:
+    return (
+        completed(trips)
+        .groupBy("driver_id")
+        .agg(
+            F.count("*").alias("total_trips"),
+            money_sum("total_amount").alias("total_revenue"),
+            mean("driver_rating").alias("average_rating"),
+            mean("trip_distance_miles").alias("avg_trip_distance"),
+            F.count_distinct("trip_date").alias("active_days"),
+            F.min("trip_date").alias("first_trip_date"),
+            F.max("trip_date").alias("last_trip_date"),
+        )
+    )
+
+
+def _describe_drivers(totals: DataFrame, drivers: DataFrame) -> DataFrame:
+    attributes = drivers.select(
+        "driver_code", "driver_id", "first_name", "last_name", "driver_status", "home_location_id"
+    )
+    return lookup_join(attributes, totals, ["driver_id"], "inner").select(
+        *attributes.columns,
+        *totals.columns[1:],
+        rounded_ratio("total_revenue", "active_days").alias("revenue_per_day"),
     )
 
 
 def _rides_per_customer(trips: DataFrame) -> DataFrame:
-    days_as_customer = F.greatest(F.datediff("last_ride_date", "first_ride_date"), F.lit(1))
-    rides_per_month = rounded_ratio(F.col("total_rides") * 30, days_as_customer)
     return (
         completed(trips)
         .groupBy("customer_id")
@@ -145,14 +170,17 @@ def _rides_per_customer(trips: DataFrame) -> DataFrame:
             F.max("trip_date").alias("last_ride_date"),
             F.count_distinct("trip_date").alias("active_days"),
         )
-        .withColumn("ride_frequency_per_month", rides_per_month)
     )
 
 
-def _describe_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+def _describe_customers(totals: DataFrame, customers: DataFrame, *further: str) -> DataFrame:
     attributes = ["customer_code", "customer_id", "first_name", "last_name", "loyalty_tier"]
+    days_as_customer = F.greatest(F.datediff("last_ride_date", "first_ride_date"), F.lit(1))
+    rides_per_month = rounded_ratio(F.col("total_rides") * 30, days_as_customer)
     return lookup_join(customers.select(attributes), totals, ["customer_id"], "inner").select(
         *attributes,
-        *totals.columns[1:],
+        *totals.drop("customer_id", *further).columns,
+        rides_per_month.alias("ride_frequency_per_month"),
+        *further,
         band("lifetime_value", SEGMENT_FLOORS, LOWEST_SEGMENT).alias("clv_segment"),
     )

@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from farelake.defaults import BASELINE_DATE, RUN_DATE, RUN_ID
 from farelake.functions.numbers import money_sum
 from farelake.gold import star
-from farelake.gold.build import DRIVER_DAILY, MARTS, STAMP_COLUMNS, build_gold, publish, star_schema
+from farelake.gold.build import (
+    CONTROL_TOTALS,
+    DRIVER_DAILY,
+    MARTS,
+    STAMP_COLUMNS,
+    build_gold,
+    publish,
+    star_schema,
+)
 from farelake.operators.joins import union_all
 from farelake.session import in_parallel
-from farelake.silver.entities import ENTITIES_BY_MONTH, TRIPS_BY_MONTH, Entity
+from farelake.silver.entities import ENTITIES, TRIPS, Entity
 from farelake.silver.tables import SilverTable, cleansed, stored
-from farelake.sources.lake import GOLD, Lake
+from farelake.sources.lake import Lake
 from farelake.sources.readers import read_table, split_loads
 
-# Each mart's columns for trips and revenue.
-CONTROL_TOTALS = {
-    "gold_driver_performance": ("total_trips", "total_revenue"),
-    "gold_customer_behavior": ("total_rides", "lifetime_value"),
-    "gold_peak_hours": ("trip_count", "revenue"),
-    "gold_peak_zones": ("pickup_count", "zone_revenue"),
-}
-
 
 def _published_mart(spark: SparkSession, source_dir: str, name: str, run_id: str) -> DataFrame:
     mart = MARTS[name](cleansed(spark, source_dir))
@@ -59,7 +59,7 @@ def silver_to_gold_run(spark: SparkSession, source_dir: str, run_id: str = RUN_I
     def store(entity: Entity) -> None:
         SilverTable(lake, entity).replace_all(silver(entity.name), run_id)
 
-    in_parallel(spark, store, ENTITIES_BY_MONTH.values())
+    in_parallel(spark, store, ENTITIES.values())
     build_gold(lake, stored(lake), run_id)
     return union_all(
         spark.table(mart).agg(
@@ -82,7 +82,7 @@ def gold_driver_daily_refresh(
 ) -> DataFrame:
     """Bring the driver-by-day mart from ``baseline`` up to date, and show what that changed."""
     lake = Lake.scratch(spark)
-    trips = SilverTable(lake, TRIPS_BY_MONTH)
+    trips = SilverTable(lake, TRIPS)
     for batch in split_loads(read_table(spark, source_dir, "trips"), baseline):
         trips.upsert(batch, RUN_ID)
         DRIVER_DAILY.refresh(lake, trips.table)
@@ -103,7 +103,7 @@ def fact_trips(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> Da
     lake = Lake.scratch(spark)
     recipes = {**star_schema(RUN_DATE), "dim_date": lambda silver: dim_date(spark, source_dir)}
     build_gold(lake, cleansed(spark, source_dir), run_id, recipes)
-    return lake.table(GOLD, "fact_trips").read().drop(*STAMP_COLUMNS)
+    return spark.table("fact_trips").drop("trip_date", *STAMP_COLUMNS)
 
 
 def dim_driver(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from farelake.silver.entities import completed
 # Yearly holidays as (month, day).
 HOLIDAYS = ((1, 1), (5, 1), (12, 25))
 
+# The Silver entities that the facts refer to.
+DIMENSIONS = ("drivers", "customers", "locations")
+
 FACT_MEASURES = (
     "trip_distance_miles",
     "fare_amount",
@@ -103,11 +106,16 @@ def dim_date(
 
 
 def fact_trips(
-    trips: DataFrame, drivers: DataFrame, customers: DataFrame, locations: DataFrame, as_of: date
+    trips: DataFrame,
+    drivers: DataFrame,
+    customers: DataFrame,
+    locations: DataFrame,
+    as_of: date,
+    first_key: int = 0,
 ) -> DataFrame:
     """One row per completed trip. A key is null where its dimension has no row for it.
 
-    ``trip_key`` is assigned without a shuffle and is unique within one build of the table.
+    ``trip_key`` is unique and counts up from ``first_key`` with gaps, which needs no shuffle.
     """
     dimensions = {
         "driver": (drivers, "driver_id"),
@@ -120,11 +128,12 @@ def fact_trips(
         *(F.col(f"{role}_id").alias(f"{role}_key") for role in dimensions),
         date_key(plausible_date(F.col("trip_date"), as_of)).alias("date_key"),
         *FACT_MEASURES,
+        "trip_date",
     )
     keyed = facts
     for role, (dimension, id_column) in dimensions.items():
         keyed = blank_unknown(keyed, f"{role}_key", dimension, id_column)
-    surrogate = F.monotonically_increasing_id().alias("trip_key")
+    surrogate = (F.monotonically_increasing_id() + first_key).alias("trip_key")
     return keyed.select("trip_code", surrogate, *facts.columns[1:])
 
 

@@ -11,7 +11,6 @@ from farelake.silver.tables import cleansed
 from farelake.sources import schemas
 from farelake.sources.lake import CONTROL, GOLD, SILVER, Lake
 from farelake.sources.readers import records_frame
-from farelake.sources.scratch import materialize
 
 # The states whose trips each business unit may see.
 STATE_GRANTS = (
@@ -27,7 +26,7 @@ def masked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     table = Lake.scratch(spark).table(SILVER, "silver_customers")
     table.overwrite(cleansed(spark, source_dir)("customers"))
     tags = views.declared_tags(schemas.CUSTOMERS)
-    views.register_masked_view(table.read(), "masked_customers", tags)
+    views.register_masked_view(table, "masked_customers", tags)
     return views.read_as(spark, "masked_customers", ["data_engineers", "analysts"]).select(
         "reader_role",
         "customer_code",
@@ -58,7 +57,7 @@ def masked_by_tag(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     tags = {**views.declared_tags(schemas.DRIVERS), "total_revenue": schemas.FINANCIAL}
-    views.register_masked_view(table.read(), "masked_driver_earnings", tags)
+    views.register_masked_view(table, "masked_driver_earnings", tags)
     return views.read_as(spark, "masked_driver_earnings", views.ROLE_RIGHTS)
 
 
@@ -69,7 +68,9 @@ def row_filter_view(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = lookup_join(silver("trips"), states, ["pickup_location_id"]).select(
         "trip_code", "state_code", "trip_date", "total_amount"
     )
-    policy = Lake.scratch(spark).table(CONTROL, "state_grants")
+    lake = Lake.scratch(spark)
+    table, policy = lake.table(GOLD, "gold_trips_by_state"), lake.table(CONTROL, "state_grants")
+    table.overwrite(trips)
     policy.overwrite(records_frame(spark, STATE_GRANTS, views.POLICY_SCHEMA))
-    views.register_filtered_view(materialize(trips), "trips_by_unit", "state_code", policy.read())
+    views.register_filtered_view(table, "trips_by_unit", "state_code", policy)
     return views.read_as(spark, "trips_by_unit", ["unit_north", "unit_south", "auditors", "guests"])

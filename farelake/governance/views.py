@@ -4,7 +4,7 @@ The role is the session variable ``reader_role``. It starts as null, which is gr
 Where the platform knows who is reading, pass its SQL expression as ``role`` instead.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from farelake.operators.joins import union_all
+from farelake.operators.merge import delete_where
+from farelake.sources.readers import records_frame
 from farelake.sources.schemas import FINANCIAL, PII, PUBLIC, SourceTable
+from farelake.sources.sql_names import literal, quoted
+from farelake.sources.table import Table
 
 READER_ROLE = "system.session.reader_role"
 
@@ -35,7 +39,7 @@ def declared_tags(table: SourceTable) -> dict[str, str]:
 
 
 def register_masked_view(
-    rows: DataFrame,
+    table: Table,
     view: str,
     tags: Mapping[str, str],
     rights: Mapping[str, Collection[str]] = ROLE_RIGHTS,
@@ -46,37 +50,54 @@ def register_masked_view(
     Hidden text reads ``***MASKED***``, even where it is null, so that absence does not leak;
     other hidden values are null. The mask is also registered as ``mask_text(value, visible)``.
     """
-    spark = rows.sparkSession
+    spark = table.spark
     _declare_reader_role(spark)
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION mask_text(value STRING, visible BOOLEAN)
-            RETURNS STRING RETURN IF(visible, value, {_literal(MASK)})"""
+            RETURNS STRING RETURN IF(visible, value, {literal(MASK)})"""
     )
 
     def masked(field: StructField) -> str:
-        column, tag = _quoted(field.name), tags.get(field.name, PUBLIC)
+        column, tag = quoted(field.name), tags.get(field.name, PUBLIC)
         if tag == PUBLIC:
             return column
-        allowed = ", ".join(_literal(name) for name, granted in rights.items() if tag in granted)
+        allowed = ", ".join(literal(name) for name, granted in rights.items() if tag in granted)
         visible = f"{role} IN ({allowed})" if allowed else "false"
         if isinstance(field.dataType, StringType):
             return f"mask_text({column}, {visible}) AS {column}"
         return f"IF({visible}, {column}, NULL) AS {column}"
 
-    _register_over(rows, view, ", ".join(map(masked, rows.schema)), "true")
+    def select(current: Table) -> str:
+        return ", ".join(map(masked, current.snapshot().schema))
+
+    _register_over(table, view, select, "true")
 
 
 def register_filtered_view(
-    rows: DataFrame, view: str, column: str, policy: DataFrame, role: str = READER_ROLE
+    table: Table, view: str, column: str, policy: Table, role: str = READER_ROLE
 ) -> None:
-    """Register a view of the rows whose ``column`` the policy grants to the reader, each once."""
-    _declare_reader_role(rows.sparkSession)
-    policy_view = _quoted(f"{view}_policy")
-    policy.createOrReplaceTempView(policy_view)
-    grants = f"FROM {policy_view} WHERE grantee = {role}"
+    """Register a view of the rows whose ``column`` the policy grants to the reader, each once.
+
+    Grants and revocations in this session take effect at once.
+    """
+    _declare_reader_role(table.spark)
+    policy.register(f"{view}_policy")
+    grants = f"FROM {quoted(f'{view}_policy')} WHERE grantee = {role}"
     all_granted = f"(SELECT any(all_rows) {grants})"
-    value_granted = f"{_quoted(column)} IN (SELECT granted_value {grants})"
-    _register_over(rows, view, "*", f"{all_granted} OR {value_granted}")
+    value_granted = f"{quoted(column)} IN (SELECT granted_value {grants})"
+    _register_over(table, view, lambda current: "*", f"{all_granted} OR {value_granted}")
+
+
+def grant(policy: Table, grantee: str, value: str | None = None) -> None:
+    """Let a role see the rows with a value, or without one all rows."""
+    entry = {"grantee": grantee, "granted_value": value, "all_rows": value is None}
+    policy.append(records_frame(policy.spark, [entry], POLICY_SCHEMA))
+
+
+def revoke(policy: Table, grantee: str, value: str | None = None) -> None:
+    """Take back a role's grants of a value, or without one all its grants."""
+    held = F.col("grantee") == grantee
+    delete_where(policy, held if value is None else held & (F.col("granted_value") == value))
 
 
 def read_as(spark: SparkSession, view: str, roles: Iterable[str]) -> DataFrame:
@@ -106,18 +127,13 @@ def _declare_reader_role(spark: SparkSession) -> None:
             raise
 
 
-def _register_over(rows: DataFrame, view: str, columns: str, condition: str) -> None:
-    base = _quoted(f"{view}_unrestricted")
-    rows.createOrReplaceTempView(base)
-    rows.sparkSession.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(view)} AS"
-        f" SELECT {columns} FROM {base} WHERE {condition}"
-    )
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _register_over(table: Table, view: str, select: Callable[[Table], str], condition: str) -> None:
+    """Define a view straight over a table's files, so that no unprotected name is needed."""
 
+    def define(current: Table) -> None:
+        current.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view)} AS"
+            f" SELECT {select(current)} FROM ({current.query()}) WHERE {condition}"
+        )
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    table.follow(view, define)

@@ -3,7 +3,9 @@
 Nothing is sent from here. A delivery service reads the outbox.
 """
 
+from collections.abc import Collection
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ PAYLOAD_MEMBERS = {
 }
 REQUIRED_MEMBERS = ("alertType", "runId", "timestamp")
 
+# The types that Spark reports for JSON strings and numbers.
+_STRING_OR_NUMBER = "STRING|BIGINT|DECIMAL|DOUBLE"
+
 # Subject lines, filled with the alert type and the pipeline name.
 CRITICAL_SUBJECT = "[CRITICAL] %s - %s"
 WARNING_SUBJECT = "[WARNING] Data Quality Below Threshold - %s"
@@ -53,6 +58,17 @@ OUTBOX_SCHEMA = """
     page_on_call boolean, failure_reason string, quality_score string"""
 
 
+class Alert(NamedTuple):
+    """What a job reports. ``audit_id`` identifies the event, so that it is alerted once."""
+
+    alert_type: str
+    audit_id: int
+    run_id: str
+    source_name: str
+    failure_reason: str | None = None
+    quality_score: Decimal | None = None
+
+
 def alert_log(lake: Lake) -> AuditLog:
     """The lake's alerts."""
     return audit_log(lake, "alerts", ALERT_SCHEMA, ["alert_type", "audit_id"])
@@ -68,7 +84,7 @@ def invalid_requests(lake: Lake) -> AuditLog:
     return audit_log(lake, "invalid_alert_requests", SCHEMAS["alert_requests"], ["request_id"])
 
 
-def record_alerts(lake: Lake, alerts: DataFrame) -> None:
+def record_alerts(lake: Lake, alerts: DataFrame, run_ids: Collection[str] | None = None) -> None:
     """Store alerts, each with a JSON payload that holds its non-null values as strings."""
     members = [
         F.col(column).alias(member)
@@ -81,7 +97,7 @@ def record_alerts(lake: Lake, alerts: DataFrame) -> None:
         F.struct(*members),
         {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"},
     )
-    alert_log(lake).append(alerts.withColumn("payload", payload))
+    alert_log(lake).append(alerts.withColumn("payload", payload), run_ids)
 
 
 def raise_alert(
@@ -94,16 +110,17 @@ def raise_alert(
     score: Decimal | None = None,
 ) -> None:
     """Store one alert, unless the event already has one of this type."""
-    alert = {
-        "alert_type": alert_type,
-        "audit_id": event_id,
-        "run_id": run_id,
-        "source_name": source_name,
-        "failure_reason": failure_reason,
-        "quality_score": score,
-        "alert_time": utc_now(),
-    }
-    record_alerts(lake, records_frame(lake.spark, [alert], ALERT_SCHEMA))
+    alert = Alert(alert_type, event_id, run_id, source_name, failure_reason, score)
+    raise_alerts(lake, [alert], [run_id])
+
+
+def raise_alerts(
+    lake: Lake, alerts: Collection[Alert], run_ids: Collection[str] | None = None
+) -> None:
+    """Store a few alerts, except those already raised: by any run, or by one of ``run_ids``."""
+    if alerts:
+        rows = [{**alert._asdict(), "alert_time": utc_now()} for alert in alerts]
+        record_alerts(lake, records_frame(lake.spark, rows, ALERT_SCHEMA), run_ids)
 
 
 def alerts_from_logs(
@@ -150,7 +167,7 @@ def _failures(log: DataFrame, alert_type: str, name_column: str) -> DataFrame:
 def route(requests: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the routing columns, which mean something on valid requests only."""
     members = requests.withColumn("_json", _parse_strictly("payload")).withColumns(
-        {member: _string_member("_json", member) for member in PAYLOAD_MEMBERS}
+        {member: _member("_json", member) for member in PAYLOAD_MEMBERS}
     )
     critical = F.col("alertType").isin(PIPELINE_FAILURE, JOB_FAILURE)
     pipeline = F.coalesce("pipelineName", F.lit(""))
@@ -170,7 +187,7 @@ def route(requests: DataFrame) -> DataFrame:
         critical.alias("post_to_chat"),
         (critical & ~in_business_hours).alias("page_on_call"),
         F.col("failureReason").alias("failure_reason"),
-        F.col("qualityScore").alias("quality_score"),
+        _member("_json", "qualityScore", _STRING_OR_NUMBER).alias("quality_score"),
     )
 
 
@@ -218,7 +235,7 @@ def _parse_strictly(column: str) -> Column:
     return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
 
-def _string_member(column: str, name: str) -> Column:
-    """A top-level member if it is a JSON string, else null."""
+def _member(column: str, name: str, types: str = "STRING") -> Column:
+    """A top-level member as text if it has one of the types, else null."""
     member = F.try_variant_get(column, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(F.schema_of_variant(member).rlike(f"^({types})"), member.cast("string"))

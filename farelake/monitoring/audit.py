@@ -1,10 +1,11 @@
 """Append-only logs of what each run, job and quality rule did."""
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.times import seconds_between, utc_now
@@ -14,7 +15,7 @@ from farelake.sources.jdbc import DatabaseTable
 from farelake.sources.lake import CONTROL, Lake
 from farelake.sources.readers import records_frame
 from farelake.sources.schemas import SCHEMAS
-from farelake.sources.table import Table
+from farelake.sources.table import Table, commits_of_run
 
 SUCCEEDED, FAILED, RUNNING = "Succeeded", "Failed", "Running"
 
@@ -32,10 +33,11 @@ class AuditLog:
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
 
-    def append(self, entries: DataFrame) -> None:
+    def append(self, entries: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Add the entries whose keys are not stored yet, so that a sender may retry freely.
 
-        Values are cast to the declared types; an all-null or absent column keeps its type.
+        Values are cast to the declared types; an all-null or absent column keeps its type. If the
+        entries are known to belong to some ``run_ids``, the files of other runs are skipped.
         """
         given = entries.columns
         typed = entries.selectExpr(
@@ -46,18 +48,23 @@ class AuditLog:
             )
         )
         if self.store.exists():
-            typed = typed.join(self.store.read().select(self.keys), self.keys, "left_anti")
-        self.store.append(typed)
+            stored = self.store.read()
+            if run_ids is not None:
+                stored = stored.where(F.col("run_id").isin(*run_ids))
+            typed = typed.join(stored.select(self.keys), self.keys, "left_anti")
+        self._add(typed)
 
     def record(self, entries: Sequence[Mapping[str, Any]]) -> None:
         """Add a few entries about events that have just happened, without reading the log."""
         if entries:
-            self.store.append(records_frame(self.store.spark, entries, self.schema))
+            self._add(records_frame(self.store.spark, entries, self.schema))
 
     def record_once(self, entries: Sequence[Mapping[str, Any]]) -> None:
         """Add a few findings, unless an earlier attempt has already logged them."""
         if entries:
-            self.append(records_frame(self.store.spark, entries, self.schema))
+            run_ids = {entry.get("run_id") for entry in entries}
+            rows = records_frame(self.store.spark, entries, self.schema)
+            self.append(rows, None if None in run_ids else run_ids)
 
     def read(self) -> DataFrame:
         """All entries; those with a start and an end also get ``duration_seconds``."""
@@ -72,6 +79,11 @@ class AuditLog:
             return entries
         return entries.withColumn("duration_seconds", seconds_between("start_time", "end_time"))
 
+    def _add(self, entries: DataFrame) -> None:
+        # Entries describe a run but are none of its changes, so undoing the run leaves them.
+        with commits_of_run(None):
+            self.store.append(entries)
+
 
 def audit_log(
     lake: Lake, name: str, schema: str | None = None, keys: Sequence[str] = ("audit_id",)

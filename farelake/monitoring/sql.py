@@ -122,7 +122,7 @@ _WITH_ROUTED = f"""
         SELECT request_id, received_at, {_string_member("alertType")} AS alert_type,
                {_string_member("runId")} AS run_id, {_string_member("timestamp")} AS sent_at,
                coalesce({_string_member("pipelineName")}, '') AS source_name,
-               {_string_member("qualityScore")} AS score,
+               body ->> '$.qualityScore' AS score,
                alert_type IN ('PipelineFailure', 'JobFailure') AS critical
         FROM (SELECT *, IF(json_valid(payload), payload, NULL) AS body FROM alert_requests)),
     routed AS (

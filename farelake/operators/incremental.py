@@ -7,11 +7,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources.lake import GOLD, Lake
+from farelake.sources.snapshot import Snapshot
 from farelake.sources.table import Table
 
 _SOURCE_VERSION = "source_version"
 
 
+@dataclass(frozen=True)
+class Change:
+    """A table as a consumer last saw it, if that can still be read, and as it is at ``version``."""
+
+    before: Snapshot | None
+    after: Snapshot
+    version: int
+
+    @property
+    def partitions(self) -> set[str | None]:
+        """The partitions whose folders differ."""
+        return self.after.partitions_changed(self.before)
+
+    @property
+    def is_total(self) -> bool:
+        """Whether nothing that the consumer knows is of use any more."""
+        if self.before is None:
+            return True
+        return bool(self.partitions) and self.partitions >= self.after.partitions
+
+    def changed_parts(self) -> list[Snapshot]:
+        """What the changed partitions held before, and what they hold now."""
+        changed = self.partitions
+        return [state.only(lambda f: f.partition in changed) for state in (self.before, self.after)]
+
+
+def change_since(source: Table, consumer: Table) -> Change:
+    """What happened to a table since the version that a consumer has marked under its name."""
+    current, seen = source.version(), consumer.mark(source.name)
+    before = None if seen is None else source.rearranged(seen)
+    is_readable = before is not None and not source.is_expired(before.number)
+    return Change(before.snapshot if is_readable else None, current.snapshot, current.number)
+
+
 @dataclass(frozen=True)
 class MaintainedAggregate:
     """A Gold table of SQL ``measures`` per ``keys`` over the rows of a source that meet ``where``.
@@ -46,7 +81,7 @@ class MaintainedAggregate:
         if reflected is None:
             target.overwrite(self.compute(source.read(current.number), partition_by), marks=marks)
         elif reflected != current.number:
-            partitions = current.snapshot.partitions_changed(source.version(reflected).snapshot)
+            partitions = current.snapshot.partitions_changed(source.rearranged(reflected).snapshot)
             groups = self.compute(source.read(current.number, partitions), partition_by)
             target.replace_partitions(groups, partitions, marks=marks)
 

@@ -76,6 +76,5 @@ def flag_orphans(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str
     if is_small(parents):
         known = flag_keys(rows, parents.distinct(), flag)
         return known.withColumn(flag, F.isnotnull(column) & ~F.col(flag))
-    rows = reusable(rows)
     missing = rows.select(column).distinct().join(parents.distinct(), column, "left_anti")
     return flag_keys(rows, missing, flag)

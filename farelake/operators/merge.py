@@ -34,6 +34,7 @@ class RowCounts:
     updated: int = 0
     deleted: int = 0
     rejected: int = 0
+    superseded: int | None = None
 
 
 def upsert(
@@ -48,9 +49,9 @@ def upsert(
 ) -> RowCounts:
     """Apply each key's latest incoming row if it is later, by ``order_by``, than the stored one.
 
-    A winning row that meets ``delete_when`` removes its key. It is also kept in ``tombstones``,
-    where it stops older rows that arrive late from reviving the key. The outcome is therefore the
-    same however rows are split into batches, ordered or repeated.
+    A row that meets ``delete_when`` removes its key unless the stored row is later. It is also
+    kept in ``tombstones``, where it stops older rows that arrive late from reviving the key. The
+    outcome is therefore the same however rows are split into batches, ordered or repeated.
 
     ``to_table_rows`` turns winning rows into the table's columns and must pass other columns on.
     ``incoming`` is read more than once, so land a live source first.
@@ -59,11 +60,14 @@ def upsert(
     deletes = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
     sequence = F.struct(*order_by)
     processed, low, high = incoming.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    # Sources issue keys in ascending order, so this filter skips most of the older files.
-    in_range = F.col(keys[0]).between(F.lit(low), F.lit(high))
+    if not processed and table.exists():
+        unchanged = _Plan(incoming, dict.fromkeys(_ACTIONS, 0), set())
+        counts = unchanged.commit(table, replace(table.snapshot(), folders=()), commit)
+        return replace(counts, processed=0)
+    batch = _BatchKeys(incoming.select(*keys), F.col(keys[0]).between(F.lit(low), F.lit(high)))
     winners = latest_per_key(incoming, keys, order_by)
-    winners = _with_stored(winners, table, in_range, incoming.select(*keys), sequence)
-    winners = _with_tombstone(winners, tombstones, keys, sequence)
+    winners = _with_stored(winners, table, batch, sequence)
+    winners = _with_tombstone(winners, tombstones, batch, sequence)
     is_stored = F.isnotnull("_stored")
     action = (
         F.when(deletes & is_stored, _DELETE)
@@ -72,7 +76,8 @@ def upsert(
         .otherwise(_INSERT)
     )
     # A row equal to its tombstone still counts: a run may have stopped between the two commits.
-    is_stale = (sequence <= F.col("_stored")) | (sequence < F.col("_tombstone"))
+    is_stale = (sequence < F.col("_stored")) | (sequence < F.col("_tombstone"))
+    is_stale |= (sequence == F.col("_stored")) & ~deletes
     with _planned(winners.where(~is_stale.eqNullSafe(True)).withColumn("_action", action)) as plan:
         rejected = plan.actions[_DELETE] + plan.actions[_ABSENT]
 
@@ -177,28 +182,43 @@ def _planned(changes: DataFrame) -> Iterator[_Plan]:
         yield _Plan(rows, actions, rewritten)
 
 
-def _with_stored(
-    winners: DataFrame, table: Table, in_range: Column, batch_keys: DataFrame, sequence: Column
-) -> DataFrame:
+@dataclass(frozen=True)
+class _BatchKeys:
+    """The keys of a batch, and a filter for the range in which they lie."""
+
+    rows: DataFrame
+    in_range: Column
+
+    def candidates(self, table: Table, *columns: Column) -> DataFrame:
+        """The keys and some columns of the stored rows that can match the batch.
+
+        Sources issue keys in ascending order, so the range skips most of the older files. A small
+        batch also picks its keys out during the scan, so the table's keys are not shuffled.
+        """
+        stored = table.read().where(self.in_range).select(*self.rows.columns, *columns)
+        if is_small(self.rows) and not is_small(stored):
+            return stored.join(F.broadcast(self.rows.distinct()), self.rows.columns, "left_semi")
+        return stored
+
+
+def _with_stored(winners: DataFrame, table: Table, batch: _BatchKeys, sequence: Column) -> DataFrame:
     """Add the sequence and the partition of each key's stored row."""
     if not table.exists():
         return winners.select("*", _null_like(sequence).alias("_stored"), partition_label(None))
-    keys, partition = batch_keys.columns, partition_label(table.snapshot().partition_by)
-    stored = table.read().where(in_range).select(*keys, sequence.alias("_stored"), partition)
-    if is_small(batch_keys) and not is_small(stored):
-        # A small batch picks its keys out during the scan, so the table's keys are not shuffled.
-        stored = stored.join(F.broadcast(batch_keys.distinct()), keys, "left_semi")
-    return winners.join(stored, keys, "left")
+    partition = partition_label(table.snapshot().partition_by)
+    stored = batch.candidates(table, sequence.alias("_stored"), partition)
+    return winners.join(stored, batch.rows.columns, "left")
 
 
 def _with_tombstone(
-    winners: DataFrame, tombstones: Table | None, keys: Sequence[str], sequence: Column
+    winners: DataFrame, tombstones: Table | None, batch: _BatchKeys, sequence: Column
 ) -> DataFrame:
     """Add the sequence of each key's latest deletion."""
     if tombstones is None or not tombstones.exists():
         return winners.withColumn("_tombstone", _null_like(sequence))
-    latest = tombstones.read().groupBy(*keys).agg(F.max(sequence).alias("_tombstone"))
-    return winners.join(latest, list(keys), "left")
+    keys, deletions = batch.rows.columns, batch.candidates(tombstones, sequence.alias("_deleted"))
+    latest = deletions.groupBy(keys).agg(F.max("_deleted").alias("_tombstone"))
+    return winners.join(latest, keys, "left")
 
 
 def _null_like(column: Column) -> Column:

@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame
 from farelake.sources.scratch import materialize
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which takes no credit for filters or grouping."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether rows may be broadcast or handled by one task.
 
-    This is the test Spark applies to joins: the optimizer's size estimate, which takes no credit
-    for filters or grouping, against ``spark.sql.autoBroadcastJoinThreshold``. Setting that to -1
-    therefore forces the plans for large tables everywhere.
+    This is the test Spark applies to joins, against ``spark.sql.autoBroadcastJoinThreshold``.
+    Setting that to -1 therefore forces the plans for large tables everywhere.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(estimate) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:

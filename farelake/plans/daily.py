@@ -1,10 +1,11 @@
 """The daily run: source to Bronze, Silver, quality gate and Gold under one run id.
 
 Each stage's outcome is stored. Starting a run id again skips the stages that have succeeded, and
-every stage can be repeated without doubling its output.
+every stage can be repeated without doubling its output. After the first day, each stage works only
+on the trip dates that the day's load has affected.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from typing import Any
@@ -14,20 +15,21 @@ from pyspark.sql import functions as F
 
 from farelake import defaults
 from farelake.bronze.bulk import land_history
-from farelake.bronze.ingest import bronze_table, changed_between, ingest
+from farelake.bronze.ingest import bronze_table, changed_between, ingest, ingest_as_directed
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.functions.times import utc_now
-from farelake.gold.build import build_gold
+from farelake.gold.maintained import refresh_marts, refresh_star
 from farelake.monitoring.alerts import PIPELINE_FAILURE, raise_alert
 from farelake.monitoring.audit import FAILED, SUCCEEDED, AuditLog, audit_id, audit_log, error_text
-from farelake.quality.gate import GateMode, run_gate
-from farelake.quality.suites import trip_rules
+from farelake.quality.gate import GateMode, act_on
+from farelake.quality.lake_gate import check_changed_trips
 from farelake.session import in_parallel
 from farelake.silver.entities import ENTITIES, Entity
-from farelake.silver.tables import load_silver, stored
-from farelake.sources.lake import SILVER, Lake
+from farelake.silver.tables import load_silver
+from farelake.sources.lake import GOLD, SILVER, Lake
 from farelake.sources.readers import Source, records_frame
 from farelake.sources.scratch import scratch_scope
+from farelake.sources.table import commits_of_run
 
 FLOW_NAME = "daily_master"
 
@@ -37,7 +39,8 @@ STAGE_SCHEMA = """
     start_time timestamp_ntz, end_time timestamp_ntz, run_status string, row_count bigint,
     overall_score decimal(5,2), alert boolean, error_message string"""
 
-_BRONZE_VERSION = "bronze_version"
+# The mark on a Silver table for the Bronze version that it has taken up.
+BRONZE_VERSION = "bronze_version"
 
 Outputs = list[dict[str, Any]]
 
@@ -78,17 +81,17 @@ def catch_up_silver(lake: Lake, run_id: str, entities: Mapping[str, Entity] = EN
         if not bronze.exists():
             batches[name] = records_frame(lake.spark, [], entity.source.ddl)
             continue
-        seen_up_to = lake.table(SILVER, entity.table_name).mark(_BRONZE_VERSION)
-        seen = () if seen_up_to is None else bronze.version(seen_up_to).snapshot.folders
+        seen_up_to = lake.table(SILVER, entity.table_name).mark(BRONZE_VERSION)
+        seen = () if seen_up_to is None else bronze.rearranged(seen_up_to).snapshot.folders
         current = bronze.version()
         batches[name] = current.snapshot.without(seen).read(lake.spark)
-        marks[name] = {_BRONZE_VERSION: current.number}
+        marks[name] = {BRONZE_VERSION: current.number}
     load_silver(lake, batches, run_id, entities=entities, marks=marks)
 
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One day's load of a lake from a source."""
+    """One day's load of a lake from a source, of the rows changed up to ``until`` if given."""
 
     lake: Lake
     source: Source
@@ -98,6 +101,8 @@ class DailyRun:
     threshold: int = defaults.QUALITY_THRESHOLD
     gate_mode: GateMode = GateMode.ALERT
     entities: Mapping[str, Entity] = field(default_factory=ENTITIES.copy)
+    until: datetime | None = None
+    with_star: bool = False
 
     def execute(self) -> DataFrame:
         """Run the outstanding stages in order and return the run's rows in the stage log.
@@ -111,6 +116,7 @@ class DailyRun:
             "silver": self._cleanse,
             "gate": self._check,
             "gold": self._publish,
+            **({"star": self._publish_star} if self.with_star else {}),
         }
         attempt, started = attempts + 1, utc_now()
         for stage, work in stages.items():
@@ -118,7 +124,7 @@ class DailyRun:
                 continue
             stage_started = utc_now()
             try:
-                with scratch_scope(self.lake.spark):
+                with commits_of_run(self.run_id), scratch_scope(self.lake.spark):
                     outputs = work()
             except Exception as error:
                 self._log_failure(attempt, stage, stage_started, error)
@@ -134,28 +140,21 @@ class DailyRun:
         return stage_log(self.lake).read().where(F.col("run_id") == self.run_id)
 
     def _land(self) -> Outputs:
-        landings = ingest(self.lake, self.source, self.run_id, self.run_date, trigger=self.trigger)
+        run = (self.lake, self.source, self.run_id, self.run_date)
+        landings = ingest(*run, until=self.until, trigger=self.trigger)
+        # No later stage needs the sources beyond the declared ones, so none waits for their repair.
+        ingest_as_directed(*run, skipped=ENTITIES, until=self.until, trigger=self.trigger)
         landed = {landing.table: landing.rows_written for landing in landings}
         return [{"target": name, "row_count": landed.get(name, 0)} for name in self.entities]
 
     def _cleanse(self) -> Outputs:
         catch_up_silver(self.lake, self.run_id, self.entities)
-        tables = [self.lake.table(SILVER, entity.table_name) for entity in self.entities.values()]
-        return [{"target": table.name, "row_count": table.snapshot().row_count} for table in tables]
+        return self._row_counts(SILVER, (entity.table_name for entity in self.entities.values()))
 
     def _check(self) -> Outputs:
-        silver = stored(self.lake)
-        rules = trip_rules(silver, as_of=datetime.combine(self.run_date, defaults.LOAD_TIME))
-        report = run_gate(
-            self.lake,
-            silver("trips"),
-            rules,
-            self.run_id,
-            "Silver",
-            "silver_trips",
-            self.threshold,
-            self.gate_mode,
-        )
+        as_of = datetime.combine(self.run_date, defaults.LOAD_TIME)
+        report = check_changed_trips(self.lake, self.run_id, as_of)
+        act_on(self.lake, report, self.run_id, self.threshold, self.gate_mode)
         return [
             {
                 "target": "dq_quarantine_trips",
@@ -166,8 +165,14 @@ class DailyRun:
         ]
 
     def _publish(self) -> Outputs:
-        built = build_gold(self.lake, stored(self.lake), self.run_id)
-        return [{"target": name, "row_count": counts.inserted} for name, counts in built.items()]
+        return self._row_counts(GOLD, refresh_marts(self.lake, self.run_id))
+
+    def _publish_star(self) -> Outputs:
+        return self._row_counts(GOLD, refresh_star(self.lake, self.run_id, self.run_date))
+
+    def _row_counts(self, layer: str, names: Iterable[str]) -> Outputs:
+        tables = [self.lake.table(layer, name) for name in names]
+        return [{"target": table.name, "row_count": table.snapshot().row_count} for table in tables]
 
     def _entry(
         self, attempt: int, stage: str, started: datetime, status: str, output: dict[str, Any]

@@ -1,14 +1,84 @@
-"""The daily run, ready-made over a folder of raw extracts."""
+"""Jobs that span a whole lake, ready-made over a folder of raw extracts."""
 
-from datetime import date
+import uuid
+from datetime import date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.defaults import RUN_DATE, RUN_ID
-from farelake.plans.daily import DailyRun, start_from_watermarks
-from farelake.silver.entities import ENTITIES_BY_MONTH
+from farelake.bronze.bulk import land_history
+from farelake.bronze.watermarks import WatermarkControl
+from farelake.defaults import AS_OF, BASELINE_DATE, LOAD_TIME, RUN_DATE, RUN_ID
+from farelake.functions.numbers import MONEY
+from farelake.functions.times import timestamp
+from farelake.gold.build import FACT_TABLE, MARTS, star_schema
+from farelake.gold.maintained import refresh_facts, refresh_marts
+from farelake.plans.daily import DailyRun, catch_up_silver, stage_log, start_from_watermarks
+from farelake.plans.replay import replay_bronze
+from farelake.plans.totals import AMOUNT_COLUMNS, control_totals
+from farelake.quality.gate import run_gate
+from farelake.quality.suites import trip_rules
+from farelake.session import in_parallel
+from farelake.silver.deletes import apply_deletes
+from farelake.silver.entities import ENTITIES, REVISED_ENTITIES, SILVER_TABLES, TRIPS
+from farelake.silver.tables import load_silver, stored
 from farelake.sources.lake import Lake
-from farelake.sources.readers import FolderSource
+from farelake.sources.readers import FolderSource, read_table, records_frame, split_loads
+from farelake.sources.scratch import scratch_scope
+from farelake.sources.snapshot import Snapshot
+from farelake.versioning.maintenance import maintain_lake
+
+# The columns that identify a row of each table that holds revenue.
+_KEYS = {
+    "silver_trips": ["trip_code"],
+    "gold_driver_performance": ["driver_code"],
+    "gold_customer_behavior": ["customer_code"],
+    "gold_peak_hours": ["pickup_hour"],
+    "gold_peak_zones": ["zone_name", "city"],
+}
+
+_COMPARISON = f"""target string, rows_before bigint, rows_after bigint, amount_before {MONEY},
+    amount_after {MONEY}"""
+
+_State = dict[str, Snapshot]
+
+
+def _extracts(spark: SparkSession, source_dir: str, *cutoffs: date) -> list[dict[str, DataFrame]]:
+    """The raw rows of all entities, as one load per cutoff and one for the rest."""
+    parts = [split_loads(read_table(spark, source_dir, name), *cutoffs) for name in ENTITIES]
+    return [dict(zip(ENTITIES, load)) for load in zip(*parts)]
+
+
+def _land_and_cleanse(lake: Lake, load: dict[str, DataFrame], day: date) -> None:
+    in_parallel(lake.spark, lambda name: land_history(lake, name, load[name], day, str(day)), load)
+    catch_up_silver(lake, f"load-{day}")
+
+
+def _state(lake: Lake) -> _State:
+    """The current version of every table, which stays readable whatever is committed later."""
+    return {name: table.snapshot() for name, table in lake.tables_by_sql_name().items()}
+
+
+def _totals(spark: SparkSession, state: _State, targets: list[str]) -> list[dict[str, Any]]:
+    return control_totals(spark, targets, lambda name: state[name].read(spark))
+
+
+def _compared(spark: SparkSession, old: _State, new: _State, targets: list[str]) -> list[dict]:
+    return [
+        {
+            "target": before["target"],
+            "rows_before": before["row_count"],
+            "rows_after": after["row_count"],
+            "amount_before": before["amount"],
+            "amount_after": after["amount"],
+        }
+        for before, after in zip(_totals(spark, old, targets), _totals(spark, new, targets))
+    ]
+
+
+def _layer(table: str) -> str:
+    return table.partition("_")[0]
 
 
 def daily_master_run(
@@ -16,6 +86,152 @@ def daily_master_run(
 ) -> DataFrame:
     """Take a scratch lake from its watermarks to Gold, and list what each stage wrote."""
     source, lake = FolderSource(spark, source_dir), Lake.scratch(spark)
-    start_from_watermarks(lake, source, "initial-load", run_date, ENTITIES_BY_MONTH)
-    stages = DailyRun(lake, source, run_id, run_date, entities=ENTITIES_BY_MONTH).execute()
+    start_from_watermarks(lake, source, "initial-load", run_date)
+    stages = DailyRun(lake, source, run_id, run_date).execute()
     return stages.select("stage", "target", "row_count", "overall_score", "alert")
+
+
+def daily_run_second_day(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Load an empty lake on the day before ``run_date``, run again, and total what each stored."""
+    source, lake = FolderSource(spark, source_dir), Lake.scratch(spark)
+    WatermarkControl(lake).start(at=datetime.min)
+    first_time = datetime.combine(run_date - timedelta(days=1), LOAD_TIME)
+    runs = [
+        DailyRun(lake, source, "day-1", first_time.date(), until=first_time, with_star=True),
+        DailyRun(lake, source, "day-2", run_date, with_star=True),
+    ]
+    states = []
+    for run in runs:
+        run.execute()
+        states.append(_state(lake))
+
+    def landed_second(name: str) -> int:
+        is_later = F.col("modified_date") > timestamp(first_time)
+        return states[1][name].read(spark).where(is_later).count()
+
+    new_rows = [
+        {name: states[0][name].row_count for name in SILVER_TABLES},
+        dict(zip(SILVER_TABLES, in_parallel(spark, landed_second, SILVER_TABLES))),
+    ]
+    measured = [
+        {"run_id": run.run_id, "new_rows": news.get(totals["target"]), **totals}
+        for run, state, news in zip(runs, states, new_rows)
+        for totals in _totals(spark, state, [*SILVER_TABLES, *MARTS, *star_schema(run_date)])
+    ]
+    schema = f"run_id string, target string, row_count bigint, new_rows bigint, amount {MONEY}"
+    logged = stage_log(lake).read().withColumnRenamed("row_count", "logged_rows")
+    return logged.join(records_frame(spark, measured, schema), ["run_id", "target"], "left").select(
+        F.substring_index("run_id", "-", -1).cast("bigint").alias("run_no"),
+        "stage",
+        "target",
+        F.coalesce("row_count", "logged_rows").alias("row_count"),
+        "new_rows",
+        "amount",
+        "overall_score",
+    )
+
+
+def hard_deletes_to_gold(
+    spark: SparkSession,
+    source_dir: str,
+    second_batch_from: datetime = datetime(2026, 9, 1),
+    baseline: date = BASELINE_DATE,
+) -> DataFrame:
+    """Apply the change feed's deletes in two batches, resend later loads, and total the effect."""
+    lake, (everything,) = Lake.scratch(spark), _extracts(spark, source_dir)
+    changes = read_table(spark, source_dir, "trip_changes")
+    is_first = F.col("changed_at") < timestamp(second_batch_from)
+
+    def refresh_gold(run_id: str) -> _State:
+        with scratch_scope(spark):
+            refresh_marts(lake, run_id)
+            refresh_facts(lake, run_id, RUN_DATE)
+        return _state(lake)
+
+    load_silver(lake, everything, "initial-load")
+    before = refresh_gold("initial-load")
+    for number, batch in enumerate((changes.where(is_first), changes.where(~is_first)), start=1):
+        apply_deletes(lake, batch, f"deletes-{number}")
+    load_silver(lake, {"trips": split_loads(everything["trips"], baseline)[1]}, "resent")
+    compared = _compared(spark, before, refresh_gold(RUN_ID), [TRIPS.table_name, FACT_TABLE, *MARTS])
+    return records_frame(spark, compared, _COMPARISON)
+
+
+def replay_from_bronze(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
+    """Replay Bronze under the revised cleansing rules, and show what that did to each table."""
+    lake, (everything,) = Lake.scratch(spark), _extracts(spark, source_dir)
+    with scratch_scope(spark):
+        _land_and_cleanse(lake, everything, RUN_DATE)
+        refresh_marts(lake, "initial-load")
+    before = _state(lake)
+    replay_bronze(lake, run_id, REVISED_ENTITIES)
+    after = _state(lake)
+
+    def repriced(name: str) -> int:
+        old, new = (
+            state[name].read(spark).select(*_KEYS[name], F.col(AMOUNT_COLUMNS[name]).alias(label))
+            for label, state in (("old", before), ("new", after))
+        )
+        return old.join(new, _KEYS[name]).where("old != new").count()
+
+    counts = dict(zip(_KEYS, in_parallel(spark, repriced, _KEYS)))
+    compared = _compared(spark, before, after, [*SILVER_TABLES, *MARTS])
+    report = [{**row, "rows_repriced": counts.get(row["target"])} for row in compared]
+    return records_frame(spark, report, f"{_COMPARISON}, rows_repriced bigint")
+
+
+def catalog_lasting_names(
+    spark: SparkSession, source_dir: str, baseline: date = BASELINE_DATE
+) -> DataFrame:
+    """Publish Silver and Gold in the catalog, load more, and show what a new session sees."""
+    schemas = f"lake_{uuid.uuid4().hex[:12]}_{{layer}}"
+    lake, seen = Lake.scratch(spark, catalog_schema=schemas), []
+    names = {name: f"{schemas.format(layer=_layer(name))}.{name}" for name in (*SILVER_TABLES, *MARTS)}
+    for phase, load in enumerate(_extracts(spark, source_dir, baseline), start=1):
+        with scratch_scope(spark):
+            load_silver(lake, load, f"phase-{phase}")
+            refresh_marts(lake, f"phase-{phase}")
+        reader = spark.newSession()
+        for totals in control_totals(reader, names, lambda n: reader.table(names[n]), AMOUNT_COLUMNS):
+            name = totals["target"]
+            tags = dict(reader.sql(f"SHOW TBLPROPERTIES {names[name]}").collect())
+            labels = {"phase": phase, "table_name": name, "layer": _layer(name)}
+            seen.append({**labels, **totals, **tags, "has_pii": tags["has_pii"] == "true"})
+    schema = f"""phase bigint, table_name string, layer string, row_count bigint, amount {MONEY},
+        owner_tag string, refresh_tag string, has_pii boolean"""
+    return records_frame(spark, seen, schema)
+
+
+def lake_nightly_optimize(
+    spark: SparkSession, source_dir: str, baseline: date = BASELINE_DATE
+) -> DataFrame:
+    """Fill a lake in two loads, compact and cluster it, and list each table's rows and files."""
+    lake = Lake.scratch(spark)
+    with scratch_scope(spark):
+        for day, load in zip((baseline, RUN_DATE), _extracts(spark, source_dir, baseline)):
+            _land_and_cleanse(lake, load, day)
+        silver = stored(lake)
+        run_gate(lake, silver("trips"), trip_rules(silver, AS_OF), RUN_ID, "Silver", "silver_trips")
+        refresh_marts(lake, RUN_ID)
+    before = _state(lake)
+    maintain_lake(lake)
+    after = _state(lake)
+
+    labels = {
+        **{f"bronze_{name}": ("bronze", name) for name in ENTITIES},
+        "quarantine_silver_trips": ("gate", "dq_quarantine_trips"),
+        **{name: (_layer(name), name) for name in (*SILVER_TABLES, *MARTS)},
+    }
+
+    def with_files(totals: dict[str, Any]) -> dict[str, Any]:
+        name = totals["target"]
+        old, new = (len(state[name].read(spark).inputFiles()) for state in (before, after))
+        stage, target = labels[name]
+        return {**totals, "stage": stage, "target": target, "files_before": old, "files_after": new}
+
+    schema = f"""stage string, target string, row_count bigint, amount {MONEY},
+        files_before bigint, files_after bigint"""
+    report = in_parallel(spark, with_files, _totals(spark, after, list(labels)))
+    return records_frame(spark, report, schema)

@@ -1,7 +1,9 @@
-"""The daily run's result restated in DuckDB SQL over the raw tables, as an independent check."""
+"""The jobs on a whole lake restated in DuckDB SQL over the raw tables, as an independent check."""
 
 from farelake.bronze.sql import watermark_of
+from farelake.gold.sql import DIM_DATE
 from farelake.quality.sql import WITH_GATE
+from farelake.silver.sql import AT_BASELINE, LAST_CHANGES
 from farelake.sources.schemas import SOURCE_TABLES
 
 MART_NAMES = (
@@ -29,3 +31,117 @@ DAILY_MASTER_RUN = WITH_GATE + " UNION ALL ".join(
         *(f"SELECT 'gold', '{name}', count(*), NULL, NULL FROM {name}" for name in MART_NAMES),
     ]
 )
+
+UP_TO_FIRST_DAY = "modified_date <= TIMESTAMP '2026-09-30 01:00:00'"
+
+_SILVER_NAMES = [f"silver_{name}" for name in SOURCE_TABLES]
+
+# The key and the revenue of the tables that hold revenue.
+_REVENUE = {
+    "silver_trips": ("trip_code", "total_amount"),
+    "fact_trips": ("trip_code", "total_amount"),
+    "gold_driver_performance": ("driver_code", "total_revenue"),
+    "gold_customer_behavior": ("customer_code", "lifetime_value"),
+    "gold_peak_hours": ("pickup_hour::VARCHAR", "revenue"),
+    "gold_peak_zones": ("zone_name, city", "zone_revenue"),
+}
+
+
+def totals_of(*tables: str, **other_amounts: str) -> str:
+    """Each table as ``target``, with its ``row_count`` and the ``amount`` of its revenue."""
+    columns = {table: revenue for table, (_, revenue) in _REVENUE.items()} | other_amounts
+    amounts = {table: f"coalesce(sum({column}), 0)" for table, column in columns.items()}
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS target, count(*) AS row_count,
+                   {amounts.get(table, "NULL")}::DECIMAL(22, 2) AS amount FROM {table}"""
+        for table in tables
+    )
+
+
+def over_altered(statement: str, **tables: str) -> str:
+    """A subquery for a statement in which some raw tables stand for queries over themselves."""
+    altered = ", ".join(f"{name} AS ({query})" for name, query in tables.items())
+    return f"(WITH {altered} SELECT * FROM ({statement}))" if tables else f"({statement})"
+
+
+def _only(statement: str, condition: str) -> str:
+    return over_altered(statement, **{n: f"FROM {n} WHERE {condition}" for n in SOURCE_TABLES})
+
+
+def _before_and_after(targets: list[str], **altered: str) -> str:
+    totals = f"{WITH_GATE} {totals_of(*targets)}"
+    return f"""
+        SELECT target, earlier.row_count AS rows_before, later.row_count AS rows_after,
+               earlier.amount AS amount_before, later.amount AS amount_after
+        FROM ({totals}) earlier JOIN {over_altered(totals, **altered)} later USING (target)"""
+
+
+def _stored_by_run(is_new: str) -> str:
+    star = ["fact_trips", "dim_driver", "dim_customer", "dim_location", "dim_date"]
+    new_rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS target, count(*) AS new_rows FROM {name} WHERE {is_new}"
+        for name in (*SOURCE_TABLES, *_SILVER_NAMES)
+    )
+    return f"""{WITH_GATE},
+        dim_location AS (FROM silver_locations), dim_date AS ({DIM_DATE}), news AS ({new_rows})
+        SELECT IF(target IN {tuple(star)}, 'star', split_part(target, '_', 1)) AS stage, target,
+               row_count, new_rows, amount, NULL::DECIMAL(5, 2) AS overall_score
+        FROM ({totals_of(*_SILVER_NAMES, *MART_NAMES, *star)}) LEFT JOIN news USING (target)
+        UNION ALL
+        SELECT 'bronze', target, new_rows, NULL, NULL, NULL FROM news
+        WHERE target IN {tuple(SOURCE_TABLES)}
+        UNION ALL SELECT 'gate', 'dq_quarantine_trips', failed, NULL, NULL, overall_score FROM gate"""
+
+
+DAILY_RUN_SECOND_DAY = f"""
+    SELECT 1::BIGINT AS run_no, *
+    FROM {_only(_stored_by_run("true").replace("2026-10-01", "2026-09-30"), UP_TO_FIRST_DAY)}
+    UNION ALL SELECT 2, * FROM ({_stored_by_run(f"NOT {UP_TO_FIRST_DAY}")})"""
+
+# Without a driver, the rows of a deleted id are dropped if they win, and no older row steps in.
+HARD_DELETES_TO_GOLD = _before_and_after(
+    list(_REVENUE),
+    trips=f"""
+        SELECT * REPLACE (
+            IF(trip_id IN (SELECT trip_id FROM {LAST_CHANGES} WHERE change_operation = 'D'),
+               NULL, driver_id) AS driver_id)
+        FROM trips""",
+)
+
+_REVISED = {
+    "drivers": "SELECT * REPLACE (upper(trim(license_number, ' ')) AS license_number) FROM drivers",
+    "trips": """
+        SELECT * REPLACE (
+            IF(fare_amount >= 0, fare_amount, 0) + coalesce(tip_amount, 0)
+                + coalesce(tax_amount, 0) AS total_amount)
+        FROM trips""",
+}
+_PRICES = WITH_GATE + " UNION ALL ".join(
+    f" SELECT '{table}' AS target, [{key}] AS row_key, {revenue} AS price FROM {table}"
+    for table, (key, revenue) in _REVENUE.items()
+)
+
+REPLAY_FROM_BRONZE = f"""
+    SELECT totals.*, IF(amount_after IS NULL, NULL, coalesce(repriced, 0)) AS rows_repriced
+    FROM ({_before_and_after([*_SILVER_NAMES, *MART_NAMES], **_REVISED)}) totals
+    LEFT JOIN (
+        SELECT target, count(*) AS repriced
+        FROM ({_PRICES}) earlier JOIN {over_altered(_PRICES, **_REVISED)} later
+        USING (target, row_key) WHERE earlier.price <> later.price GROUP BY target)
+    USING (target)"""
+
+_NAMED_TABLES = f"""{WITH_GATE}
+    SELECT target AS table_name, split_part(target, '_', 1) AS layer, row_count, amount,
+           'data-engineering' AS owner_tag, 'daily' AS refresh_tag,
+           target IN ('silver_drivers', 'silver_customers') AS has_pii
+    FROM ({totals_of(*_SILVER_NAMES, *MART_NAMES, silver_payments="amount")})"""
+
+CATALOG_LASTING_NAMES = f"""
+    SELECT 1::BIGINT AS phase, * FROM {_only(_NAMED_TABLES, AT_BASELINE)}
+    UNION ALL SELECT 2, * FROM ({_NAMED_TABLES})"""
+
+LAKE_TOTALS_WITHOUT_FILES = f"""{WITH_GATE}, dq_quarantine_trips AS (FROM quarantine)
+    SELECT 'bronze' AS stage, * FROM ({totals_of(*SOURCE_TABLES)})
+    UNION ALL SELECT 'silver', * FROM ({totals_of(*_SILVER_NAMES)})
+    UNION ALL SELECT 'gate', * FROM ({totals_of("dq_quarantine_trips")})
+    UNION ALL SELECT 'gold', * FROM ({totals_of(*MART_NAMES)})"""

@@ -40,12 +40,13 @@ class RuleResult:
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The results of one rule set on one table."""
+    """The results of one rule set on one table. ``unscored`` ones count other things than rows."""
 
     layer: str
     table: str
     checked: int
     results: Sequence[RuleResult]
+    unscored: Sequence[RuleResult] = ()
 
     @property
     def overall_score(self) -> Decimal:
@@ -54,7 +55,12 @@ class QualityReport:
 
     def to_json(self) -> str:
         """The score in the form that an outside scheduler reads."""
-        return json.dumps({"overall_quality_score": float(self.overall_score)})
+        return score_json(self.overall_score)
+
+
+def score_json(score: Decimal, **labels: str) -> str:
+    """A score as a JSON object, after any labels that say what was scored."""
+    return json.dumps({**labels, "overall_quality_score": float(score)})
 
 
 def with_failure_count(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

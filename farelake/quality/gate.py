@@ -4,20 +4,21 @@ from collections.abc import Iterable, Sequence
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake import defaults
 from farelake.functions.numbers import money_sum
 from farelake.functions.times import timestamp, utc_now
 from farelake.gold.build import publish
-from farelake.monitoring.alerts import LOW_QUALITY, raise_alert, record_alerts
+from farelake.monitoring.alerts import LOW_QUALITY, Alert, raise_alerts, record_alerts
 from farelake.monitoring.audit import audit_id, audit_log
 from farelake.quality.checks import RULE_NAME, QualityReport, RuleResult, failing_rows, scores_by
 from farelake.quality.rules import Rule
 from farelake.session import together
 from farelake.sources.lake import QUARANTINE, Lake
 from farelake.sources.scratch import materialize
+from farelake.sources.table import Table
 
 RUN_ID = "_dq_run_id"
 
@@ -33,6 +34,12 @@ class QualityBelowThreshold(RuntimeError):
     """The gate halted a run."""
 
 
+def flagged_rows(rows: DataFrame, rules: Sequence[Rule], run_id: str) -> DataFrame:
+    """Failing rows as the quarantine holds them: once per broken rule, with run id and time."""
+    tags = {RUN_ID: F.lit(run_id), "_dq_flagged_ts": timestamp(utc_now())}
+    return failing_rows(rows, rules).withColumns(tags)
+
+
 def quarantine(
     lake: Lake, rows: DataFrame, rules: Sequence[Rule], run_id: str, layer: str, table: str
 ) -> QualityReport:
@@ -40,20 +47,26 @@ def quarantine(
 
     Repeating a run id with the same rules replaces that run's rows; other runs' rows stay.
     """
-    flagged = failing_rows(rows, rules).withColumns(
-        {RUN_ID: F.lit(run_id), "_dq_flagged_ts": timestamp(utc_now())}
-    )
-    batch = f"{run_id} {audit_id(*sorted(rule.name for rule in rules))}"
+    target, names = lake.table(QUARANTINE, table), sorted(rule.name for rule in rules)
     tally = Observation()
-    counts = (F.count_if(F.col(RULE_NAME) == rule.name).alias(rule.name) for rule in rules)
-    counted = flagged.hint("rebalance").observe(tally, *counts)
-    store = partial(lake.table(QUARANTINE, table).append, counted, batch, evolve=True)
+    counts = (F.count_if(F.col(RULE_NAME) == name).alias(name) for name in names)
+    counted = flagged_rows(rows, rules, run_id).hint("rebalance").observe(tally, *counts)
+    _drop_unlabelled(target, (F.col(RUN_ID) == run_id) & F.col(RULE_NAME).isin(names))
+    store = partial(target.append, counted, f"{run_id} {audit_id(*names)}", evolve=True)
     _, checked = together(lake.spark, store, rows.count)
     failed = tally.get
     results = [RuleResult(rule, checked, failed[rule.name]) for rule in rules]
     return QualityReport(layer, table, checked, results)
 
 
+def _drop_unlabelled(table: Table, condition: Column) -> None:
+    """Remove rows that no batch label can replace, such as those that compaction has merged."""
+    if table.exists() and (merged := table.snapshot().only(lambda f: f.batch is None)).folders:
+        rows = merged.read(table.spark)
+        if not rows.where(condition).isEmpty():
+            table.commit(table.stage(rows.where(~condition)), "DELETE", lambda f: bool(f.batch))
+
+
 def quarantined_rows(lake: Lake, table: str, run_id: str) -> DataFrame:
     """The rows that one run put in a table's quarantine, each once per rule that it broke."""
     return lake.table(QUARANTINE, table).read().where(F.col(RUN_ID) == run_id)
@@ -74,7 +87,7 @@ def log_reports(lake: Lake, run_id: str, reports: Iterable[QualityReport]) -> No
             "severity": result.rule.severity,
         }
         for report in reports
-        for result in report.results
+        for result in (*report.results, *report.unscored)
     ]
     for entry in entries:
         entry.update(audit_id=audit_id(*entry.values()), execution_datetime=now)
@@ -93,15 +106,28 @@ def run_gate(
 ) -> QualityReport:
     """Check a table, which stays unchanged, and alert if its score is under the threshold."""
     report = quarantine(lake, rows, rules, run_id, layer, table)
+    return act_on(lake, report, run_id, threshold, mode)
+
+
+def act_on(
+    lake: Lake, report: QualityReport, run_id: str, threshold: int, mode: GateMode
+) -> QualityReport:
+    """Log a report and pass it on. Under the threshold, raise an alert and halt if so set."""
     log_reports(lake, run_id, [report])
-    score = report.overall_score
-    if score < threshold:
-        raise_alert(lake, LOW_QUALITY, audit_id(run_id, table, score), run_id, table, score=score)
+    if (score := report.overall_score) < threshold:
+        raise_alerts(lake, [low_score_alert(report, run_id)], [run_id])
         if GateMode(mode) is GateMode.HALT:
-            raise QualityBelowThreshold(f"{table} scored {score}, under the threshold {threshold}")
+            verdict = f"{report.table} scored {score}, under the threshold {threshold}"
+            raise QualityBelowThreshold(verdict)
     return report
 
 
+def low_score_alert(report: QualityReport, run_id: str) -> Alert:
+    """The alert for a table that scored too low."""
+    table, score = report.table, report.overall_score
+    return Alert(LOW_QUALITY, audit_id(run_id, table, score), run_id, table, quality_score=score)
+
+
 def publish_gated_revenue(
     lake: Lake,
     trips: DataFrame,

@@ -5,28 +5,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.defaults import AS_OF, QUALITY_THRESHOLD, RUN_ID
+from farelake.bronze.bulk import land_history
+from farelake.defaults import AS_OF, QUALITY_THRESHOLD, RUN_DATE, RUN_ID
 from farelake.functions.numbers import MONEY, PERCENT
+from farelake.monitoring.alerts import alert_log
 from farelake.operators.joins import union_all
-from farelake.operators.sizing import reusable
 from farelake.quality import gate, suites
 from farelake.quality.checks import OBSERVED, RULE_NAME, SEVERITY, QualityReport, profile, scores_by
 from farelake.quality.keys import check_foreign_keys, quarantine_duplicates
+from farelake.quality.lake_gate import STEADY_SOURCES, gate_tables
 from farelake.quality.replay import CORRECTABLE, replay_quarantine
 from farelake.quality.rules import Rule
 from farelake.quality.volume import volume_anomalies
 from farelake.session import in_parallel
-from farelake.silver.entities import TRIPS_BY_MONTH
-from farelake.silver.tables import SilverTable, cleansed
+from farelake.silver.entities import ENTITIES, TRIPS
+from farelake.silver.tables import SilverTable, cleansed, load_silver, stored
 from farelake.sources.lake import Lake
 from farelake.sources.readers import FolderSource, read_table, records_frame
 from farelake.sources.schemas import SOURCE_TABLES, SourceTable
 
+_RULE_RESULTS = f"""rule_name string, rule_category string, severity string, records_checked bigint,
+    records_failed bigint, rule_score {PERCENT}, overall_score {PERCENT}"""
+
 
 def _gate_trips(lake: Lake, source_dir: str, run_id: str) -> QualityReport:
     silver = cleansed(lake.spark, source_dir)
     rules = suites.trip_rules(silver, AS_OF)
-    return gate.run_gate(lake, reusable(silver("trips")), rules, run_id, "Silver", "silver_trips")
+    return gate.run_gate(lake, silver("trips"), rules, run_id, "Silver", "silver_trips")
 
 
 def _profile_bronze(
@@ -43,11 +48,10 @@ def _profile_bronze(
     return reports
 
 
-def quality_gate_run(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
-    """Run the gate on the Silver trips and return each rule's result and the overall score."""
-    report = _gate_trips(Lake.scratch(spark), source_dir, run_id)
-    results = [
+def _rule_results(report: QualityReport, **shared) -> list[dict]:
+    return [
         {
+            "checked_table": report.table,
             "rule_name": result.rule.name,
             "rule_category": result.rule.category,
             "severity": result.rule.severity,
@@ -55,12 +59,35 @@ def quality_gate_run(spark: SparkSession, source_dir: str, run_id: str = RUN_ID)
             "records_failed": result.failed,
             "rule_score": result.score,
             "overall_score": report.overall_score,
-            "alert": report.overall_score < QUALITY_THRESHOLD,
+            **shared,
         }
-        for result in report.results
+        for result in (*report.results, *report.unscored)
+    ]
+
+
+def quality_gate_run(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
+    """Run the gate on the Silver trips and return each rule's result and the overall score."""
+    report = _gate_trips(Lake.scratch(spark), source_dir, run_id)
+    results = _rule_results(report, alert=report.overall_score < QUALITY_THRESHOLD)
+    return records_frame(spark, results, f"{_RULE_RESULTS}, alert boolean")
+
+
+def quality_gate_all_tables(
+    spark: SparkSession, source_dir: str, run_id: str = RUN_ID
+) -> DataFrame:
+    """Store and gate all five Silver tables, and check the volume of the daily loads."""
+    lake = Lake.scratch(spark)
+    raw = {name: read_table(spark, source_dir, name) for name in ENTITIES}
+    in_parallel(spark, lambda name: land_history(lake, name, raw[name], RUN_DATE), STEADY_SOURCES)
+    load_silver(lake, raw, "initial-load")
+    reports = gate_tables(lake, suites.silver_rules(stored(lake), AS_OF), run_id)
+    alerts = dict(alert_log(lake).read().groupBy("source_name").count().collect())
+    results = [
+        result
+        for report in reports
+        for result in _rule_results(report, alert_count=alerts.get(report.table, 0))
     ]
-    schema = f"""rule_name string, rule_category string, severity string, records_checked bigint,
-        records_failed bigint, rule_score {PERCENT}, overall_score {PERCENT}, alert boolean"""
+    schema = f"checked_table string, {_RULE_RESULTS}, alert_count bigint"
     return records_frame(spark, results, schema)
 
 
@@ -82,8 +109,7 @@ def dq_custom_amount_rules(spark: SparkSession, source_dir: str, run_id: str = R
     """Quarantine trips whose total differs from its parts or its payments, and show by how much."""
     silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
     rules = suites.amount_rules(silver("payments"))
-    trips = reusable(silver("trips"))
-    report = gate.quarantine(lake, trips, rules, run_id, "Silver", "silver_trips")
+    report = gate.quarantine(lake, silver("trips"), rules, run_id, "Silver", "silver_trips")
     gate.log_reports(lake, run_id, [report])
     compared = F.col(OBSERVED).cast(MONEY)
     return gate.quarantined_rows(lake, "silver_trips", run_id).select(
@@ -170,7 +196,7 @@ def dq_gated_publish(
 def quarantine_replay(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Store and check the Silver trips, then resolve the quarantine by the stewards' decisions."""
     silver, lake = cleansed(spark, source_dir), Lake.scratch(spark)
-    trips = SilverTable(lake, TRIPS_BY_MONTH)
+    trips = SilverTable(lake, TRIPS)
     trips.replace_all(silver("trips"), run_id)
     rules = suites.single_trip_rules(silver, AS_OF)
     gate.quarantine(lake, trips.table.read(), rules, run_id, "Silver", trips.table.name)

@@ -256,3 +256,60 @@ VOLUME_ANOMALY = """
                 WHEN 14 * row_count < week_rows OR 7 * row_count > 2 * week_rows THEN 'Warning'
                 ELSE 'OK' END AS severity
     FROM compared"""
+
+
+def _repeated(table: str, column: str) -> tuple[str, ...]:
+    fails = f"{column} IN (SELECT {column} FROM silver_{table} GROUP BY 1 HAVING count(*) > 1)"
+    return f"DuplicateCheck_{column}", "Duplicate", "Warning", fails
+
+
+def _unknown(column: str, parent: str) -> tuple[str, ...]:
+    fails = f"{column} IS NOT NULL AND {column} NOT IN (SELECT {parent}_id FROM silver_{parent}s)"
+    return f"ReferentialCheck_{column}", "Referential", "Critical", fails
+
+
+_TABLE_RULES = {
+    "trips": _TRIP_RULES,
+    "payments": (
+        _repeated("payments", "payment_id"),
+        [part.replace("pickup_datetime", "processed_datetime") for part in SINGLE_TRIP_RULES[5]],
+        _unknown("trip_id", "trip"),
+    ),
+    "drivers": (
+        _repeated("drivers", "driver_id"),
+        _repeated("drivers", "license_number"),
+        _unknown("home_location_id", "location"),
+    ),
+    "customers": (_repeated("customers", "customer_id"), _unknown("home_location_id", "location")),
+    "locations": (
+        ("RangeCheck_latitude", "Range", "Warning", "abs(latitude) > 90"),
+        ("RangeCheck_longitude", "Range", "Warning", "abs(longitude) > 180"),
+    ),
+}
+_ROW_RULE_COUNTS = " UNION ALL ".join(
+    f"""SELECT 'silver_{table}', '{name}', '{category}', '{severity}', count(*),
+               count(*) FILTER (fails)
+        FROM (SELECT {fails} AS fails FROM silver_{table})"""
+    for table, rules in _TABLE_RULES.items()
+    for name, category, severity, fails in rules
+)
+
+QUALITY_GATE_ALL_TABLES = f"""{WITH_SILVER},
+    row_rules (checked_table, rule_name, rule_category, severity, records_checked, records_failed)
+        AS ({_ROW_RULE_COUNTS}),
+    days AS (SELECT 'silver_' || source_table AS checked_table, severity FROM ({VOLUME_ANOMALY})),
+    all_rules AS (
+        FROM row_rules UNION ALL
+        SELECT checked_table, 'VolumeCheck_load_date', 'Volume',
+               IF(bool_or(severity = 'Critical'), 'Critical', 'Warning'), count(*),
+               count(*) FILTER (severity <> 'OK')
+        FROM days GROUP BY 1),
+    scores AS (
+        SELECT checked_table, {score("max(records_checked)", "sum(records_failed)")} AS overall_score
+        FROM row_rules GROUP BY 1)
+    SELECT all_rules.*, {score("records_checked", "records_failed")} AS rule_score, overall_score,
+           (overall_score < 95)::BIGINT + (
+               SELECT count(*) FROM days
+               WHERE days.checked_table = scores.checked_table AND days.severity = 'Critical')
+               AS alert_count
+    FROM all_rules JOIN scores USING (checked_table)"""

@@ -28,15 +28,16 @@ from farelake.sources.schemas import REQUIRED, SOURCE_TABLES, SourceTable
 MAX_FARE = 1000
 MAX_DISTANCE_MILES = 500
 
+_BUSINESS_START = datetime.combine(defaults.FIRST_BUSINESS_DAY, time.min)
+
 
 def single_trip_rules(silver: SilverReader, as_of: datetime) -> list[Rule]:
     """The standard rules that judge a trip without looking at other trips."""
-    business_start = datetime.combine(defaults.FIRST_BUSINESS_DAY, time.min)
     return [
         *map(null_check, ("trip_id", "driver_id", "customer_id")),
         range_check("fare_amount", 0, MAX_FARE),
         range_check("trip_distance_miles", 0, MAX_DISTANCE_MILES),
-        date_validity_check("pickup_datetime", business_start, as_of),
+        date_validity_check("pickup_datetime", _BUSINESS_START, as_of),
         referential_check("driver_id", _ids(silver, "drivers")),
         referential_check("customer_id", _ids(silver, "customers")),
     ]
@@ -49,6 +50,27 @@ def trip_rules(
     return [duplicate_check("trip_code", within=unique_within), *single_trip_rules(silver, as_of)]
 
 
+def silver_rules(silver: SilverReader, as_of: datetime) -> dict[str, list[Rule]]:
+    """The standard rules for each entity's Silver table."""
+    return {
+        "trips": trip_rules(silver, as_of),
+        "payments": [
+            duplicate_check("payment_id"),
+            date_validity_check("processed_datetime", _BUSINESS_START, as_of),
+            referential_check("trip_id", _ids(silver, "trips")),
+        ],
+        "drivers": [
+            *map(duplicate_check, ("driver_id", "license_number")),
+            *foreign_key_rules(SOURCE_TABLES["drivers"], silver),
+        ],
+        "customers": [
+            duplicate_check("customer_id"),
+            *foreign_key_rules(SOURCE_TABLES["customers"], silver),
+        ],
+        "locations": [range_check("latitude", -90, 90), range_check("longitude", -180, 180)],
+    }
+
+
 def amount_rules(payments: DataFrame) -> list[Rule]:
     """A trip's total equals its parts, and a completed trip's its successful payments."""
     paid_per_trip = (

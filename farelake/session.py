@@ -25,6 +25,7 @@ SESSION_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def build_session(
@@ -37,10 +38,15 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def list_folders_with_one_task_per_core(spark: SparkSession) -> None:
-    """Replace Spark's default of one listing task per folder, unless the session chose its own."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+def tune_for_many_folders(spark: SparkSession) -> None:
+    """Replace two defaults that slow down partitioned tables, unless the session chose its own.
+
+    Spark would list with one task per folder, and leave one task to write all folders of a batch.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    for setting, value in {_LISTING_TASKS: cores, _SMALLEST_TASK: "64k"}.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def in_parallel(

@@ -10,11 +10,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.fares import total_of_parts
 from farelake.functions.numbers import at_least, null_below
 from farelake.functions.text import lower_case, title_case, upper_case
 from farelake.functions.times import period_start, seconds_between
 from farelake.operators.dedup import latest_per_key
-from farelake.operators.joins import flag_keys
 from farelake.sources import schemas
 
 LICENSE_PATTERN = r"\ALIC-[0-9]{6}\z"
@@ -30,8 +30,8 @@ class Entity:
 
     ``rejections`` maps each reason for dropping a record to its SQL condition on the raw row; the
     first that holds is reported. With ``recoded_ids`` the source may give an id a new code, and
-    only the id's latest row competes for a code. ``month_of`` names a time column whose month is
-    stored as ``partition_by``.
+    only the id's latest row competes for a code. ``period`` names a time column and a grain; the
+    start of that period is stored as ``partition_by``.
     """
 
     source: schemas.SourceTable
@@ -39,7 +39,7 @@ class Entity:
     rejections: Mapping[str, str] = field(default_factory=dict)
     recoded_ids: bool = False
     partition_by: str | None = None
-    month_of: str | None = None
+    period: tuple[str, str] | None = None
 
     @property
     def name(self) -> str:
@@ -67,29 +67,27 @@ class Entity:
         reasons = (F.when(F.expr(test), reason) for reason, test in self.rejections.items())
         return F.coalesce(*reasons, F.lit(None).cast("string"))
 
+    def candidates(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that compete for their code."""
+        return self.latest_per_id(raw) if self.recoded_ids else raw
+
+    def latest(self, raw: DataFrame) -> DataFrame:
+        """Each code's winning raw row."""
+        return latest_per_key(self.candidates(raw), self.keys, self.order_by)
+
     def cleanse(self, raw: DataFrame) -> DataFrame:
         """The Silver rows of a raw table."""
-        latest = latest_per_key(self._candidates(raw), self.keys, self.order_by)
-        return self.repair(latest.where(self.reject_reason().isNull()))
+        return self.repair(self.latest(raw).where(self.reject_reason().isNull()))
 
     def rejected(self, raw: DataFrame) -> DataFrame:
-        """The latest raw rows that ``cleanse`` drops.
-
-        Only a code with a faulty row can end up here, so the other codes are never deduplicated.
-        """
-        candidates, faulty = self._candidates(raw), self.reject_reason().isNotNull()
-        suspects = candidates.where(faulty).select(self.keys).distinct()
-        rivals = flag_keys(candidates, suspects, "_suspect").where("_suspect").select(raw.columns)
-        return latest_per_key(rivals, self.keys, self.order_by).where(faulty)
+        """The latest raw rows that ``cleanse`` drops."""
+        return self.latest(raw).where(self.reject_reason().isNotNull())
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the partition column, unless it is one of the business columns."""
-        if self.month_of is None:
+        if self.period is None:
             return rows
-        return rows.withColumn(self.partition_by, period_start(self.month_of, "month"))
-
-    def _candidates(self, raw: DataFrame) -> DataFrame:
-        return self.latest_per_id(raw) if self.recoded_ids else raw
+        return rows.withColumn(self.partition_by, period_start(*self.period))
 
 
 def repair_trips(rows: DataFrame) -> DataFrame:
@@ -161,8 +159,8 @@ PAYMENTS = Entity(
     schemas.PAYMENTS,
     repair_payments,
     {"missing_amount": "amount IS NULL", "negative_amount": "amount < 0"},
-    partition_by="processed_month",
-    month_of="processed_datetime",
+    partition_by="processed_date",
+    period=("processed_datetime", "day"),
 )
 DRIVERS = Entity(
     schemas.DRIVERS,
@@ -170,7 +168,12 @@ DRIVERS = Entity(
     {"bad_license": f"(license_number RLIKE r'{LICENSE_PATTERN}') IS NOT TRUE"},
     partition_by="driver_status",
 )
-CUSTOMERS = Entity(schemas.CUSTOMERS, repair_customers)
+CUSTOMERS = Entity(
+    schemas.CUSTOMERS,
+    repair_customers,
+    partition_by="signup_month",
+    period=("signup_date", "month"),
+)
 LOCATIONS = Entity(
     schemas.LOCATIONS,
     repair_locations,
@@ -179,10 +182,25 @@ LOCATIONS = Entity(
 )
 
 ENTITIES = {entity.name: entity for entity in (TRIPS, PAYMENTS, DRIVERS, CUSTOMERS, LOCATIONS)}
-
-# For loads that each span months: daily folders would save them no rewriting, only add files.
-TRIPS_BY_MONTH = replace(TRIPS, partition_by="trip_month", month_of="pickup_datetime")
-ENTITIES_BY_MONTH = {**ENTITIES, TRIPS.name: TRIPS_BY_MONTH}
+SILVER_TABLES = tuple(entity.table_name for entity in ENTITIES.values())
+
+# The rules as revised: a licence is tidied before its check, and a trip's total is recomputed from
+# its cleansed parts. A lake changes over to them by a replay of Bronze.
+REVISED_ENTITIES = {
+    **ENTITIES,
+    TRIPS.name: replace(
+        TRIPS, repair=lambda rows: repair_trips(rows).withColumn("total_amount", total_of_parts())
+    ),
+    DRIVERS.name: replace(
+        DRIVERS,
+        repair=lambda rows: repair_drivers(rows).withColumn(
+            "license_number", upper_case("license_number")
+        ),
+        rejections={
+            "bad_license": f"(upper(trim(license_number)) RLIKE r'{LICENSE_PATTERN}') IS NOT TRUE"
+        },
+    ),
+}
 
 # The columns that identify a trip and show what loads most often change.
 TRIP_SUMMARY = (

@@ -9,7 +9,7 @@ from farelake.defaults import BASELINE_DATE, RUN_ID
 from farelake.operators.joins import union_all
 from farelake.session import in_parallel
 from farelake.silver import entities
-from farelake.silver.entities import ENTITIES, ENTITIES_BY_MONTH, TRIPS, TRIP_SUMMARY, Entity
+from farelake.silver.entities import ENTITIES, TRIPS, TRIP_SUMMARY, Entity
 from farelake.silver.replica import TripReplica
 from farelake.silver.tables import REJECT_REASON, SilverTable, load_silver
 from farelake.sources.lake import SILVER, Lake
@@ -31,7 +31,7 @@ def silver_trips(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) ->
 def silver_payments(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """One standardised row per payment code, with the columns that trace it to its load."""
     payments = _stored(spark, source_dir, entities.PAYMENTS, run_id)
-    return payments.drop("load_date", "processed_month", "_silver_processed_ts")
+    return payments.drop("load_date", "processed_date", "_silver_processed_ts")
 
 
 def silver_drivers(spark: SparkSession, source_dir: str, run_id: str = RUN_ID) -> DataFrame:
@@ -81,7 +81,7 @@ def bronze_to_silver_run(spark: SparkSession, source_dir: str, run_id: str = RUN
         {
             "target_table": name,
             "rows_read": counts.processed,
-            "rows_superseded": counts.processed - counts.rejected - counts.inserted,
+            "rows_superseded": counts.superseded,
             "rows_rejected": counts.rejected,
             "rows_written": rows_written,
         }
@@ -99,7 +99,7 @@ def silver_trips_upsert(
     lake = Lake.scratch(spark)
     earlier, later = split_loads(read_table(spark, source_dir, "trips"), baseline)
     for run_id, batch in (("baseline", earlier), ("upsert", later), ("retry", later)):
-        load_silver(lake, {"trips": batch}, run_id, entities=ENTITIES_BY_MONTH)
+        load_silver(lake, {"trips": batch}, run_id)
     table = lake.table(SILVER, TRIPS.table_name)
     at_baseline = table.read(version=0).selectExpr("trip_code", "true AS was_stored")
     action = (

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import id_range
 from farelake.monitoring.audit import run_job
 from farelake.operators.merge import RowCounts, upsert
 from farelake.silver.entities import TRIPS
@@ -27,9 +28,7 @@ class TripReplica:
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.table = lake.table(
-            SILVER, "trips_replica", "pickup_month", required=["trip_id"], few_partitions=True
-        )
+        self.table = lake.table(SILVER, "trips_replica", "id_range", required=["trip_id"])
         self.deletions = lake.table(CONTROL, "trips_replica_deletions")
 
     def seed(self, raw_trips: DataFrame) -> None:
@@ -60,5 +59,4 @@ class TripReplica:
 
 
 def _stored_form(rows: DataFrame) -> DataFrame:
-    month = F.trunc(F.to_date("pickup_datetime"), "month")
-    return rows.drop("change_operation").withColumn("pickup_month", month)
+    return rows.drop("change_operation").withColumn("id_range", id_range("trip_id"))

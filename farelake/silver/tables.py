@@ -7,20 +7,23 @@ from functools import cache, partial
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.times import timestamp, utc_now
 from farelake.monitoring.audit import run_job
+from farelake.operators.joins import flag_keys
 from farelake.operators.merge import RowCounts, upsert
 from farelake.session import together
 from farelake.silver.entities import ENTITIES, Entity
 from farelake.sources.lake import CONTROL, REJECTED, SILVER, Lake
 from farelake.sources.readers import read_table
 from farelake.sources.schemas import SOURCE_SYSTEM
+from farelake.sources.scratch import materialize, release
 from farelake.sources.table import Table
 
 REJECT_REASON = "_reject_reason"
+DELETED_AT_SOURCE = "deleted_at_source"
 
 # Gives an entity's Silver rows by name, such as "trips".
 SilverReader = Callable[[str], DataFrame]
@@ -47,34 +50,27 @@ def _once_each(read: SilverReader) -> SilverReader:
     return read_once
 
 
+class RowsUnaccounted(RuntimeError):
+    """A refresh wrote other than one row per accepted code; nothing was committed."""
+
+
 class SilverTable:
-    """An entity's Silver table, together with the table of the raw rows it rejected."""
+    """An entity's Silver table, with the raw rows it rejected and the ids its source deleted."""
 
     def __init__(self, lake: Lake, entity: Entity):
         self.lake = lake
         self.entity = entity
-        self.table = lake.table(
-            SILVER,
-            entity.table_name,
-            entity.partition_by,
-            required=entity.keys,
-            few_partitions=entity.month_of is not None,
-        )
+        self.table = lake.table(SILVER, entity.table_name, entity.partition_by, entity.keys)
         self.rejected = lake.table(REJECTED, entity.name)
+        self.last_changes = lake.table(CONTROL, f"last_changes_of_{entity.name}", "id_range")
 
     def refresh(self, raw: DataFrame, run_id: str, **commit: Any) -> RowCounts:
-        """Replace the table with the Silver rows of ``raw``, and keep those it rejects."""
-        entity = self.entity
-        if entity.recoded_ids:
-            self._latest_by_id().overwrite(entity.latest_per_id(raw))
-        written, rejected, processed = together(
-            self.lake.spark,
-            lambda: self.table.stage(self.stamp(entity.cleanse(raw), run_id), evolve=True),
-            lambda: self.keep_rejected(raw, run_id),
-            raw.count,
-        )
-        self.table.commit(written, "WRITE", details={"rows_added": written.row_count}, **commit)
-        return RowCounts(processed, inserted=written.row_count, rejected=rejected)
+        """Replace the table with the Silver rows of ``raw``, and the rejected rows likewise.
+
+        The whole rows are deduplicated once. A separate pass that shuffles little more than the
+        codes counts how many rows each code has and whether it is rejected. Both must agree.
+        """
+        return self._rebuild(raw, run_id, partial(self.rejected.overwrite, evolve=True), commit)
 
     def upsert(self, raw: DataFrame, run_id: str, **commit: Any) -> RowCounts:
         """Merge a batch, leaving the table as a refresh from all batches so far would.
@@ -83,19 +79,19 @@ class SilverTable:
         """
         if not self.table.exists():
             return self.refresh(raw, run_id, **commit)
-        entity = self.entity
-        if entity.recoded_ids:
+        if self.entity.recoded_ids:
             # An id that changes its code can hand the old one back to a row that had lost it.
             known = self._latest_by_id().read().unionByName(raw)
-            return replace(self.refresh(known, run_id, **commit), processed=raw.count())
+            counts = self._rebuild(known, run_id, self._append_rejected, commit)
+            return replace(counts, processed=raw.count(), superseded=None)
         return upsert(
             self.table,
             self._tag(raw, run_id),
-            entity.keys,
-            entity.order_by,
+            self.entity.keys,
+            self.entity.order_by,
             delete_when=F.isnotnull(REJECT_REASON),
             tombstones=self.rejected,
-            to_table_rows=lambda rows: self.stamp(entity.repair(rows.drop(REJECT_REASON)), run_id),
+            to_table_rows=partial(self._stored_form, run_id=run_id),
             **commit,
         )
 
@@ -105,18 +101,15 @@ class SilverTable:
 
     def replace_dates(self, rows: DataFrame, first: date, last: date, run_id: str) -> None:
         """Make cleansed rows the whole content of the date partitions from first to last."""
-        if self.entity.month_of:
-            raise ValueError(f"{self.table.name} is stored by month, so days cannot be replaced")
+        _, grain = self.entity.period or (None, "day")
+        if grain != "day":
+            raise ValueError(f"{self.table.name} is stored by {grain}, so days cannot be replaced")
         days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
         self.table.replace_partitions(self.stamp(rows, run_id), days)
 
-    def keep_rejected(self, raw: DataFrame, run_id: str) -> int:
-        """Store the raw rows that cleansing drops, once per run, and return their number."""
-        if not self.entity.rejections:
-            return 0
-        dropped = self._tag(self.entity.rejected(raw), run_id).hint("rebalance")
-        version = self.rejected.append(dropped, batch=run_id, evolve=True)
-        return version.snapshot.only(lambda folder: folder.batch == run_id).row_count
+    def keep_rejected(self, raw: DataFrame, run_id: str) -> None:
+        """Store the raw rows that cleansing drops, unless they are stored already."""
+        self._append_rejected(self._tag(self.entity.rejected(raw), run_id))
 
     def stamp(self, rows: DataFrame, run_id: str) -> DataFrame:
         """Add the columns that trace a stored row to its source, load and run."""
@@ -131,9 +124,64 @@ class SilverTable:
             }
         )
 
+    def _rebuild(
+        self,
+        raw: DataFrame,
+        run_id: str,
+        store_rejected: Callable[[DataFrame], object],
+        commit: Mapping[str, Any],
+    ) -> RowCounts:
+        entity, tagged = self.entity, self._tag(raw, run_id)
+        accepted = entity.latest(tagged).where(F.isnull(REJECT_REASON))
+        written, (rejected, tally), processed = together(
+            self.lake.spark,
+            lambda: self.table.stage(self._stored_form(accepted, run_id), evolve=True),
+            lambda: self._tally_codes(entity.candidates(tagged)),
+            raw.count,
+        )
+        counts = RowCounts(
+            processed,
+            inserted=written.row_count,
+            rejected=tally["rejected"],
+            superseded=processed - tally["codes"],
+        )
+        if counts.processed != counts.superseded + counts.rejected + counts.inserted:
+            raise RowsUnaccounted(f"The rows of {self.table.name} do not add up: {counts}")
+        if entity.recoded_ids:
+            self._latest_by_id().overwrite(entity.latest_per_id(raw))
+        if entity.rejections:
+            store_rejected(rejected.hint("rebalance"))
+        release(rejected)
+        self.table.commit(written, "WRITE", details={"rows_added": written.row_count}, **commit)
+        return counts
+
+    def _tally_codes(self, tagged: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The winning rows that are rejected, and the numbers of ``codes`` and ``rejected``."""
+        if_rejected = F.when(F.isnotnull(REJECT_REASON), F.struct(*tagged.columns))
+        winner = F.max_by(if_rejected, F.struct(*self.entity.order_by)).alias("winner")
+        tally = Observation()
+        codes = tagged.groupBy(self.entity.keys).agg(winner)
+        codes = codes.observe(tally, F.count("*").alias("codes"), F.count("winner").alias("rejected"))
+        return materialize(codes.where(F.isnotnull("winner")).select("winner.*")), tally.get
+
+    def _append_rejected(self, tagged: DataFrame) -> None:
+        if self.rejected.exists():
+            identity = [*self.entity.keys, *self.entity.order_by]
+            tagged = tagged.join(self.rejected.read().select(identity), identity, "left_anti")
+        self.rejected.append(tagged.hint("rebalance"), evolve=True)
+
     def _tag(self, raw: DataFrame, run_id: str) -> DataFrame:
-        tags = {REJECT_REASON: self.entity.reject_reason(), "_ingestion_run_id": F.lit(run_id)}
-        return raw.withColumns(tags)
+        """Add the run id, and why a row cannot enter Silver if it wins."""
+        rows, reason = raw, self.entity.reject_reason()
+        if self.last_changes.exists():
+            deleted = self.last_changes.read().where("is_deleted")
+            rows = flag_keys(raw, deleted.select(self.entity.source.id_column), "_is_deleted")
+            reason = F.coalesce(reason, F.when(F.col("_is_deleted"), DELETED_AT_SOURCE))
+        run = F.lit(run_id).alias("_ingestion_run_id")
+        return rows.select(*raw.columns, reason.alias(REJECT_REASON), run)
+
+    def _stored_form(self, tagged: DataFrame, run_id: str) -> DataFrame:
+        return self.stamp(self.entity.repair(tagged.drop(REJECT_REASON, "_ingestion_run_id")), run_id)
 
     def _latest_by_id(self) -> Table:
         return self.lake.table(CONTROL, f"latest_{self.entity.name}_by_id")
@@ -162,7 +210,7 @@ def load_silver(
             raw = raw.where(F.col("load_date").isin(*load_dates))
         write = target.refresh if full_refresh else target.upsert
         counts = write(raw, run_id, marks=(marks or {}).get(name))
-        target.table.register()
+        lake.register(SILVER, target.table)
         return counts
 
     work = {entities[name].table_name: partial(load, name) for name in bronze}

@@ -24,12 +24,12 @@ class Files:
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
 
     def read_json(self, path: str) -> Any:
         """The record that a file holds."""
@@ -59,6 +59,3 @@ class Files:
     def remove(self, path: str) -> None:
         """Delete a folder. Only for folders that the caller itself wrote in this process."""
         self._system.delete(self._path(path), True)
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []

@@ -41,6 +41,17 @@ class Database:
         predicates[0] += f" OR {key} IS NULL"
         return self.select(table, SCHEMAS[table], predicates)
 
+    def discover(self, table: str) -> DataFrame:
+        """All rows of any table as the database describes it, over one connection."""
+        return self.spark.read.jdbc(self.url, table, properties=self.properties)
+
+    def key_range(self, table: str, key: str) -> tuple[int, int | None, int | None]:
+        """A table's number of rows and its least and greatest key, computed by the database."""
+        column, names = self._quoted(key), ("row_count", "low", "high")
+        figures = zip(("COUNT(*)", f"MIN({column})", f"MAX({column})"), map(self._quoted, names))
+        query = f"(SELECT {', '.join(map(' AS '.join, figures))} FROM {table}) key_range"
+        return tuple(self.select(query, ", ".join(f"{name} bigint" for name in names)).first())
+
     def read_ranges(self, table: str, key: str, boundaries: Sequence[int]) -> DataFrame:
         """All rows over one connection per range. The outer ranges are open, so none is lost."""
         if not boundaries:

@@ -4,10 +4,12 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from farelake.session import list_folders_with_one_task_per_core
+from farelake.session import tune_for_many_folders
 from farelake.sources.files import Files
 from farelake.sources.jdbc import Database
+from farelake.sources.schemas import PII_COLUMNS
 from farelake.sources.scratch import scratch_folder
+from farelake.sources.sql_names import CatalogName
 from farelake.sources.table import Table
 
 BRONZE = "bronze"
@@ -19,12 +21,16 @@ CONTROL = "control"
 
 LAYERS = (BRONZE, SILVER, GOLD, REJECTED, QUARANTINE, CONTROL)
 
+# The glossary tags of every table that is named in the catalog.
+CATALOG_TAGS = {"owner_tag": "data-engineering", "refresh_tag": "daily"}
+
 
 class Lake:
     """Tables live at ``<root>/<layer>/<name>``.
 
     If given, ``control_database`` takes the audit logs, and ``catalog_schema`` of the cluster's
-    catalog gets a lasting view of each Gold table that is published.
+    catalog gets a lasting view of each Silver and Gold table. ``{layer}`` in that name stands for
+    the table's layer, as in ``rides_{layer}``.
     """
 
     def __init__(
@@ -38,12 +44,12 @@ class Lake:
         self.root = str(root).rstrip("/")
         self.control_database = control_database
         self.catalog_schema = catalog_schema
-        list_folders_with_one_task_per_core(spark)
+        tune_for_many_folders(spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, catalog_schema: str | None = None) -> "Lake":
         """A new, empty lake in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake"), catalog_schema=catalog_schema)
 
     def table(
         self,
@@ -51,11 +57,21 @@ class Lake:
         name: str,
         partition_by: str | None = None,
         required: Collection[str] = (),
-        few_partitions: bool = False,
     ) -> Table:
         """A handle on one table, which need not exist yet."""
         path = f"{self.root}/{layer}/{name}"
-        return Table(self.spark, path, partition_by, required, few_partitions)
+        return Table(self.spark, path, partition_by, required)
+
+    def register(self, layer: str, table: Table) -> None:
+        """Make a table available to SQL: in this session, and in the catalog schema if given."""
+        if not table.is_registered():
+            table.register()
+        if self.catalog_schema:
+            schema = self.catalog_schema.format(layer=layer)
+            has_pii = not PII_COLUMNS.isdisjoint(table.snapshot().schema.names)
+            tags = {**CATALOG_TAGS, "has_pii": str(has_pii).lower()}
+            location = f"{self.root}/catalog/{schema}"
+            table.name_in_catalog(CatalogName(schema, table.name, location, tags))
 
     def tables(self, layer: str) -> list[Table]:
         """The tables of a layer that have a committed version."""

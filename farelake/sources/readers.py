@@ -1,6 +1,6 @@
 """Reading source tables with their declared schemas."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any, Protocol
@@ -14,10 +14,16 @@ from farelake.sources.schemas import SCHEMAS
 
 
 class Source(Protocol):
-    """A system that delivers the declared tables."""
+    """A system that delivers tables."""
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
+        """All rows of a declared table."""
+
+    def discover(self, table: str) -> DataFrame:
+        """All rows of any table, with the schema that the source itself reports."""
+
+    def key_range(self, table: str, key: str) -> tuple[int, int | None, int | None]:
+        """A table's number of rows, and its least and greatest ``key``."""
 
     def read_ranges(self, table: str, key: str, boundaries: Sequence[int]) -> DataFrame:
         """All rows of a table, fetched in parallel; each boundary starts a range of ``key``."""
@@ -25,14 +31,26 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A folder that holds each table as the Parquet file or folder ``<table>.parquet``."""
+    """A folder that holds each table as the Parquet file or folder ``<table>.parquet``.
+
+    If ``offered`` is given, the folder's other files are no part of the source.
+    """
 
     spark: SparkSession
     folder: str
+    offered: Collection[str] | None = None
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.folder, table)
 
+    def discover(self, table: str) -> DataFrame:
+        if self.offered is not None and table not in self.offered:
+            raise LookupError(f"The source has no table {table!r}")
+        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+
+    def key_range(self, table: str, key: str) -> tuple[int, int | None, int | None]:
+        return tuple(self.read(table).agg(F.count("*"), F.min(key), F.max(key)).first())
+
     def read_ranges(self, table: str, key: str, boundaries: Sequence[int]) -> DataFrame:
         """Files already split into parallel tasks, so one scan serves all ranges."""
         return self.read(table)

@@ -181,6 +181,8 @@ LOCATIONS = SourceTable(
 
 SOURCE_TABLES = {table.name: table for table in (TRIPS, PAYMENTS, DRIVERS, CUSTOMERS, LOCATIONS)}
 
+PII_COLUMNS = {f.name for table in SOURCE_TABLES.values() for f in table.fields if f.tag == PII}
+
 # Every table that can be read by name: the business tables, the feeds and the control tables.
 SCHEMAS = {
     **{name: table.ddl for name, table in SOURCE_TABLES.items()},

@@ -16,17 +16,21 @@ from farelake.sources.files import write_parquet
 # folder for null values and carry their text in a column of its own.
 _FOLDER_SAFE_TEXT = r"\A[A-Za-z0-9+-][A-Za-z0-9 _.-]{0,63}\z"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITION_TEXT = "_partition_text"
+PARTITION_TEXT = "_partition_text"
 
 
 @dataclass(frozen=True)
 class Folder:
-    """One write's rows for one partition value, optionally labelled with the batch they came in."""
+    """One write's rows for one partition value.
+
+    ``batch`` labels the delivery they came in, and ``sorted_by`` names the columns of their order.
+    """
 
     path: str
     partition: str | None
     rows: int
     batch: str | None = None
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -81,9 +85,9 @@ class Snapshot:
             return spark.read.schema(self.schema).option("basePath", root).parquet(*paths)
         if self.partition_by is None:
             return spark.read.schema(self.schema).parquet(*paths)
-        text = StructField(_PARTITION_TEXT, self.schema[self.partition_by].dataType)
+        text = StructField(PARTITION_TEXT, self.schema[self.partition_by].dataType)
         rows = spark.read.schema(StructType([*self.schema, text])).parquet(*paths)
-        return rows.withColumn(self.partition_by, F.col(_PARTITION_TEXT))
+        return rows.withColumn(self.partition_by, F.col(PARTITION_TEXT))
 
 
 def partition_label(partition_by: str | None) -> Column:
@@ -97,28 +101,21 @@ def partition_labels(values: Collection[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in values}
 
 
-def write_folders(
-    rows: DataFrame, path: str, partition_by: str | None, batch_by: str | None = None
-) -> list[Folder]:
+def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> list[Folder]:
     """Write rows to a new folder and count them; subfolders are counted by reading them back."""
-    levels = [name for name in (batch_by, partition_by) if name]
-    if not levels:
+    if partition_by is None:
         written = Observation()
         write_parquet(rows.observe(written, F.count("*").alias("rows")), path)
         count = written.get["rows"]
         return [Folder(path, None, count)] if count else []
 
-    if partition_by and isinstance(rows.schema[partition_by].dataType, StringType):
+    if isinstance(rows.schema[partition_by].dataType, StringType):
         text, label = F.col(partition_by), partition_label(partition_by)
-        rows = rows.withColumns({_PARTITION_TEXT: text, partition_by: label})
-    write_parquet(rows, path, *levels)
-
-    landed = rows.sparkSession.read.schema(rows.schema).parquet(path).groupBy(*levels).count()
-    folders = []
-    for row in landed.withColumns({name: F.col(name).cast("string") for name in levels}).collect():
-        *values, count = row
-        labels = dict(zip(levels, values))
-        names = "/".join(f"{name}={label or _NULL_PARTITION}" for name, label in labels.items())
-        partition, batch = labels.get(partition_by), labels.get(batch_by)
-        folders.append(Folder(f"{path}/{names}", partition, count, batch))
-    return folders
+        rows = rows.withColumns({PARTITION_TEXT: text, partition_by: label})
+    write_parquet(rows, path, partition_by)
+
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return [
+        Folder(f"{path}/{partition_by}={label or _NULL_PARTITION}", label, count)
+        for label, count in landed.groupBy(F.col(partition_by).cast("string")).count().collect()
+    ]

@@ -5,25 +5,31 @@ be queried. Every write is idempotent, which makes Spark's replay of an unfinish
 """
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake import defaults
+from farelake.bronze.ingest import bronze_table
 from farelake.functions.numbers import PERCENT, quality_score
-from farelake.functions.times import hour_start, period_start
+from farelake.functions.times import hour_start, utc_now
+from farelake.gold.maintained import refresh_marts
 from farelake.monitoring.audit import audit_log
 from farelake.operators.incremental import MaintainedAggregate
+from farelake.plans.daily import catch_up_silver
 from farelake.quality.checks import RULE_NAME
 from farelake.quality.gate import run_gate
 from farelake.quality.rules import Rule
-from farelake.silver.entities import Entity
+from farelake.quality.suites import single_trip_rules
+from farelake.session import in_parallel
+from farelake.silver.entities import ENTITIES, Entity
 from farelake.silver.replica import TripReplica
-from farelake.silver.tables import SilverTable
+from farelake.silver.tables import SilverTable, stored
 from farelake.sources.lake import BRONZE, QUARANTINE, Lake
 from farelake.sources.readers import records_frame
-from farelake.sources.schemas import SOURCE_TABLES
 from farelake.streaming.sources import for_each_batch, resumable
 
 HOURLY_SLICES = MaintainedAggregate(
@@ -40,20 +46,46 @@ HOURLY_SLICES = MaintainedAggregate(
 def ingest_bronze(
     stream: DataFrame, lake: Lake, table: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append arriving rows unchanged, in one folder per load date, each file exactly once."""
-    writer = resumable(stream, lake, f"bronze_{table}", interval)
-    return writer.format("parquet").partitionBy("load_date").start(_streamed_path(lake, table))
+    """Append arriving rows unchanged to Bronze, each file exactly once.
 
+    Rows go to the folder of their load date, in the same table that the daily run lands in.
+    """
+    name = f"bronze_{table}"
+    return for_each_batch(stream, lake, name, partial(_land, lake, table, name), interval)
+
+
+def bronze_to_gold(
+    trips: DataFrame,
+    payments: DataFrame,
+    lake: Lake,
+    as_of: datetime | None = None,
+    threshold: int = defaults.QUALITY_THRESHOLD,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Take streams of trips and payments through Bronze, the gate and Silver into the four marts.
+
+    Both run as one query, so the marts have one writer. The lake must hold the other three Silver
+    tables. Failing trips are quarantined but flow on; a pickup after ``as_of``, by default the time
+    of its batch, counts as failing.
+    """
+    name, streams = "bronze_to_gold", {"trips": trips, "payments": payments}
+    first, second = (rows.select(F.struct("*").alias(table)) for table, rows in streams.items())
 
-def read_streamed_bronze(lake: Lake, table: str) -> DataFrame:
-    """The rows that ``ingest_bronze`` has committed."""
-    declared = SOURCE_TABLES[table]
-    rows = lake.spark.read.schema(declared.ddl).parquet(_streamed_path(lake, table))
-    return rows.select(declared.columns)
+    def handle(batch: DataFrame, run_id: str) -> None:
+        rows = {table: batch.where(F.isnotnull(table)).select(f"{table}.*") for table in streams}
+        in_parallel(lake.spark, lambda table: _land(lake, table, name, rows[table], run_id), rows)
+        rules = single_trip_rules(stored(lake), as_of or utc_now())
+        run_gate(lake, rows["trips"], rules, run_id, "Bronze", "trips", threshold)
+        catch_up_silver(lake, run_id, {table: ENTITIES[table] for table in streams})
+        refresh_marts(lake, run_id)
+
+    both = first.unionByName(second, allowMissingColumns=True)
+    return for_each_batch(both, lake, name, handle, interval)
 
 
-def _streamed_path(lake: Lake, table: str) -> str:
-    return f"{lake.root}/{BRONZE}/{table}_streamed"
+def _land(lake: Lake, table: str, stream_name: str, batch: DataFrame, run_id: str) -> None:
+    dated = batch.withColumn("run_date", F.col("load_date"))
+    bronze_table(lake, table).append_once(dated, stream_name, run_id)
 
 
 def upsert_silver(
@@ -80,25 +112,23 @@ def apply_changes(stream: DataFrame, lake: Lake, interval: str | None = None) ->
     return for_each_batch(stream, lake, replica.table.name, replica.apply, interval)
 
 
-def summarize_hourly(
-    stream: DataFrame, lake: Lake, grain: str = "day", interval: str | None = None
-) -> StreamingQuery:
+def summarize_hourly(stream: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``HOURLY_SLICES`` current: rows and distinct versions per hour of ``modified_date``.
 
     A narrow ledger of delivered versions lets a slice be recounted when rows for it arrive late.
-    It is partitioned by ``grain``, and only the periods that a batch adds to are recounted.
+    It is partitioned by day, and only the days that a batch adds to are recounted.
     """
-    ledger = lake.table(BRONZE, "trip_deliveries", partition_by="modified_period")
+    ledger = lake.table(BRONZE, "trip_deliveries", partition_by="modified_day")
     start = hour_start(F.to_date("modified_date"), F.hour("modified_date"))
     slicing = {
         "slice_start": start,
         "slice_end": start + F.expr("INTERVAL 1 HOUR"),
-        "modified_period": period_start("modified_date", grain),
+        "modified_day": F.to_date("modified_date"),
     }
 
     def handle(batch: DataFrame, run_id: str) -> None:
         versions = batch.groupBy("trip_id", "modified_date").agg(F.count("*").alias("deliveries"))
-        ledger.append(versions.withColumns(slicing), batch=run_id)
+        ledger.append_once(versions.withColumns(slicing), HOURLY_SLICES.name, run_id)
         HOURLY_SLICES.refresh(lake, ledger)
 
     return for_each_batch(stream, lake, HOURLY_SLICES.name, handle, interval)

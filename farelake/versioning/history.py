@@ -1,5 +1,7 @@
 """History, time travel, restores and clones of versioned tables."""
 
+from bisect import bisect_right
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
@@ -11,7 +13,7 @@ from farelake.sources.table import Table, Version, VersionUnavailable
 HISTORY_SCHEMA = """
     version bigint, committed_at timestamp_ntz, operation string, row_count bigint,
     rows_added bigint, rows_updated bigint, rows_removed bigint, restored_from bigint,
-    source_table string, source_version bigint"""
+    source_table string, source_version bigint, run_id string"""
 
 
 def history(table: Table) -> DataFrame:
@@ -22,6 +24,7 @@ def history(table: Table) -> DataFrame:
             "committed_at": version.committed_at,
             "operation": version.operation,
             "row_count": version.snapshot.row_count,
+            "run_id": version.run_id,
             **version.details,
         }
         for version in table.versions()
@@ -31,8 +34,9 @@ def history(table: Table) -> DataFrame:
 
 def version_at(table: Table, moment: datetime) -> int | None:
     """The latest version committed at or before a moment; ``None`` before the first commit."""
-    newest_first = range(table.version().number, -1, -1)
-    return next((n for n in newest_first if table.version(n).committed_at <= moment), None)
+    numbers = range(table.version().number + 1)
+    committed = bisect_right(numbers, moment, key=lambda number: table.version(number).committed_at)
+    return committed - 1 if committed else None
 
 
 def read_as_of(table: Table, moment: datetime) -> DataFrame:
@@ -43,13 +47,17 @@ def read_as_of(table: Table, moment: datetime) -> DataFrame:
     return table.read(number)
 
 
-def restore(table: Table, number: int, **commit: Any) -> Version:
-    """Commit an earlier version's files as a new version, which can itself be undone."""
-    snapshot, marks = table.snapshot(number), table.version(number).marks
-    reset_marks = {**dict.fromkeys(table.version().marks), **marks}
-    return table.commit(
-        snapshot, "RESTORE", details={"restored_from": number}, marks=reset_marks, **commit
-    )
+def restore(table: Table, number: int | None, undoes: str | None = None, **commit: Any) -> Version:
+    """Commit an earlier version's files as a new version, which can itself be undone.
+
+    ``None`` stands for the empty state before version 0. ``undoes`` names a run that is taken back.
+    """
+    snapshot, marks = replace(table.snapshot(), folders=()), dict.fromkeys(table.version().marks)
+    if number is not None:
+        snapshot = table.snapshot(number)
+        marks.update(table.version(number).marks)
+    details = {"restored_from": number, "undoes": undoes}
+    return table.commit(snapshot, "RESTORE", details=details, marks=marks, **commit)
 
 
 def shallow_clone(source: Table, path: str, number: int | None = None) -> Table:

@@ -1,54 +1,83 @@
 """Housekeeping: compacting small files, clustering for data skipping, and expiring versions."""
 
+import json
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
-from typing import Any
+from itertools import accumulate
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import utc_now
 from farelake.operators.diff import fingerprint
 from farelake.operators.layout import z_order
 from farelake.session import in_parallel
-from farelake.sources.snapshot import Snapshot, partition_label
+from farelake.sources.lake import Lake
+from farelake.sources.snapshot import Folder, Snapshot, partition_label
 from farelake.sources.table import Table, Version
 from farelake.versioning.history import version_at
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 RETENTION = timedelta(hours=168)
 
+# The columns by which each partition of a table is ordered overnight.
+NIGHTLY_CLUSTERING = {"silver_trips": ("driver_id",)}
+
 
 class RewriteChangedRows(RuntimeError):
     """A rewrite that should only move rows produced other rows; nothing was committed."""
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES, **commit: Any) -> Version:
+class _Group(NamedTuple):
+    """The folders of one partition and batch, their number of files, and how many would do."""
+
+    partition: str | None
+    batch: str | None
+    folders: list[Folder]
+    files: int
+    needed: int
+
+
+def compact(
+    table: Table,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    order_by: Sequence[str] = (),
+    settled_before: datetime | None = None,
+    **commit: Any,
+) -> Version:
     """Commit a version in which fragmented partitions have fewer, larger files.
 
-    A partition is rewritten if at most half as many files would do. Folders that belong to a
-    labelled batch are left alone, so that the batch can still be replaced.
+    A partition is rewritten if at most half as many files would do, or if it is not yet sorted by
+    ``order_by``, in which case its files get ranges that do not overlap. Each labelled batch keeps
+    files of its own, so that a retry can still replace it. Only batches that arrived, and were
+    followed by another, before ``settled_before`` lose their label and are merged.
     """
     commit.setdefault("number", table.next_number())
-    candidates = table.snapshot().only(lambda folder: folder.batch is None)
-    wanted = {
-        partition: needed
-        for partition, (present, size) in _files_and_bytes(table.spark, candidates).items()
-        if 2 * (needed := math.ceil(size / target_file_bytes)) <= present
-    }
-    if not wanted:
-        return table.commit(table.snapshot(), "COMPACT", **commit)
-
-    # Whole input files are dealt out to output files, which no skew in the rows can upset.
-    label = F.coalesce(partition_label(candidates.partition_by), F.lit(""))
-    outputs = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[label]
-    fragmented = candidates.only(lambda folder: (folder.partition or "") in wanted)
-    rows = fragmented.read(table.spark, with_files=True)
-    dealt = rows.withColumn("_file", F.pmod(F.xxhash64("_file"), outputs))
-    merged = dealt.repartition(sum(wanted.values()), label, "_file").drop("_file")
-    return _rewrite(table, fragmented, merged, "COMPACT", commit)
+    snapshot, order = table.snapshot(), ",".join(order_by) or None
+    work = defaultdict(list)
+    for group in _groups(table, _settled_batches(table, settled_before), target_file_bytes):
+        is_unsorted = order and any(folder.sorted_by != order for folder in group.folders)
+        if is_unsorted or 2 * group.needed <= group.files:
+            work[group.batch, bool(order) and group.needed > 1].append(group)
+
+    old, new = [], []
+    for (batch, needs_ranges), groups in work.items():
+        folders = [folder for group in groups for folder in group.folders]
+        part = replace(snapshot, folders=tuple(folders))
+        if needs_ranges:
+            rows = _in_ranges(table, part, groups, order_by)
+        else:
+            rows = _dealt_out(table, part, groups)
+        if order:
+            rows = rows.sortWithinPartitions(*filter(None, [snapshot.partition_by]), *order_by)
+        staged = table.stage(rows, batch, keep_layout=True)
+        old += folders
+        new += [replace(folder, sorted_by=order) for folder in staged.folders]
+    return _swap(table, old, new, "COMPACT", commit)
 
 
 def cluster(table: Table, columns: Sequence[str], files: int, **commit: Any) -> Version:
@@ -59,8 +88,8 @@ def cluster(table: Table, columns: Sequence[str], files: int, **commit: Any) ->
     commit.setdefault("number", table.next_number())
     snapshot = table.snapshot()
     within = [snapshot.partition_by] if snapshot.partition_by else []
-    rows = z_order(table.read(), columns, files, within)
-    return _rewrite(table, snapshot, rows, "CLUSTER", commit)
+    staged = table.stage(z_order(table.read(), columns, files, within), keep_layout=True)
+    return _swap(table, snapshot.folders, staged.folders, "CLUSTER", commit)
 
 
 def expire_versions(
@@ -79,31 +108,85 @@ def maintain(
     target_file_bytes: int = TARGET_FILE_BYTES,
     retention: timedelta = RETENTION,
     now: datetime | None = None,
+    order_by: Sequence[str] = (),
 ) -> list[str]:
     """The nightly routine: compact, then expire. Returns what ``expire_versions`` does."""
-    compact(table, target_file_bytes, committed_at=now)
+    settled_before = (now or utc_now()) - retention
+    compact(table, target_file_bytes, order_by, settled_before, committed_at=now)
     return expire_versions(table, retention, now)
 
 
-def _files_and_bytes(spark: SparkSession, snapshot: Snapshot) -> dict[str, tuple[int, int]]:
-    """Each partition's number of files and their size, from a listing that opens no file."""
-    partition_of = {folder.path: folder.partition or "" for folder in snapshot.folders}
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    by_folder = reader.load(list(partition_of)).groupBy(F.regexp_replace("path", "/[^/]*$", ""))
-    files, sizes = Counter(), Counter()
-    for path, count, size in by_folder.agg(F.count("*"), F.sum("length")).collect():
-        files[partition_of[path]] += count
-        sizes[partition_of[path]] += size
-    return {partition: (files[partition], sizes[partition]) for partition in files}
+def maintain_lake(
+    lake: Lake,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    retention: timedelta = RETENTION,
+    clustering: Mapping[str, Sequence[str]] = NIGHTLY_CLUSTERING,
+) -> list[str]:
+    """Maintain every table of a lake, sorting those named in ``clustering`` by their columns."""
+    tables = lake.tables_by_sql_name()
+
+    def maintain_one(name: str) -> list[str]:
+        return maintain(tables[name], target_file_bytes, retention, None, clustering.get(name, ()))
+
+    return [path for unused in in_parallel(lake.spark, maintain_one, tables) for path in unused]
+
+
+def _settled_batches(table: Table, before: datetime | None) -> set[str | None]:
+    number = version_at(table, before) if before else None
+    if number is None:
+        return set()
+    # Compaction reorders folders, so the newest batch is looked up where it arrived.
+    arrivals = table.version(table.last_row_change(number)).snapshot.folders
+    return {folder.batch for folder in arrivals if folder.batch != arrivals[-1].batch}
+
+
+def _groups(table: Table, settled: set[str | None], target_file_bytes: int) -> list[_Group]:
+    """The table's folders by partition and open batch, sized by a listing that opens no file."""
+    members = defaultdict(list)
+    for folder in table.snapshot().folders:
+        members[folder.partition, None if folder.batch in settled else folder.batch].append(folder)
+    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = reader.load([folder.path for folders in members.values() for folder in folders])
+    by_folder = listing.groupBy(F.regexp_replace("path", "/[^/]*$", ""))
+    found = {path: sizes for path, *sizes in by_folder.agg(F.count("*"), F.sum("length")).collect()}
+    groups = []
+    for key, folders in members.items():
+        files, size = map(sum, zip(*(found[folder.path] for folder in folders)))
+        groups.append(_Group(*key, folders, files, min(files, math.ceil(size / target_file_bytes))))
+    return groups
+
+
+def _dealt_out(table: Table, part: Snapshot, groups: list[_Group]) -> DataFrame:
+    """One task per output file. It is dealt whole input files, which no skew in rows can upset."""
+    label = F.coalesce(partition_label(part.partition_by), F.lit(""))
+    labels, needed = [group.partition or "" for group in groups], [group.needed for group in groups]
+    *first_tasks, tasks = accumulate(needed, initial=0)
+
+    def of_partition(values: list[int]) -> Column:
+        lookup = json.dumps(dict(zip(labels, values)))
+        return F.from_json(F.lit(lookup), "map<string, int>")[label]
+
+    task = of_partition(first_tasks) + F.pmod(F.hash("_file"), of_partition(needed))
+    return part.read(table.spark, with_files=True).repartitionById(tasks, task).drop("_file")
+
+
+def _in_ranges(
+    table: Table, part: Snapshot, groups: list[_Group], order_by: Sequence[str]
+) -> DataFrame:
+    """Sorted ranges over several partitions; a range that spans two is written as two files."""
+    rows, tasks = part.read(table.spark), sum(group.needed - 1 for group in groups) + 1
+    order = [*filter(None, [part.partition_by]), *order_by, F.xxhash64(*rows.columns)]
+    return rows.repartitionByRange(tasks, *order)
 
 
-def _rewrite(
-    table: Table, old: Snapshot, rows: DataFrame, operation: str, commit: dict[str, Any]
+def _swap(
+    table: Table, old: Sequence[Folder], new: Sequence[Folder], operation: str, commit: dict
 ) -> Version:
-    """Replace the folders of ``old`` with rearranged rows, once both are known to hold the same."""
-    new = table.stage(rows, keep_layout=True)
-    before, after = in_parallel(table.spark, lambda s: fingerprint(s.read(table.spark)), [old, new])
-    if before != after:
-        raise RewriteChangedRows(f"{operation} of {table.name} turned {before} into {after}")
-    replaced = set(old.folders)
-    return table.commit(new, operation, keep=lambda folder: folder not in replaced, **commit)
+    """Replace some folders with others, once both are known to hold the same rows."""
+    parts = [replace(table.snapshot(), folders=tuple(folders)) for folders in (old, new)]
+    if old:
+        before, after = in_parallel(table.spark, lambda s: fingerprint(s.read(table.spark)), parts)
+        if before != after:
+            raise RewriteChangedRows(f"{operation} of {table.name} turned {before} into {after}")
+    replaced = set(old)
+    return table.commit(parts[1], operation, keep=lambda folder: folder not in replaced, **commit)

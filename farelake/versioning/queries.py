@@ -14,13 +14,12 @@ from farelake.operators.diff import compare_rows
 from farelake.operators.joins import union_all
 from farelake.operators.merge import delete_where
 from farelake.session import in_parallel
-from farelake.silver.entities import PAYMENTS, TRIPS, TRIPS_BY_MONTH, TRIP_SUMMARY
+from farelake.silver.entities import PAYMENTS, TRIPS, TRIP_SUMMARY
 from farelake.silver.tables import SilverTable, cleansed
 from farelake.sources.lake import SILVER, Lake
 from farelake.sources.readers import read_table, records_frame, split_loads
 from farelake.sources.table import Table
 from farelake.versioning import history, maintenance
-from farelake.versioning.rebuild import rebuild_history
 
 # The load dates after which a version is committed, besides the newest load.
 QUARTERLY_LOADS = (date(2025, 10, 1), date(2026, 1, 1), date(2026, 4, 1), date(2026, 7, 1))
@@ -48,10 +47,11 @@ TRACKED_COLUMNS = (
 def _trip_history(
     spark: SparkSession, source_dir: str, cutoffs: Sequence[date] = QUARTERLY_LOADS
 ) -> Table:
-    """Rebuild the history of the Silver trips, with one version per cutoff and one for today."""
-    trips = SilverTable(Lake.scratch(spark), TRIPS_BY_MONTH)
-    load_times = [datetime.combine(day, LOAD_TIME) for day in (*cutoffs, RUN_DATE)]
-    rebuild_history(trips, read_table(spark, source_dir, "trips"), load_times, RUN_ID)
+    """Upsert the loads up to each cutoff in turn, and then the rest, into new Silver trips."""
+    trips = SilverTable(Lake.scratch(spark), TRIPS)
+    loads = split_loads(read_table(spark, source_dir, "trips"), *cutoffs)
+    for day, load in zip((*cutoffs, RUN_DATE), loads):
+        trips.upsert(load, f"load-{day}", committed_at=datetime.combine(day, LOAD_TIME))
     return trips.table
 
 
@@ -132,7 +132,7 @@ def shallow_clone(
 ) -> DataFrame:
     """Narrow a sandbox clone to completed trips while its source drops old ones; total each."""
     lake = Lake.scratch(spark)
-    trips = SilverTable(lake, TRIPS_BY_MONTH)
+    trips = SilverTable(lake, TRIPS)
     trips.replace_all(cleansed(spark, source_dir)("trips"), RUN_ID)
     source = trips.table
     clone = history.shallow_clone(source, f"{lake.root}/sandbox/{source.name}")

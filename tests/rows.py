@@ -38,6 +38,9 @@ class MemorySource:
             raise ConnectionError(f"{table} is unreachable")
         return frame(self.spark, table, *self.tables.get(table, []))
 
+    def discover(self, table: str) -> DataFrame:
+        return self.read(table)
+
     def read_ranges(self, table, key, boundaries) -> DataFrame:
         return self.read(table)
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from farelake.bronze import bulk
 from farelake.bronze.change_feed import extract_changes
 from farelake.bronze.drift import read_file_sets, refused_file_sets
-from farelake.bronze.ingest import RowCountMismatch, bronze_table, changed_between, ingest
+from farelake.bronze.ingest import (
+    RowCountMismatch,
+    bronze_table,
+    changed_between,
+    ingest,
+    ingest_as_directed,
+)
 from farelake.bronze.watermarks import NEVER_LOADED, WatermarkControl
 from farelake.monitoring.audit import audit_log
 from farelake.quality import suites
@@ -94,6 +100,33 @@ def test_a_backfill_window_ends_at_midnight_and_replaces_only_itself(spark, lake
     assert landed == [(1, on(1)), (2, on(1)), (3, on(2))]
 
 
+def test_a_backfill_over_loaded_days_lands_only_what_is_missing(spark, lake, control, caplog):
+    source = MemorySource(spark, payments=[payment(1), payment(1), payment(2, 2)])
+    ingest(lake, source, "daily", on(3))
+    source.tables["payments"].append(payment(3))
+    assert [bulk.backfill(lake, source, "payments", on(1), on(2)) for _ in range(2)] == [1, 1]
+    assert column(bronze_table(lake, "payments").read(), "payment_id") == [1, 1, 2, 3]
+    assert "already holds 3 rows" in caplog.text
+
+
+def test_a_control_row_adds_a_source_and_a_broken_one_blocks_nothing(spark, lake, control):
+    source = MemorySource(spark, trip_corrections=[{"correction_id": 1, "decided_at": at(4)}])
+    source.unreachable.add("promotions")
+    columns = {"trip_corrections": "decided_at", "promotions": "valid_from", "trips": "load_date"}
+    for table, watermark_column in columns.items():
+        control.add_source(table, watermark_column)
+    for expected in (1, 0):
+        landed = {one.table: one.rows_written for one in ingest_as_directed(lake, source, "a", on(5))}
+        assert landed == dict(payments=0, promotions=None, trips=None, trip_corrections=expected)
+    moved = {name: row.value for name, row in control.governing().items() if row.value > NEVER_LOADED}
+    assert moved == {"trip_corrections": at(4)}
+
+
+def test_a_database_describes_its_tables_and_finds_their_key_range(database):
+    assert database.key_range("trips", "trip_id") == (10, 1, 10)
+    assert dict(database.discover("trips").dtypes)["modified_date"] == "timestamp_ntz"
+
+
 @pytest.mark.parametrize("low, high", [(1, 10), (-7, 5), (3, 4), (2**63 - 12, 2**63 - 2)])
 def test_range_boundaries_cut_keys_into_equal_shares(low, high):
     boundaries = bulk.range_boundaries(low, high, 4)

@@ -16,7 +16,7 @@ from farelake.silver.entities import TRIPS
 from farelake.silver.tables import stored
 from farelake.sources.lake import GOLD, QUARANTINE, Lake
 from tests.compare import column, values
-from tests.rows import MemorySource, customer, driver, frame, location, on, trip
+from tests.rows import MemorySource, change, customer, driver, frame, location, on, trip
 
 
 def test_a_halted_run_resumes_and_the_next_day_builds_on_it(spark, lake):
@@ -79,7 +79,9 @@ def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     folder, day = tmp_path / "source", "--run-date 2026-03-31"
     lake, source = f"--lake {tmp_path}/lake", f"--source {folder}"
     run(f"sample {folder} --trips 300 {day}")
-    assert "100.00" in run(f"daily {lake} {source} {day}")
+    printed = run(f"daily {lake} {source} {day}")
+    assert "100.00" in printed and '{"overall_quality_score": 100.0}' in printed
+    assert '{"checked_table": "silver_drivers", "overall_quality' in run(f"gate {lake} {day}")
     spark.sql("CREATE SCHEMA reporting")
     assert "dim_location" in run(f"star {lake} {day} --catalog-schema reporting")
     assert spark.newSession().table("reporting.dim_date").count() == 365
@@ -87,7 +89,7 @@ def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     assert "subject" in run(f"alerts {lake}")
     assert "|300 " in run(f"sql {lake}", "SELECT count(*) FROM silver_payments")
     assert "gold_peak_zones" in run(f"tables {lake}")
-    assert "Landed" in run(f"backfill {lake} {source} trips 2026-03-10 2026-03-12")
+    assert "Landed 0 rows" in run(f"backfill {lake} {source} trips 2026-03-10 2026-03-12")
 
     frame(spark, "trip_corrections").write.parquet(f"{folder}/trip_corrections.parquet")
     assert "outcome" in run(f"replay {lake} {source} {day}")
@@ -95,7 +97,14 @@ def test_every_command_works_on_sample_data(spark, tmp_path, capsys):
     assert "now holds version 0" in run(f"restore {lake} silver_trips 0")
     assert "RESTORE" in run(f"history {lake} silver_trips")
     run(f"maintain {lake}")
+    assert "Cloned 300 rows" in run(f"clone {lake} silver_trips {tmp_path}/sandbox")
+    run(f"onboard {lake} trip_corrections decided_at")
+    run(f"rebuild {lake} {day} --rules revised")
+    assert "Restored silver_trips" in run(f"rollback {lake} rebuild-2026-03-31")
+    run(f"chain {lake} {folder}/trips.parquet {folder}/payments.parquet")
     assert stored(Lake(spark, f"{tmp_path}/lake"))("trips").count() == 300
+    frame(spark, "trip_changes", change(1, "D", 7)).write.parquet(f"{folder}/trip_changes.parquet")
+    assert "Deleted 1 trips" in run(f"deletes {lake} {source} {day}")
     with pytest.raises(SystemExit, match="no table missing"):
         run(f"history {lake} missing")
 

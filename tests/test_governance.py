@@ -4,7 +4,7 @@ import pytest
 
 from farelake.governance import views
 from farelake.governance.catalog import catalog
-from farelake.sources.lake import BRONZE, GOLD
+from farelake.sources.lake import BRONZE, CONTROL, GOLD
 from farelake.sources.readers import records_frame
 from farelake.sources.schemas import FINANCIAL, PII
 from tests.compare import values
@@ -18,8 +18,15 @@ def people(spark):
     )
 
 
-def test_a_mask_hides_values_and_their_absence_unless_the_role_has_the_right(spark, people):
-    views.register_masked_view(people, "people", {"email": PII, "revenue": FINANCIAL})
+@pytest.fixture
+def table(lake, people):
+    table = lake.table(GOLD, "gold_people")
+    table.overwrite(people)
+    return table
+
+
+def test_a_mask_hides_values_and_their_absence_unless_the_role_has_the_right(spark, table):
+    views.register_masked_view(table, "people", {"email": PII, "revenue": FINANCIAL})
     seen = views.read_as(spark, "people", ["data_engineers", "finance", "o'stranger"])
     assert values(seen, "reader_role", "email", "revenue") == [
         ("data_engineers", "ada@example.com", 5),
@@ -32,20 +39,44 @@ def test_a_mask_hides_values_and_their_absence_unless_the_role_has_the_right(spa
     assert spark.sql("SELECT * FROM people WHERE email = 'ada@example.com'").isEmpty()
 
 
-def test_overlapping_grants_repeat_no_row_and_no_grant_shows_none(spark, people):
+def test_overlapping_grants_repeat_no_row_and_no_grant_shows_none(spark, lake, table):
     grants = [
         *[{"grantee": "north", "granted_value": "XN"}] * 2,
         {"grantee": "auditors", "granted_value": "XN"},
         {"grantee": "auditors", "all_rows": True},
         {"grantee": "blank"},
     ]
-    policy = records_frame(spark, grants, views.POLICY_SCHEMA)
-    views.register_filtered_view(people, "own_people", "state", policy)
+    policy = lake.table(CONTROL, "grants")
+    policy.overwrite(records_frame(spark, grants, views.POLICY_SCHEMA))
+    views.register_filtered_view(table, "own_people", "state", policy)
     seen = views.read_as(spark, "own_people", ["north", "auditors", "blank", "guests"])
     assert values(seen, "reader_role", "id") == [("auditors", 1), ("auditors", 2), ("north", 1)]
     assert spark.table("own_people").isEmpty()
 
 
+def test_grants_and_revocations_reach_a_registered_view(spark, lake, table):
+    def seen():
+        return values(views.read_as(spark, "own_people", ["north", "auditors"]), "reader_role", "id")
+
+    policy = lake.table(CONTROL, "grants")
+    views.grant(policy, "north", "XN")
+    views.register_filtered_view(table, "own_people", "state", policy)
+    assert seen() == [("north", 1)]
+    views.grant(policy, "auditors")
+    views.revoke(lake.table(CONTROL, "grants"), "north", "XN")
+    assert seen() == [("auditors", 1), ("auditors", 2)]
+    views.revoke(policy, "auditors")
+    assert seen() == []
+
+
+def test_a_masked_view_has_no_open_twin_and_follows_its_table(spark, table, people):
+    names_before = set(values(spark.sql("SHOW VIEWS"), "viewName"))
+    views.register_masked_view(table, "guarded", {"email": PII})
+    assert set(values(spark.sql("SHOW VIEWS"), "viewName")) - names_before == {("guarded",)}
+    table.append(people)
+    assert values(spark.table("guarded"), "email") == [(views.MASK,)] * 4
+
+
 def test_the_catalog_classifies_a_table_by_its_most_sensitive_column(lake, people):
     lake.table(BRONZE, "people").overwrite(people)
     lake.table(GOLD, "gold_earnings").overwrite(people.drop("email"))

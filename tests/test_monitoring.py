@@ -114,3 +114,12 @@ def test_a_step_is_unresolved_until_its_latest_attempt_succeeds(spark):
         ("hanging", 1, "timed_out"),
         ("logged twice", 2, "retry_due"),
     ]
+
+
+def test_a_score_reaches_the_outbox_as_a_string_or_as_a_number(spark, lake):
+    warning = {**FAILURE, "alertType": alerts.LOW_QUALITY}
+    posted = [json.dumps({**warning, "qualityScore": score}) for score in ("93.5", 91.5, 92, [1])]
+    alerts.route_to_outbox(lake, requests(spark, posted))
+    routed = alerts.outbox(lake).read()
+    assert column(routed, "quality_score") == ["91.5", "92", "93.5", None]
+    assert column(alerts.daily_digest(routed), "lowest_score") == [Decimal("91.50")]

@@ -2,21 +2,20 @@
 
 import random
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from farelake.gold.build import DRIVER_DAILY
 from farelake.monitoring.audit import audit_log
 from farelake.operators.merge import RowCounts
-from farelake.silver.entities import DRIVERS, LOCATIONS, PAYMENTS, TRIPS, TRIPS_BY_MONTH
+from farelake.silver.deletes import apply_deletes
+from farelake.silver.entities import CUSTOMERS, DRIVERS, LOCATIONS, PAYMENTS, TRIPS
 from farelake.silver.replica import TripReplica
-from farelake.silver.tables import REJECT_REASON, SilverTable, load_silver
-from farelake.sources.lake import Lake
-from farelake.sources.readers import split_loads
-from farelake.versioning.history import history
-from farelake.versioning.rebuild import rebuild_history
+from farelake.silver.tables import REJECT_REASON, RowsUnaccounted, SilverTable, load_silver
+from farelake.sources.readers import read_table, split_loads
 from tests.compare import assert_same_rows, column, values
-from tests.rows import at, change, driver, frame, location, on, payment, trip
+from tests.rows import at, change, customer, driver, frame, location, on, payment, trip
 
 
 def tangled_trips(seed):
@@ -76,7 +75,7 @@ def test_a_load_accounts_for_every_row_and_is_audited(spark, lake):
     rows = [payment(1, amount=0.0), payment(1, amount=0.0), payment(2, amount=-1.0)]
     raw = frame(spark, "payments", *rows, payment(3, amount=None), payment(4, changed=5))
     counts = load_silver(lake, {"payments": raw}, "run", load_dates=[on(2)])
-    assert counts == {"silver_payments": RowCounts(processed=4, inserted=1, rejected=2)}
+    assert counts == {"silver_payments": RowCounts(4, inserted=1, rejected=2, superseded=1)}
     stamps = values(spark.table("silver_payments"), "_ingestion_run_id", "_load_date")
     assert stamps == [("run", "2026-03-02")]
     reasons = values(SilverTable(lake, PAYMENTS).rejected.read(), "payment_id", REJECT_REASON)
@@ -129,9 +128,9 @@ def test_an_upsert_that_stops_before_its_commit_can_be_repeated(spark, lake, mon
 
 
 def test_single_days_of_a_monthly_table_cannot_be_replaced(spark, lake):
-    rows = TRIPS.cleanse(frame(spark, "trips", trip(1)))
+    rows = CUSTOMERS.cleanse(frame(spark, "customers", customer(1)))
     with pytest.raises(ValueError, match="stored by month"):
-        SilverTable(lake, TRIPS_BY_MONTH).replace_dates(rows, on(1), on(2), "run")
+        SilverTable(lake, CUSTOMERS).replace_dates(rows, on(1), on(2), "run")
 
 
 def test_a_recoded_location_hands_its_old_code_back(spark, lake):
@@ -142,18 +141,57 @@ def test_a_recoded_location_hands_its_old_code_back(spark, lake):
     assert values(silver.table.read(), "location_id", "location_code") == [(1, "L1"), (2, "L2")]
 
 
-@pytest.mark.parametrize("partition_by", ["trip_date", None])
-def test_a_rebuilt_history_equals_upserting_each_load(spark, lake, partition_by):
-    entity = replace(TRIPS, partition_by=partition_by)
-    raw, days = frame(spark, "trips", *tangled_trips(seed=2)), (6, 9, 30)
-    upserted, rebuilt = SilverTable(lake, entity), SilverTable(Lake.scratch(spark), entity)
-    for day, load in zip(days, split_loads(raw, on(6), on(9))):
-        upserted.upsert(load, "run", committed_at=at(day))
-    rebuild_history(rebuilt, raw, [at(day) for day in days], "run")
-    assert_same_rows(history(rebuilt.table).fillna(0), history(upserted.table).fillna(0))
-    for version in range(3):
-        found, wanted = (silver.table.read(version) for silver in (rebuilt, upserted))
-        assert_same_rows(found.drop("_silver_processed_ts"), wanted.drop("_silver_processed_ts"))
+def test_a_rejected_location_is_stored_once_however_many_runs_follow(spark, lake):
+    silver = SilverTable(lake, LOCATIONS)
+    for run_id, batch in enumerate([[location(1, latitude=None)], [], [location(2, latitude=None)]]):
+        silver.upsert(frame(spark, "locations", *batch), str(run_id))
+    assert values(silver.rejected.read(), "location_id", "_ingestion_run_id") == [(1, "0"), (2, "2")]
+
+
+def test_a_row_that_cleansing_loses_breaks_the_accounts(spark, lake):
+    lossy = replace(TRIPS, repair=lambda rows: TRIPS.repair(rows).where("trip_id > 1"))
+    silver = SilverTable(lake, lossy)
+    with pytest.raises(RowsUnaccounted):
+        silver.refresh(frame(spark, "trips", trip(1), trip(2), trip(2, 2)), "run")
+    assert not silver.table.exists()
+
+
+@pytest.mark.parametrize("entity", [TRIPS, PAYMENTS], ids=lambda entity: entity.name)
+def test_a_daily_load_rewrites_about_a_tenth_of_a_table(spark, lake, large_source_dir, entity):
+    raw, silver = read_table(spark, large_source_dir, entity.name), SilverTable(lake, entity)
+    for load in split_loads(raw, date(2026, 9, 29), date(2026, 9, 30))[:2]:
+        silver.upsert(load, "run")
+    current = silver.table.snapshot()
+    written = current.without(silver.table.snapshot(0).folders)
+    assert 0 < written.row_count <= 0.12 * current.row_count
+
+
+def test_untouched_customers_and_replica_ranges_keep_their_files(spark, lake):
+    customers, replica = SilverTable(lake, CUSTOMERS), TripReplica(lake)
+    customers.upsert(frame(spark, "customers", customer(1), customer(2, signup_date=on(40))), "a")
+    customers.upsert(frame(spark, "customers", customer(1, 2)), "b")
+    replica.seed(frame(spark, "trips", trip(1), trip(10**12)))
+    replica.apply(frame(spark, "trip_changes", change(1, "U", 10**12)), "b")
+    for table in (customers.table, replica.table):
+        before, after = (set(table.read(version).inputFiles()) for version in (0, 1))
+        assert (len(before & after), len(after)) == (1, 2)
+
+
+@pytest.mark.usefixtures("both_plans")
+def test_a_hard_delete_holds_against_any_load_until_a_greater_version(spark, lake):
+    def apply(*changes):
+        counts = apply_deletes(lake, frame(spark, "trip_changes", *changes), "feed")
+        return counts.deleted, counts.inserted
+
+    silver = SilverTable(lake, TRIPS)
+    silver.upsert(frame(spark, "trips", trip(1, 2), trip(2, 2), trip(3)), "first")
+    batch = [change(5, "D", 1), change(6, "D", 2), change(3, "D", 3), change(4, "U", 3)]
+    assert [apply(*batch), apply(*batch)] == [(2, 0), (0, 0)]
+    late = [trip(1), trip(9, trip_code="T1"), trip(2, 3, total_amount=20.0)]
+    silver.upsert(frame(spark, "trips", *late), "late")
+    assert column(silver.table.read(), "trip_id") == [3]
+    assert apply(change(2, "I", 1), change(7, "I", 2)) == (0, 1)
+    assert values(silver.table.read(), "trip_id", "total_amount") == [(2, 20), (3, 10)]
 
 
 @pytest.mark.usefixtures("both_plans")

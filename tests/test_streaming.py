@@ -5,16 +5,17 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.bronze.ingest import landed_rows
 from farelake.gold.build import LOCATION_DAILY
 from farelake.monitoring.alerts import alert_log
 from farelake.quality.rules import null_check
 from farelake.silver.entities import TRIPS
 from farelake.silver.replica import TripReplica
-from farelake.silver.tables import stored
+from farelake.silver.tables import load_silver, stored
 from farelake.streaming import jobs
 from farelake.streaming.sources import file_stream, for_each_batch
 from tests.compare import assert_same_rows, column, values
-from tests.rows import at, change, frame, on, payment, trip
+from tests.rows import at, change, customer, driver, frame, location, on, payment, trip
 
 
 @pytest.fixture
@@ -57,7 +58,36 @@ def test_bronze_takes_each_file_once_and_keeps_repeated_rows(spark, lake, delive
     for records in (first, [], second):
         deliver(job, "payments", *records)
     expected = frame(spark, "payments", *first, *second)
-    assert_same_rows(jobs.read_streamed_bronze(lake, "payments"), expected)
+    assert_same_rows(landed_rows(lake, "payments"), expected)
+
+
+def test_unsorted_files_become_one_bronze_file_per_date_even_if_replayed(
+    spark, lake, tmp_path, deliver_with_replay
+):
+    rows = frame(spark, "payments", *(payment(number, number % 3) for number in range(60)))
+    rows.repartition(8).write.parquet(str(tmp_path / "inbox"))
+    deliver_with_replay(partial(jobs.ingest_bronze, table="payments"), "payments")
+    assert_same_rows(landed_rows(lake, "payments"), rows)
+    assert len(landed_rows(lake, "payments").inputFiles()) == 3
+
+
+def test_the_chain_keeps_the_marts_current_and_a_replay_changes_no_layer(
+    spark, lake, tmp_path, deliver, deliver_with_replay
+):
+    def chain(trips, lake):
+        return jobs.bronze_to_gold(trips, file_stream(spark, f"{tmp_path}/paid", "payments"), lake)
+
+    dimensions = {"drivers": driver(1), "customers": customer(1), "locations": location(1)}
+    load_silver(lake, {name: frame(spark, name, row) for name, row in dimensions.items()}, "setup")
+    frame(spark, "payments", payment(2, payment_method="Cash")).write.parquet(f"{tmp_path}/paid")
+    figures = ["lifetime_value", "actual_preferred_payment_method"]
+    deliver_with_replay(chain, "trips", trip(1, driver_id=9))
+    assert values(spark.table("gold_customer_behavior"), *figures) == [(10, None)]
+    deliver(chain, "trips", trip(2, pickup_datetime=at(2)))
+    assert values(spark.table("gold_customer_behavior"), *figures) == [(20, "CASH")]
+    held = {name: table.snapshot().row_count for name, table in lake.tables_by_sql_name().items()}
+    expected = {"bronze_trips": 2, "bronze_payments": 1, "quarantine_trips": 1, "alerts": 1}
+    assert expected.items() <= held.items()
 
 
 def test_corrections_retract_revenue_and_late_rows_revive_nothing(

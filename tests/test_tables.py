@@ -12,9 +12,9 @@ from farelake.operators.merge import delete_where
 from farelake.session import in_parallel
 from farelake.sources.evolution import SchemaMismatch
 from farelake.sources.files import Files
-from farelake.sources.lake import SILVER
+from farelake.sources.lake import SILVER, Lake
 from farelake.sources.scratch import materialize, scratch_folder, scratch_scope
-from farelake.sources.table import VersionUnavailable
+from farelake.sources.table import Table, VersionUnavailable
 from farelake.versioning import history, maintenance
 from farelake.versioning.queries import cluster_by_driver_and_date
 from tests.compare import column, values
@@ -211,3 +211,82 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+@pytest.mark.usefixtures("both_plans")
+def test_files_per_partition_do_not_grow_with_the_number_of_tasks(spark, lake):
+    for tasks in (1, 32):
+        table = lake.table(SILVER, f"written_by_{tasks}", "part")
+        table.overwrite(spark.range(0, 3200, 1, tasks).selectExpr("id", "id % 5 AS part"))
+        assert len(table.read().inputFiles()) == 5
+
+
+def test_hundreds_of_versions_make_no_commit_dearer(spark, table, monkeypatch):
+    calls = []
+
+    def counted(operation):
+        return lambda *args: calls.append(operation.__name__) or operation(*args)
+
+    def cost_of(step):
+        calls.clear()
+        return step(), len(calls)
+
+    for operation in (Files.exists, Files.read_json):
+        monkeypatch.setattr(Files, operation.__name__, counted(operation))
+    monkeypatch.delattr(Files, "names")
+    snapshot = table.snapshot()
+    costs = {
+        cost_of(lambda: table.commit(snapshot, "WRITE", committed_at=at(day)))[1]
+        for day in range(11, 311)
+    }
+    assert len(costs) == 1
+    number, cost = cost_of(lambda: history.version_at(Table(spark, table.path), at(20)))
+    assert number == 11 and cost < 50
+
+
+def test_names_follow_every_commit_of_any_writer(spark, tmp_path, numbers):
+    def shown():
+        lasting = values(spark.newSession().table("tests_silver.named"))
+        assert lasting == values(spark.table("named")) == values(writer.read())
+        return len(lasting)
+
+    lake = Lake(spark, str(tmp_path), catalog_schema="tests_{layer}")
+    table = lake.table(SILVER, "named", "tens")
+    table.overwrite(numbers(0, 20))
+    lake.register(SILVER, table)
+    writer = Table(spark, table.path)
+    writer.stage(numbers(50, 60))
+    assert shown() == 20
+    without_partition = numbers(0, 1).withColumn("tens", F.lit(None).cast("bigint"))
+    writer.append(numbers(0, 5).union(without_partition).withColumn("extra", F.lit(7)), evolve=True)
+    assert shown() == 26
+    maintenance.compact(writer)
+    assert files_of(spark.table("tests_silver.named")) == files_of(writer.read())
+    history.restore(writer, 0)
+    assert shown() == 20
+    history.restore(writer, None)
+    assert shown() == 0
+
+
+def test_compaction_merges_settled_batches_and_leaves_recent_ones_replaceable(lake, numbers):
+    table = lake.table(SILVER, "landings")
+    for day in (1, 2, 3, 20):
+        table.append(numbers(10 * day, 10 * day + 10), batch=f"day {day}", committed_at=at(day))
+    maintenance.maintain(table, now=at(21))
+    folders = {folder.batch: folder.rows for folder in table.snapshot().folders}
+    assert folders == {None: 20, "day 3": 10, "day 20": 10} and len(files_of(table.read())) == 3
+    table.append(numbers(200, 210), batch="day 20")
+    assert table.read().count() == 40
+
+
+def test_sorted_compaction_gives_files_separate_ranges_and_happens_once(spark, lake):
+    table = lake.table(SILVER, "sorted", "part")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("hash(id) AS key", "int(id % 100 = 0) AS part")
+    table.commit(table.stage(rows, keep_layout=True), "WRITE")
+    compacted = maintenance.compact(table, 60_000, order_by=["key"]).snapshot
+    by_file = compacted.read(spark, with_files=True).toPandas().groupby(["part", "_file"]).key
+    assert by_file.is_monotonic_increasing.all()
+    ranges = by_file.agg(["min", "max"]).sort_values("min")
+    assert (len(ranges.loc[0]), len(ranges.loc[1])) == (3, 1)
+    assert ranges.loc[0].stack().is_monotonic_increasing
+    assert maintenance.compact(table, 60_000, order_by=["key"]).snapshot == compacted

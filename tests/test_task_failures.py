@@ -7,7 +7,7 @@ from farelake.bronze.ingest import bronze_table, ingest
 from farelake.bronze.watermarks import WatermarkControl
 from farelake.quality.gate import quarantine
 from farelake.quality.rules import null_check
-from farelake.silver.entities import TRIPS_BY_MONTH
+from farelake.silver.entities import TRIPS
 from farelake.silver.tables import SilverTable
 from farelake.sources.lake import SILVER
 from farelake.sources.readers import FolderSource, read_table
@@ -53,8 +53,8 @@ def test_counts_taken_during_a_write_leave_out_failed_attempts(lake, flaky, trip
 
 
 def test_an_upsert_loses_and_doubles_no_row(lake, flaky, trips):
-    silver = SilverTable(lake, TRIPS_BY_MONTH)
+    silver = SilverTable(lake, TRIPS)
     for loads in ("load_date <= '2026-07-01'", "load_date > '2026-07-01'"):
         silver.upsert(flaky.read("trips").where(loads), "run")
-    expected = TRIPS_BY_MONTH.cleanse(trips)
+    expected = TRIPS.cleanse(trips)
     assert_same_rows(silver.table.read().select(expected.columns), expected)
