@@ -7,9 +7,9 @@ are read. They also have a measured size where their plan had only an estimate.
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +65,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _folders_in_scope.reset(outer_scope)
         for own_folder in own_folders:
             Files(spark, own_folder).remove(own_folder)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``compute`` returns, and remove the files it needed on the way."""
+    outside_scope = copy_context()
+    with scratch_scope(spark):
+        return outside_scope.run(materialize, compute())
