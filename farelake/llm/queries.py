@@ -89,6 +89,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(_secrets_of(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(_listed(_secrets_of(*generic)), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
+        _listed(F.col("secrets"), start="value_start").alias("value_spans"),
     )
 
 
@@ -123,6 +124,6 @@ def _secrets_of(*kinds: str) -> Column:
     return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
 
-def _listed(spans: Column) -> Column:
-    parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+def _listed(spans: Column, start: str = "start") -> Column:
+    parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at[start], at["end"]))
     return F.array_join(parts, ",")

@@ -25,8 +25,8 @@ REDACTED = "[REDACTED]"
 class SecretRule:
     """A kind of secret: text that matches ``value``, straight after text that matches ``context``.
 
-    A rule's matches are leftmost, longest and do not overlap. The span is that of the value alone.
-    A match whose value has under ``min_length`` bytes is dropped, but still uses up its text.
+    A rule's matches are leftmost, longest and do not overlap. A match whose value has under
+    ``min_length`` bytes is dropped, but still uses up its text.
     """
 
     kind: str
@@ -67,23 +67,23 @@ RULES = GENERIC_RULES + FORMAT_RULES
 def find_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every match. Nothing is shuffled.
+    """Add ``secrets``: the ``kind``, ``start``, ``value_start`` and ``end`` of every match.
 
-    Positions count code points from 0, and ends are exclusive. Spans are ordered by start, then by
-    the order of the rules; those of different rules may overlap. A null or empty text has none,
-    and a long one is scanned whole. Each row is scanned alone, so repeated rows get equal results
-    and an empty table none. An input column named ``secrets`` is replaced.
+    Positions count code points from 0, and ends are exclusive. Matches are ordered by start, then
+    by the order of the rules; those of different rules may overlap. A null or empty text has none,
+    and a long one is scanned whole. Each row is scanned alone, without a shuffle, so repeated rows
+    get equal results and an empty table none. An input column named ``secrets`` is replaced.
     """
-    fields = "secrets array<struct<kind: string, start: long, end: long>>"
+    fields = "secrets array<struct<kind: string, start: long, value_start: long, end: long>>"
     return with_results(documents, measure_texts(F.col(text_column), fields, _scanner(rules).spans))
 
 
 def redact_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, text_column: str = "text"
 ) -> DataFrame:
-    """All rows and columns, with each span of ``find_secrets`` replaced by ``REDACTED``.
+    """All rows and columns, with the value of each secret replaced by ``REDACTED``.
 
-    Overlapping spans become one marker. A text without secrets, or null, stays as it is.
+    Overlapping values become one marker. A text without secrets, or null, stays as it is.
     """
     redacted = measure_texts(F.col(text_column), "redacted binary", _scanner(rules).redactions)
     text = F.coalesce(F.col("redacted").cast("string"), F.col("document")[text_column])
@@ -124,7 +124,7 @@ class _Scanner:
 
     def spans(self, texts: pa.Array) -> dict:
         data, offsets = text_buffer(texts)
-        owners, starts, rules, ends = self._matches(data, offsets).T
+        owners, starts, rules, value_starts, ends = self._matches(data, offsets).T
         continuation_bytes = np.flatnonzero(data >> 6 == 2)
 
         def in_code_points(places: np.ndarray) -> np.ndarray:
@@ -132,20 +132,21 @@ class _Scanner:
 
         origins = in_code_points(offsets[owners])
         kinds = pa.array([rule.kind for rule in self.rules]).take(rules)
-        columns = [kinds, in_code_points(starts) - origins, in_code_points(ends) - origins]
-        spans = pa.StructArray.from_arrays(columns, ["kind", "start", "end"])
+        places = [in_code_points(column) - origins for column in (starts, value_starts, ends)]
+        names = ["kind", "start", "value_start", "end"]
+        spans = pa.StructArray.from_arrays([kinds, *places], names)
         firsts = np.searchsorted(owners, np.arange(len(texts) + 1))
         return {"secrets": pa.ListArray.from_arrays(firsts, spans)}
 
     def redactions(self, texts: pa.Array) -> dict:
         data, offsets = text_buffer(texts)
         spans_by_text = defaultdict(list)
-        for owner, start, _, end in self._matches(data, offsets).tolist():
-            spans_by_text[owner].append((start, end))
+        for owner, *_, value_start, end in self._matches(data, offsets).tolist():
+            spans_by_text[owner].append((value_start, end))
         redacted = [None] * len(texts)
         for owner, spans in spans_by_text.items():
             parts, position = [], offsets[owner]
-            for start, end in spans:
+            for start, end in sorted(spans):
                 if start >= position:
                     parts.append(data[position:start])
                 position = max(position, end)
@@ -153,7 +154,7 @@ class _Scanner:
         return {"redacted": redacted}
 
     def _matches(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Sorted rows of text number, first byte, rule number and end byte."""
+        """Sorted rows of text number, first byte, rule number, first value byte and end byte."""
         states = self.combined.run(data[::-1])[::-1]
         marked = np.flatnonzero(self.combined.accepts.any(axis=1).take(states))
         rows, rules = np.nonzero(self.combined.accepts[states[marked]])
@@ -167,8 +168,8 @@ class _Scanner:
             if span := self._value_span(rule, data.data[: offsets[owner + 1]], start):
                 used_up_to[rule] = span[1]
                 if span[1] - span[0] >= self.rules[rule].min_length:
-                    matches.append((owner, span[0], rule, span[1]))
-        return np.array(sorted(matches), np.int64).reshape(-1, 4)
+                    matches.append((owner, start, rule, *span))
+        return np.array(sorted(matches), np.int64).reshape(-1, 5)
 
     def _value_span(self, rule: int, data: memoryview, start: int) -> tuple[int, int] | None:
         for first in sorted(self.contexts[rule].ends(data, start), reverse=True):

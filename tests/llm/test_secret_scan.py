@@ -30,12 +30,12 @@ EXAMPLES = {
 
 def by_regex(text, rules=RULES):
     found = [
-        (match.start("value"), number, rule.kind, match.end())
-        for number, rule in enumerate(rules)
+        dict(kind=rule.kind, start=match.start(), value_start=match.start("value"), end=match.end())
+        for rule in rules
         for match in re.finditer(f"{rule.context}(?P<value>{rule.value})", text or "", re.ASCII)
         if len(match["value"]) >= rule.min_length
     ]
-    return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
+    return sorted(found, key=lambda span: span["start"])
 
 
 def test_the_automaton_marks_every_start_of_every_pattern():
@@ -73,15 +73,15 @@ def test_spans_equal_those_of_one_regular_expression_per_rule(spark):
 
 
 def test_counts_and_digests_of_all_documents(spark, source_dir):
-    def listed(spans):
-        return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
+    def listed(spans, start="start"):
+        return ",".join(f"{span['kind']}:{span[start]}:{span['end']}" for span in spans)
 
     expected = []
     for doc_id, text in values(corpus_sql("SELECT doc_id, text FROM documents", source_dir)):
-        generic = by_regex(text, GENERIC_RULES)
+        generic, spans = by_regex(text, GENERIC_RULES), by_regex(text)
         counts = [sum(s["kind"] == kind for s in generic) for kind in ("assign", "access", "hex")]
         digest = hashlib.sha256(listed(generic).encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, listed(by_regex(text))))
+        expected.append((doc_id, *counts, digest, listed(spans), listed(spans, "value_start")))
     assert values(queries.secret_spans(spark, source_dir)) == expected
 
 
