@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from farelake.llm.repetition import drop_repetitive
 from farelake.llm.secret_scan import REDACTED, redact_secrets
 from farelake.llm.simhash import drop_near_duplicates
 from farelake.llm.tables import read_benchmark, read_corpus
-from farelake.sources.scratch import materialize, release
+from farelake.sources.scratch import materialize_result, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = source = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
         if earlier is not source:
             release(earlier)
     return docs
