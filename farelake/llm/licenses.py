@@ -24,6 +24,7 @@ _SPELLINGS = {"licence": "license", "https:": "http:"}
 _SENTENCE_END = r"[.!?]\s"
 _LINE_END = r"[\r\n]"
 _ROUNDING = 1e-9
+_TEMPLATE_FIELDS = "license: string, bigrams: array<string>, length: int, least: int, most: int"
 
 
 def scan_licenses(
@@ -45,10 +46,7 @@ def scan_licenses(
     and an empty table none. Added columns replace input columns of the same names.
     """
     prepared = [entry for entry in (_prepare(t, min_dice) for t in templates) if entry]
-    table = literal(
-        prepared,
-        "array<struct<license: string, bigrams: array<string>, length: int, least: int, most: int>>",
-    )
+    table = literal(prepared, f"array<struct<{_TEMPLATE_FIELDS}>>")
     known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
 
     def in_text(text: Column) -> Column:

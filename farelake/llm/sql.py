@@ -11,7 +11,8 @@ REPETITION_BASE_MEASURES = r"""
     windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
         FROM placed
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+                         ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
         QUALIFY count(*) OVER ahead = 8),
     repeated AS (
         SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),

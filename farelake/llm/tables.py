@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.operators.sizing import estimated_bytes
+
+_BYTES_PER_CORE = 8 << 20
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
@@ -9,8 +13,16 @@ SCHEMAS = {
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """``documents`` or ``pages`` from a folder that holds each table as ``<table>.parquet``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    """``documents`` or ``pages`` from a folder that holds each table as ``<table>.parquet``.
+
+    Work on texts costs far more than moving them, so a table of a few small files is dealt out to
+    all cores.
+    """
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,8 @@ def count_words(pages: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Lex
     host = url_host(F.col("url"))
     written = names_in(F.regexp_replace("html", "<[^<>]*>", " "))
     hyphenated = F.filter(F.split(host, r"\."), lambda label: label.contains("-"))
-    words = F.concat(F.array_except(written, names_in(host)), names_in(F.concat_ws(".", hyphenated)))
+    split_names = names_in(F.concat_ws(".", hyphenated))
+    words = F.concat(F.array_except(written, names_in(host)), split_names)
     counts = materialize(pages.select(F.explode(words).alias("word")).groupBy("word").count())
 
     is_seed = F.col("word").isin(*seed_words)
@@ -113,7 +114,9 @@ def segment_urls(urls: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``host_words`` and ``path_words`` per distinct ``address``, a digest of host and path."""
     host_names, path_names = names_in(url_host(F.col("url"))), names_in(url_path(F.col("url")))
     distinct = urls.select(
-        _address(), F.size(host_names).alias("in_host"), F.concat(host_names, path_names).alias("all")
+        _address(),
+        F.size(host_names).alias("in_host"),
+        F.concat(host_names, path_names).alias("all"),
     ).distinct()
     names = distinct.select("address", "in_host", F.posexplode_outer("all").alias("place", "name"))
     names = materialize(names)
@@ -132,10 +135,11 @@ def fit_url_model(examples: DataFrame, smoothing: float = SMOOTHING) -> UrlModel
     """Multinomial naive Bayes from ``host_words``, ``path_words`` and ``blocked``, if not null."""
     examples = examples.where(F.isnotnull("blocked"))
     by_class = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
-    words = examples.select("blocked", F.explode(F.concat("host_words", "path_words")).alias("word"))
+    words = examples.select("blocked", _each_word())
     counts = materialize(words.groupBy("word").agg(*by_class))
     bad_examples, good_examples = examples.agg(*by_class).first()
-    bad_words, good_words, vocabulary = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
+    totals = counts.agg(F.sum("bad"), F.sum("good"), F.count("*"))
+    bad_words, good_words, vocabulary = totals.first()
     if not (bad_examples and good_examples and vocabulary):
         return UrlModel(0.0, counts.select("word", F.lit(0.0).alias("weight")))
 
@@ -152,8 +156,12 @@ def _address() -> Column:
     return F.unhex(F.sha1(F.concat(url_host(url), url_path(url)))).alias("address")
 
 
+def _each_word() -> Column:
+    return F.explode(F.concat("host_words", "path_words")).alias("word")
+
+
 def _score(addresses: DataFrame, model: UrlModel) -> DataFrame:
-    words = addresses.select("address", F.explode(F.concat("host_words", "path_words")).alias("word"))
+    words = addresses.select("address", _each_word())
     # Decimals add up to the same sum in any order.
     evidence = F.sum(F.col("weight").cast("decimal(12, 8)")).cast("double").alias("evidence")
     sums = lookup_join(words, model.weights, ["word"], "inner").groupBy("address").agg(evidence)

@@ -49,7 +49,8 @@ def test_the_size_bounds_lose_no_match(spark, min_dice):
     pick = random.Random(4)
 
     def altered(text):
-        return " ".join(pick.choices([word, "", f"{word} x"], [20, 1, 1])[0] for word in text.split())
+        words = (pick.choices([word, "", f"{word} x"], [20, 1, 1])[0] for word in text.split())
+        return " ".join(words)
 
     def mixed():
         parts = [prose(1, 9), *(altered(template.text) for template in pick.sample(TEMPLATES, 2))]
@@ -72,7 +73,8 @@ def test_every_template_is_recognised_when_rewrapped_inside_other_text(spark):
 
 def test_just_the_documents_with_a_notice_get_a_licence(spark, source_dir):
     noticed = "SELECT doc_id, text FROM documents WHERE regexp_matches(text, 'icense|rights res')"
-    expected = {n: unpruned(text)[0]["license"] for n, text in values(corpus_sql(noticed, source_dir))}
+    texts = values(corpus_sql(noticed, source_dir))
+    expected = {doc_id: unpruned(text)[0]["license"] for doc_id, text in texts}
     found = queries.document_licenses(spark, source_dir).where("license IS NOT NULL")
     assert expected and dict(values(found, "doc_id", "license")) == expected
 

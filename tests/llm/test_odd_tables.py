@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import find_contamination
 from farelake.llm.licenses import scan_licenses
-from farelake.llm.piece_sampling import sample_segmentations
+from farelake.llm.piece_sampling import Sampling, sample_segmentations
 from farelake.llm.pieces import PieceVocabulary
 from farelake.llm.repetition import judge_repetition
 from farelake.llm.secret_scan import find_secrets
@@ -34,7 +34,7 @@ ADDING = {
 OPERATORS = {
     **ADDING,
     "fingerprint": near_duplicate_groups,
-    "piece_ids": lambda rows: sample_segmentations(rows, PieceVocabulary()).where("sample_rank = 1"),
+    "piece_ids": lambda rows: sample_segmentations(rows, PieceVocabulary(), Sampling(samples=1)),
 }
 
 

@@ -68,7 +68,8 @@ def test_inclusion_scores_give_unbiased_estimates(exact, draws):
     for row in (row for rows in draws.values() for row in rows):
         assert math.isclose(math.exp(row["log_probability"]), exact[row["piece_ids"]], rel_tol=1e-5)
         estimates[row["piece_ids"]] += math.exp(row["log_probability"] - row["log_inclusion"])
-    assert {ids: total / DRAWS for ids, total in estimates.items()} == pytest.approx(exact, rel=0.06)
+    means = {ids: total / DRAWS for ids, total in estimates.items()}
+    assert means == pytest.approx(exact, rel=0.06)
 
 
 def test_asking_for_more_than_there_are_gives_each_once_and_surely(spark, small, exact):

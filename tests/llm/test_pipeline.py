@@ -1,11 +1,14 @@
 """The pipeline on documents with planted faults. The credential is made up for the test."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from farelake.llm.__main__ import main
 from farelake.sources.scratch import materialize
 from tests.compare import column, values
 from tests.llm.corpus import CLASHING, benchmark, documents, prose
@@ -43,7 +46,10 @@ def failing_once(rows):
 
 
 def test_clean_documents_come_out_as_pieces_without_their_secrets(spark, folder, vocabulary):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders_before = set(shared.glob("*"))
     samples = values(corpus_pipeline.run(spark, folder), "doc_id", "piece_ids")
+    assert len(set(shared.glob("*")) - folders_before) == 1
     assert {(doc_id, vocabulary.model.decode(ids)) for doc_id, ids in samples} == {
         (0, TEXTS[0]),
         (7, TEXTS[7].replace("hunter22", "[REDACTED]")),
@@ -70,3 +76,8 @@ def test_each_stage_acts_and_keeps_the_columns_despite_odd_rows_and_lost_tasks(s
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_without_documents_gives_none(spark, folder, stage):
     assert values(stage(spark, documents(spark, []), folder)) == []
+
+
+def test_an_operator_runs_from_the_command_line(spark, folder):
+    main(["secret_spans", folder, f"{folder}/found"])
+    assert column(spark.read.parquet(f"{folder}/found").where("n_assign = 1"), "doc_id") == [7]

@@ -47,7 +47,9 @@ def roots(nodes, links):
     return {node: find(node) for node in nodes}
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "a b c d e", "x " * 70_000], ids=lambda t: ascii(t)[:9])
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "a b c d", "a b c d e", "x " * 70_000], ids=lambda text: ascii(text)[:9]
+)
 def test_fingerprints_of_odd_texts(text):
     assert fingerprint((text or "").encode(), 4) % 2**64 == plain_fingerprint(text)
 

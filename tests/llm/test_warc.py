@@ -35,7 +35,8 @@ def record(number, **changes):
 
 
 def outcome(archive, **limits):
-    return [row.get("problem") or int(row["record_id"][10:-1]) for row in salvage(archive, **limits)]
+    rows = salvage(archive, **limits)
+    return [row.get("problem") or int(row["record_id"][10:-1]) for row in rows]
 
 
 def test_all_pages_come_back(spark, source_dir):
@@ -70,7 +71,8 @@ def test_copies_of_a_thousand_bytes_revisit_the_largest_id(spark, tmp_path):
     corpus = pages(spark, [(None, large)] * 42 + [(None, small)] * 2, ids)
     write_archives(corpus.withColumn("digest", F.lit(1)), f"{tmp_path}/archives")
     read = read_archives(spark, f"{tmp_path}/archives")
-    kinds = read.groupBy("record_type", page_of(read.refers_to), "payload_bytes", F.length("payload"))
+    sizes = ["payload_bytes", F.length("payload")]
+    kinds = read.groupBy("record_type", page_of(read.refers_to), *sizes)
     assert values(kinds.count()) == [
         ("response", None, 999, 999, 2),
         ("response", None, 1000, 1000, 2),
