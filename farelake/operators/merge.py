@@ -201,7 +201,9 @@ class _BatchKeys:
         return stored
 
 
-def _with_stored(winners: DataFrame, table: Table, batch: _BatchKeys, sequence: Column) -> DataFrame:
+def _with_stored(
+    winners: DataFrame, table: Table, batch: _BatchKeys, sequence: Column
+) -> DataFrame:
     """Add the sequence and the partition of each key's stored row."""
     if not table.exists():
         return winners.select("*", _null_like(sequence).alias("_stored"), partition_label(None))

@@ -155,7 +155,8 @@ def hard_deletes_to_gold(
     for number, batch in enumerate((changes.where(is_first), changes.where(~is_first)), start=1):
         apply_deletes(lake, batch, f"deletes-{number}")
     load_silver(lake, {"trips": split_loads(everything["trips"], baseline)[1]}, "resent")
-    compared = _compared(spark, before, refresh_gold(RUN_ID), [TRIPS.table_name, FACT_TABLE, *MARTS])
+    after = refresh_gold(RUN_ID)
+    compared = _compared(spark, before, after, [TRIPS.table_name, FACT_TABLE, *MARTS])
     return records_frame(spark, compared, _COMPARISON)
 
 
@@ -188,13 +189,14 @@ def catalog_lasting_names(
     """Publish Silver and Gold in the catalog, load more, and show what a new session sees."""
     schemas = f"lake_{uuid.uuid4().hex[:12]}_{{layer}}"
     lake, seen = Lake.scratch(spark, catalog_schema=schemas), []
-    names = {name: f"{schemas.format(layer=_layer(name))}.{name}" for name in (*SILVER_TABLES, *MARTS)}
+    names = {n: f"{schemas.format(layer=_layer(n))}.{n}" for n in (*SILVER_TABLES, *MARTS)}
     for phase, load in enumerate(_extracts(spark, source_dir, baseline), start=1):
         with scratch_scope(spark):
             load_silver(lake, load, f"phase-{phase}")
             refresh_marts(lake, f"phase-{phase}")
         reader = spark.newSession()
-        for totals in control_totals(reader, names, lambda n: reader.table(names[n]), AMOUNT_COLUMNS):
+        measured = control_totals(reader, names, lambda n: reader.table(names[n]), AMOUNT_COLUMNS)
+        for totals in measured:
             name = totals["target"]
             tags = dict(reader.sql(f"SHOW TBLPROPERTIES {names[name]}").collect())
             labels = {"phase": phase, "table_name": name, "layer": _layer(name)}

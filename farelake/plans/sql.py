@@ -90,7 +90,8 @@ def _stored_by_run(is_new: str) -> str:
         UNION ALL
         SELECT 'bronze', target, new_rows, NULL, NULL, NULL FROM news
         WHERE target IN {tuple(SOURCE_TABLES)}
-        UNION ALL SELECT 'gate', 'dq_quarantine_trips', failed, NULL, NULL, overall_score FROM gate"""
+        UNION ALL
+        SELECT 'gate', 'dq_quarantine_trips', failed, NULL, NULL, overall_score FROM gate"""
 
 
 DAILY_RUN_SECOND_DAY = f"""

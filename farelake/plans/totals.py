@@ -12,7 +12,8 @@ from farelake.session import in_parallel
 
 # The column that holds each table's money.
 AMOUNT_COLUMNS = {
-    **dict.fromkeys(["bronze_trips", "quarantine_trips", "silver_trips", FACT_TABLE], "total_amount"),
+    **dict.fromkeys(["bronze_trips", "quarantine_trips", "silver_trips"], "total_amount"),
+    FACT_TABLE: "total_amount",
     **dict.fromkeys(["bronze_payments", "silver_payments"], "amount"),
     **{mart: revenue for mart, (_, revenue) in CONTROL_TOTALS.items()},
 }

@@ -95,7 +95,8 @@ def _check_volume(lake: Lake, name: str) -> tuple[RuleResult, list[date]]:
     days = volume_anomalies(landed_rows(lake, name).withColumn("source_table", F.lit(name)))
     is_unusual = F.col("severity") != "OK"
     critical = F.collect_list(F.when(F.col("severity") == CRITICAL, F.col("load_date")))
-    checked, failed, critical_days = days.agg(F.count("*"), F.count_if(is_unusual), critical).first()
+    totals = days.agg(F.count("*"), F.count_if(is_unusual), critical)
+    checked, failed, critical_days = totals.first()
     severity = CRITICAL if critical_days else WARNING
     rule = Rule("VolumeCheck_load_date", "Volume", severity, is_unusual, column="load_date")
     return RuleResult(rule, checked, failed), critical_days

@@ -305,7 +305,8 @@ QUALITY_GATE_ALL_TABLES = f"""{WITH_SILVER},
                count(*) FILTER (severity <> 'OK')
         FROM days GROUP BY 1),
     scores AS (
-        SELECT checked_table, {score("max(records_checked)", "sum(records_failed)")} AS overall_score
+        SELECT checked_table,
+               {score("max(records_checked)", "sum(records_failed)")} AS overall_score
         FROM row_rules GROUP BY 1)
     SELECT all_rules.*, {score("records_checked", "records_failed")} AS rule_score, overall_score,
            (overall_score < 95)::BIGINT + (

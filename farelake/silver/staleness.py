@@ -6,7 +6,6 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farelake.operators.incremental import Change, change_since
 from farelake.operators.joins import flag_keys
@@ -45,7 +44,8 @@ def stale_trips(lake: Lake, consumer: Table, keys: Sequence[str], as_of: datetim
     dates = changes[TRIPS.table_name].partitions
     earlier, later = sorted([datetime.fromisoformat(consumer.mark(_AS_OF)), as_of])
     if earlier != later:
-        dates |= {d for d in trips.partitions if d and str(earlier.date()) <= d <= str(later.date())}
+        first, last = str(earlier.date()), str(later.date())
+        dates |= {day for day in trips.partitions if day and first <= day <= last}
 
     with scratch_scope(lake.spark):
         flipped = {}

@@ -161,7 +161,8 @@ class SilverTable:
         winner = F.max_by(if_rejected, F.struct(*self.entity.order_by)).alias("winner")
         tally = Observation()
         codes = tagged.groupBy(self.entity.keys).agg(winner)
-        codes = codes.observe(tally, F.count("*").alias("codes"), F.count("winner").alias("rejected"))
+        counts = [F.count("*").alias("codes"), F.count("winner").alias("rejected")]
+        codes = codes.observe(tally, *counts)
         return materialize(codes.where(F.isnotnull("winner")).select("winner.*")), tally.get
 
     def _append_rejected(self, tagged: DataFrame) -> None:
@@ -181,7 +182,8 @@ class SilverTable:
         return rows.select(*raw.columns, reason.alias(REJECT_REASON), run)
 
     def _stored_form(self, tagged: DataFrame, run_id: str) -> DataFrame:
-        return self.stamp(self.entity.repair(tagged.drop(REJECT_REASON, "_ingestion_run_id")), run_id)
+        raw = tagged.drop(REJECT_REASON, "_ingestion_run_id")
+        return self.stamp(self.entity.repair(raw), run_id)
 
     def _latest_by_id(self) -> Table:
         return self.lake.table(CONTROL, f"latest_{self.entity.name}_by_id")

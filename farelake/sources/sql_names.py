@@ -33,7 +33,8 @@ class CatalogName:
             spark.sql(f"ALTER VIEW {self} AS {query}")
             spark.sql(f"ALTER VIEW {self} SET TBLPROPERTIES ({_pairs(self.tags)})")
         else:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.location)}")
+            location = literal(self.location)
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {location}")
             spark.sql(f"CREATE VIEW {self} TBLPROPERTIES ({_pairs(self.tags)}) AS {query}")
 
 

@@ -30,7 +30,7 @@ from farelake.silver.replica import TripReplica
 from farelake.silver.tables import SilverTable, stored
 from farelake.sources.lake import BRONZE, QUARANTINE, Lake
 from farelake.sources.readers import records_frame
-from farelake.streaming.sources import for_each_batch, resumable
+from farelake.streaming.sources import for_each_batch
 
 HOURLY_SLICES = MaintainedAggregate(
     "gold_hourly_slices",

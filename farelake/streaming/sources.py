@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from farelake.sources.lake import Lake
 from farelake.sources.schemas import SCHEMAS
@@ -22,18 +22,6 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def resumable(stream: DataFrame, lake: Lake, name: str, interval: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in the lake under ``name``.
-
-    With an ``interval`` such as ``"1 minute"`` the query runs until stopped. Without one it works
-    through what has arrived and ends.
-    """
-    writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/streams/{name}")
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer.trigger(availableNow=True)
-
-
 def for_each_batch(
     stream: DataFrame,
     lake: Lake,
@@ -41,10 +29,16 @@ def for_each_batch(
     handle: Callable[[DataFrame, str], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and a run id that is the same when the batch is replayed."""
+    """Call ``handle`` with each batch and a run id that is the same when the batch is replayed.
+
+    Progress is kept in the lake under ``name``. With an ``interval`` such as ``"1 minute"`` the
+    query runs until stopped. Without one it works through what has arrived and ends.
+    """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(lake.spark):
             handle(batch, f"{name}-{batch_id}")
 
-    return resumable(stream, lake, name, interval).foreachBatch(handle_batch).start()
+    writer = stream.writeStream.option("checkpointLocation", f"{lake.root}/streams/{name}")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).foreachBatch(handle_batch).start()

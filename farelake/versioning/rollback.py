@@ -22,7 +22,7 @@ def roll_back(lake: Lake, run_id: str) -> list[str]:
     """
     tables = lake.tables_by_sql_name()
     firsts = {name: _first_version_of(run_id, table) for name, table in tables.items()}
-    before = {name: first - 1 if first else None for name, first in firsts.items() if first is not None}
+    before = {name: n - 1 if n else None for name, n in firsts.items() if n is not None}
     for name, number in before.items():
         if number is not None and tables[name].is_expired(number):
             raise RollbackRefused(f"The state of {name} before run {run_id} has expired")

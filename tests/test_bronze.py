@@ -116,9 +116,10 @@ def test_a_control_row_adds_a_source_and_a_broken_one_blocks_nothing(spark, lake
     for table, watermark_column in columns.items():
         control.add_source(table, watermark_column)
     for expected in (1, 0):
-        landed = {one.table: one.rows_written for one in ingest_as_directed(lake, source, "a", on(5))}
+        landings = ingest_as_directed(lake, source, "run", on(5))
+        landed = {landing.table: landing.rows_written for landing in landings}
         assert landed == dict(payments=0, promotions=None, trips=None, trip_corrections=expected)
-    moved = {name: row.value for name, row in control.governing().items() if row.value > NEVER_LOADED}
+    moved = {n: row.value for n, row in control.governing().items() if row.value > NEVER_LOADED}
     assert moved == {"trip_corrections": at(4)}
 
 

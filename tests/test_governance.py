@@ -56,7 +56,8 @@ def test_overlapping_grants_repeat_no_row_and_no_grant_shows_none(spark, lake, t
 
 def test_grants_and_revocations_reach_a_registered_view(spark, lake, table):
     def seen():
-        return values(views.read_as(spark, "own_people", ["north", "auditors"]), "reader_role", "id")
+        rows = views.read_as(spark, "own_people", ["north", "auditors"])
+        return values(rows, "reader_role", "id")
 
     policy = lake.table(CONTROL, "grants")
     views.grant(policy, "north", "XN")

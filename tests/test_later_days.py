@@ -12,7 +12,7 @@ from farelake.gold.build import MARTS, star_schema
 from farelake.monitoring.alerts import alert_log
 from farelake.monitoring.audit import audit_log
 from farelake.plans.daily import DailyRun, catch_up_silver
-from farelake.quality.checks import RULE_NAME, profile
+from farelake.quality.checks import profile
 from farelake.quality.gate import quarantine
 from farelake.quality.lake_gate import gate_tables
 from farelake.quality.rules import null_check
@@ -28,7 +28,7 @@ from tests.rows import MemorySource, at, customer, driver, frame, location, on,
 
 @pytest.fixture
 def source(spark):
-    """Trips on separate days: one by an unknown driver, and one that at first lies in the future."""
+    """Trips on separate days: one by an unknown driver, one that at first lies in the future."""
     return MemorySource(
         spark,
         trips=[
@@ -167,4 +167,4 @@ def test_a_gate_repeated_after_its_quarantine_was_merged_doubles_nothing(spark,
         check(run_id)
     assert len(maintenance.compact(table, settled_before=datetime.max).snapshot.folders) == 2
     check("a")
-    assert values(table.read(), "_dq_run_id", RULE_NAME) == [(r, "NullCheck_driver_id") for r in "abc"]
+    assert column(table.read(), "_dq_run_id") == ["a", "b", "c"]

@@ -143,9 +143,11 @@ def test_a_recoded_location_hands_its_old_code_back(spark, lake):
 
 def test_a_rejected_location_is_stored_once_however_many_runs_follow(spark, lake):
     silver = SilverTable(lake, LOCATIONS)
-    for run_id, batch in enumerate([[location(1, latitude=None)], [], [location(2, latitude=None)]]):
+    batches = [[location(1, latitude=None)], [], [location(2, latitude=None)]]
+    for run_id, batch in enumerate(batches):
         silver.upsert(frame(spark, "locations", *batch), str(run_id))
-    assert values(silver.rejected.read(), "location_id", "_ingestion_run_id") == [(1, "0"), (2, "2")]
+    rejected = values(silver.rejected.read(), "location_id", "_ingestion_run_id")
+    assert rejected == [(1, "0"), (2, "2")]
 
 
 def test_a_row_that_cleansing_loses_breaks_the_accounts(spark, lake):
