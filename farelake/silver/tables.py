@@ -152,7 +152,9 @@ class SilverTable:
         if entity.rejections:
             store_rejected(rejected.hint("rebalance"))
         release(rejected)
-        self.table.commit(written, "WRITE", details={"rows_added": written.row_count}, **commit)
+        replaced = self.table.snapshot().row_count if self.table.exists() else 0
+        details = {"rows_added": written.row_count, "rows_removed": replaced}
+        self.table.commit(written, "WRITE", details=details, **commit)
         return counts
 
     def _tally_codes(self, tagged: DataFrame) -> tuple[DataFrame, dict[str, int]]:
