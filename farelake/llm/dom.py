@@ -4,6 +4,7 @@ The reader is as tolerant as a browser: end tags may be missing, stray or out of
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -17,6 +18,7 @@ _PROSE = {
 }
 _FURNITURE = {*"nav menu header footer aside form dialog".split()}
 _BOXES = {*"div section article main address center details summary fieldset hgroup".split()}
+_ARTICLES = ("article", "main")
 _BLOCKS = _PROSE | _FURNITURE | _BOXES
 _UNSEEN = {*"button select datalist template svg canvas object video audio".split()}
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -57,6 +59,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAMING_ATTRIBUTES = ("class", "id", "role")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A reference of more digits than any character needs would overflow Python's integer parser.
@@ -77,6 +80,7 @@ class Element:
     looks_like_furniture: bool = False
     leads_to_article: bool = False  # the page's declared article or headline is in here
     in_article: bool = False
+    is_beside_article: bool = False  # its own text lies outside the page's declared article
     children: dict[str, int] = field(default_factory=dict)  # how many of each look, in order
 
     @property
@@ -128,6 +132,15 @@ def read_page(html: str) -> Page:
     return builder.page
 
 
+def within(page: Page, test: Callable[[Element], bool]) -> set[Element]:
+    """The elements that pass a test, and all elements inside them."""
+    found = set()
+    for element in page.elements:
+        if element.parent in found or test(element):
+            found.add(element)
+    return found
+
+
 class _Open(NamedTuple):
     """An open tag and the state of the text inside it."""
 
@@ -169,6 +182,8 @@ class _Builder:
         elif not (tag in _VOID or tag in _IGNORED or (tag != "a" and attributes.endswith("/"))):
             _, is_furniture, is_hidden = _look(attributes)
             _, element, is_muted, is_link = self.stack[-1]
+            # In highlighted source code, a class such as "comment" names a part of the program.
+            is_furniture &= not (self.open_tags.get("pre") or self.open_tags.get("code"))
             is_muted = is_muted or is_furniture or is_hidden or tag in _UNSEEN
             self._push(_Open(tag, element, is_muted, is_link or tag == "a"))
 
@@ -192,7 +207,9 @@ class _Builder:
         while (around := self.stack[-1].element.tag) == "p" or around in ended:
             self.close(around)
         _, parent, is_muted, is_link = self.stack[-1]
-        names, is_furniture, is_hidden = _look(attributes)
+        # A heading's id is usually just its own words, as an anchor.
+        naming = ("class", "role") if tag in _HEADINGS else _NAMING_ATTRIBUTES
+        names, is_furniture, is_hidden = _look(attributes, naming)
         look = f"{tag} {names}"
         ordinal = parent.children[look] = parent.children.get(look, 0) + 1
         node = stable_hash(f"{look} {ordinal}" if tag in _POSITIONAL else look, parent.node)
@@ -207,12 +224,12 @@ class _Builder:
         self.open_tags[opened.tag] = self.open_tags.get(opened.tag, 0) + 1
 
 
-def _look(attributes: str) -> tuple[str, bool, bool]:
+def _look(attributes: str, naming: tuple[str, ...] = _NAMING_ATTRIBUTES) -> tuple[str, bool, bool]:
     """An element's class names, id and role; whether they name furniture; whether it is hidden."""
     if not (attributes and _TELLING_ATTRIBUTE.search(attributes)):
         return "", False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+    named = " ".join(values.get(attribute, "") for attribute in naming)
     names = sorted(_GENERATED.sub("", named).split())
     telling = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
     is_furniture = any(word.lower() in _FURNITURE_WORDS for word in _NAME_PART.findall(telling))
@@ -222,29 +239,45 @@ def _look(attributes: str) -> tuple[str, bool, bool]:
 
 def _mark_article(page: Page) -> None:
     """Find what the page declares as its article. What wraps that is never furniture."""
-    amid_furniture = set()
     for element in page.elements[1:]:
-        element.in_article = element.tag in ("article", "main") or element.parent.in_article
+        element.in_article = element.tag in _ARTICLES or element.parent.in_article
+
+    def is_furniture_by_tag(element: Element) -> bool:
         is_article_header = element.tag == "header" and element.in_article
-        is_furniture_tag = element.tag in _FURNITURE and element.tag != "form"
-        if (is_furniture_tag and not is_article_header) or element.parent in amid_furniture:
-            amid_furniture.add(element)
-
-    candidates = [e for e in page.elements if e.tag in ("main", "h1") and e not in amid_furniture]
-    mains = [element for element in candidates if element.tag == "main"]
-    headlines = [element for element in candidates if element.tag == "h1"]
-    declared = [headline for headline in headlines if headline.in_article]
-    wrappers = [element for anchor in mains[:1] + declared[:1] for element in anchor.lineage()]
+        return element.tag in _FURNITURE and element.tag != "form" and not is_article_header
+
+    ruled_out = within(page, is_furniture_by_tag)
+    mains, headlines = (
+        [element for element in page.elements if element.tag == tag and element not in ruled_out]
+        for tag in ("main", "h1")
+    )
+    headline = next((element for element in headlines if element.in_article), None)
+    wrappers = [e for anchor in (*mains[:1], headline) if anchor for e in anchor.lineage()]
     if headlines and not wrappers:
-        wrappers = _holders_of_most_text(page, headlines[0].lineage())
+        chars = _chars_in(page)
+        wrappers = [e for e in headlines[0].lineage() if 2 * chars[e] > chars[page.elements[0]]]
     for element in wrappers:
         element.leads_to_article, element.looks_like_furniture = True, False
+    _mark_surroundings(page, headline or next(iter(headlines), None))
+
+
+def _mark_surroundings(page: Page, headline: Element | None) -> None:
+    """If declared articles hold the headline or most of the text, the rest lies beside them."""
+    furniture = within(page, lambda element: element.looks_like_furniture)
+    blocks = [block for block in page.blocks if block.element not in furniture]
+    for tag in _ARTICLES:
+        inside = within(page, lambda element: element.tag == tag)
+        balance = sum(len(text) * (1 if element in inside else -1) for element, text, _ in blocks)
+        if headline in inside or balance > 0:
+            for element in page.elements:
+                element.is_beside_article = element not in inside and element is not headline
+            return
 
 
-def _holders_of_most_text(page: Page, candidates: list[Element]) -> list[Element]:
+def _chars_in(page: Page) -> dict[Element, int]:
     chars = dict.fromkeys(page.elements, 0)
     for block in page.blocks:
         chars[block.element] += len(block.text)
     for element in reversed(page.elements[1:]):
         chars[element.parent] += chars[element]
-    return [element for element in candidates if 2 * chars[element] > chars[page.elements[0]]]
+    return chars

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from farelake.llm.batches import slices
 from farelake.llm.columns import url_host, with_results
-from farelake.llm.dom import Page, read_page, stable_hash
+from farelake.llm.dom import Element, Page, read_page, stable_hash, within
 from farelake.operators.joins import lookup_join
 from farelake.sources.scratch import materialize
 
@@ -44,9 +44,9 @@ class Pruning:
     threshold: float = 0.4
     # The weight of the content in a branch against the presentation of its top node.
     attenuation: float = 0.9
-    # Importance is multiplied by this where tags or class names say menu, advert, comment and so
-    # on. Entropy alone cannot tell those from the article if they differ on every page, or if the
-    # site has just one. At 1, the markup is not believed at all.
+    # Importance is multiplied by this where the markup says menu, advert, comment and so on, or
+    # puts the article elsewhere. Entropy alone cannot tell those from the article if they differ
+    # on every page, or if the site has just one. At 1, the markup is not believed.
     furniture_weight: float = 0.1
     # A node belongs to a site's template if it is on this share of its pages. A site thus has at
     # most 200 times as many template nodes as its average page has elements.
@@ -168,16 +168,16 @@ def _nodes(pages: DataFrame) -> DataFrame:
 
 def _observations(site: int, page: Page) -> set[tuple]:
     """What one page adds to its site's tree, in the order of ``_OBSERVATIONS``."""
-    facts, furniture, occurring, phrases = set(), set(), {}, {}
+    facts, occurring, phrases = set(), {}, {}
+    furniture = within(page, lambda element: element.looks_like_furniture)
     for element in page.elements:
-        if element.looks_like_furniture or element.parent in furniture:
-            furniture.add(element)
         occurring.setdefault(element.node, element)
         if element.children:
             style = stable_hash(str(element.children))
             facts.add((site, element.node, _STYLE, style, 0, 0, None))
     for node, element in occurring.items():
-        facts.add((site, node, _OCCURS, int(element in furniture), 0, 0, element.branch))
+        is_furniture = element in furniture or (element.is_beside_article and not element.children)
+        facts.add((site, node, _OCCURS, int(is_furniture), 0, 0, element.branch))
     for element, text, link_chars in page.blocks:
         for phrase in filter(None, _NUMBER.split(text)):
             sizes = (len(phrase), len(phrase) * link_chars // len(text))
@@ -187,14 +187,14 @@ def _observations(site: int, page: Page) -> set[tuple]:
 
 def _pruned_text(page: Page, noise: set[int], pruning: Pruning) -> str:
     # A node too rare for the site's template has full entropy, so its markup alone decides.
-    drops_furniture = pruning.furniture_weight < pruning.threshold
-    removed = set()
-    for element in page.elements[1:]:
+    believes_markup = pruning.furniture_weight < pruning.threshold
+
+    def is_unimportant(element: Element) -> bool:
         is_exempt = element.leads_to_article or (element.in_article and element.is_plain)
-        if (
-            element.parent in removed
-            or (element.node in noise and not is_exempt)
-            or (element.looks_like_furniture and drops_furniture)
-        ):
-            removed.add(element)
+        is_noise = element.node in noise and element.parent is not None and not is_exempt
+        return is_noise or (believes_markup and element.looks_like_furniture)
+
+    removed = within(page, is_unimportant)
+    if believes_markup:
+        removed.update(element for element in page.elements if element.is_beside_article)
     return "\n".join(block.text for block in page.blocks if block.element not in removed)

@@ -82,6 +82,10 @@ def test_single_pages_and_odd_markup(spark):
         <div role="navigation">Menu</div><div style="display: none">Off</div>"""
     expected = {
         labelled: "Head\xadline\nOne bold word, a link. Next &lt; 😀\na\nb",
+        "loose<div>Unmarked offer</div><article><h1>a</h1></article><p>Unmarked reply": "a",
+        "<h1>a</h1><article><p>long story</article><div>offer</div>": "a\nlong story",
+        "<div>a long story</div><article>teaser</article>": "a long story\nteaser",
+        "<h2 id=search>a</h2><pre>b <i class=comment># c</i></pre>": "a\nb # c",
         None: "",
         "": "",
         "<nav>only a menu": "",
