@@ -44,7 +44,10 @@ def url_path(url: Column) -> Column:
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A join key that is never null and tells different texts under one id apart."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    # Fields that may be null keep their type in Parquet. A join with stored keys then needs no
+    # cast, which would hide from Spark that the rows are already partitioned by this key.
+    text_hash = F.when(F.isnotnull(text_column), F.xxhash64(text_column))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def with_results(rows: DataFrame, *results: Column) -> DataFrame:
