@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session chose its own size.
+
+    Both sides hold a batch outside the JVM's heap, where an executor has little room.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets at which the texts start and end."""
@@ -41,10 +52,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges of about ``SLICE_BYTES``. A longer text is never cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive row ranges of about ``size`` bytes. A longer text is never cut."""
     _, offsets = text_buffer(texts)
-    firsts = np.flatnonzero(run_starts(offsets[:-1] // SLICE_BYTES)).tolist()
+    firsts = np.flatnonzero(run_starts(offsets[:-1] // size)).tolist()
     return (slice(first, last) for first, last in pairwise([*firsts, len(texts)]))
 
 
@@ -55,6 +66,7 @@ def measure_texts(
 
     ``measure`` takes a slice of texts and returns one array per name in the DDL ``fields``.
     """
+    send_small_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

@@ -24,9 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.llm.batches import offsets_of, run_starts, slices
+from farelake.llm.batches import offsets_of, run_starts, send_small_batches, slices
 from farelake.llm.pieces import Lattice, PieceVocabulary
 
+# The lattice and the walks take about a hundred bytes per byte of text.
+_SLICE_BYTES = 1 << 19
+
 _SAMPLE_FIELDS = """
     sample_rank int, piece_ids array<int>, log_probability double, log_inclusion double,
     round_trips boolean
@@ -61,6 +64,7 @@ def sample_segmentations(
     than asked for yields them all; a null or empty text has one, without pieces. Long texts are
     encoded whole, an empty table gives no rows, and other columns are ignored.
     """
+    send_small_batches(documents.sparkSession)
     keyed = documents.select(
         F.col(id_column).alias("id"),
         F.coalesce(text_column, F.lit("")).alias("text"),
@@ -70,7 +74,7 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _SLICE_BYTES):
                 yield _encode(batch[rows], vocabulary, sampling)
 
     return keyed.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
@@ -105,7 +109,8 @@ def _encode(batch: pa.RecordBatch, vocabulary: PieceVocabulary, how: Sampling) -
     offsets = offsets_of([len(path) for path in paths])
 
     # A model without byte pieces spells a whole run of unknown characters with one piece.
-    repeats = np.setdiff1d(np.flatnonzero((ids == vocabulary.unknown_id) & ~run_starts(ids)), offsets)
+    follows_unknown = (ids == vocabulary.unknown_id) & ~run_starts(ids)
+    repeats = np.setdiff1d(np.flatnonzero(follows_unknown), offsets)
     ids, offsets = np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets)
 
     originals = batch["text"].cast(pa.large_binary()).take(owners)
@@ -142,8 +147,8 @@ class _Walks:
     ) -> np.ndarray:
         """The edges from a text's start to ``position``, which is at ``node`` if inside a chunk."""
         lattice, inside = self.lattice, []
-        while node is not None and (edge := lattice.first_edge[node]) < lattice.first_edge[node + 1]:
-            share = noise.random()
+        while node is not None and lattice.first_edge[node] < lattice.first_edge[node + 1]:
+            edge, share = lattice.first_edge[node], noise.random()
             while share >= self._shares_up_to[edge]:
                 edge += 1
             inside.append(edge)
@@ -262,7 +267,7 @@ def _split(walks: _Walks, rivals: _Rivals) -> Iterator[tuple[float, _Fresh | _Ri
 
 
 def _gumbel(location: float, noise: random.Random) -> float:
-    return location - math.log(noise.expovariate() or math.ulp(0))
+    return location - math.log(noise.expovariate(1) or math.ulp(0))
 
 
 def _log_inclusion(margin: float) -> float:
