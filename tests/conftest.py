@@ -1,6 +1,7 @@
 """The Spark session, lakes and folders of extracts that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,11 @@ from tests.extracts import write_empty_extracts, write_odd_extracts
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+JAVA_OPTIONS = "-XX:+UseParallelGC"
+if sys.platform == "linux":
+    JAVA_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +27,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
     }
     # Each task gets two attempts, so that tests can make the first one fail.
     session = build_session("local[*,2]", settings)
