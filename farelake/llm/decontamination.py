@@ -6,6 +6,7 @@ hashes of documents and benchmark are joined; each hit is then extended to the w
 which are compared word for word. So no shared window is missed, and no hash collision counts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,29 +78,38 @@ def drop_contaminated(
 
 
 def winnow(words: Column, span: int) -> Column:
-    """The ``position`` and ``hash`` of grams, such that texts sharing ``span`` words share one.
+    """Some grams' ``position``, ``hash`` and ``span``; texts that share ``span`` words share one.
 
     Among equal hashes in a window, the leftmost is kept.
     """
     gram = _gram_words(span)
 
     def kept(hashes: Column) -> Column:
+        def fingerprint(minimum: Column) -> Column:
+            at = minimum.bitwiseAND(_POSITION_BITS).cast("int")
+            found = [at.alias("position"), hashes[at].alias("hash")]
+            return F.struct(*found, F.lit(span).alias("span"))
+
         # With its position in the low half, a window's smallest hash also tells where it is.
-        placed = F.transform(hashes, lambda value, at: value.bitwiseAND(~_POSITION_BITS) + at)
-        positions = let(placed, lambda values: _window_minima(values, span - gram + 1))
-        return F.transform(
-            positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash"))
-        )
+        placed = F.transform(hashes, lambda h, at: h.bitwiseAND(~_POSITION_BITS).bitwiseOR(at))
+        minima = _sliding(placed, span - gram + 1, F.least)
+        return F.transform(F.array_distinct(minima), fingerprint)
+
+    return let(_sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64), kept)
 
-    firsts = numbers(1, F.size(words) - gram + 1)
-    return let(F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, gram))), kept)
 
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for every run of ``width`` values, made from its two halves, which may overlap."""
+    if width == 1:
+        return values
+    shift = width // 2
 
-def _window_minima(placed: Column, width: int) -> Column:
-    firsts = numbers(1, F.size(placed) - width + 1)
-    minima = F.transform(firsts, lambda first: F.array_min(F.slice(placed, first, width)))
-    distinct = F.array_distinct(minima)
-    return F.transform(distinct, lambda value: value.bitwiseAND(_POSITION_BITS).cast("int"))
+    def joined(halves: Column) -> Column:
+        runs = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, runs), F.slice(halves, shift + 1, runs)
+        return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
+
+    return let(_sliding(values, width - shift, combine), joined)
 
 
 def _gram_words(span: int) -> int:
@@ -129,11 +139,8 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _hits(texts: DataFrame, windows: DataFrame, spans: dict[int, int]) -> DataFrame:
     """Per document, the ``span`` and ``position`` of every kept hash that a window has kept too."""
 
-    def tagged(words: Column, span: int) -> Column:
-        return F.transform(winnow(words, span), lambda gram: gram.withField("span", F.lit(span)))
-
     def fingerprints(words: Column) -> Column:
-        return F.concat(*(tagged(words, span) for span in sorted(set(spans.values()))))
+        return F.concat(*(winnow(words, span) for span in sorted(set(spans.values()))))
 
     own_span = F.create_map(*(F.lit(n) for pair in spans.items() for n in pair))[F.col("length")]
     tested = windows.select("length", F.inline(let(F.split("passage", " "), fingerprints)))
