@@ -119,10 +119,10 @@ def link_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> D
     spark = fingerprints.sparkSession
     full_buckets = fingerprints.count() * _ball_size(BITS, method.flips) // method.bucket_variants
     key_bits = min(BITS, max(_FEWEST_KEY_BITS, (4 * full_buckets).bit_length()))
-    # Bundles are small for the work they bring, so Spark must not merge their partitions by size.
+    # These rows are small for the work they bring, so Spark must not merge partitions by size.
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), full_buckets + 1)
     return (
-        _bundles(fingerprints, key_bits, method)
+        _bundles(fingerprints.repartition(tasks, "fingerprint"), key_bits, method)
         .repartition(tasks, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: _collide(batches, method), "fingerprint long, linked long")
