@@ -27,6 +27,7 @@ class AhoCorasick:
             failures.append(next(states[suffix] for suffix in suffixes if suffix in states))
             own = [patterns[spelling]] if spelling in patterns else []
             outputs.append(own + outputs[failures[-1]])
+        self._longest = max(len(spellings[-1]), 1)
         self._children = np.array(children, np.uint64)
         self._first_child = offsets_of(np.bitwise_count(self._children)) + 1
         self._failures = np.array(failures)
@@ -40,8 +41,8 @@ class AhoCorasick:
 
         Matches are ordered by their last byte, and from longest to shortest.
         """
-        reached, states = np.zeros(len(data), np.int64), np.zeros(len(starts), np.int64)
-        places, ends = starts, starts + sizes
+        places, ends = self._lanes(starts, sizes)
+        reached, states = np.zeros(len(data), np.int64), np.zeros(len(places), np.int64)
         while len(places):
             states = reached[places] = self._step(states, data.take(places))
             going = np.flatnonzero(places + 1 < ends)
@@ -53,6 +54,17 @@ class AhoCorasick:
         slots = (firsts - offsets_of(counts)[:-1]).take(lasts) + np.arange(len(lasts))
         return lasts, self._outputs.take(slots)
 
+    def _lanes(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut long stretches into short lanes that overlap by the longest pattern.
+
+        A state depends on no earlier bytes than that. Where two lanes overlap, the one that began
+        earlier arrives later and leaves the true state.
+        """
+        counts = -(-sizes // self._longest)
+        numbers = np.arange(counts.sum()) - np.repeat(offsets_of(counts)[:-1], counts)
+        firsts = np.repeat(starts, counts) + numbers * self._longest
+        return firsts, np.minimum(firsts + 2 * self._longest, np.repeat(starts + sizes, counts))
+
     def _step(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
         """Follow each state's child for its byte, or else retry from its failure state."""
         words = states * _WORDS + (read >> 6)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.llm.batches import offsets_of, run_starts, send_small_batches, slices
-from farelake.llm.pieces import Lattice, PieceVocabulary
+from farelake.llm.pieces import FEW_CHUNKS, Lattice, PieceVocabulary
 
 # The lattice and the walks take about a hundred bytes per byte of text.
 _SLICE_BYTES = 1 << 19
@@ -136,6 +136,9 @@ class _Walks:
         for nodes, edges in lattice.edges_in_order():
             through = weights[edges] = totals.take(lattice.starts.take(edges)) + weights.take(edges)
             totals[nodes] = subtotals[edges] = np.logaddexp(totals.take(nodes), through)
+        for edge, start, end in lattice.last_edges():
+            weights[edge] += totals[start]
+            totals[end] = subtotals[edge] = np.logaddexp(totals[end], weights[edge])
         arriving = totals.take(lattice.ends)
         # Of the paths into an edge's end: the log share of this edge, and the share up to it.
         self.log_shares = weights - arriving
@@ -148,15 +151,19 @@ class _Walks:
         """The edges from a text's start to ``position``, which is at ``node`` if inside a chunk."""
         lattice, inside = self.lattice, []
         while node is not None and lattice.first_edge[node] < lattice.first_edge[node + 1]:
-            edge, share = lattice.first_edge[node], noise.random()
-            while share >= self._shares_up_to[edge]:
-                edge += 1
+            edge = self._edge_into(node, noise.random())
             inside.append(edge)
             position, node = position - (node - lattice.starts[edge]), lattice.starts[edge]
         lasts, edges = self._drawn[walk]
         first, last = lasts.searchsorted((lattice.text_offsets[text], position))
         return np.concatenate([edges[first:last], np.array(inside[::-1], edges.dtype)])
 
+    def _edge_into(self, node: int, share: float) -> int:
+        edge = self.lattice.first_edge[node]
+        while share >= self._shares_up_to[edge]:
+            edge += 1
+        return edge
+
     def _draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk through all chunks at once. Returns each piece's last byte position and its edge."""
         lattice = self.lattice
@@ -166,8 +173,8 @@ class _Walks:
         nodes, positions = lattice.goals, lattice.chunk_offsets[1:]
         taken = np.full(lattice.text_offsets[-1], -1, np.int32)
         is_inside = np.diff(lattice.first_edge) > 0
-        while len(nodes):
-            shares = (_mixed((keys + positions).view(np.uint64)) >> 11) * 2.0**-53
+        while len(nodes) > FEW_CHUNKS:
+            shares = _uniform(keys + positions)
             edges = lattice.first_edge.take(nodes)
             passing = np.flatnonzero(shares >= self._shares_up_to.take(edges))
             while len(passing):
@@ -178,10 +185,20 @@ class _Walks:
             going = np.flatnonzero(is_inside.take(starts))
             positions = (positions - (nodes - starts)).take(going)
             nodes, keys = starts.take(going), keys.take(going)
+        for node, position, key in zip(nodes, positions, keys):
+            chunk_start = lattice.chunk_offsets[lattice.chunk_offsets.searchsorted(position) - 1]
+            shares = _uniform(key + np.arange(chunk_start, position + 1))
+            while position > chunk_start:
+                edge = taken[position - 1] = self._edge_into(node, shares[position - chunk_start])
+                position, node = position - (node - lattice.starts[edge]), lattice.starts[edge]
         lasts = np.flatnonzero(taken >= 0)
         return lasts, taken.take(lasts)
 
 
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    return (_mixed(keys.view(np.uint64)) >> 11) * 2.0**-53
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """The output function of the SplitMix64 generator, with its published constants."""
     values = values * 0x9E3779B97F4A7C15

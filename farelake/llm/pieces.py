@@ -21,6 +21,9 @@ _UNKNOWN_PENALTY = 10.0
 # Lies between two chunks, so that the end of one is not the start of the next.
 _SEPARATOR = 0xFF
 
+# With no more chunks left than this, a plain loop over each is faster than a NumPy step over all.
+FEW_CHUNKS = 32
+
 
 class PieceVocabulary:
     """The pieces of a SentencePiece model file and their log probabilities.
@@ -105,15 +108,16 @@ class Lattice:
         # For each chunk of the texts in turn, the node at which it is spelled completely.
         self.goals = (self.origins + self._sizes).take(chunks.indices.to_numpy())
         self.n_nodes = len(layout)
+        self._shared_depth = int(np.sort(self._sizes)[::-1][FEW_CHUNKS:].max(initial=0))
         self._find_edges(layout, vocabulary)
 
     def edges_in_order(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Distinct nodes and one edge into each, until all edges are given.
+        """Distinct nodes and one edge into each, until only the ``last_edges`` are left.
 
         An edge comes after all edges into its start, and after the longer edges into its end.
         """
         nodes, remaining = self.origins, self._sizes
-        while len(nodes):
+        for _ in range(self._shared_depth):
             nodes, remaining = nodes + 1, remaining - 1
             targets, edges = nodes, self.first_edge.take(nodes)
             while len(left := np.flatnonzero(edges < self.first_edge.take(targets + 1))):
@@ -122,6 +126,14 @@ class Lattice:
                 edges = edges + 1
             nodes, remaining = nodes[remaining > 0], remaining[remaining > 0]
 
+    def last_edges(self) -> Iterator[tuple[int, int, int]]:
+        """The edges deep in the few longest chunks, one by one in order, with start and end."""
+        is_long = self._sizes > self._shared_depth
+        for origin, size in zip(self.origins[is_long], self._sizes[is_long]):
+            first, last = self.first_edge[[origin + self._shared_depth + 1, origin + size + 1]]
+            edges = slice(first, last)
+            yield from zip(range(first, last), self.starts[edges].data, self.ends[edges].data)
+
     def _find_edges(self, layout: np.ndarray, vocabulary: PieceVocabulary) -> None:
         lasts, pieces = vocabulary.matcher.find_all(layout, self.origins, self._sizes)
         sizes = vocabulary.sizes.take(pieces)

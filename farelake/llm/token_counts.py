@@ -52,6 +52,13 @@ def _count(texts: pa.Array, vocabulary: PieceVocabulary) -> dict:
         opens_unknown[nodes] = np.where(so_far == 0, unknown, opens_unknown.take(starts))
         ends_unknown[nodes] = unknown
 
+    for edge, start, end in lattice.last_edges():
+        if (score := best[start] + lattice.scores[edge]) > best[end]:
+            unknown = ends_unknown[end] = is_unknown[edge]
+            best[end] = score
+            count[end] = count[start] + (0 if unknown and ends_unknown[start] else 1)
+            opens_unknown[end] = opens_unknown[start] if count[start] else unknown
+
     goals = lattice.goals
     chunks_per_text = np.diff(np.searchsorted(lattice.chunk_offsets, lattice.text_offsets))
     owners = np.repeat(np.arange(len(texts)), chunks_per_text)

@@ -93,14 +93,14 @@ def test_every_document_gets_distinct_samples_that_spell_it(spark, source_dir, v
 
 
 def test_odd_and_long_texts_round_trip(spark, vocabulary):
-    texts = [*ODD_TEXTS, "a" * 2000, "<s> <0x41>", prose(1, 500_000)]
+    texts = [*ODD_TEXTS, "a" * 30_000, " " * 5000, "<s> <0x41>", prose(1, 500_000)]
     samples = sample_segmentations(documents(spark, texts), vocabulary)
     decoded = samples.select("doc_id", decode_pieces(F.col("piece_ids"), vocabulary), "round_trips")
     assert set(values(decoded)) == {(n, text or "", True) for n, text in enumerate(texts)}
 
 
 def test_the_draw_depends_on_key_and_seed_but_not_on_the_neighbours(spark, vocabulary):
-    rows = documents(spark, [prose(1, 50), prose(1, 50), prose(2, 80)])
+    rows = documents(spark, [prose(1, 25), prose(1, 25), prose(2, 800)])
     together = sample_segmentations(rows.coalesce(1), vocabulary)
     alone = sample_segmentations(rows.where("doc_id = 1"), vocabulary)
     assert_same_rows(alone, together.where("doc_id = 1"))

@@ -28,7 +28,7 @@ def test_every_document_has_as_many_tokens_as_the_encoder_gives(spark, source_di
 
 
 def test_odd_texts(spark, vocabulary, encoder):
-    texts = [*ODD_TEXTS, " " * 100, "a" * 3000, "▁ <s> <0x41>"]
+    texts = [*ODD_TEXTS, " " * 5000, "a" * 30_000, "-=" * 999, "▁ <s> <0x41>"]
     assert counts(spark, texts, vocabulary) == [len(encoder.encode(text or "")) for text in texts]
 
 
@@ -52,4 +52,5 @@ def test_ties_and_unknown_characters_follow_the_encoder(spark, tmp_path, byte_pi
     scores = {name: -1.5 * len(name) for name in ["a", "b", "▁", *pick.sample(names, 60)]}
     vocabulary = small_vocabulary(tmp_path / "ties.model", scores, byte_pieces)
     texts = ["".join(pick.choices("aaabbb é中x", k=pick.randrange(30))) for _ in range(500)]
-    assert counts(spark, texts, vocabulary) == [len(ids) for ids in vocabulary.model.encode(texts)]
+    for some in (texts, texts[:8]):
+        assert counts(spark, some, vocabulary) == list(map(len, vocabulary.model.encode(some)))
