@@ -30,7 +30,7 @@ class PieceVocabulary:
 
     A unigram model brings its probabilities. A BPE model has only ranks; its pieces get theirs by
     Zipf's law, in sixteenths so that sums are exact. Nothing is trained. Without a path, the
-    default model in the folder ``TOKENIZER_DIR`` is read. Only the driver needs the file.
+    default model in the folder ``TOKENIZER_DIR`` is read. Executors need not see the file.
     """
 
     def __init__(self, model_path: str | None = None):
