@@ -10,6 +10,9 @@ class Template(NamedTuple):
     text: str
 
 
+# The notice that grants nothing. It also ends the copyright line above many real licences.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # How one-line notices are phrased, and how they name each licence.
 _PHRASINGS = ("Licensed under {}", "Released under {}", "This work is licensed under {}")
 _NAMES = {
@@ -21,6 +24,7 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "CC0-1.0": ("CC0 1.0",),
@@ -37,6 +41,26 @@ _CC_NAMES = {
     for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 }
 
+# The titles with which the published texts of the long licences begin.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code: CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
 # The published texts of the short licences, and the published file headers of the long ones.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -134,7 +158,12 @@ TEMPLATES = (
     Template("GPL-3.0", _GNU_HEADER.format(kind="General", version=3)),
     Template("LGPL-3.0", _GNU_HEADER.format(kind="Lesser General", version=3)),
     Template("AGPL-3.0", _GNU_HEADER.format(kind="Affero General", version=3)),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    Template(RESERVED, "All rights reserved"),
+    *(Template(license, title) for license, title in _TITLES.items()),
+    *(
+        Template(license, f"SPDX-License-Identifier: {license}")
+        for license in _NAMES | _CC_NAMES | _TITLES
+    ),
     *(
         Template(license, phrasing.format(name))
         for license, names in (_NAMES | _CC_NAMES).items()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import let, literal, numbers, with_results
-from farelake.llm.license_templates import TEMPLATES, Template
+from farelake.llm.license_templates import RESERVED, TEMPLATES, Template
 
 MIN_DICE = 0.8
 
@@ -41,9 +41,10 @@ def scan_licenses(
 
     ``licenses`` lists each ``license`` that is the best match of some passage, with its ``dice`` of
     at least ``min_dice``. The best comes first, and ties go to the longer template, then to the
-    first name. ``license`` and ``dice`` repeat the first entry and are null without one, as for
-    null and empty texts. Each row is scanned alone and whole, so repeated rows get equal results
-    and an empty table none. Added columns replace input columns of the same names.
+    first name. ``license`` and ``dice`` repeat the first entry, except that "all rights reserved"
+    yields to any other. They are null without an entry, as for null and empty texts. Each row is
+    scanned alone and whole, so repeated rows get equal results and an empty table none. Added
+    columns replace input columns of the same names.
     """
     prepared = [entry for entry in (_prepare(t, min_dice) for t in templates) if entry]
     table = literal(prepared, f"array<struct<{_TEMPLATE_FIELDS}>>")
@@ -62,7 +63,8 @@ def scan_licenses(
     found = F.coalesce(let(_normalised(F.col(text_column)), in_text), F.array())
     # Behind a generator, the scan runs once however many columns and filters use it.
     scanned = with_results(documents, F.explode(F.array(found)).alias("licenses"))
-    best = F.get("licenses", 0)
+    grants = F.filter("licenses", lambda entry: entry["license"] != RESERVED)
+    best = F.coalesce(F.get(grants, 0), F.get("licenses", 0))
     return with_results(scanned, best["license"].alias("license"), best["dice"].alias("dice"))
 
 

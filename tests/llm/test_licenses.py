@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from farelake.llm import queries
-from farelake.llm.license_templates import TEMPLATES, Template
+from farelake.llm.license_templates import RESERVED, TEMPLATES, Template
 from farelake.llm.licenses import scan_licenses
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, in_order, prose
@@ -84,6 +84,27 @@ def test_a_notice_at_the_end_of_a_very_long_text_is_found(spark):
     assert values(scanned, "license") == [("LicenseRef-All-Rights-Reserved",)]
 
 
+def test_a_grant_outranks_the_reservation_in_its_copyright_line(spark):
+    bsd = next(template.text for template in TEMPLATES if template.license == "BSD-3-Clause")
+    # The copyright holder is made up for the test.
+    text = "(c) 2020 Acme. All rights reserved." + bsd.replace("the copyright holder", "Acme")
+    (row,) = in_order(scan_licenses(documents(spark, [text])))
+    assert [entry["license"] for entry in row["licenses"]] == [RESERVED, "BSD-3-Clause"]
+    assert (row["license"], row["dice"]) == ("BSD-3-Clause", row["licenses"][1]["dice"])
+
+
+def test_tags_and_titles_tell_versions_apart(spark):
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main;": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "<!-- SPDX-License-Identifier: CC-BY-NC-4.0 -->": "CC-BY-NC-4.0",
+        "SPDX-License-Identifier: BSD-4-Clause": None,
+        "  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n": "LGPL-3.0",
+    }
+    scanned = scan_licenses(documents(spark, list(expected)))
+    assert dict(values(scanned, "text", "license")) == expected
+
+
 def test_ties_go_to_the_first_name_and_templates_without_bigrams_match_nothing(spark):
     corpus = documents(spark, ["free to use", "free"])
     twins = [Template("B", "Free to use"), Template("A", "free, to use"), Template("C", "free")]
