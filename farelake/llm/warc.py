@@ -10,8 +10,9 @@ import hashlib
 import re
 import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.llm.batches import SLICE_BYTES, slices
+from farelake.llm.file_streams import files_in, read_pieces
 from farelake.operators.joins import lookup_join
 from farelake.sources.files import Files
 from farelake.sources.scratch import materialize, release
@@ -32,7 +34,7 @@ RECORD_FIELDS = """
 """
 
 MIN_REVISIT_BYTES = 1000
-# A member that inflates beyond this is quarantined, so that no archive can exhaust a task's memory.
+# A larger record, or a member that inflates beyond this, is quarantined.
 MAX_MEMBER_BYTES = 1 << 30
 
 # Fixed by the WARC standard.
@@ -47,6 +49,7 @@ _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _COMPRESSION_LEVEL = 4
 _INFLATE_STEP = 1 << 14
+_ARCHIVE_SUFFIXES = (".gz", ".warc")
 
 
 def write_archives(
@@ -109,21 +112,21 @@ def read_archives(
 
     ``offset`` and ``length`` locate a row in its file; what lies inside a sound gzip member has
     those of the member. ``payload`` lacks the HTTP head. ``payload_digest`` (hex) and
-    ``payload_bytes`` describe the full payload, also on revisits. An empty file has no rows. A task
-    holds one archive in memory at a time, and Spark reads files of up to 2 GB.
+    ``payload_bytes`` describe the full payload, also on revisits. An empty file has no rows.
+
+    Archives named ``*.gz`` or ``*.warc`` are streamed, so a task's memory follows the largest
+    member or gap and not the size of the file. Files of other names are loaded whole.
     """
     schema = StructType.fromDDL(RECORD_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows = salvage(content.as_buffer(), max_member_bytes)
-                for group in _bounded_groups({**row, "archive": archive} for row in rows):
-                    yield pa.RecordBatch.from_pylist(group, arrow_schema)
+        for archive, pieces in files_in(batches):
+            rows = salvage(pieces, max_member_bytes)
+            for group in _bounded_groups({**row, "archive": archive} for row in rows):
+                yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "content").mapInArrow(read, schema)
+    return read_pieces(spark, path, _ARCHIVE_SUFFIXES).mapInArrow(read, schema)
 
 
 def page_of(record_id: Column) -> Column:
@@ -131,44 +134,76 @@ def page_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-def salvage(archive: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[dict]:
-    """The records and gaps of one archive in order, as ``read_archives`` describes them."""
+def salvage(pieces: Iterable[bytes], max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[dict]:
+    """The records and gaps of one archive in order, as ``read_archives`` describes them.
+
+    The archive may be cut into pieces anywhere. Only what follows the last sound record is held.
+    """
+    read_record = partial(_read_record, max_bytes=max_member_bytes)
 
     def read_member_or_record(data: memoryview, start: int) -> tuple[Iterable[dict], int]:
         if data[start : start + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
-            return _read_record(data, start)
+            return read_record(data, start)
         inflated, end = _inflate(data, start, max_member_bytes)
-        return _scan(memoryview(inflated), _read_record, _VERSION_LINE), end
+        return _scan(read_record, _VERSION_LINE, memoryview(inflated)), end
 
-    return _scan(memoryview(archive).cast("B"), read_member_or_record, _MEMBER_OR_VERSION_LINE)
+    scan = partial(_scan, read_member_or_record, _MEMBER_OR_VERSION_LINE)
+    origin, unread, left_over = 0, bytearray(), 0
+    for piece in pieces:
+        unread += piece
+        # What was left over is scanned again, so waiting for as much again keeps the work linear.
+        if len(unread) >= 2 * left_over:
+            done = yield from scan(memoryview(unread), origin, goes_on=True)
+            origin, unread, left_over = origin + done, unread[done:], len(unread) - done
+    yield from scan(memoryview(unread), origin)
 
 
 class _FailedCheck(Exception):
     """The bytes at some position are no sound member or record."""
 
 
-def _scan(data: memoryview, read, candidates: re.Pattern) -> Iterator[dict]:
-    """Read unit after unit; after a failure, try each later candidate start until one is sound."""
+class _CutOff(_FailedCheck):
+    """A member or record reaches beyond the bytes at hand."""
+
+
+def _scan(
+    read: Callable[[memoryview, int], tuple[Iterable[dict], int]],
+    candidates: re.Pattern,
+    data: memoryview,
+    origin: int = 0,
+    goes_on: bool = False,
+) -> Generator[dict, None, int]:
+    """Read unit after unit; after a failure, try each later candidate start until one is sound.
+
+    ``data`` starts at ``origin`` in its file. If the file ``goes_on``, the scan stops where further
+    bytes could change the outcome. It returns where the last sound unit ends.
+    """
+
+    def place(start: int, end: int) -> dict:
+        return {"offset": origin + start, "length": end - start}
 
     def gap(end: int) -> dict:
-        place = {"offset": sound_until, "length": end - sound_until}
-        return {**place, "problem": problem, "payload": bytes(data[sound_until:end])}
+        skipped = bytes(data[sound_until:end])
+        return {**place(sound_until, end), "problem": problem, "payload": skipped}
 
     position, sound_until, problem = 0, 0, None
     while position < len(data):
         try:
             rows, end = read(data, position)
         except _FailedCheck as failure:
+            if goes_on and isinstance(failure, _CutOff):
+                break
             problem = problem or str(failure)
             candidate = candidates.search(data, position + 1)
             position = candidate.start() if candidate else len(data)
             continue
         if problem:
             yield gap(position)
-        yield from ({**row, "offset": position, "length": end - position} for row in rows)
+        yield from ({**row, **place(position, end)} for row in rows)
         position, sound_until, problem = end, end, None
-    if problem:
+    if problem and not goes_on:
         yield gap(len(data))
+    return sound_until
 
 
 def _inflate(data: memoryview, start: int, max_bytes: int) -> tuple[bytearray, int]:
@@ -177,7 +212,7 @@ def _inflate(data: memoryview, start: int, max_bytes: int) -> tuple[bytearray, i
     while not inflater.eof:
         step = data[position : position + _INFLATE_STEP]
         if not step:
-            raise _FailedCheck("truncated gzip member")
+            raise _CutOff("truncated gzip member")
         try:
             inflated += inflater.decompress(step)
         except zlib.error as error:
@@ -188,7 +223,7 @@ def _inflate(data: memoryview, start: int, max_bytes: int) -> tuple[bytearray, i
     return inflated, position - len(inflater.unused_data)
 
 
-def _read_record(data: memoryview, start: int) -> tuple[list[dict], int]:
+def _read_record(data: memoryview, start: int, max_bytes: int) -> tuple[list[dict], int]:
     """The uncompressed record at ``start``, and where it ends."""
     head = _HEAD.match(data, start)
     if not head or _runs_into_another(head[1]):
@@ -198,7 +233,9 @@ def _read_record(data: memoryview, start: int) -> tuple[list[dict], int]:
     if length is None or not _REQUIRED_FIELDS <= fields.keys():
         raise _FailedCheck("missing or malformed field")
     end = head.end() + length
-    if data[end : end + len(_BLANK_LINE)] != _BLANK_LINE:
+    if length <= max_bytes and end + len(_BLANK_LINE) > len(data):
+        raise _CutOff("wrong content length")
+    if length > max_bytes or data[end : end + len(_BLANK_LINE)] != _BLANK_LINE:
         raise _FailedCheck("wrong content length")
     payload, http_head = bytes(data[head.end() : end]), b""
     _verify(payload, fields.get("warc-block-digest"), "block")

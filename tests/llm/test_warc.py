@@ -5,7 +5,7 @@ import gzip
 import hashlib
 import random
 from datetime import UTC, datetime
-from itertools import accumulate
+from itertools import accumulate, islice, pairwise, repeat
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -18,9 +18,9 @@ from tests.compare import assert_same_rows, values
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, pages, prose
 
 
-def record(number, **changes):
+def record(number, block=None, **changes):
     """A record as another crawler might write it."""
-    block = prose(number, 60).encode()
+    block = block or prose(number, 60).encode()
     fields = {
         "WARC-Type": "resource",
         "warc-record-id": f"<urn:test:{number}>",
@@ -35,7 +35,7 @@ def record(number, **changes):
 
 
 def outcome(archive, **limits):
-    rows = salvage(archive, **limits)
+    rows = salvage([archive], **limits)
     return [row.get("problem") or int(row["record_id"][10:-1]) for row in rows]
 
 
@@ -105,7 +105,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_each_check_quarantines_only_the_damaged_record(pack, damaged, problem):
     archive = b"".join(map(pack, [record(1), damaged, record(3)]))
     assert outcome(archive) == [1, problem, 3]
-    assert list(salvage(archive))[1]["payload"] == damaged
+    assert list(salvage([archive]))[1]["payload"] == damaged
 
 
 def test_damaged_members_and_archives_that_are_one_member():
@@ -127,10 +127,50 @@ def test_random_damage_loses_no_other_record_and_no_byte_goes_unlogged(pack):
             start, end = sorted(pick.sample(range(len(units[number]) + 1), 2))
             units[number] = units[number][:start] + pick.randbytes(9) + units[number][end:]
         archive = b"".join(units)
-        rows = list(salvage(archive))
+        rows = list(salvage([archive]))
         assert set(range(12)) - set(hit) <= set(outcome(archive))
         ends = list(accumulate(row["length"] for row in rows))
         assert [row["offset"] for row in rows] + [len(archive)] == [0, *ends]
+        cuts = [0, *sorted(pick.sample(range(len(archive)), 30)), len(archive)]
+        assert list(salvage(archive[start:end] for start, end in pairwise(cuts))) == rows
+
+
+@pytest.mark.parametrize("pack", [bytes, lambda unit: gzip.compress(unit, 0)])
+def test_a_record_quoted_in_a_payload_stays_there_wherever_the_stream_is_cut(pack):
+    archive = pack(record(1, record(2) + b"and so on")) + pack(record(3))
+    assert outcome(archive) == [1, 3]
+    rows = list(salvage([archive]))
+    for cut in range(len(archive)):
+        assert list(salvage([archive[:cut], archive[cut:]])) == rows
+
+
+def test_rows_come_out_before_the_archive_ends():
+    endless = repeat(gzip.compress(record(1)) + b"junk")
+    problems = [row.get("problem") for row in islice(salvage(endless), 4)]
+    assert problems == [None, "no record header"] * 2
+
+
+def test_files_of_any_name_and_ending_are_read_exactly_and_never_split(spark, tmp_path):
+    pick = random.Random(7)
+    units = [record(number, pick.randbytes(40_000) + b"\n\r\n\r") for number in range(80)]
+    plain, packed = b"".join(units), b"".join(map(gzip.compress, units))
+    archives = {
+        "a.warc.gz": packed,
+        "b.warc.gz": b"\n" + packed[:-9] + b"\n",
+        "c.warc": plain + b"\r",
+        "d.warc.open": plain,
+        "empty.warc": b"",
+    }
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    read = read_archives(session, str(tmp_path))
+    assert values(read, "archive", "offset", "length", "problem") == [
+        (f"file:{tmp_path}/{name}", row["offset"], row["length"], row.get("problem"))
+        for name, content in archives.items()
+        for row in salvage([content])
+    ]
 
 
 def test_gaps_are_logged_with_their_file_and_place(spark, tmp_path):
