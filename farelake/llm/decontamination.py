@@ -4,6 +4,9 @@ Winnowing (Schleimer et al., 2003) hashes every run of k words and keeps the sma
 consecutive hashes. Two texts that share w + k - 1 words therefore keep a common hash. The kept
 hashes of documents and benchmark are joined; each hit is then extended to the windows around it,
 which are compared word for word. So no shared window is missed, and no hash collision counts.
+
+Texts are split into words once and are never shuffled to be searched. A kept hash that passes a
+bitmap of the benchmark's takes the few words around it along, which is all that extending needs.
 """
 
 from collections.abc import Callable
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import ascii_lower, attach, document_key, let, numbers, with_results
+from farelake.llm.sieve import sieve
 from farelake.operators.joins import lookup_join
 from farelake.sources.scratch import materialize
 
@@ -22,6 +26,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Shorter runs of words are so common that nearly every document would be a hit.
 _SHORTEST_GRAM = 4
 _POSITION_BITS = (1 << 32) - 1
+# Texts are winnowed in overlapping stretches, so that no row grows with the length of its text.
+_STRETCH_WORDS = 1024
 
 
 @dataclass(frozen=True)
@@ -51,11 +57,11 @@ def find_contamination(
     empty benchmark nothing is hit. Added columns replace input columns of the same names.
     """
     overlaps = _overlaps(documents, benchmark, rule, id_column, text_column)
-    found = attach(documents, document_key(id_column, text_column), overlaps)
+    # Counted before the join, so that a caller who drops the text does not shuffle it.
     n_words = F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(WORD))
+    counted = with_results(documents, n_words.cast("long").alias("n_words"))
     return with_results(
-        found,
-        n_words.cast("long").alias("n_words"),
+        attach(counted, document_key(id_column, text_column), overlaps),
         F.coalesce("hit_spans", F.array()).alias("hit_spans"),
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -136,37 +142,62 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.withColumn("length", F.size(F.split("passage", " ")))
 
 
+def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
+    """Each text's ``words`` from every ``origin`` on, such that any window lies whole in a row."""
+
+    def of_words(words: Column) -> Column:
+        def stretch(origin: Column) -> Column:
+            held = F.slice(words, origin + 1, _STRETCH_WORDS + window_words - 1).alias("words")
+            return F.struct(F.size(words).alias("n_words"), origin.alias("origin"), held)
+
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS)), stretch)
+
+    return texts.select("key", F.inline(let(_words(F.col("text")), of_words)))
+
+
 def _hits(texts: DataFrame, windows: DataFrame, spans: dict[int, int]) -> DataFrame:
-    """Per document, the ``span`` and ``position`` of every kept hash that a window has kept too."""
+    """Every kept hash that a window has kept too, at its ``position`` among the ``words`` nearby.
+
+    These start at ``origin`` in a text of ``n_words``.
+    """
 
     def fingerprints(words: Column) -> Column:
         return F.concat(*(winnow(words, span) for span in sorted(set(spans.values()))))
 
-    own_span = F.create_map(*(F.lit(n) for pair in spans.items() for n in pair))[F.col("length")]
     tested = windows.select("length", F.inline(let(F.split("passage", " "), fingerprints)))
-    tested = materialize(tested.where(F.col("span") == own_span).select("hash", "span").distinct())
-    trained = texts.select("key", F.inline(let(_words(F.col("text")), fingerprints)))
-    shared = lookup_join(trained, tested, ["hash", "span"], "inner")
-    return shared.groupBy("key").agg(F.collect_set(F.struct("span", "position")).alias("hits"))
+    tested = tested.where(F.col("span") == _mapped(spans, "length"))
+    tested = materialize(tested.select("hash", "span").distinct())
+
+    stretches = _stretches(texts, max(spans)).withColumn("kept", fingerprints(F.col("words")))
+    # For a generator that is not outer, Spark would winnow a second time to skip empty arrays.
+    trained = stretches.select("key", "n_words", "origin", "words", F.inline_outer("kept"))
+    longest = _mapped({span: length for length, span in sorted(spans.items())}, "span")
+    first = F.greatest(F.col("position") - longest + 1, F.lit(0))
+    nearby = {
+        "origin": F.col("origin") + first,
+        "position": F.col("position") - first,
+        "words": F.slice("words", first + 1, F.col("position") - first + longest),
+    }
+    suspects = materialize(sieve(trained, tested, "hash").withColumns(nearby))
+    return lookup_join(suspects, tested, ["hash", "span"], "inner")
 
 
-def _extended(words: Column, length: int, span: int) -> Column:
-    """Every passage of ``length`` words that holds a whole gram among the ``hits`` for ``span``."""
+def _mapped(mapping: dict[int, int], column: str) -> Column:
+    return F.create_map(*(F.lit(n) for pair in mapping.items() for n in pair))[F.col(column)]
 
-    def starts_around(hit: Column) -> Column:
-        earliest = F.greatest(hit["position"] + _gram_words(span) - length, F.lit(0))
-        return numbers(earliest, F.least(hit["position"], F.size(words) - length))
+
+def _extended(length: int, span: int) -> Column:
+    """On a hit for ``span``, every passage of ``length`` words that holds its whole gram."""
+    words, position = F.col("words"), F.col("position")
 
     def candidate(start: Column) -> Column:
-        return F.struct(
-            _passage(words, start, length).alias("passage"),
-            start.cast("long").alias("start"),
-            (start + length).cast("long").alias("end"),
-            F.size(words).cast("long").alias("n_words"),
-        )
+        in_text = (F.col("origin") + start).cast("long")
+        passage = _passage(words, start, length).alias("passage")
+        return F.struct(passage, in_text.alias("start"), (in_text + length).alias("end"))
 
-    hits = F.filter("hits", lambda hit: hit["span"] == span)
-    return F.transform(F.array_distinct(F.flatten(F.transform(hits, starts_around))), candidate)
+    earliest = F.greatest(position + _gram_words(span) - length, F.lit(0))
+    latest = F.when(F.col("span") == span, F.least(position, F.size(words) - length))
+    return F.transform(numbers(earliest, latest), candidate)
 
 
 def _overlaps(
@@ -183,12 +214,10 @@ def _overlaps(
     spans = {length: 1 << (length.bit_length() - 1) for length in lengths}
     spans[rule.window_words] = rule.window_words
 
-    def candidates(words: Column) -> Column:
-        return F.concat(*(_extended(words, length, span) for length, span in spans.items()))
-
     texts = documents.select(document_key(id_column, text_column), text_column).toDF("key", "text")
-    suspects = texts.join(materialize(_hits(texts, windows, spans)), "key")
-    extended = suspects.select("key", F.inline(let(_words(F.col("text")), candidates)))
+    candidates = F.concat(*(_extended(length, span) for length, span in spans.items()))
+    n_words = F.col("n_words").cast("long")
+    extended = _hits(texts, windows, spans).select("key", n_words, F.inline(candidates))
     passages = windows.select("passage").distinct()
     occurrences = materialize(lookup_join(extended, passages, ["passage"], "inner").distinct())
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import queries
 from farelake.llm.decontamination import drop_contaminated, find_contamination, winnow
+from farelake.llm.sieve import sieve
 from farelake.llm.sql import BENCHMARK_OVERLAP
 from tests.compare import assert_same_rows, values
 from tests.llm.corpus import ODD_TEXTS, benchmark, corpus_sql, documents, in_order, prose
@@ -70,6 +71,31 @@ def test_a_window_at_the_end_of_a_very_long_text_is_found(spark):
     assert (row["hit_spans"], row["contaminated"]) == ([{"start": 300_000, "end": 300_013}], False)
 
 
+@pytest.mark.parametrize("length", [3, 13])
+def test_a_window_is_found_once_at_every_place_around_the_end_of_a_stretch(spark, length):
+    item, starts = prose(1, length), range(1008, 1040)
+    corpus = documents(spark, [f"{prose(2, n)} {item} {prose(3, n % 3)}" for n in starts])
+    found = in_order(find_contamination(corpus, benchmark(spark, [item])))
+    expected = [[{"start": start, "end": start + length}] for start in starts]
+    assert [row["hit_spans"] for row in found] == expected
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_results_are_joined_back_without_shuffling_the_texts(spark, source_dir, capsys):
+    corpus = spark.read.parquet(f"{source_dir}/documents.parquet")
+    found = find_contamination(corpus, benchmark(spark, [prose(1, 13)]))
+    found.select("doc_id", "n_words", "contaminated").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|row)#", "".join(shuffled))
+
+
+def test_the_sieve_passes_all_wanted_hashes_and_few_others(spark):
+    rows = spark.range(200_000).withColumn("hash", F.xxhash64("id"))
+    passed = sieve(rows, rows.where("id < 100000"), "hash")
+    counts = dict(values(passed.groupBy(F.col("id") < 100_000).count()))
+    assert counts[True] == 100_000 and counts[False] < 300
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [prose(1, 30)]), benchmark(spark, []))
     assert values(found, "n_words", "n_hit", "contaminated") == [(30, 0, False)]
