@@ -20,8 +20,10 @@ from farelake.llm.sieve import sieve
 from farelake.operators.joins import lookup_join
 from farelake.sources.scratch import materialize
 
-# Runs of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and any characters beyond ASCII. Java looks listed characters up in
+# a table, which is many times faster than testing them against ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # Shorter runs of words are so common that nearly every document would be a hit.
 _SHORTEST_GRAM = 4
