@@ -60,9 +60,10 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     are joined by line breaks in page order. Plain paragraphs, headings, lists and tables inside a
     declared article share its fate, so passages that many articles quote are kept.
 
-    Null html gives empty text, and long pages are read whole. Rows without a host in their ``url``
-    form one site. Repeated rows get equal results, and a site of nothing but copies keeps its text.
-    The added columns replace input columns of the same names.
+    Null html gives empty text, long pages are read whole, and bytes that are not UTF-8 become
+    replacement characters. Rows without a host in their ``url`` form one site. Repeated rows get
+    equal results, and a site of nothing but copies keeps its text. The added columns replace input
+    columns of the same names.
     """
     tree = site_style_tree(pages, pruning)
     unimportant = tree.where(F.col("importance") < pruning.threshold)
@@ -70,12 +71,12 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array, noise: pa.Array) -> pa.Array:
-        pairs = ((page.as_py() or "", nodes.as_py() or ()) for page, nodes in zip(html, noise))
+        pairs = ((page.as_py(), nodes.as_py() or ()) for page, nodes in zip(html, noise))
         texts = [_pruned_text(read_page(page), set(nodes), pruning) for page, nodes in pairs]
         return pa.array(texts, pa.string())
 
     joined = lookup_join(pages.select(F.struct("*").alias("page"), _site()), noise, ["site"])
-    extracted = F.col("page").withField("text", main_text("page.html", "noise"))
+    extracted = F.col("page").withField("text", main_text(_readable("page.html"), "noise"))
     with_text = joined.select(extracted.alias("page")).select("page.*")
     return with_results(with_text, F.length("text").cast("long").alias("n_chars"))
 
@@ -126,6 +127,10 @@ def _site() -> Column:
     return F.xxhash64(url_host(F.col("url"))).alias("site")
 
 
+def _readable(html: str) -> Column:
+    return F.make_valid_utf8(F.coalesce(html, F.lit("")))
+
+
 def _nodes(pages: DataFrame) -> DataFrame:
     """Per site and node: its pages, branch, entropies, distinct text volume and unlinked share."""
     schema = StructType.fromDDL(_OBSERVATIONS)
@@ -140,7 +145,7 @@ def _nodes(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch([*zip(*seen), list(seen.values())], schema=arrow_schema)
 
     features = (
-        pages.select(_site(), F.coalesce("html", F.lit("")).alias("html"))
+        pages.select(_site(), _readable("html").alias("html"))
         .mapInArrow(observe, schema)
         .groupBy("site", "node", "kind", "feature", "chars", "branch")
         .agg(F.sum("pages").alias("n"), F.max("link_chars").alias("link_chars"))

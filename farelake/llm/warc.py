@@ -79,7 +79,7 @@ def write_archives(
     is_revisit = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original"))
     records = lookup_join(rows, originals, ["digest"]).select(
         _record_id("page_id").alias("record_id"),
-        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        F.coalesce("url", F.lit("about:blank")).cast("binary").alias("url"),
         F.when(is_revisit, _record_id("original")).alias("refers_to"),
         "payload",
     )
@@ -322,7 +322,7 @@ def _head(first_line: str, fields: dict) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
-def _record(stamp: str, record_id: str, url: str, refers_to: str | None, payload: bytes) -> bytes:
+def _record(stamp: str, record_id: str, url: bytes, refers_to: str | None, payload: bytes) -> bytes:
     http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http_fields) + (b"" if refers_to else payload)
     fields = {

@@ -62,6 +62,16 @@ def test_nulls_repeats_and_clashing_names(spark, result):
     assert result not in ADDING or extra.items() <= first.items()
 
 
+@pytest.mark.parametrize("result", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_no_operator(spark, result):
+    # Corrupted for the test: Latin-1, half a surrogate pair, and a character that is cut off.
+    damage = F.lit(b" caf\xe9 \xed\xa0\x80 \xe2\x82").cast("string")
+    rows = table(spark, [prose(1, 30), ""])
+    rows = rows.withColumns({name: F.concat(name, damage) for name in ("text", "url", "html")})
+    found = in_order(OPERATORS[result](rows).select("doc_id", result))
+    assert [row[result] is not None for row in found] == [True, True]
+
+
 @pytest.mark.parametrize("operator", [contamination, scan_licenses])
 def test_native_operators_run_no_python_on_executors(spark, operator, monkeypatch, capsys):
     write = scratch.write_parquet

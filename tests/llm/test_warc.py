@@ -81,6 +81,14 @@ def test_copies_of_a_thousand_bytes_revisit_the_largest_id(spark, tmp_path):
     assert values(read.select("refers_to").dropna().subtract(read.select("record_id"))) == []
 
 
+def test_bytes_that_are_not_utf8_are_archived_as_they_are(spark, tmp_path):
+    latin = F.lit(b"caf\xe9").cast("string")
+    corpus = pages(spark, [(None, None)]).withColumns({"url": latin, "html": latin})
+    write_archives(corpus, f"{tmp_path}/archives")
+    read = read_archives(spark, f"{tmp_path}/archives")
+    assert values(read, "target_uri", "payload") == [("caf%E9", b"caf\xe9")]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), f"{tmp_path}/archives")
     assert read_archives(spark, f"{tmp_path}/archives").isEmpty()
