@@ -129,6 +129,31 @@ def read_archives(
     return read_pieces(spark, path, _ARCHIVE_SUFFIXES).mapInArrow(read, schema)
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of each response and revisit that ``read_archives`` found.
+
+    A revisit takes the payload of any response with its digest, in whichever archive. If all such
+    responses were lost to damage, its html is null. Payloads are read as UTF-8, with replacement
+    characters for other bytes. Records of other crawlers have a null id; gaps and records of other
+    types give no page. The archives are read once, and their pages kept in the shared folder.
+    """
+    captures = materialize(
+        records.where(F.col("record_type").isin("response", "revisit")).select(
+            page_of(F.col("record_id")).alias("page_id"),
+            F.col("target_uri").alias("url"),
+            F.make_valid_utf8(F.col("payload").cast("string")).alias("html"),
+            F.col("payload_digest").alias("digest"),
+            (F.col("record_type") == "revisit").alias("is_revisit"),
+        )
+    )
+    responses, revisits = captures.where("NOT is_revisit"), captures.where("is_revisit")
+    wanted = materialize(revisits.select("digest").distinct())
+    revisited = lookup_join(responses.select("digest", "html"), wanted, ["digest"], "inner")
+    originals = materialize(revisited.dropDuplicates(["digest"]))
+    filled = lookup_join(revisits.drop("html"), originals, ["digest"])
+    return responses.unionByName(filled).select("page_id", "url", "html")
+
+
 def page_of(record_id: Column) -> Column:
     """The page id within a record id that ``write_archives`` made."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import queries
 from farelake.llm.sql import WARC_ROUND_TRIP
-from farelake.llm.warc import page_of, read_archives, salvage, write_archives
+from farelake.llm.warc import page_of, read_archives, restore_pages, salvage, write_archives
 from tests.compare import assert_same_rows, values
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, pages, prose
 
@@ -91,7 +91,24 @@ def test_bytes_that_are_not_utf8_are_archived_as_they_are(spark, tmp_path):
 
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), f"{tmp_path}/archives")
-    assert read_archives(spark, f"{tmp_path}/archives").isEmpty()
+    records = read_archives(spark, f"{tmp_path}/archives")
+    assert records.isEmpty() and restore_pages(records).isEmpty()
+
+
+@pytest.mark.usefixtures("both_plans")
+def test_revisits_get_their_payload_back_unless_its_response_was_lost(spark, tmp_path):
+    bodies = [prose(1, 300)] * 20 + [prose(2, 300)] * 3 + ["é", ""]
+    crawl = [(f"http://a.test/{number}", body) for number, body in enumerate(bodies)]
+    expected = [(number, *page) for number, page in enumerate(crawl)]
+    write_archives(pages(spark, crawl), f"{tmp_path}/sound")
+    records = read_archives(spark, f"{tmp_path}/sound")
+    assert values(restore_pages(records.union(records))) == sorted(2 * expected)
+
+    archive = b"".join(file.read_bytes() for file in tmp_path.glob("sound/*.warc.gz"))
+    (cut,) = (row["offset"] + 50 for row in salvage([archive]) if ":22:" in row["record_id"])
+    (tmp_path / "cut.warc.gz").write_bytes(archive[:cut] + archive[cut + 50 :])
+    expected[20:23] = [(number, url, None) for number, url, _ in expected[20:22]]
+    assert values(restore_pages(read_archives(spark, f"{tmp_path}/cut.warc.gz"))) == expected
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
