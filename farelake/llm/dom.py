@@ -45,6 +45,15 @@ _FURNITURE_WORDS = {
     *"ad ads advert adverts advertisement advertising sponsor sponsored promo".split(),
     *"newsletter subscribe signup login search comment comments reply replies".split(),
 }
+# Headings over reader comments and reading tips, in English, German, French and Spanish.
+_FURNITURE_TITLES = {
+    *("comment", "comments", "reader comments", "replies", "leave a comment", "leave a reply"),
+    *("related articles", "related posts", "related stories", "most read", "you may also like"),
+    *("kommentare", "leserkommentare", "ähnliche artikel", "meistgelesen"),
+    *("commentaires", "laisser un commentaire", "articles similaires", "à lire aussi"),
+    *("comentarios", "deja un comentario", "artículos relacionados", "lo más leído"),
+}
+_LETTERS = re.compile(r"[^\W\d_]+")
 # Class names that describe a layout or a topic, such as has-sidebar or tag-cookies.
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -65,6 +74,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # A reference of more digits than any character needs would overflow Python's integer parser.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+# A box with no more text than this beside its headline is the head of an article, not all of it.
+_BYLINE_CHARS = 200
+
 # Deeper elements share the tree node of their ancestor at this depth. Their text is kept.
 MAX_DEPTH = 64
 
@@ -258,7 +270,35 @@ def _mark_article(page: Page) -> None:
         wrappers = [e for e in headlines[0].lineage() if 2 * chars[e] > chars[page.elements[0]]]
     for element in wrappers:
         element.leads_to_article, element.looks_like_furniture = True, False
-    _mark_surroundings(page, headline or next(iter(headlines), None))
+    headline = headline or next(iter(headlines), None)
+    _mark_titled_boxes(page, headline)
+    _mark_surroundings(page, headline)
+
+
+def _mark_titled_boxes(page: Page, headline: Element | None) -> None:
+    """A box that opens with a heading such as "3 comments" is furniture beside the article.
+
+    Within the article, or the box that holds its headline and prose, the heading names a chapter.
+    """
+    titles = {
+        element
+        for element, text, _ in page.blocks
+        if element.tag in _HEADINGS
+        and " ".join(_LETTERS.findall(text.lower())) in _FURNITURE_TITLES
+    }
+    if not (titles and headline):
+        return
+    chars = _chars_in(page)
+    stories = (box for box in headline.lineage() if chars[box] > chars[headline] + _BYLINE_CHARS)
+    story = next(stories, page.elements[0])
+    exempt = within(page, lambda element: element is story or element.tag == "article")
+    begun = set(headline.lineage())
+    for element, _, _ in page.blocks:
+        if element in titles and element not in exempt and element.parent not in begun:
+            element.parent.looks_like_furniture = True
+        while element not in begun:
+            begun.add(element)
+            element = element.parent
 
 
 def _mark_surroundings(page: Page, headline: Element | None) -> None:

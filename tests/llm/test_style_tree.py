@@ -69,6 +69,25 @@ def test_copies_and_quoted_passages_cost_no_article(spark):
     assert texts(spark, crawl) == expected
 
 
+def test_a_heading_gives_untagged_comments_away_but_may_also_name_a_chapter(spark):
+    story, reply = prose(1, 80), prose(2, 200)
+
+    def box(title):
+        return f"<div><h3>{title}</h3><div><p>{reply}</div></div>"
+
+    expected = {
+        f"<div><h1>a</h1><p>{story}</div>{box('3 Comments')}": ["a", story],
+        f"<main><div><div><h1>a</h1></div><p>{story}</div>{box('Kommentare (2)')}": ["a", story],
+        f"<div><h1>a</h1><p>{story}</div>{box('Part 2')}": ["a", story, "Part 2", reply],
+        f"<div><h1>a</h1><p>{story}{box('Comments')}</div>": ["a", story, "Comments", reply],
+        f"<div><h1>a</h1><p>by b</div>{box('Comments')}": ["a", "by b", "Comments", reply],
+        f"<div><h1>Comments</h1><p>{story}</div>": ["Comments", story],
+        box("Comments"): ["Comments", reply],
+    }
+    crawl = [(f"http://host{number}.test/", markup) for number, markup in enumerate(expected)]
+    assert texts(spark, crawl) == ["\n".join(blocks) for blocks in expected.values()]
+
+
 def test_single_pages_and_odd_markup(spark):
     labelled = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>a="</p>"</script>
         <body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">Accept</div>
