@@ -1,5 +1,6 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -10,6 +11,15 @@ class Template(NamedTuple):
     text: str
 
 
+def read_templates(folder: str) -> tuple[Template, ...]:
+    """The whole licence texts in a local folder, each named by its file without ``.txt``."""
+    files = sorted(file for file in Path(folder).iterdir() if file.is_file())
+    return tuple(
+        Template(file.name.removesuffix(".txt"), file.read_text("utf-8", errors="replace"))
+        for file in files
+    )
+
+
 # The notice that grants nothing. It also ends the copyright line above many real licences.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from farelake.llm import queries
-from farelake.llm.license_templates import RESERVED, TEMPLATES, Template
+from farelake.llm.license_templates import RESERVED, TEMPLATES, Template, read_templates
 from farelake.llm.licenses import scan_licenses
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, in_order, prose
@@ -105,6 +105,16 @@ def test_tags_and_titles_tell_versions_apart(spark):
     assert dict(values(scanned, "text", "license")) == expected
 
 
+def test_whole_texts_from_a_folder_match_without_their_titles(spark, tmp_path):
+    # Two versions of a long licence, made up for the test, that share most of their wording.
+    first, second = (f"{prose(1, 2700)}\n\n{prose(seed, 300)}" for seed in (2, 3))
+    (tmp_path / "Long-1.0.txt").write_text(f"Long License, version 1\n{first}")
+    (tmp_path / "Long-2.0").write_text(f"Long License, version 2\n{second}")
+    corpus = documents(spark, [first, f"{second} {prose(4, 200)}", prose(1, 1000)])
+    scanned = scan_licenses(corpus, TEMPLATES + read_templates(str(tmp_path)))
+    assert values(scanned, "doc_id", "license") == [(0, "Long-1.0"), (1, "Long-2.0"), (2, None)]
+
+
 def test_ties_go_to_the_first_name_and_templates_without_bigrams_match_nothing(spark):
     corpus = documents(spark, ["free to use", "free"])
     twins = [Template("B", "Free to use"), Template("A", "free, to use"), Template("C", "free")]
