@@ -1,5 +1,6 @@
 """Versioned tables: commits, schemas, time travel, clones and housekeeping."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from farelake.sources.evolution import SchemaMismatch
 from farelake.sources.files import Files
 from farelake.sources.lake import SILVER, Lake
 from farelake.sources.scratch import materialize, scratch_folder, scratch_scope
+from farelake.sources.snapshot import Folder
 from farelake.sources.table import Table, VersionUnavailable
 from farelake.versioning import history, maintenance
 from farelake.versioning.queries import cluster_by_driver_and_date
@@ -244,6 +246,27 @@ def test_hundreds_of_versions_make_no_commit_dearer(spark, table, monkeypatch):
     assert number == 11 and cost < 50
 
 
+def test_small_commits_to_a_large_table_write_small_records(spark, table):
+    def staged(write, days):
+        path = f"{table.path}/data/_write=w{write:032}"
+        folders = tuple(Folder(f"{path}/tens={day}", str(day), 1) for day in days)
+        return replace(table.snapshot(), folders=folders)
+
+    committed = [table.commit(staged(0, range(2000)), "WRITE")]
+    for day in range(1, 101):
+        rewritten = staged(day, [day, 2000 + day])
+        committed.append(table.commit(rewritten, "MERGE", lambda f: f.partition != str(day)))
+    first, *later = (
+        (Path(urlparse(table.path).path) / f"history/{version.number:010}.json").stat().st_size
+        for version in committed
+    )
+    assert sum(later) / len(later) < first / 10
+
+    committed += [history.restore(table, number) for number in (101, 50, None, 102)]
+    assert Table(spark, table.path).versions(start=2) == committed
+    assert Table(spark, table.path).version(60) == committed[58]
+
+
 def test_names_follow_every_commit_of_any_writer(spark, tmp_path, numbers):
     def shown():
         lasting = values(spark.newSession().table("tests_silver.named"))
