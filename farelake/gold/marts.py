@@ -51,7 +51,8 @@ def payment_usage(
     """How often and how much each customer paid by each method, by default in any status.
 
     Payments are summed per trip and method first, so an id shared by many trips and many payments
-    is not paired out.
+    is not paired out. Trip ids are nearly unique, so no pass is spent on looking for hot ones:
+    adaptive execution sees one in the sizes of the join's own shuffle and splits it.
     """
     if statuses is not None:
         payments = payments.where(F.col("payment_status").isin(*statuses))
@@ -60,7 +61,7 @@ def payment_usage(
     )
     rides = completed(trips).select("trip_id", "customer_id")
     return (
-        lookup_join(rides, per_trip, ["trip_id"], "inner")
+        rides.join(per_trip, "trip_id")
         .groupBy("customer_id", "payment_method")
         .agg(F.sum("payments").alias("usage_count"), money_sum("amount").alias("amount"))
     )

@@ -25,6 +25,24 @@ def test_drivers_who_share_an_id_share_its_trips_and_its_rank(spark):
     assert ranks == [("D1", 1, 1), ("D2", 3, 2), ("twin", 1, 1)]
 
 
+def test_a_hot_trip_id_is_split_when_trips_meet_payments(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    trips = session.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS trip_id", "id % 9000 AS customer_id", "'COMPLETED' AS trip_status"
+    )
+    payments = session.range(90_000).selectExpr(
+        "id AS trip_id", "string(id % 2) AS payment_method", "1.00 AS amount"
+    )
+    usage = marts.payment_usage(trips, payments.union(payments.limit(1)))
+    assert sum(row.usage_count for row in usage.collect()) == 120_000
+    usage.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_tied_hours_are_all_peak_and_an_idle_fleet_has_no_utilisation(spark):
     trips = silver(spark, "trips", *(trip(hour, pickup_datetime=at(1, hour)) for hour in range(4)))
     hours = marts.peak_hours(trips, silver(spark, "drivers", driver(1, driver_status="Inactive")))
