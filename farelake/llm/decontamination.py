@@ -9,7 +9,7 @@ Texts are split into words once and are never shuffled to be searched. A kept ha
 bitmap of the benchmark's takes the few words around it along, which is all that extending needs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +27,9 @@ WORD = f"[^{_SEPARATORS}]+"
 
 # Shorter runs of words are so common that nearly every document would be a hit.
 _SHORTEST_GRAM = 4
-_POSITION_BITS = (1 << 32) - 1
+# Enough for the words of any stretch, and it leaves 44 bits to the hash.
+_POSITION_BITS = 20
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 # Texts are winnowed in overlapping stretches, so that no row grows with the length of its text.
 _STRETCH_WORDS = 1024
 
@@ -85,39 +87,61 @@ def drop_contaminated(
     return keyed.join(flagged.select("key"), "key", "left_anti").select("document.*")
 
 
-def winnow(words: Column, span: int) -> Column:
-    """Some grams' ``position``, ``hash`` and ``span``; texts that share ``span`` words share one.
+def winnow(rows: DataFrame, spans: Collection[int]) -> DataFrame:
+    """Each row once per ``span`` and gram kept of its ``words``, with ``position`` and ``hash``.
 
-    Among equal hashes in a window, the leftmost is kept.
+    Rows that share ``span`` words share a hash. Among equal hashes in a window, the leftmost is
+    kept. Each gram's hash is made from those of shorter ones, so further spans hash little anew.
     """
-    gram = _gram_words(span)
+    grams = {span: _gram_words(span) for span in sorted(spans)}
 
-    def kept(hashes: Column) -> Column:
-        def fingerprint(minimum: Column) -> Column:
-            at = minimum.bitwiseAND(_POSITION_BITS).cast("int")
-            found = [at.alias("position"), hashes[at].alias("hash")]
-            return F.struct(*found, F.lit(span).alias("span"))
+    def kept(hashes: Column, window: int) -> Column:
+        # With its position in the low bits, a window's smallest hash also tells where it is.
+        placed = F.transform(hashes, lambda h, at: h.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
+        if window == 1:
+            return placed
+        return F.array_distinct(_sliding(placed, [window], F.least, lambda runs: runs[window]))
 
-        # With its position in the low half, a window's smallest hash also tells where it is.
-        placed = F.transform(hashes, lambda h, at: h.bitwiseAND(~_POSITION_BITS).bitwiseOR(at))
-        minima = _sliding(placed, span - gram + 1, F.least)
-        return F.transform(F.array_distinct(minima), fingerprint)
+    def per_span(runs: dict[int, Column]) -> Column:
+        return F.array(*(kept(runs[gram], span - gram + 1) for span, gram in grams.items()))
 
-    return let(_sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64), kept)
+    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
+    by_span = _sliding(word_hashes, grams.values(), F.xxhash64, per_span)
+    # For a generator that is not outer, Spark would winnow a second time to skip empty arrays.
+    return (
+        rows.withColumn("by_span", F.map_from_arrays(F.lit(list(grams)), by_span))
+        .select(*rows.columns, F.explode_outer("by_span").alias("span", "kept"))
+        .withColumn("kept", F.explode_outer("kept"))
+        .where(F.isnotnull("kept"))
+        .withColumn("position", F.col("kept").bitwiseAND(_POSITION_MASK).cast("int"))
+        .withColumn("hash", F.shiftright("kept", _POSITION_BITS))
+        .drop("kept")
+    )
 
 
-def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One value for every run of ``width`` values, made from its two halves, which may overlap."""
-    if width == 1:
-        return values
-    shift = width // 2
+def _sliding(
+    values: Column,
+    widths: Collection[int],
+    combine: Callable[[Column, Column], Column],
+    use: Callable[[dict[int, Column]], Column],
+) -> Column:
+    """Hand ``use`` an array per width, with one value for every run of that many ``values``.
+
+    A run is combined from two shorter ones, which may overlap. Every array is computed once.
+    """
+    steps = {*widths, *(1 << power for power in range(max(widths).bit_length()))}
 
-    def joined(halves: Column) -> Column:
-        runs = F.greatest(F.size(halves) - shift, F.lit(0))
-        firsts, seconds = F.slice(halves, 1, runs), F.slice(halves, shift + 1, runs)
-        return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
+    def grown(runs: dict[int, Column]) -> Column:
+        if len(runs) == len(steps):
+            return use(runs)
+        width = min(steps - runs.keys())
+        shorter, shift = runs[max(runs)], width - max(runs)
+        count = F.greatest(F.size(shorter) - shift, F.lit(0))
+        firsts, seconds = F.slice(shorter, 1, count), F.slice(shorter, shift + 1, count)
+        joined = F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
+        return let(joined, lambda longer: grown({**runs, width: longer}))
 
-    return let(_sliding(values, width - shift, combine), joined)
+    return let(values, lambda singles: grown({1: singles}))
 
 
 def _gram_words(span: int) -> int:
@@ -162,17 +186,11 @@ def _hits(texts: DataFrame, windows: DataFrame, spans: dict[int, int]) -> DataFr
 
     These start at ``origin`` in a text of ``n_words``.
     """
-
-    def fingerprints(words: Column) -> Column:
-        return F.concat(*(winnow(words, span) for span in sorted(set(spans.values()))))
-
-    tested = windows.select("length", F.inline(let(F.split("passage", " "), fingerprints)))
-    tested = tested.where(F.col("span") == _mapped(spans, "length"))
+    items = windows.select("length", F.split("passage", " ").alias("words"))
+    tested = winnow(items, spans.values()).where(F.col("span") == _mapped(spans, "length"))
     tested = materialize(tested.select("hash", "span").distinct())
 
-    stretches = _stretches(texts, max(spans)).withColumn("kept", fingerprints(F.col("words")))
-    # For a generator that is not outer, Spark would winnow a second time to skip empty arrays.
-    trained = stretches.select("key", "n_words", "origin", "words", F.inline_outer("kept"))
+    trained = winnow(_stretches(texts, max(spans)), spans.values())
     longest = _mapped({span: length for length, span in sorted(spans.items())}, "span")
     first = F.greatest(F.col("position") - longest + 1, F.lit(0))
     nearby = {

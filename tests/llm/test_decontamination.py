@@ -103,6 +103,6 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_winnowing_keeps_a_quarter_of_the_hashes_and_leaves_no_long_gap(spark):
     words = documents(spark, [prose(1, 4000)]).select(F.split("text", " ").alias("words"))
-    kept = [at for at, *_ in values(words.repartition(1).select(F.inline(winnow(words.words, 13))))]
+    kept = [at for (at,) in values(winnow(words, [13]), "position")]
     assert len(kept) == pytest.approx(1000, rel=0.1)
     assert max(later - earlier for earlier, later in zip(kept, kept[1:])) <= 7
