@@ -23,15 +23,18 @@ class Automaton:
     transitions: np.ndarray  # state, class -> state
     accepts: np.ndarray  # state, pattern -> whether the pattern has just matched
 
-    def run(self, data: np.ndarray) -> np.ndarray:
-        """The state after each byte.
+    def run(self, data: np.ndarray, restarts: Sequence[int] | np.ndarray = ()) -> np.ndarray:
+        """The state after each byte. Those at the places ``restarts`` are read in the start state.
 
         The bytes are cut into lanes that advance together, each from the start state. Every lane
         is then corrected from the state its predecessor ended in, until the two runs agree.
         """
         lanes = -(-len(data) // _LANE_BYTES)
-        symbols = np.resize(self.classes.take(data), lanes * _LANE_BYTES)
-        table, width = self.transitions.ravel(), self.transitions.shape[1]
+        symbols = np.resize(self.classes.astype(np.uint16).take(data), lanes * _LANE_BYTES)
+        # Every class has a twin that leads from any state to where it leads from the start state.
+        twins = np.broadcast_to(self.transitions[0], self.transitions.shape)
+        symbols[np.asarray(restarts, np.int64)] += twins.shape[1]
+        table, width = np.hstack([self.transitions, twins]).ravel(), 2 * twins.shape[1]
         steps, current = np.empty((_LANE_BYTES, lanes), np.int32), np.zeros(lanes, np.int32)
         for step, read in enumerate(symbols.reshape(lanes, _LANE_BYTES).T):
             current = steps[step] = table.take(current * width + read)

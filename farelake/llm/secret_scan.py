@@ -155,7 +155,7 @@ class _Scanner:
 
     def _matches(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Sorted rows of text number, first byte, rule number, first value byte and end byte."""
-        states = self.combined.run(data[::-1])[::-1]
+        states = self.combined.run(data[::-1], len(data) - offsets[offsets > 0])[::-1]
         marked = np.flatnonzero(self.combined.accepts.any(axis=1).take(states))
         rows, rules = np.nonzero(self.combined.accepts[states[marked]])
         starts = marked[rows]
@@ -164,7 +164,6 @@ class _Scanner:
         for owner, start, rule in zip(owners.tolist(), starts.tolist(), rules.tolist()):
             if start < used_up_to[rule]:
                 continue
-            # A mark may stem from a match that runs on into the next text; it then has no end here.
             if span := self._value_span(rule, data.data[: offsets[owner + 1]], start):
                 used_up_to[rule] = span[1]
                 if span[1] - span[0] >= self.rules[rule].min_length:

@@ -48,6 +48,14 @@ def test_the_automaton_marks_every_start_of_every_pattern():
         assert marked == [bool(pattern.match(text, start)) for start in range(len(text))]
 
 
+@pytest.mark.parametrize("size", [1, 255, 256, 257, 100_000])
+def test_no_start_is_marked_for_a_match_that_would_end_in_the_next_text(size):
+    automaton = compile_patterns(["a+b+"], find_starts=True)
+    backwards = np.frombuffer(b"ab" + b"a" * size + b"b" * size, np.uint8)[::-1]
+    marks = automaton.accepts[automaton.run(backwards, restarts=[size])[::-1]]
+    assert np.flatnonzero(marks).tolist() == [0]
+
+
 def test_equivalent_patterns_get_the_same_minimal_number_of_states():
     patterns = ["(a|b)*abb", "(a*b*)*abb", "[ab]*abb|b*abb"]
     assert {len(compile_patterns([pattern]).transitions) for pattern in patterns} == {5}
