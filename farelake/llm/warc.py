@@ -44,11 +44,19 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
-_HEAD = re.compile(_VERSION_LINE.pattern + rb"((?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)++)\r\n")
+# A field may end like a version line, and the search then tries a header from there too. A header
+# has at most eight such fields, so that no line is read over and over.
+_FIELD = rb"(?:[\w.-]++:|[ \t])[^\r\n]*+"
+_USUAL_FIELDS = rb"(?:%b(?<!WARC/1\.[01])\r\n)*+" % _FIELD
+_HEAD = re.compile(
+    rb"%b(%b(?:%b\r\n%b){0,8}+)\r\n" % (_VERSION_LINE.pattern, _USUAL_FIELDS, _FIELD, _USUAL_FIELDS)
+)
 _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _COMPRESSION_LEVEL = 4
 _INFLATE_STEP = 1 << 14
+# Room for gzip's largest extra field, and as much again for a name and a comment.
+_LONGEST_MEMBER_HEAD = 1 << 17
 _ARCHIVE_SUFFIXES = (".gz", ".warc")
 
 
@@ -235,6 +243,8 @@ def _inflate(data: memoryview, start: int, max_bytes: int) -> tuple[bytearray, i
     """The content of the gzip member at ``start``, and where the member ends."""
     inflater, inflated, position = zlib.decompressobj(wbits=31), bytearray(), start
     while not inflater.eof:
+        if not inflated and position - start > _LONGEST_MEMBER_HEAD:
+            raise _FailedCheck("corrupt gzip member")
         step = data[position : position + _INFLATE_STEP]
         if not step:
             raise _CutOff("truncated gzip member")

@@ -169,6 +169,12 @@ def test_a_record_quoted_in_a_payload_stays_there_wherever_the_stream_is_cut(pac
         assert list(salvage([archive[:cut], archive[cut:]])) == rows
 
 
+@pytest.mark.parametrize("false_start", [b"a: WARC/1.0\r\n", b"\x1f\x8b\x08\x08" + b"a" * 200])
+def test_a_long_run_of_false_starts_is_one_gap(false_start):
+    archive = record(1) + b"junk" + false_start * 30_000 + record(2)
+    assert outcome(archive) == [1, "no record header", 2]
+
+
 def test_rows_come_out_before_the_archive_ends():
     endless = repeat(gzip.compress(record(1)) + b"junk")
     problems = [row.get("problem") for row in islice(salvage(endless), 4)]
