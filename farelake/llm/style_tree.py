@@ -5,7 +5,7 @@ node. What a site repeats has low entropy across its pages, both in presentation
 a node has) and in content (its text). Such branches are removed from every page.
 
 No site is ever gathered in one place. The tree is a table of counts that tasks add up, and a page
-meets only the short list of its site's unimportant nodes.
+meets only the unimportant ones among its own nodes.
 """
 
 import re
@@ -25,8 +25,9 @@ from farelake.llm.dom import Element, Page, read_page, stable_hash, within
 from farelake.operators.joins import lookup_join
 from farelake.sources.scratch import materialize
 
-# What a page tells about a node: that it occurs, one of its styles, or a phrase of its text.
-_OCCURS, _STYLE, _PHRASE = range(3)
+# What a page tells about a node: that it occurs, one of its styles, a phrase of its text, or the
+# html that this text comes from.
+_OCCURS, _STYLE, _PHRASE, _SOURCE = range(4)
 _OBSERVATIONS = """
     site long, node long, kind byte, feature long, chars int, link_chars int, branch array<long>,
     pages long
@@ -48,9 +49,6 @@ class Pruning:
     # puts the article elsewhere. Entropy alone cannot tell those from the article if they differ
     # on every page, or if the site has just one. At 1, the markup is not believed.
     furniture_weight: float = 0.1
-    # A node belongs to a site's template if it is on this share of its pages. A site thus has at
-    # most 200 times as many template nodes as its average page has elements.
-    template_share: float = 0.005
 
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
@@ -66,8 +64,8 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     columns of the same names.
     """
     tree = site_style_tree(pages, pruning)
-    unimportant = tree.where(F.col("importance") < pruning.threshold)
-    noise = materialize(unimportant.groupBy("site").agg(F.collect_list("node").alias("noise")))
+    unimportant = tree.where(F.col("importance") < pruning.threshold).select("site", "node")
+    noise = _noise_per_page(pages, materialize(unimportant), pruning)
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array, noise: pa.Array) -> pa.Array:
@@ -75,14 +73,15 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
         texts = [_pruned_text(read_page(page), set(nodes), pruning) for page, nodes in pairs]
         return pa.array(texts, pa.string())
 
-    joined = lookup_join(pages.select(F.struct("*").alias("page"), _site()), noise, ["site"])
+    keyed = pages.select(F.struct("*").alias("page"), _site(), _source())
+    joined = lookup_join(keyed, noise, ["site", "source"])
     extracted = F.col("page").withField("text", main_text(_readable("page.html"), "noise"))
     with_text = joined.select(extracted.alias("page")).select("page.*")
     return with_results(with_text, F.length("text").cast("long").alias("n_chars"))
 
 
 def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
-    """One row per ``site`` (a hash of the host) and template ``node`` with text in its branch.
+    """One row per ``site`` (a hash of the host) and ``node`` with text in its branch.
 
     ``presentation`` is the entropy of the node's styles over the ``pages`` that have it.
     ``content`` is one less the entropy with which phrases spread over those pages, averaged over
@@ -92,11 +91,11 @@ def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame
     nodes = materialize(_nodes(pages))
     is_candidate = (F.col("volume") > 0) & ~F.col("is_furniture")
     main = F.max(F.when(is_candidate, F.struct(F.col("volume") * F.col("unlinked"), "novelty")))
-    sites = nodes.groupBy("site").agg(
-        F.max("pages").alias("site_pages"), main["novelty"].alias("main_novelty")
-    )
+    sites = nodes.groupBy("site").agg(main["novelty"].alias("main_novelty"))
     # Measured against the main node, a site that repeats whole pages loses no article.
-    relative = F.least(F.try_divide("novelty", "main_novelty"), F.lit(1.0)) * F.col("unlinked")
+    novelty = F.least(F.try_divide("novelty", "main_novelty"), F.lit(1.0))
+    # Nor does a page with a layout of its own become a template by being crawled twice.
+    relative = F.when(F.col("sources") > 1, novelty).otherwise(1.0) * F.col("unlinked")
     below = lookup_join(nodes, sites, ["site"]).withColumn("top", F.explode("branch"))
 
     def own(column: Column | str) -> Column:
@@ -105,7 +104,6 @@ def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame
 
     branches = below.groupBy("site", "top").agg(
         own("pages").alias("pages"),
-        own(F.col("pages") >= pruning.template_share * F.col("site_pages")).alias("is_template"),
         own("is_furniture").alias("is_furniture"),
         own("presentation").alias("presentation"),
         F.try_divide(F.sum(relative * F.col("volume")), F.sum("volume")).alias("content"),
@@ -113,7 +111,7 @@ def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame
     content = F.col("content")
     blend = content + (1 - pruning.attenuation) * (F.coalesce("presentation", content) - content)
     weight = F.when(F.col("is_furniture"), pruning.furniture_weight).otherwise(1.0)
-    return branches.where(F.col("is_template") & F.isnotnull("content")).select(
+    return branches.where(F.isnotnull("content")).select(
         "site",
         F.col("top").alias("node"),
         "pages",
@@ -127,10 +125,30 @@ def _site() -> Column:
     return F.xxhash64(url_host(F.col("url"))).alias("site")
 
 
+def _source() -> Column:
+    return F.xxhash64("html").alias("source")
+
+
 def _readable(html: str) -> Column:
     return F.make_valid_utf8(F.coalesce(html, F.lit("")))
 
 
+def _noise_per_page(pages: DataFrame, unimportant: DataFrame, pruning: Pruning) -> DataFrame:
+    """Per site and source, the page's own nodes that are ``unimportant``, if it has any.
+
+    A list is thus bounded by its page, however many layouts the site has.
+    """
+
+    @F.arrow_udf("array<long>")
+    def undecided(html: pa.Array) -> pa.Array:
+        nodes = [_undecided_nodes(read_page(page.as_py()), pruning) for page in html]
+        return pa.array(nodes, pa.list_(pa.int64()))
+
+    own = pages.select(_site(), _source(), F.explode(undecided(_readable("html"))).alias("node"))
+    found = lookup_join(materialize(own), unimportant, ["site", "node"], "inner")
+    return materialize(found.groupBy("site", "source").agg(F.collect_set("node").alias("noise")))
+
+
 def _nodes(pages: DataFrame) -> DataFrame:
     """Per site and node: its pages, branch, entropies, distinct text volume and unlinked share."""
     schema = StructType.fromDDL(_OBSERVATIONS)
@@ -140,12 +158,12 @@ def _nodes(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in slices(batch["html"]):
                 seen = Counter()
-                for site, html in zip(*batch[rows].to_pydict().values()):
-                    seen.update(_observations(site, read_page(html)))
+                for site, source, html in zip(*batch[rows].to_pydict().values()):
+                    seen.update(_observations(site, source, read_page(html)))
                 yield pa.record_batch([*zip(*seen), list(seen.values())], schema=arrow_schema)
 
     features = (
-        pages.select(_site(), _readable("html").alias("html"))
+        pages.select(_site(), _source(), _readable("html").alias("html"))
         .mapInArrow(observe, schema)
         .groupBy("site", "node", "kind", "feature", "chars", "branch")
         .agg(F.sum("pages").alias("n"), F.max("link_chars").alias("link_chars"))
@@ -162,6 +180,7 @@ def _nodes(pages: DataFrame) -> DataFrame:
     n, chars = F.col("n"), F.col("chars")
     return features.groupBy("site", "node").agg(
         total(_OCCURS, n).alias("pages"),
+        total(_SOURCE, F.lit(1)).alias("sources"),
         (2 * total(_OCCURS, n * F.col("feature")) > total(_OCCURS, n)).alias("is_furniture"),
         F.max("branch").alias("branch"),
         diversity(_STYLE, n, total(_STYLE, n)).alias("presentation"),
@@ -171,7 +190,7 @@ def _nodes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _observations(site: int, page: Page) -> set[tuple]:
+def _observations(site: int, source: int, page: Page) -> set[tuple]:
     """What one page adds to its site's tree, in the order of ``_OBSERVATIONS``."""
     facts, occurring, phrases = set(), {}, {}
     furniture = within(page, lambda element: element.looks_like_furniture)
@@ -184,22 +203,36 @@ def _observations(site: int, page: Page) -> set[tuple]:
         is_furniture = element in furniture or (element.is_beside_article and not element.children)
         facts.add((site, node, _OCCURS, int(is_furniture), 0, 0, element.branch))
     for element, text, link_chars in page.blocks:
+        facts.add((site, element.node, _SOURCE, source, 0, 0, None))
         for phrase in filter(None, _NUMBER.split(text)):
             sizes = (len(phrase), len(phrase) * link_chars // len(text))
             phrases[site, element.node, _PHRASE, stable_hash(phrase)] = sizes
     return facts | {(*phrase, *sizes, None) for phrase, sizes in phrases.items()}
 
 
-def _pruned_text(page: Page, noise: set[int], pruning: Pruning) -> str:
-    # A node too rare for the site's template has full entropy, so its markup alone decides.
-    believes_markup = pruning.furniture_weight < pruning.threshold
+def _is_prunable(element: Element) -> bool:
+    is_exempt = element.leads_to_article or (element.in_article and element.is_plain)
+    return element.parent is not None and not is_exempt
+
+
+def _removed_by_markup(page: Page, pruning: Pruning) -> set[Element]:
+    """The elements that their markup puts below the threshold even at full entropy."""
+    if pruning.furniture_weight >= pruning.threshold:
+        return set()
+    furniture = within(page, lambda element: element.looks_like_furniture)
+    return furniture | {element for element in page.elements if element.is_beside_article}
+
 
-    def is_unimportant(element: Element) -> bool:
-        is_exempt = element.leads_to_article or (element.in_article and element.is_plain)
-        is_noise = element.node in noise and element.parent is not None and not is_exempt
-        return is_noise or (believes_markup and element.looks_like_furniture)
+def _undecided_nodes(page: Page, pruning: Pruning) -> list[int]:
+    """The nodes on whose importance the page's text depends."""
+    left = {block.element for block in page.blocks} - _removed_by_markup(page, pruning)
+    for element in reversed(page.elements[1:]):
+        if element in left:
+            left.add(element.parent)
+    return sorted({element.node for element in left if _is_prunable(element)})
 
-    removed = within(page, is_unimportant)
-    if believes_markup:
-        removed.update(element for element in page.elements if element.is_beside_article)
+
+def _pruned_text(page: Page, noise: set[int], pruning: Pruning) -> str:
+    removed = within(page, lambda element: element.node in noise and _is_prunable(element))
+    removed |= _removed_by_markup(page, pruning)
     return "\n".join(block.text for block in page.blocks if block.element not in removed)

@@ -45,6 +45,31 @@ def test_entropy_alone_finds_each_sites_template(spark):
     assert texts(spark, crawl, Pruning(furniture_weight=1)) == ["\n".join(b) for b in bodies]
 
 
+def section_page(section, body):
+    """A page in its section's own layout, with an untagged menu and footer."""
+    menu, footer = prose(section + 0.1, 6), prose(section + 0.2, 12)
+    story = "".join(f"<p>{paragraph}" for paragraph in body)
+    parts = f"<div>{menu}</div><div>{story}</div><div>{footer}</div>"
+    return "http://large.test/", f"<div class='{prose(section, 3)}'>{parts}</div>"
+
+
+@pytest.mark.usefixtures("both_plans")
+@pytest.mark.parametrize("sections", [[0] * 1000 + [1] * 4, [*range(250)] * 2], ids=["one", "all"])
+def test_layouts_that_are_rare_on_their_host_are_cleaned(spark, sections):
+    bodies = [article(number) for number in range(len(sections))]
+    crawl = [section_page(section, body) for section, body in zip(sections, bodies)]
+    assert texts(spark, crawl) == ["\n".join(body) for body in bodies]
+
+
+def test_a_page_with_its_own_layout_loses_its_links_but_not_its_text_even_if_copied(spark):
+    crawl = [section_page(0, article(number)) for number in range(500)]
+    for section in (1, 2, 2):
+        url, markup = section_page(section, [prose(section, 50)])
+        crawl.append((url, f"{markup}<ul class='{prose(section, 3)}'><li><a href=/>Home</a></ul>"))
+    expected = [f"{prose(n + 0.1, 6)}\n{prose(n, 50)}\n{prose(n + 0.2, 12)}" for n in (1, 2, 2)]
+    assert texts(spark, crawl)[500:] == expected
+
+
 def test_the_entropies_of_a_small_tree(spark):
     layouts = ["<p>aa", "<p>aa", "<p>bb<p>", "<p>cc<p><p>"]
     crawl = [("http://a.test/", f"<div>{layout}</div><h2>same</h2>") for layout in layouts]
