@@ -166,6 +166,8 @@ TEMPLATES = (
     Template("MPL-2.0", _MOZILLA_HEADER),
     Template("GPL-2.0", _GNU_HEADER.format(kind="General", version=2)),
     Template("GPL-3.0", _GNU_HEADER.format(kind="General", version=3)),
+    Template("LGPL-2.0", _GNU_HEADER.format(kind="Library General", version=2)),
+    Template("LGPL-2.1", _GNU_HEADER.format(kind="Lesser General", version=2.1)),
     Template("LGPL-3.0", _GNU_HEADER.format(kind="Lesser General", version=3)),
     Template("AGPL-3.0", _GNU_HEADER.format(kind="Affero General", version=3)),
     Template(RESERVED, "All rights reserved"),

@@ -7,7 +7,7 @@ These bounds rule out nearly all templates before any passage is compared, and l
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +36,9 @@ def scan_licenses(
     """Add the licences that each text carries. Nothing is joined or shuffled.
 
     Texts are normalised to lower-case words. A template is compared with each sentence, each line
-    and the whole text, and with as many words as it has itself wherever its first two occur. So
-    notices are found inside prose, and long licences across lines and paragraphs.
+    and the whole text, and with a window of as many words as it has itself at every position. So
+    notices are found inside prose, and long licences across paragraphs, however they open. Windows
+    that match mostly the same words count as one passage.
 
     ``licenses`` lists each ``license`` that is the best match of some passage, with its ``dice`` of
     at least ``min_dice``. The best comes first, and ties go to the longer template, then to the
@@ -131,16 +132,82 @@ def _matches(passage: Column, templates: Column, min_dice: float) -> Column:
     return let(F.array_distinct(passage), against)
 
 
-def _licenses(text: Column, bigrams: Column, templates: Column, min_dice: float) -> Column:
-    """The best match of every passage, reduced to the best one per licence."""
+def _starts(hits: Column, template: Column) -> Column:
+    """Every position whose window holds enough ``hits``, the places of the template's bigrams."""
+
+    def with_first_hit(first: Column) -> Column:
+        last_needed = hits[first + template["least"] - 1]
+        after_previous = F.coalesce(F.get(hits, first - 1) + 1, F.lit(0))
+        earliest = F.greatest(after_previous, last_needed - template["length"] + 1)
+        return numbers(earliest, hits[first])
+
+    return F.flatten(F.transform(numbers(0, F.size(hits) - template["least"]), with_first_hit))
+
+
+def _unbeaten(windows: Column, reach: Column, beats: Callable[[Column, Column], Column]) -> Column:
+    """The windows that none of the ``reach`` windows before or after them beats."""
+
+    def is_unbeaten(window: Column, at: Column) -> Column:
+        def beats_from(place: Column) -> Column:
+            return place.between(0, F.size(windows) - 1) & beats(F.get(windows, place), window)
+
+        return ~F.exists(numbers(1, reach), lambda by: beats_from(at - by) | beats_from(at + by))
+
+    return F.filter(windows, is_unbeaten)
+
+
+def _occurrences(bigrams: Column, template: Column, min_dice: float) -> Column:
+    """The windows that match a template best within half its length; of equal ones, the first."""
+    half = (template["length"] / 2).cast("int")
+
+    def hits_among(places: Column) -> Column:
+        return F.filter(places, lambda at: F.array_contains(template["bigrams"], bigrams[at]))
+
+    def places_from(start: Column) -> Column:
+        return numbers(start, F.least(start + template["length"], F.size(bigrams)) - 1)
 
-    def best_from(bigram: Column, at: Column) -> Column:
-        def as_long_as(template: Column) -> Column:
-            window = F.slice(bigrams, at + 1, template["length"])
-            return _matches(window, F.array(template), min_dice)
+    def matches_from(start: Column) -> Column:
+        # Picking by position costs a window's length, whereas ``slice`` copies the whole text.
+        window = F.transform(places_from(start), lambda at: bigrams[at])
+        found = _matches(window, F.array(template), min_dice)
+        return F.transform(found, lambda m: F.struct(start.alias("start"), m.alias("match")))
 
-        opening = F.filter(templates, lambda template: template["bigrams"][0] == bigram)
-        return F.array_min(F.flatten(F.transform(opening, as_long_as)))
+    def fits_better(rival: Column, window: Column) -> Column:
+        shift = rival["start"] - window["start"]
+        wins_tie = (rival["match"] == window["match"]) & (shift < 0)
+        return (F.abs(shift) <= half) & ((rival["match"] < window["match"]) | wins_tie)
+
+    def with_hits(window: Column) -> Column:
+        return window.withField("hits", hits_among(places_from(window["start"])))
+
+    starts = let(hits_among(numbers(0, F.size(bigrams) - 1)), lambda hits: _starts(hits, template))
+    windows = F.flatten(F.transform(starts, matches_from))
+    return F.transform(let(windows, lambda found: _unbeaten(found, half, fits_better)), with_hits)
+
+
+def _window_matches(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The matches of all windows, unless a better one accounts for most of their matched words.
+
+    Related licences share nearly all of their wording, and would otherwise be reported together.
+    """
+
+    def accounts_for(rival: Column, window: Column) -> Column:
+        theirs, own = rival["hits"], window["hits"]
+        meet = (theirs[0] <= F.element_at(own, -1)) & (own[0] <= F.element_at(theirs, -1))
+        shares_most = 2 * F.size(F.array_intersect(own, theirs)) > F.size(own)
+        return meet & (rival["match"] < window["match"]) & shares_most
+
+    def winners(windows: Column) -> Column:
+        # Each template has at most one window per position, so no more can start within another.
+        overlapping = F.size(templates) * F.array_max(templates["length"])
+        return _unbeaten(windows, F.least(overlapping, F.size(windows)), accounts_for)["match"]
+
+    found = F.transform(templates, lambda template: _occurrences(bigrams, template, min_dice))
+    return let(F.sort_array(F.flatten(found)), winners)
+
+
+def _licenses(text: Column, bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The best match of every passage, reduced to the best one per licence."""
 
     def best_for(passage: Column) -> Column:
         return F.array_min(_matches(_bigrams(passage), templates, min_dice))
@@ -153,6 +220,7 @@ def _licenses(text: Column, bigrams: Column, templates: Column, min_dice: float)
         return F.transform(F.array_distinct(ranked["license"]), entry)
 
     passages = F.concat(F.split(text, _SENTENCE_END), F.split(text, _LINE_END), F.array(text))
-    winners = F.concat(F.transform(passages, best_for), F.transform(bigrams, best_from))
+    in_windows = _window_matches(bigrams, templates, min_dice)
+    winners = F.concat(F.transform(passages, best_for), in_windows)
     matched = F.filter(winners, lambda match: match.isNotNull())
     return let(F.sort_array(matched), per_license)

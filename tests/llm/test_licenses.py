@@ -21,22 +21,59 @@ def bigrams(text):
 
 KNOWN = [(template.license, bigrams(template.text)) for template in TEMPLATES]
 
+ASF_HEADER = """
+Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.
+See the NOTICE file distributed with this work for additional information regarding copyright
+ownership. The ASF licenses this file to you under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the
+License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
+
+
+def wording(license):
+    return next(template.text for template in TEMPLATES if template.license == license)
+
+
+def match(passage, license, running):
+    found, wanted = set(passage), set(running)
+    return -2 * len(found & wanted) / (len(found) + len(wanted)), -len(wanted), license
+
+
+def slide(whole, license, own):
+    """A template's match with the window at each position."""
+    return [match(whole[at : at + len(own)], license, own) for at in range(len(whole))]
+
+
+def winning_windows(whole, min_dice):
+    """Each template's locally best windows, unless a better one has most of their matched words."""
+    peaks = []
+    for license, own in KNOWN:
+        matches, half = slide(whole, license, own), len(own) // 2
+        for at in (at for at, (cost, _, _) in enumerate(matches) if -cost >= min_dice):
+            near = range(len(whole))[max(at - half, 0) : at + half + 1]
+            if at == min(near, key=matches.__getitem__):
+                places = range(len(whole))[at : at + len(own)]
+                peaks.append((matches[at], {place for place in places if whole[place] in own}))
+    return [
+        found
+        for found, hits in peaks
+        if not any(rival < found and 2 * len(hits & theirs) > len(hits) for rival, theirs in peaks)
+    ]
+
 
 def unpruned(text, min_dice=0.8):
     """Each licence that is the best match of some passage, with its best coefficient."""
-
-    def match(passage, license, running):
-        found, wanted = set(passage), set(running)
-        return -2 * len(found & wanted) / (len(found) + len(wanted)), -len(wanted), license
-
     text = text or ""
-    whole = bigrams(text)
     passages = map(bigrams, [*re.split(r"[.!?]\s", text), *re.split(r"[\r\n]", text), text])
     contests = [[match(passage, *template) for template in KNOWN] for passage in passages]
-    contests += [
-        [match(whole[at : at + len(own)], name, own) for name, own in KNOWN if own[0] == first]
-        for at, first in enumerate(whole)
-    ]
+    contests += [[winner] for winner in winning_windows(bigrams(text), min_dice)]
     best = {}
     for cost, _, license in sorted(min(matches) for matches in contests if matches):
         if -cost >= min_dice:
@@ -71,6 +108,36 @@ def test_every_template_is_recognised_when_rewrapped_inside_other_text(spark):
     assert found == [(template.license, 1) for template in TEMPLATES]
 
 
+def test_a_licence_that_opens_differently_is_found_inside_a_long_text(spark):
+    library = wording("GPL-2.0").replace("program", "library")
+    # The program's name and the altered MIT opening are made up for the test.
+    headers = {
+        "Apache-2.0": ASF_HEADER,
+        "GPL-2.0": re.sub("[Tt]his program", "Foobar", wording("GPL-2.0")),
+        "GPL-3.0": re.sub("[Tt]his program", "Foobar", wording("GPL-3.0")),
+        "LGPL-2.0": library.replace("General", "Library General"),
+        "LGPL-2.1": library.replace("General", "Lesser General").replace("2 of", "2.1 of"),
+        "MIT": wording("MIT").replace("Permission is hereby granted", "We give permission"),
+    }
+    texts = [f"{prose(1, 300)} {header} {prose(2, 300)}" for header in headers.values()]
+    for license, row in zip(headers, in_order(scan_licenses(documents(spark, texts)))):
+        cost, _, _ = min(min(slide(bigrams(row["text"]), *template)) for template in KNOWN)
+        assert row["licenses"] == [{"license": license, "dice": pytest.approx(-cost)}]
+        assert row["dice"] > 0.9
+
+
+def test_licences_side_by_side_are_all_found_without_their_relatives(spark):
+    notice = "distributed under the GNU General Public License, version 2"
+    expected = {
+        f"{wording('GPL-3.0')} {notice}": ["GPL-3.0", "GPL-2.0"],
+        wording("BSD-3-Clause") + wording("BSD-2-Clause"): ["BSD-3-Clause", "BSD-2-Clause"],
+        wording("LGPL-3.0") * 3: ["LGPL-3.0"],
+    }
+    texts = [f"{prose(1, 100)} {text} {prose(2, 100)}" for text in expected]
+    rows = in_order(scan_licenses(documents(spark, texts)))
+    assert [[entry["license"] for entry in row["licenses"]] for row in rows] == [*expected.values()]
+
+
 def test_just_the_documents_with_a_notice_get_a_licence(spark, source_dir):
     noticed = "SELECT doc_id, text FROM documents WHERE regexp_matches(text, 'icense|rights res')"
     texts = values(corpus_sql(noticed, source_dir))
