@@ -7,14 +7,21 @@ Keys must be unique in the table and never null.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.operators.dedup import latest_per_key
 from farelake.operators.diff import compare_rows
+from farelake.operators.placement import (
+    DELETION,
+    latest_in_place,
+    place,
+    summarize_keys,
+    verdicts_on,
+    with_deletion,
+)
 from farelake.operators.sizing import is_small
 from farelake.session import together
 from farelake.sources.scratch import materialize, scratch_scope
@@ -53,7 +60,7 @@ def upsert(
     kept in ``tombstones``, where it stops older rows that arrive late from reviving the key. The
     outcome is therefore the same however rows are split into batches, ordered or repeated.
 
-    ``to_table_rows`` turns winning rows into the table's columns and must pass other columns on.
+    ``to_table_rows`` turns incoming rows into the table's columns and must pass other columns on.
     ``incoming`` is read more than once, so land a live source first.
     """
     commit.setdefault("number", table.next_number())
@@ -65,30 +72,40 @@ def upsert(
         counts = unchanged.commit(table, replace(table.snapshot(), folders=()), commit)
         return replace(counts, processed=0)
     batch = _BatchKeys(incoming.select(*keys), F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    winners = latest_per_key(incoming, keys, order_by)
+    partition_by = table.partition_by
+    offered = to_table_rows(with_deletion(incoming, deletes))
+    winners = summarize_keys(offered, partition_by, keys, order_by)
     winners = _with_stored(winners, table, batch, sequence)
     winners = _with_tombstone(winners, tombstones, batch, sequence)
-    is_stored = F.isnotnull("_stored")
-    action = (
-        F.when(deletes & is_stored, _DELETE)
-        .when(deletes, _ABSENT)
-        .when(is_stored, _UPDATE)
-        .otherwise(_INSERT)
-    )
-    # A row equal to its tombstone still counts: a run may have stopped between the two commits.
-    is_stale = (sequence < F.col("_stored")) | (sequence < F.col("_tombstone"))
-    is_stale |= (sequence == F.col("_stored")) & ~deletes
-    with _planned(winners.where(~is_stale.eqNullSafe(True)).withColumn("_action", action)) as plan:
+    most = F.zeroifnull(F.max("_rows")).alias("most_per_key")
+    with _planned(_decided(winners), most, needed=F.col("_needs_verdict")) as plan:
         rejected = plan.actions[_DELETE] + plan.actions[_ABSENT]
 
         def keep_tombstones() -> None:
             if tombstones is not None and rejected:
-                unseen = plan.rows.where(deletes & ~sequence.eqNullSafe(F.col("_tombstone")))
-                tombstones.append(unseen.select(incoming.columns).hint("rebalance"), evolve=True)
+                deleting = plan.rows.where(F.col("_action").isin(_DELETE, _ABSENT))
+                unseen = deleting.where(~F.equal_null("_sequence", "_tombstone"))
+                tombstones.append(unseen.select(f"{DELETION}.*").hint("rebalance"), evolve=True)
 
         def stage() -> Snapshot:
-            changes = to_table_rows(plan.rows.select(*incoming.columns, "_action"))
-            return plan.stage(table, changes, keys)
+            if plan.changes_nothing(table):
+                return replace(table.snapshot(), folders=())
+            stored, total = None, processed
+            if plan.rewritten:
+                part = table.snapshot().only(lambda folder: folder.partition in plan.rewritten)
+                stored, total = part.read(table.spark), total + part.row_count
+            is_stale = F.isnull("_action")
+            rows = latest_in_place(
+                offered.drop(DELETION),
+                verdicts_on(plan.rows, offered, partition_by, keys, is_stale, "_stored_place"),
+                partition_by,
+                keys,
+                order_by,
+                total,
+                plan.figures["most_per_key"],
+                stored,
+            )
+            return table.stage(rows, keep_layout=True)
 
         _, staged = together(table.spark, keep_tombstones, stage)
     return replace(plan.commit(table, staged, commit), processed=processed, rejected=rejected)
@@ -138,10 +155,15 @@ class _Plan:
     rows: DataFrame
     actions: Mapping[str, int]
     rewritten: set[str | None]
+    figures: Mapping[str, Any] = field(default_factory=dict)
+
+    def changes_nothing(self, table: Table) -> bool:
+        """Whether the table can stay as it is."""
+        return table.exists() and not (self.actions[_INSERT] or self.rewritten)
 
     def stage(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> Snapshot:
         """Write the new rows, and the remaining ones of the partitions to be rewritten."""
-        if table.exists() and not (self.actions[_INSERT] or self.rewritten):
+        if self.changes_nothing(table):
             return replace(table.snapshot(), folders=())
         action = F.col("_action")
         rows = changes.where(action.isin(_INSERT, _UPDATE)).drop("_action")
@@ -167,19 +189,37 @@ class _Plan:
 
 
 @contextmanager
-def _planned(changes: DataFrame) -> Iterator[_Plan]:
-    """Fix the changes in scratch space and tally them as they are written."""
+def _planned(changes: DataFrame, *figures: Column, needed: Column | bool = True) -> Iterator[_Plan]:
+    """Tally all changes, with further ``figures``, and fix those ``needed`` in scratch space."""
     action = F.col("_action")
     tally = Observation()
     # The struct keeps the null partition in the set.
     touched = F.when(action.isin(_UPDATE, _DELETE), F.struct("_partition"))
     counts = (F.count_if(action == name).alias(name) for name in _ACTIONS)
-    observed = changes.observe(tally, F.collect_set(touched).alias("touched"), *counts)
+    observed = changes.observe(tally, F.collect_set(touched).alias("touched"), *counts, *figures)
     with scratch_scope(changes.sparkSession):
-        rows = materialize(observed)
-        actions = tally.get
-        rewritten = {partition for (partition,) in actions.pop("touched")}
-        yield _Plan(rows, actions, rewritten)
+        rows = materialize(observed.where(F.lit(needed)))
+        found = tally.get
+        rewritten = {partition for (partition,) in found.pop("touched")}
+        actions = {name: found.pop(name) for name in _ACTIONS}
+        yield _Plan(rows, actions, rewritten, found)
+
+
+def _decided(winners: DataFrame) -> DataFrame:
+    """Add each key's ``_action``, null if it is stale, and whether it ``_needs_verdict``."""
+    sequence, deletes, is_stored = F.col("_sequence"), F.isnotnull(DELETION), F.isnotnull("_stored")
+    # A row equal to its tombstone still counts: a run may have stopped between the two commits.
+    is_stale = (sequence < F.col("_stored")) | (sequence < F.col("_tombstone"))
+    is_stale |= (sequence == F.col("_stored")) & ~deletes
+    action = (
+        F.when(is_stale, F.lit(None))
+        .when(deletes & is_stored, _DELETE)
+        .when(deletes, _ABSENT)
+        .when(is_stored, _UPDATE)
+        .otherwise(_INSERT)
+    )
+    moves = F.col("_is_spread") | (F.col("_stored_place") != F.col("_place"))
+    return winners.withColumns({"_action": action, "_needs_verdict": is_stale | deletes | moves})
 
 
 @dataclass(frozen=True)
@@ -206,9 +246,10 @@ def _with_stored(
 ) -> DataFrame:
     """Add the sequence and the partition of each key's stored row."""
     if not table.exists():
-        return winners.select("*", _null_like(sequence).alias("_stored"), partition_label(None))
-    partition = partition_label(table.snapshot().partition_by)
-    stored = batch.candidates(table, sequence.alias("_stored"), partition)
+        nothing = {"_stored": _null_like("_sequence"), "_stored_place": _null_like("_place")}
+        return winners.withColumns(nothing).select("*", partition_label(None))
+    where = [partition_label(table.partition_by), place(table.partition_by).alias("_stored_place")]
+    stored = batch.candidates(table, sequence.alias("_stored"), *where)
     return winners.join(stored, batch.rows.columns, "left")
 
 
@@ -217,11 +258,11 @@ def _with_tombstone(
 ) -> DataFrame:
     """Add the sequence of each key's latest deletion."""
     if tombstones is None or not tombstones.exists():
-        return winners.withColumn("_tombstone", _null_like(sequence))
+        return winners.withColumn("_tombstone", _null_like("_sequence"))
     keys, deletions = batch.rows.columns, batch.candidates(tombstones, sequence.alias("_deleted"))
     latest = deletions.groupBy(keys).agg(F.max("_deleted").alias("_tombstone"))
     return winners.join(latest, keys, "left")
 
 
-def _null_like(column: Column) -> Column:
-    return F.when(F.lit(False), column)
+def _null_like(column: str) -> Column:
+    return F.when(F.lit(False), F.col(column))

@@ -71,7 +71,9 @@ def with_failure_count(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once per rule that it breaks, with the rule, its severity and the observed value."""
-    return _prepared(rows, rules).select(*rows.columns, F.inline(_failures(rules)))
+    # Listing failures is far slower than testing for one, so clean rows are dropped first.
+    failing = _prepared(rows, rules).where(_any_failure(rules))
+    return failing.select(*rows.columns, F.inline(_failures(rules)))
 
 
 def profile(rows: DataFrame, rules: Sequence[Rule], layer: str, table: str) -> QualityReport:
@@ -145,5 +147,8 @@ def _failures(rules: Sequence[Rule]) -> Column:
         )
         for rule in rules
     ]
-    any_failure = reduce(operator.or_, (rule.fails for rule in rules))
-    return F.when(any_failure, F.array_compact(F.array(*entries)))
+    return F.when(_any_failure(rules), F.array_compact(F.array(*entries)))
+
+
+def _any_failure(rules: Sequence[Rule]) -> Column:
+    return reduce(operator.or_, (rule.fails for rule in rules))

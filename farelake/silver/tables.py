@@ -14,6 +14,13 @@ from farelake.functions.times import timestamp, utc_now
 from farelake.monitoring.audit import run_job
 from farelake.operators.joins import flag_keys
 from farelake.operators.merge import RowCounts, upsert
+from farelake.operators.placement import (
+    DELETION,
+    latest_in_place,
+    summarize_keys,
+    verdicts_on,
+    with_deletion,
+)
 from farelake.session import together
 from farelake.silver.entities import ENTITIES, Entity
 from farelake.sources.lake import CONTROL, REJECTED, SILVER, Lake
@@ -131,41 +138,54 @@ class SilverTable:
         store_rejected: Callable[[DataFrame], object],
         commit: Mapping[str, Any],
     ) -> RowCounts:
-        entity, tagged = self.entity, self._tag(raw, run_id)
-        accepted = entity.latest(tagged).where(F.isnull(REJECT_REASON))
-        written, (rejected, tally), processed = together(
-            self.lake.spark,
-            lambda: self.table.stage(self._stored_form(accepted, run_id), evolve=True),
-            lambda: self._tally_codes(entity.candidates(tagged)),
-            raw.count,
+        entity, partition_by = self.entity, self.table.partition_by
+        tagged = entity.candidates(self._tag(raw, run_id))
+        offered = self._stored_form(with_deletion(tagged, F.isnotnull(REJECT_REASON)), run_id)
+        (exceptions, tally), processed = together(
+            self.lake.spark, lambda: self._tally_codes(offered), raw.count
         )
+        accepted = latest_in_place(
+            offered.drop(DELETION),
+            verdicts_on(exceptions, offered, partition_by, entity.keys),
+            partition_by,
+            entity.keys,
+            entity.order_by,
+            processed,
+            tally["most_per_key"],
+        )
+        written = self.table.stage(accepted, evolve=True, keep_layout=True)
+        candidates = tagged.count() if entity.recoded_ids else processed
         counts = RowCounts(
             processed,
             inserted=written.row_count,
             rejected=tally["rejected"],
-            superseded=processed - tally["codes"],
+            superseded=(processed - candidates) + (tally["rows"] - tally["codes"]),
         )
         if counts.processed != counts.superseded + counts.rejected + counts.inserted:
             raise RowsUnaccounted(f"The rows of {self.table.name} do not add up: {counts}")
         if entity.recoded_ids:
             self._latest_by_id().overwrite(entity.latest_per_id(raw))
         if entity.rejections:
+            rejected = exceptions.where(F.isnotnull(DELETION)).select(f"{DELETION}.*")
             store_rejected(rejected.hint("rebalance"))
-        release(rejected)
+        release(exceptions)
         replaced = self.table.snapshot().row_count if self.table.exists() else 0
         details = {"rows_added": written.row_count, "rows_removed": replaced}
         self.table.commit(written, "WRITE", details=details, **commit)
         return counts
 
-    def _tally_codes(self, tagged: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """The winning rows that are rejected, and the numbers of ``codes`` and ``rejected``."""
-        if_rejected = F.when(F.isnotnull(REJECT_REASON), F.struct(*tagged.columns))
-        winner = F.max_by(if_rejected, F.struct(*self.entity.order_by)).alias("winner")
-        tally = Observation()
-        codes = tagged.groupBy(self.entity.keys).agg(winner)
-        counts = [F.count("*").alias("codes"), F.count("winner").alias("rejected")]
-        codes = codes.observe(tally, *counts)
-        return materialize(codes.where(F.isnotnull("winner")).select("winner.*")), tally.get
+    def _tally_codes(self, offered: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The codes that are rejected or have losing rows in other partitions, and some totals."""
+        entity, tally = self.entity, Observation()
+        codes = summarize_keys(offered, self.table.partition_by, entity.keys, entity.order_by)
+        codes = codes.observe(
+            tally,
+            F.count("*").alias("codes"),
+            F.count(DELETION).alias("rejected"),
+            F.zeroifnull(F.sum("_rows")).alias("rows"),
+            F.zeroifnull(F.max("_rows")).alias("most_per_key"),
+        )
+        return materialize(codes.where(F.col("_is_spread") | F.isnotnull(DELETION))), tally.get
 
     def _append_rejected(self, tagged: DataFrame) -> None:
         if self.rejected.exists():

@@ -7,10 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str, **options: str) -> None:
     """Write a new folder. Readers learn of it from the caller, so it needs no success marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer.options(**options).partitionBy(*partition_by).parquet(folder)
 
 
 class Files:

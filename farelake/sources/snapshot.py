@@ -18,6 +18,13 @@ _FOLDER_SAFE_TEXT = r"\A[A-Za-z0-9+-][A-Za-z0-9 _.-]{0,63}\z"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_TEXT = "_partition_text"
 
+# Version 2 of Parquet stores ids, codes and times as differences from the previous row.
+_FILE_FORMAT = {
+    "parquet.writer.version": "v2",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -105,17 +112,24 @@ def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> list[
     """Write rows to a new folder and count them; subfolders are counted by reading them back."""
     if partition_by is None:
         written = Observation()
-        write_parquet(rows.observe(written, F.count("*").alias("rows")), path)
+        write_parquet(rows.observe(written, F.count("*").alias("rows")), path, **_encoding(rows))
         count = written.get["rows"]
         return [Folder(path, None, count)] if count else []
 
     if isinstance(rows.schema[partition_by].dataType, StringType):
         text, label = F.col(partition_by), partition_label(partition_by)
         rows = rows.withColumns({PARTITION_TEXT: text, partition_by: label})
-    write_parquet(rows, path, partition_by)
+    write_parquet(rows, path, partition_by, **_encoding(rows))
 
     landed = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    counts = landed.groupBy(partition_by).agg(F.count("*").alias("_rows"))
     return [
         Folder(f"{path}/{partition_by}={label or _NULL_PARTITION}", label, count)
-        for label, count in landed.groupBy(F.col(partition_by).cast("string")).count().collect()
+        for label, count in counts.select(F.col(partition_by).cast("string"), "_rows").collect()
     ]
+
+
+def _encoding(rows: DataFrame) -> dict[str, str]:
+    """Writer options. Times hardly repeat, so a dictionary of them would be built and discarded."""
+    times = (name for name, kind in rows.dtypes if kind.startswith("timestamp"))
+    return _FILE_FORMAT | {f"parquet.enable.dictionary#{name}": "false" for name in times}

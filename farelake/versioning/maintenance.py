@@ -11,10 +11,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from farelake.functions.times import utc_now
 from farelake.operators.diff import fingerprint
 from farelake.operators.layout import z_order
+from farelake.operators.placement import ROWS_PER_TASK
 from farelake.session import in_parallel
 from farelake.sources.lake import Lake
 from farelake.sources.snapshot import Folder, Snapshot, partition_label
@@ -62,21 +64,27 @@ def compact(
     for group in _groups(table, _settled_batches(table, settled_before), target_file_bytes):
         is_unsorted = order and any(folder.sorted_by != order for folder in group.folders)
         if is_unsorted or 2 * group.needed <= group.files:
-            work[group.batch, bool(order) and group.needed > 1].append(group)
-
-    old, new = [], []
-    for (batch, needs_ranges), groups in work.items():
-        folders = [folder for group in groups for folder in group.folders]
-        part = replace(snapshot, folders=tuple(folders))
-        if needs_ranges:
+            work[group.batch, group.needed > 1].append(group)
+
+    def rewrite(groups: list[_Group]) -> tuple[Folder, ...]:
+        part = replace(snapshot, folders=tuple(f for group in groups for f in group.folders))
+        batch, needed = groups[0].batch, groups[0].needed
+        if len(groups) == 1 and not order:
+            # Any of these files can be merged with any other, so no row need be shuffled.
+            rows = part.read(table.spark).coalesce(needed)
+        elif needed == 1:
+            rows = _whole_partitions(table, part)
+        elif order:
             rows = _in_ranges(table, part, groups, order_by)
         else:
             rows = _dealt_out(table, part, groups)
         if order:
             rows = rows.sortWithinPartitions(*filter(None, [snapshot.partition_by]), *order_by)
-        staged = table.stage(rows, batch, keep_layout=True)
-        old += folders
-        new += [replace(folder, sorted_by=order) for folder in staged.folders]
+        return table.stage(rows, batch, keep_layout=True).folders
+
+    staged = in_parallel(table.spark, rewrite, work.values())
+    old = [folder for groups in work.values() for group in groups for folder in group.folders]
+    new = [replace(folder, sorted_by=order) for folders in staged for folder in folders]
     return _swap(table, old, new, "COMPACT", commit)
 
 
@@ -128,7 +136,10 @@ def maintain_lake(
     def maintain_one(name: str) -> list[str]:
         return maintain(tables[name], target_file_bytes, retention, None, clustering.get(name, ()))
 
-    return [path for unused in in_parallel(lake.spark, maintain_one, tables) for path in unused]
+    # The largest tables start first, so that the others fill the cores that they leave idle.
+    by_size = sorted(tables, key=lambda name: -tables[name].snapshot().row_count)
+    unused = dict(zip(by_size, in_parallel(lake.spark, maintain_one, by_size)))
+    return [path for name in tables for path in unused[name]]
 
 
 def _settled_batches(table: Table, before: datetime | None) -> set[str | None]:
@@ -156,6 +167,15 @@ def _groups(table: Table, settled: set[str | None], target_file_bytes: int) -> l
     return groups
 
 
+def _whole_partitions(table: Table, part: Snapshot) -> DataFrame:
+    """Partitions that each fit one file, shared out so that a task writes several small ones."""
+    name, cores = part.partition_by, table.spark.sparkContext.defaultParallelism
+    has_own_folders = name and not isinstance(part.schema[name].dataType, StringType)
+    tasks = min(len(part.partitions), max(2 * cores, math.ceil(part.row_count / ROWS_PER_TASK)))
+    folder = F.col(name) if has_own_folders else partition_label(name)
+    return part.read(table.spark).repartition(tasks, folder)
+
+
 def _dealt_out(table: Table, part: Snapshot, groups: list[_Group]) -> DataFrame:
     """One task per output file. It is dealt whole input files, which no skew in rows can upset."""
     label = F.coalesce(partition_label(part.partition_by), F.lit(""))
@@ -167,7 +187,8 @@ def _dealt_out(table: Table, part: Snapshot, groups: list[_Group]) -> DataFrame:
         return F.from_json(F.lit(lookup), "map<string, int>")[label]
 
     task = of_partition(first_tasks) + F.pmod(F.hash("_file"), of_partition(needed))
-    return part.read(table.spark, with_files=True).repartitionById(tasks, task).drop("_file")
+    rows = part.read(table.spark, with_files=True).withColumn("_task", task).drop("_file")
+    return rows.repartitionById(tasks, F.col("_task")).drop("_task")
 
 
 def _in_ranges(

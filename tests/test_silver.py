@@ -8,6 +8,7 @@ import pytest
 
 from farelake.gold.build import DRIVER_DAILY
 from farelake.monitoring.audit import audit_log
+from farelake.operators import merge, placement
 from farelake.operators.merge import RowCounts
 from farelake.silver.deletes import apply_deletes
 from farelake.silver.entities import CUSTOMERS, DRIVERS, LOCATIONS, PAYMENTS, TRIPS
@@ -110,6 +111,37 @@ def test_batches_in_any_order_give_the_tables_that_a_rebuild_would(spark, lake):
     assert_same_rows(DRIVER_DAILY.read(lake), DRIVER_DAILY.compute(expected))
 
 
+def test_an_upsert_sets_aside_only_the_keys_that_move_or_lose(spark, lake, monkeypatch):
+    silver, set_aside, materialize = SilverTable(lake, TRIPS), [], merge.materialize
+
+    def record(rows):
+        written = materialize(rows)
+        set_aside.extend(column(written, "trip_code"))
+        return written
+
+    silver.upsert(frame(spark, "trips", *(trip(number, 2) for number in (1, 2, 3, 4))), "first")
+    monkeypatch.setattr(merge, "materialize", record)
+    moved, stale, erased = trip(2, 3, pickup_datetime=at(2)), trip(3), trip(4, 3, driver_id=None)
+    silver.upsert(frame(spark, "trips", trip(1, 3), moved, stale, erased, trip(5)), "second")
+    assert set_aside == ["T2", "T3", "T4"]
+    assert values(silver.table.read(), "trip_id", "trip_date", "_ingestion_run_id") == [
+        (1, on(1), "second"),
+        (2, on(2), "second"),
+        (3, on(1), "first"),
+        (5, on(1), "second"),
+    ]
+
+
+def test_large_dates_and_a_much_repeated_trip_are_merged_like_others(spark, lake, monkeypatch):
+    monkeypatch.setattr(placement, "ROWS_PER_TASK", 3)
+    rows, silver = tangled_trips(seed=2) + [trip(20)] * 9, SilverTable(lake, TRIPS)
+    for batch in (rows[:15], rows[15:]):
+        silver.upsert(frame(spark, "trips", *batch), "run")
+    expected = TRIPS.cleanse(frame(spark, "trips", *rows))
+    assert_same_rows(silver.table.read().select(expected.columns), expected)
+    assert len(silver.table.read().inputFiles()) > len(silver.table.snapshot().folders)
+
+
 def test_an_upsert_that_stops_before_its_commit_can_be_repeated(spark, lake, monkeypatch):
     silver = SilverTable(lake, TRIPS)
     silver.upsert(frame(spark, "trips", trip(1), trip(2)), "first")

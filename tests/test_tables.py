@@ -172,6 +172,23 @@ def test_a_compaction_that_a_delete_overtakes_commits_nothing(lake, table, numbe
     assert column(table.read(), "id") == list(range(5, 30))
 
 
+def test_the_files_of_a_single_partition_are_merged_without_a_shuffle(
+    table, numbers, monkeypatch, capsys
+):
+    table.append(numbers(0, 5))
+    stage = table.stage
+
+    def explain_and_stage(rows, *args, **kwargs):
+        rows.explain()
+        return stage(rows, *args, **kwargs)
+
+    monkeypatch.setattr(table, "stage", explain_and_stage)
+    maintenance.compact(table)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert (len(files_of(table.read())), table.read().count()) == (3, 35)
+
+
 def test_a_rewrite_that_changes_rows_commits_nothing(table, monkeypatch):
     monkeypatch.setattr(maintenance, "z_order", lambda rows, *args: rows.where("id > 0"))
     with pytest.raises(maintenance.RewriteChangedRows):
