@@ -2,6 +2,7 @@
 
 The marts are rolled up from running totals per driver, customer, hour and location. A refresh takes
 out what the changed trip dates held before and adds what they hold now, so it reads no other trips.
+If that would be more rows than Silver has, the totals are summed afresh instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -156,13 +157,19 @@ class _RunningTotals:
         table = self._lake.table(CONTROL, name)
         changes = [change_since(self._lake.table(SILVER, e.table_name), table) for e in sources]
         marks = {entity.table_name: change.version for entity, change in zip(sources, changes)}
-        if any(change.is_total for change in changes):
+        if any(change.is_total for change in changes) or _outweigh_a_rebuild(changes):
             table.overwrite(afresh(*(self._read(change.after) for change in changes)), marks=marks)
         elif any(change.partitions for change in changes):
             table.overwrite(updated(table.read(), *changes), marks=marks)
         return table.read()
 
 
+def _outweigh_a_rebuild(changes: Sequence[Change]) -> bool:
+    """Whether the changed partitions, before and after, hold more rows than the tables do now."""
+    exchanged = sum(part.row_count for change in changes for part in change.changed_parts())
+    return exchanged > sum(change.after.row_count for change in changes)
+
+
 def _sums(trips: DataFrame, keys: Sequence[str], averaged: Sequence[str]) -> DataFrame:
     """Trips and revenue per key; with ``averaged`` columns also their sums and the days active."""
     sums = [F.count("*").alias("trips"), money_sum("total_amount").alias("revenue")]

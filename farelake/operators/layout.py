@@ -12,6 +12,22 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 SPARE_BITS = 4
 MAX_COLUMNS = 6
 
+# Rows need no shuffle before a write if that gives this few files per partition, or files this big.
+FILES_PER_PARTITION = 1.5
+ROWS_PER_FILE = 100_000
+
+
+def is_grouped_by(rows: DataFrame, column: str) -> bool:
+    """Whether writing rows as they lie, in one folder per value, would give few or large files.
+
+    One scan of that column tells. The answer bears on the number of files, never on their rows.
+    """
+    by_task = rows.select(F.spark_partition_id().alias("_task"), column)
+    pieces = by_task.groupBy("_task", column).agg(F.count("*").alias("_rows"))
+    figures = [F.count("*"), F.count_distinct(F.struct(column)), F.zeroifnull(F.sum("_rows"))]
+    files, folders, total = pieces.agg(*figures).first()
+    return files <= max(FILES_PER_PARTITION * folders, total / ROWS_PER_FILE)
+
 
 def z_order(
     rows: DataFrame, columns: Sequence[str], partitions: int, within: Sequence[str] = ()

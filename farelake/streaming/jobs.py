@@ -19,6 +19,7 @@ from farelake.functions.times import hour_start, utc_now
 from farelake.gold.maintained import refresh_marts
 from farelake.monitoring.audit import audit_log
 from farelake.operators.incremental import MaintainedAggregate
+from farelake.operators.layout import is_grouped_by
 from farelake.plans.daily import catch_up_silver
 from farelake.quality.checks import RULE_NAME
 from farelake.quality.gate import run_gate
@@ -85,7 +86,10 @@ def bronze_to_gold(
 
 def _land(lake: Lake, table: str, stream_name: str, batch: DataFrame, run_id: str) -> None:
     dated = batch.withColumn("run_date", F.col("load_date"))
-    bronze_table(lake, table).append_once(dated, stream_name, run_id)
+    bronze = bronze_table(lake, table)
+    if bronze.mark(stream_name) != run_id:
+        staged = bronze.stage(dated, keep_layout=is_grouped_by(dated, "run_date"))
+        bronze.commit(staged, "APPEND", keep=lambda folder: True, marks={stream_name: run_id})
 
 
 def upsert_silver(

@@ -12,6 +12,7 @@ from farelake.quality.rules import null_check
 from farelake.silver.entities import TRIPS
 from farelake.silver.replica import TripReplica
 from farelake.silver.tables import load_silver, stored
+from farelake.sources import snapshot
 from farelake.streaming import jobs
 from farelake.streaming.sources import file_stream, for_each_batch
 from tests.compare import assert_same_rows, column, values
@@ -71,6 +72,26 @@ def test_unsorted_files_become_one_bronze_file_per_date_even_if_replayed(
     assert len(landed_rows(lake, "payments").inputFiles()) == 3
 
 
+def test_files_that_arrive_by_date_land_without_a_shuffle(
+    spark, lake, tmp_path, deliver, monkeypatch, capsys
+):
+    write = snapshot.write_parquet
+
+    def explain_and_write(rows, *args, **options):
+        rows.explain()
+        write(rows, *args, **options)
+
+    loads = [[payment(10 * day + number, day) for number in range(5)] for day in (1, 2, 3)]
+    for load in loads:
+        frame(spark, "payments", *load).write.mode("append").parquet(str(tmp_path / "inbox"))
+    monkeypatch.setattr(snapshot, "write_parquet", explain_and_write)
+    deliver(partial(jobs.ingest_bronze, table="payments"), "payments")
+    plan, landed = capsys.readouterr().out, landed_rows(lake, "payments")
+    assert "Physical Plan" in plan and "Exchange" not in plan
+    assert_same_rows(landed, frame(spark, "payments", *(row for load in loads for row in load)))
+    assert len(landed.inputFiles()) == 3
+
+
 def test_the_chain_keeps_the_marts_current_and_a_replay_changes_no_layer(
     spark, lake, tmp_path, deliver, deliver_with_replay
 ):
